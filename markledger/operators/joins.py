@@ -14,6 +14,7 @@ from markledger.sources.inline import inline_table
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
+SLICE = "_slice"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -54,11 +55,29 @@ class HotKeys:
     def any(self) -> bool:
         return bool(self._slices)
 
-    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the slice count of each row's key, which is 1 unless the key is hot."""
-        hot = inline_table(rows.sparkSession, self._slices, f"_hot_hash bigint, {name} int")
-        marked = rows.join(F.broadcast(hot), self._key_hash() == F.col("_hot_hash"), "left")
-        return marked.drop("_hot_hash").fillna({name: 1})
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all the others."""
+        hot = self._hot_table(rows)
+        is_hot = self._key_hash() == F.col("_hot_hash")
+        return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Assign each row to one ``SLICE`` of its key.
+
+        The input partition decides: it separates even identical rows, and is the same when a task is retried.
+        """
+        return self._with_slice_count(rows).withColumn(SLICE, F.spark_partition_id() % F.col(SLICE))
+
+    def copy(self, parent: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SLICE`` of its key."""
+        return self._with_slice_count(parent).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICE) - 1)))
+
+    def _hot_table(self, rows: DataFrame) -> DataFrame:
+        return F.broadcast(inline_table(rows.sparkSession, self._slices, f"_hot_hash bigint, {SLICE} int"))
+
+    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+        marked = rows.join(self._hot_table(rows), self._key_hash() == F.col("_hot_hash"), "left")
+        return marked.drop("_hot_hash").fillna({SLICE: 1})
 
 
 def lookup(
@@ -88,16 +107,12 @@ def lookup(
     if fits_broadcast(parent):
         parent = F.broadcast(parent)
     elif hot.any():
-        # The input partition separates even identical rows, and stays the same when a task is retried.
-        rows = hot.with_slices(rows, "_slice").withColumn("_slice", F.spark_partition_id() % F.col("_slice"))
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice") - 1))
-        parent = hot.with_slices(parent, "_slice").withColumn("_slice", every_slice)
-        keys = [*keys, "_slice"]
+        rows, parent, keys = hot.spread(rows), hot.copy(parent), [*keys, SLICE]
 
     renamed = {key: f"_parent_{key}" for key in keys}
     conditions = [F.col(key) == F.col(parent_key) for key, parent_key in renamed.items()]
     matches = reduce(operator.and_, conditions if where is None else [*conditions, where])
-    return rows.join(parent.withColumnsRenamed(renamed), matches, how).drop("_slice", *renamed.values())
+    return rows.join(parent.withColumnsRenamed(renamed), matches, how).drop(SLICE, *renamed.values())
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import percent_of_marks, pooled_totals, result_totals, within_marks
-from markledger.operators.joins import lookup
+from markledger.operators.joins import HotKeys, lookup
 
 
-def with_assessment(results: DataFrame, assessments: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each result with some columns of its assessment."""
-    return lookup(results, assessments.select("assessment_id", *columns), "assessment_id")
+def with_assessment(
+    results: DataFrame, assessments: DataFrame, *columns: str | Column, like: DataFrame | None = None
+) -> DataFrame:
+    """Each result with some columns of its assessment.
+
+    Where ``results`` is costly to compute, ``like`` names a stored table to find the huge assessments in.
+    """
+    hot = HotKeys(results if like is None else like, "assessment_id")
+    return lookup(results, assessments.select("assessment_id", *columns), "assessment_id", hot=hot)
 
 
 def usable_results(results: DataFrame, assessments: DataFrame, *columns: str | Column) -> DataFrame:
@@ -39,6 +45,12 @@ def learner_totals(results: DataFrame) -> DataFrame:
     return results.groupBy("learner_id").agg(*result_totals())
 
 
+def by_module_code(figures: DataFrame, modules: DataFrame, id_column: str = "module_id", name: str = "module_code") -> DataFrame:
+    """Figures per module, with the module's code in the place of its id."""
+    codes = modules.select(F.col("module_id").alias(id_column), F.col("module_code").alias(name))
+    return figures.join(codes, id_column).select(*(name if column == id_column else column for column in figures.columns))
+
+
 def month_start() -> Column:
     """The first day of an assessment's month."""
     return F.trunc("assessment_date", "month").alias("month_start")
