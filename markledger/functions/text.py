@@ -1,8 +1,17 @@
-"""Forms of codes under which slips of the keyboard compare equal."""
+"""Forms of codes and names under which slips of the keyboard compare equal."""
+
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The base letter of each accented lower-case Latin, Greek or Cyrillic letter, and of those with a stroke.
+_BASE_LETTERS = {
+    letter: base
+    for letter in map(chr, (*range(0x00C0, 0x0500), *range(0x1E00, 0x2000)))
+    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
+} | {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
+
 
 def caseless_key(code: Column) -> Column:
     """Lower case without trailing spaces, as a case-insensitive database compares keys."""
@@ -12,3 +21,30 @@ def caseless_key(code: Column) -> Column:
 def plain_key(code: Column) -> Column:
     """Lower case without spaces at either end."""
     return F.lower(F.trim(code))
+
+
+def name_words(name: Column) -> Column:
+    """A name's words in sorted order, without case, accents or punctuation, so "Ørn, Zoë" equals "zoe orn"."""
+    unaccented = F.translate(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), *map("".join, zip(*_BASE_LETTERS.items())))
+    joined = F.regexp_replace(unaccented, r"[\p{Mn}'’]", "")
+    return F.sort_array(F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def code_characters(code: Column) -> Column:
+    """A code's letters and digits, in lower case."""
+    return F.regexp_replace(F.lower(code), r"[^\p{L}\p{N}]", "")
+
+
+def typo_hashes(text: Column, min_length: int) -> Column:
+    """Hashes of a text and of each way to leave one character out.
+
+    Two texts share a hash if they differ by one missing, wrong or swapped character. A text shorter than
+    ``min_length`` would resemble too many others and only matches itself.
+    """
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(F.overlay(text, F.lit(""), position, 1))
+
+    # Leaving out the position after the end gives the text itself.
+    whole = F.length(text) + 1
+    return F.array_distinct(F.transform(F.sequence(F.when(whole > min_length, 1).otherwise(whole), whole), without))
