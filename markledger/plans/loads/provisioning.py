@@ -63,3 +63,16 @@ def run_reopened_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provision a second namespace over a filled database's folder, as after losing the catalog, and size it."""
     database = _provision_and_fill(spark, data_dir)
     return table_sizes(Database(spark, f"{database.namespace}_reopened", database.location).provision())
+
+
+def run_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the results into a scratch database and read them by their qualified name, as any SQL client would."""
+    database = Database.scratch(spark).copy_from(DataFolder(spark, data_dir), [model.RESULTS])
+    return spark.table(f"{database.namespace}.{model.RESULTS.name}")
+
+
+def run_appended_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all assessments to a newly provisioned table, matching columns by name, and read them back."""
+    database = Database.scratch(spark).provision([model.ASSESSMENTS])
+    database.append(model.ASSESSMENTS, DataFolder(spark, data_dir).assessments)
+    return database.assessments

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from markledger.sources import files
+from markledger.sources.inline import inline_table
 
 _EDITION_NAME = re.compile(r"edition-(\d+)-[0-9a-f]+")
 
@@ -21,10 +22,11 @@ class Editions:
     overwritten or renamed, so this holds on object stores too. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType | None = None):
+        """With a declared ``schema``, reading no edition gives an empty table instead of an error."""
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._schema: StructType | None = None
+        self._schema = schema
         self._written: dict[int, files.FreshFolder] = {}
 
     def paths(self) -> dict[int, str]:
@@ -36,6 +38,9 @@ class Editions:
                 found[int(edition[1])] = f"{self.folder}/{name}"
         return dict(sorted(found.items()))
 
+    def numbers(self, before: int | None = None) -> list[int]:
+        return [number for number in self.paths() if before is None or number < before]
+
     def next_number(self) -> int:
         return max(self.paths(), default=-1) + 1
 
@@ -45,14 +50,14 @@ class Editions:
             return
         folder = files.FreshFolder(self.spark, self.folder, f"edition-{number:08d}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
-        self._schema = rows.schema
+        self._schema = self._schema or rows.schema
         self._written[number] = folder
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make the rows the newest edition and retire the ones before it."""
+    def replace(self, rows: DataFrame, number: int | None = None, keep: int = 1) -> None:
+        """Make the rows the newest edition, and retire all but the last ``keep``."""
         number = self.next_number() if number is None else number
         self.write(number, rows)
-        self.retire(before=number)
+        self.retire(before=number - keep + 1)
 
     def retire(self, before: int) -> None:
         """Remove the earlier editions that this object wrote. Those of other runs are left alone."""
@@ -63,10 +68,12 @@ class Editions:
         """The rows of some editions, or of all."""
         paths = self.paths()
         chosen = list(paths.values()) if numbers is None else [paths[number] for number in numbers]
+        if not chosen and self._schema:
+            return inline_table(self.spark, [], self._schema)
         if not chosen:
             raise FileNotFoundError(f"{self.folder} holds no complete edition")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*chosen)
 
-    def newest(self) -> DataFrame:
-        return self.read(list(self.paths())[-1:])
+    def newest(self, before: int | None = None) -> DataFrame:
+        return self.read(self.numbers(before)[-1:])

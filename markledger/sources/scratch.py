@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], FreshFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[FreshFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,7 +35,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
-    """A new folder that lasts as long as the application."""
+    """A new folder that lasts as long as the application, or as the enclosing ``scratch_scope``."""
+    if scope := _scope.get():
+        return FreshFolder(spark, scope.path, label)
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     with _lock:
@@ -41,6 +47,18 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return FreshFolder(spark, _application_folders[key].path, label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a long-running job does not pile them up."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as read from a scratch table."""
     return _write(rows, scratch_folder(rows.sparkSession, label))
