@@ -83,4 +83,13 @@ def percent_of_marks(score: Column, max_score: Column) -> Column:
 
     Whole hundredths are divided, so equal shares give the same double whatever the assessment's scale.
     """
-    return 100 * F.rint(score.cast("double") * 100) / F.rint(max_score.cast("double") * 100)
+    return 100 * hundredths(score) / hundredths(max_score)
+
+
+def hundredths(points: Column) -> Column:
+    """A score or mark as a whole number, on which exact arithmetic is several times faster."""
+    return (points * 100).cast("long")
+
+
+def clamp(value: Column, lowest: float | Column, highest: float | Column) -> Column:
+    return F.greatest(F.lit(lowest), F.least(F.lit(highest), value))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markledger.operators.joins import lookup
+from markledger.operators.groups import with_group_totals
+from markledger.operators.joins import HotKeys, lookup
 from markledger.sources.scratch import Iterates
 
 
@@ -19,35 +18,30 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     of passes grows with the logarithm of a chain's length, not with the length.
     """
     iterates = Iterates("links")
-    directed = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges, seen = iterates.save(directed.where("high > low").distinct(), F.count("*").alias("links"))
-
-    quiet_passes = 0 if seen["links"] else 2
-    for rewire in cycle((_join_lower_neighbours, _skip_to_lowest)):
-        if quiet_passes == 2:
-            break
-        merged = rewire(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, seen = iterates.save(merged, F.count_if("moved").alias("moved"))
-        quiet_passes = 0 if seen["moved"] else quiet_passes + 1
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = links.select(
+        F.greatest(left, right).alias("high"), F.least(left, right).alias("low"), F.lit(True).alias("moved")
+    ).where(F.col("high") > F.col("low"))
+    while True:
+        merged = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        saved, seen = iterates.save(merged, F.count_if("moved").alias("moved"))
+        if not seen["moved"]:
+            return saved.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        edges = _join_lower_neighbours(_skip_to_lowest(saved), HotKeys(saved, "high"))
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _skip_to_lowest(edges: DataFrame) -> DataFrame:
+    """A link that ends at a node with lower neighbours moves on to the lowest of them."""
+    onward = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    return lookup(edges, onward, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    )
 
 
-def _join_lower_neighbours(edges: DataFrame) -> DataFrame:
+def _join_lower_neighbours(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """A node keeps the link to its lowest neighbour and hands its other lower neighbours over to that one."""
-    moved = F.col("low") != F.col("lowest")
-    return lookup(edges, _lowest_neighbours(edges, "high"), "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+    handed_over = F.col("low") != F.col("lowest")
+    return with_group_totals(edges, ["high"], {"lowest": F.min("low")}, hot).select(
+        F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
-        moved.alias("moved"),
-    )
-
-
-def _skip_to_lowest(edges: DataFrame) -> DataFrame:
-    """A link that ends at a node with lower neighbours moves on to the lowest of them."""
-    return lookup(edges, _lowest_neighbours(edges, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+        (F.col("moved") | handed_over).alias("moved"),
     )

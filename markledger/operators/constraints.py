@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.conversions import type_problem
-from markledger.operators.joins import HotKeys, absent_from, lookup
+from markledger.operators.joins import HotKeys, absent_from, lookup, with_known_size
 from markledger.spec import Field
 
 
@@ -70,7 +70,7 @@ def flag_key_violations(
     """
     flagged = rows
     for rule, key in unique.items():
-        repeated = repeated_keys(rows, key).select(*key, F.lit(True).alias(rule))
+        repeated = with_known_size(repeated_keys(rows, key).select(*key, F.lit(True).alias(rule)), "repeated")
         flagged = lookup(flagged, repeated, key, "left", hot=HotKeys(rows, key)).fillna({rule: False})
     for rule, (parent, id_column) in foreign.items():
         found = parent.select(id_column, F.lit(False).alias(rule))

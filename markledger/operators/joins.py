@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.sources.inline import inline_table
+from markledger.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
@@ -23,6 +24,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def with_known_size(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows down unless they are small for certain.
+
+    Spark takes a filtered table to be as large as its source, so a few rows out of many would not be
+    broadcast without this.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -45,6 +55,8 @@ class HotKeys:
     @cached_property
     def _slices(self) -> list[tuple[int, int]]:
         """Pairs of key hash and slice count: at most ``SLICES_PER_PARTITION`` per shuffle partition."""
+        if fits_broadcast(self._rows):
+            return []
         slices = SLICES_PER_PARTITION * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = self._rows.sample(SAMPLE_FRACTION, seed=1).select(self._key_hash().alias("key_hash"))
         # The rollup's grand total sorts first.

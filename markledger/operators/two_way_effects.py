@@ -35,18 +35,26 @@ class Family:
         mean: The expected outcome, from the summed effects.
         slope: The derivative of that mean, from the mean.
         damp: Shortens a Newton step enough that it cannot overshoot.
+        guess: A rough effect to start from, given the sum and the number of a key's outcomes.
     """
 
     mean: Callable[[Column], Column]
     slope: Callable[[Column], Column]
     damp: Callable[[Column], Column]
+    guess: Callable[[Column, Column], Column]
 
 
-LEAST_SQUARES = Family(mean=lambda total: total, slope=lambda mean: F.lit(1.0), damp=lambda step: step)
+LEAST_SQUARES = Family(
+    mean=lambda total: total,
+    slope=lambda mean: F.lit(1.0),
+    damp=lambda step: step,
+    guess=lambda total, count: total / (count + 4),
+)
 LOGISTIC = Family(
     mean=lambda total: 1 / (1 + F.exp(-total)),
     slope=lambda mean: mean * (1 - mean),
     damp=lambda step: F.signum(step) * F.log1p(F.abs(step)),
+    guess=lambda total, count: F.log((total + 2) / (count - total + 2)),
 )
 
 
@@ -63,18 +71,18 @@ def fit_two_way_effects(
 
     A sweep takes one Newton step for every key of the first side and then of the second. Anderson
     acceleration (Walker and Ni, 2011) extrapolates the second side from the last sweeps, which cuts their
-    number to about a third.
+    number to under half.
 
     Args:
         observations: Both keys and a double ``outcome``. It is read several times.
-        first: One column with the different keys of one side.
+        first: The different keys of one side, and then the ``effect`` to start from.
         second: The same for the other side, which should be the one with fewer keys.
         penalty: Half this times the sum of squared effects is added to half the squared error, or to the
             negative log-likelihood.
         tolerance: The fit ends with the first sweep that moves no effect by more.
     """
-    with _Side(observations, *first.columns) as first_side, _Side(observations, *second.columns) as second_side:
-        first, second = first.withColumn("effect", F.lit(0.0)), second.withColumn("effect", F.lit(0.0))
+    first_side, second_side = _Side(observations, first.columns[0]), _Side(observations, second.columns[0])
+    with first_side, second_side:
         first_states, accelerator = Iterates("effects"), _Accelerator(second_side.key)
         for sweep in range(1, max_sweeps + 1):
             stepped = first_side.step(first, second_side, second, family, penalty)
@@ -113,7 +121,7 @@ class _Side:
         """Each key's new ``effect``, with the ``step`` and ``curvature`` that led to it. The other side stays fixed."""
         fixed = other_effects.withColumnRenamed("effect", "fixed")
         if fits_broadcast(fixed):
-            rows = lookup(self._join(effects), fixed, other.key)
+            rows = self._join(effects).join(F.broadcast(fixed), other.key)
         else:
             rows = lookup(other._join(fixed), effects, self.key, hot=self._hot)
 
@@ -128,7 +136,7 @@ class _Side:
 
     def _join(self, effects: DataFrame) -> DataFrame:
         if fits_broadcast(effects):
-            return lookup(self._observations, effects, self.key)
+            return self._observations.join(F.broadcast(effects), self.key).drop(SLICE)
         return self._observations.join(self._hot.copy(effects), [self.key, SLICE]).drop(SLICE)
 
 

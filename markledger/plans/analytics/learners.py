@@ -1,7 +1,7 @@
 """How learners fare over time.
 
-A result takes the date of its assessment. Results are summed per day or month before any window over a
-learner, so a window holds at most a calendar's worth of rows however many results one learner has.
+A result takes the date of its assessment. If one learner holds a large share of all results, those are
+summed per day or month before they meet in a task, which then sees at most a calendar's worth of rows.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from markledger.functions.metrics import (
     pooled_totals,
     result_totals,
 )
-from markledger.operators.joins import lookup
-from markledger.plans.facts import by_module_code, month_start, with_assessment
+from markledger.operators.groups import with_running_sums
+from markledger.operators.joins import HotKeys, lookup
+from markledger.plans.facts import by_learner, by_module_code, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
-from markledger.sources.scratch import materialize
 
 
 def learner_transcripts(
@@ -29,7 +29,7 @@ def learner_transcripts(
 ) -> DataFrame:
     """One line per learner and module: totals, best score, and the latest result by date and assessment id."""
     lines = (
-        with_assessment(results, assessments, "module_id", "assessment_date")
+        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
         .groupBy("learner_id", "module_id")
         .agg(
             *result_totals(),
@@ -64,7 +64,7 @@ def learner_progress(results: DataFrame, assessments: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("learner_id").orderBy("assessment_date")
     pause = F.datediff("assessment_date", F.lag("assessment_date").over(by_day))
     return (
-        with_assessment(results, assessments, "assessment_date")
+        by_learner(with_assessment(results, assessments, "assessment_date"), results)
         .groupBy("learner_id", "assessment_date")
         .agg(*result_totals())
         .select(
@@ -98,31 +98,12 @@ def failure_streaks(results: DataFrame, assessments: DataFrame, learners: DataFr
     The failures of one run are those with the same number of passes before them. That number is counted
     within each day, and the totals of the learner's earlier days are added.
     """
-    struggling = results.where(~F.col("passed")).groupBy("learner_id").count().where(F.col("count") >= min_length)
-    theirs = lookup(results, struggling.select("learner_id"), "learner_id", "left_semi")
-    day = ["learner_id", "assessment_date"]
-    dated = materialize(
-        with_assessment(theirs, assessments, "module_id", "assessment_date", like=results).select(
-            *day, "assessment_id", "module_id", "passed"
-        ),
-        "dated",
-    )
-
-    learner = Window.partitionBy("learner_id")
-    by_day = learner.orderBy("assessment_date")
-    days = (
-        dated.groupBy(*day)
-        .agg(F.count("*").alias("results"), F.count_if("passed").alias("passes"))
-        .select(
-            *day,
-            (F.sum("results").over(by_day) - F.col("results")).alias("results_before"),
-            (F.sum("passes").over(by_day) - F.col("passes")).alias("passes_before"),
-            F.sum("results").over(learner).alias("last_no"),
-        )
-    )
-    in_day = Window.partitionBy(*day).orderBy("assessment_id")
+    dated = with_assessment(results, assessments, "module_id", "assessment_date")
+    amounts = {"results": F.lit(1), "passes": F.col("passed").cast("int")}
+    in_day = Window.partitionBy("learner_id", "assessment_date").orderBy("assessment_id")
+    day = F.unix_date("assessment_date")
     return (
-        dated.join(days, day)
+        with_running_sums(dated, "learner_id", day, amounts, HotKeys(results, "learner_id"))
         .withColumns(
             {
                 "result_no": F.col("results_before") + F.row_number().over(in_day),
@@ -137,7 +118,7 @@ def failure_streaks(results: DataFrame, assessments: DataFrame, learners: DataFr
             F.min("assessment_date").alias("first_date"),
             F.max("assessment_date").alias("last_date"),
             F.count_distinct("module_id").alias("module_count"),
-            F.bool_or(F.col("result_no") == F.col("last_no")).alias("ongoing"),
+            F.bool_or(F.col("result_no") == F.col("results_total")).alias("ongoing"),
         )
         .where(F.col("streak_length") >= min_length)
         .join(learners, "learner_id")
@@ -156,7 +137,7 @@ def recovery_after_failure(results: DataFrame, assessments: DataFrame, modules:
     date, failed_on = F.col("assessment_date"), F.col("failed_on")
     enrolment = ["module_id", "learner_id"]
     per_learner = (
-        with_assessment(results, assessments, "module_id", "assessment_date")
+        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
         .select(*enrolment, date, "passed")
         .distinct()
         .withColumn("failed_on", F.min(F.when(~F.col("passed"), date)).over(Window.partitionBy(*enrolment)))
@@ -188,7 +169,7 @@ def cohort_retention(results: DataFrame, assessments: DataFrame) -> DataFrame:
     # Everyone is active in their first month, so no month of a cohort has more active learners.
     cohort_size = F.max("active_learners").over(Window.partitionBy("cohort_month"))
     return (
-        with_assessment(results, assessments, month_start())
+        by_learner(with_assessment(results, assessments, month_start()), results)
         .groupBy("learner_id", "month_start")
         .agg(*result_totals())
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("learner_id")))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.functions.metrics import clamp
 from markledger.operators.components import connected_components
-from markledger.operators.constraints import repeated_keys
+from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.pair_sums import pair_sums
-from markledger.plans.facts import by_module_code, usable_results, with_assessment
+from markledger.plans.facts import by_learner, by_module_code, usable_results, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def _correlation(covariance: Column, variance_a: Column, variance_b: Column) ->
     """Pearson's coefficient, or null if either side does not vary."""
     coefficient = covariance / F.sqrt(variance_a * variance_b)
     varies = F.least(variance_a, variance_b) > NOISE_VARIANCE
-    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))
+    return F.when(varies, clamp(coefficient, -1.0, 1.0))
 
 
 def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_results: int = 10) -> DataFrame:
@@ -29,16 +30,13 @@ def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_re
 
     A value near or below 0 means that strong learners do no better on it than weak ones.
     """
-    percents = materialize(usable_results(results, assessments).select("assessment_id", "learner_id", "percent"), "percents")
-    per_learner = (
-        percents.groupBy("learner_id")
-        .agg(F.sum("percent").alias("percent_sum"), F.count("*").alias("result_count"))
-        .where(F.col("result_count") > 1)
-    )
+    totals = {"percent_sum": F.sum("percent"), "result_count": F.count("*")}
+    hot = HotKeys(results, "learner_id")
     rest_mean = (F.col("percent_sum") - F.col("percent")) / (F.col("result_count") - 1)
     discrimination = _correlation(F.covar_pop("percent", rest_mean), F.var_pop("percent"), F.var_pop(rest_mean))
     return (
-        lookup(percents, per_learner, "learner_id")
+        with_group_totals(usable_results(results, assessments), ["learner_id"], totals, hot)
+        .where(F.col("result_count") > 1)
         .groupBy("assessment_id")
         .agg(F.count("*").alias("compared_results"), discrimination.alias("discrimination"))
         .where(F.col("compared_results") >= min_results)
@@ -56,7 +54,7 @@ def module_score_correlation(
 ) -> DataFrame:
     """For every two modules, the correlation of learners' mean percentages, over the learners who took both."""
     transcripts = (
-        usable_results(results, assessments, "module_id")
+        by_learner(usable_results(results, assessments, "module_id"), results)
         .groupBy("learner_id", "module_id")
         .agg(F.avg("percent").alias("level"))
         .groupBy("learner_id")
@@ -153,10 +151,13 @@ def comparable_assessment_groups(results: DataFrame, assessments: DataFrame) ->
     Only within such a group can scores be put on a common scale. A learner links each of their assessments
     in a module to the lowest of them, which connects the same groups as linking every two would.
     """
-    enrolment = ["module_id", "learner_id"]
-    sittings = materialize(with_assessment(results, assessments, "module_id").select(*enrolment, "assessment_id"), "sittings")
-    anchors = repeated_keys(sittings, enrolment, F.min("assessment_id").alias("anchor_id")).drop("row_count")
-    components = connected_components(lookup(sittings, anchors, enrolment), "assessment_id", "anchor_id")
+    links = with_group_totals(
+        with_assessment(results, assessments, "module_id"),
+        ["learner_id", "module_id"],
+        {"anchor_id": F.min("assessment_id")},
+        HotKeys(results, "learner_id"),
+    )
+    components = connected_components(links, "assessment_id", "anchor_id")
 
     members = components.toDF("assessment_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

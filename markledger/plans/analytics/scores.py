@@ -12,8 +12,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import pass_rate, percent_of, points_sum, reaches, target_status, within_marks
-from markledger.operators.joins import HotKeys, lookup
+from markledger.functions.metrics import (
+    hundredths,
+    pass_rate,
+    percent_of,
+    points_sum,
+    reaches,
+    target_status,
+    within_marks,
+)
+from markledger.operators.groups import with_running_sums
+from markledger.operators.joins import lookup
 from markledger.plans.facts import by_module_code, usable_results, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -70,7 +79,7 @@ def module_score_bands(results: DataFrame, assessments: DataFrame, modules: Data
     Full marks belong to the top band, 9. Results that are no share of full marks make up band -1.
     """
     score, max_score = F.col("score"), F.col("max_score")
-    tenth = F.least(F.call_function("div", score * BANDS, max_score), F.lit(BANDS - 1))
+    tenth = F.least(F.call_function("div", hundredths(score) * BANDS, hundredths(max_score)), F.lit(BANDS - 1))
     band = F.when(within_marks(score, max_score), tenth).otherwise(UNUSABLE_BAND).cast("int")
     counts = F.struct(F.count("*").alias("result_count"), F.count_if("passed").alias("passed_count"))
 
@@ -171,34 +180,15 @@ def run_module_top_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_standing(results: DataFrame) -> DataFrame:
-    """Each result's place and percentile rank among the scores of its assessment. Equal scores share both.
-
-    Ordinary assessments are ranked directly, in one shuffle. A huge one is ranked by its distinct scores,
-    which its results then look up.
-    """
-    rows = results.select("result_id", "assessment_id", "learner_id", "score")
-    huge, ordinary = HotKeys(rows, "assessment_id").split(rows)
-
-    level = ["assessment_id", "score"]
-    standings = materialize(_ranked(huge.groupBy(*level).count(), F.col("count")).drop("count"), "standings")
-    return _ranked(ordinary, F.lit(1)).unionByName(lookup(huge, standings, level))
-
-
-def _ranked(rows: DataFrame, copies: Column) -> DataFrame:
-    """Add the standing of rows that each count as ``copies`` results."""
-    # Whole hundredths let a range frame end just below the row's own score.
-    hundredths = Window.partitionBy("assessment_id").orderBy("hundredths")
-    size, lower, not_higher = F.col("field_size"), F.coalesce("lower", F.lit(0)), F.col("not_higher")
-    counted = rows.withColumn("hundredths", (F.col("score") * 100).cast("int")).withColumns(
-        {
-            "field_size": F.sum(copies).over(hundredths.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "lower": F.sum(copies).over(hundredths.rangeBetween(Window.unboundedPreceding, -1)),
-            "not_higher": F.sum(copies).over(hundredths),
-        }
-    )
+    """Each result's place and percentile rank among the scores of its assessment. Equal scores share both."""
+    lower, not_higher, size = (F.col(f"results_{suffix}") for suffix in ("before", "through", "total"))
+    counted = with_running_sums(results, "assessment_id", hundredths(F.col("score")), {"results": F.lit(1)})
     return counted.select(
-        *rows.columns,
-        size,
+        "result_id",
+        "assessment_id",
+        "learner_id",
+        "score",
+        size.alias("field_size"),
         (size - not_higher + 1).alias("place"),
         percent_of(lower + not_higher, size * 2).alias("percentile_rank"),
     )

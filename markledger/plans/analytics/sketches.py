@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.functions.metrics import clamp
 from markledger.operators.numbering import number_rows
 from markledger.plans.facts import by_module_code, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
@@ -19,7 +20,7 @@ REGISTER_BITS = 15
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 1000
 QUANTILE_PERCENTS = (10, 25, 50, 75, 90)
-# Summaries of this many input partitions are merged in one task, and the outcomes merged again.
+# Summaries of this many input partitions are merged in one task.
 MERGE_FAN_IN = 1000
 
 
@@ -77,7 +78,7 @@ def approx_module_overlap(results: DataFrame, assessments: DataFrame, modules: D
         .repartition(results.sparkSession.sparkContext.defaultParallelism, "number_b")
         .withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
         .join(first, "number_a")
-        .withColumn("either_estimate", F.least(F.greatest(union, size_a, size_b), size_a + size_b))
+        .withColumn("either_estimate", clamp(union, F.greatest(size_a, size_b), size_a + size_b))
         .select("module_code_a", "module_code_b", either, (size_a + size_b - either).alias("shared_estimate"))
     )
 
@@ -107,19 +108,19 @@ def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_assessments(staged_results: DataFrame, share: float = 0.001) -> DataFrame:
     """Every assessment name with at least ``share`` of the feed's named rows, and none with under half of that.
 
-    A frequent-items summary of ``20 / share`` names errs by less than a quarter of ``share`` of the rows, so
+    Each run of input partitions is reduced to a frequent-items summary, and the summaries' leading names
+    are added up. What a summary miscounts or leaves out is under a quarter of ``share`` of its rows, so
     cutting at three quarters of ``share`` keeps both promises.
     """
-    tracked, listed = math.ceil(20 / share), math.ceil(2 / share)
-    summaries = (
-        staged_results.where(F.col("assessment_name").isNotNull())
-        .groupBy(F.floor(F.spark_partition_id() / MERGE_FAN_IN))
-        .agg(F.expr(f"approx_top_k_accumulate(assessment_name, {tracked}) AS names"), F.count("*").alias("rows"))
-    )
-    busiest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(names, {tracked}), {listed})")
+    listed, tracked = math.ceil(10 / share), math.ceil(40 / share)
+    named = staged_results.where(F.col("assessment_name").isNotNull())
     return (
-        summaries.agg(busiest.alias("busiest"), F.sum("rows").alias("total_rows"))
-        .select(F.inline("busiest").alias("assessment_name", "row_estimate"), "total_rows")
+        named.groupBy(F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+        .agg(F.expr(f"approx_top_k(assessment_name, {listed}, {tracked})").alias("leading"))
+        .select(F.inline("leading").alias("assessment_name", "rows"))
+        .groupBy("assessment_name")
+        .agg(F.sum("rows").alias("row_estimate"))
+        .withColumn("total_rows", named.agg(F.count("*")).scalar())
         .where(F.col("row_estimate") >= 0.75 * share * F.col("total_rows"))
     )
 

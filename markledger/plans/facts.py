@@ -10,25 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import percent_of_marks, pooled_totals, result_totals, within_marks
+from markledger.operators.groups import co_located
 from markledger.operators.joins import HotKeys, lookup
 
 
 def with_assessment(
-    results: DataFrame, assessments: DataFrame, *columns: str | Column, like: DataFrame | None = None
+    results: DataFrame, assessments: DataFrame, *columns: str | Column, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Each result with some columns of its assessment.
-
-    Where ``results`` is costly to compute, ``like`` names a stored table to find the huge assessments in.
-    """
-    hot = HotKeys(results if like is None else like, "assessment_id")
+    """Each result with some columns of its assessment."""
     return lookup(results, assessments.select("assessment_id", *columns), "assessment_id", hot=hot)
 
 
 def usable_results(results: DataFrame, assessments: DataFrame, *columns: str | Column) -> DataFrame:
     """Results that lie from 0 to full marks, with ``max_score`` and their ``percent`` of it."""
     score, max_score = F.col("score"), F.col("max_score")
-    marked = with_assessment(results, assessments, "max_score", *columns)
-    return marked.where(within_marks(score, max_score)).withColumn("percent", percent_of_marks(score, max_score))
+    usable = with_assessment(results, assessments, "max_score", *columns).where(within_marks(score, max_score))
+    return usable.withColumn("percent", percent_of_marks(score, max_score))
+
+
+def by_learner(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Rows that derive from ``results``, arranged for several steps of work per learner."""
+    return co_located(rows, "learner_id", HotKeys(results, "learner_id"))
 
 
 def assessment_totals(results: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -42,13 +44,17 @@ def module_totals(results: DataFrame, assessments: DataFrame) -> DataFrame:
 
 
 def learner_totals(results: DataFrame) -> DataFrame:
+    """The totals of each ``learner_id``."""
     return results.groupBy("learner_id").agg(*result_totals())
 
 
-def by_module_code(figures: DataFrame, modules: DataFrame, id_column: str = "module_id", name: str = "module_code") -> DataFrame:
+def by_module_code(
+    figures: DataFrame, modules: DataFrame, id_column: str = "module_id", code_column: str = "module_code"
+) -> DataFrame:
     """Figures per module, with the module's code in the place of its id."""
-    codes = modules.select(F.col("module_id").alias(id_column), F.col("module_code").alias(name))
-    return figures.join(codes, id_column).select(*(name if column == id_column else column for column in figures.columns))
+    codes = modules.select(F.col("module_id").alias(id_column), F.col("module_code").alias(code_column))
+    columns = [code_column if name == id_column else name for name in figures.columns]
+    return figures.join(codes, id_column).select(*columns)
 
 
 def month_start() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.functions.conversions import misfits
 from markledger.operators.constraints import any_true, flag_key_violations, names_of_true
-from markledger.operators.joins import absent_from
+from markledger.operators.joins import absent_from, with_known_size
 from markledger.operators.numbering import number_rows
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -27,8 +27,7 @@ class ImportRejected(ValueError):
 
 def append_numbered(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Give valid new rows the next ids and append them. Returns them with their ids and any extra columns."""
-    _, last_id = database.size(spec)
-    numbered = number_rows(rows, spec.id_column, spec.id_order, after=last_id)
+    numbered = number_rows(rows, spec.id_column, spec.id_order, after=database.last_id(spec))
     database.append(spec, numbered)
     return numbered
 
@@ -54,7 +53,7 @@ def insert_if_absent(
     """
     key = spec.compared_key()
     stored_keys = database.read(spec).withColumns(key)
-    unseen = materialize(absent_from(rows.withColumns(key), stored_keys, list(key)), "unseen")
+    unseen = with_known_size(absent_from(rows.withColumns(key), stored_keys, list(key)), "unseen")
 
     unique = {"unique_key": list(key)} if spec.key_is_unique else {}
     foreign = {f"{p.id_column}_exists": ((parents or database).read(p), p.id_column) for p in spec.parents}

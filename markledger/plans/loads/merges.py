@@ -30,9 +30,9 @@ def upsert(database: Database, spec: TableSpec, rows: DataFrame, compared: str)
     matched = rows.join(stored.select(*key, row_id, F.col(compared).alias("previous")), key, "left")
     differing = materialize(matched.where(~F.col(compared).eqNullSafe(F.col("previous"))), "changes")
 
-    _, last_id = database.size(spec)
     updated = differing.where(F.col(row_id).isNotNull())
-    inserted = number_rows(differing.where(F.col(row_id).isNull()).drop(row_id), row_id, key, after=last_id)
+    unseen = differing.where(F.col(row_id).isNull()).drop(row_id)
+    inserted = number_rows(unseen, row_id, key, after=database.last_id(spec))
     changes = updated.withColumn("action", F.lit("updated")).unionByName(
         inserted.withColumn("action", F.lit("inserted"))
     )

@@ -62,23 +62,27 @@ def run_calibrate_pass_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_pass_odds(DataFolder(spark, data_dir).results)
 
 
-def _fit(results: DataFrame, outcome: Column, figure: Column, family: Family, penalty: float, tolerance: float) -> DataFrame:
+def _fit(
+    results: DataFrame, outcome: Column, figure: Column, family: Family, penalty: float, tolerance: float
+) -> DataFrame:
     """One row per learner and per assessment, with its result count, one more aggregate and its ``effect``."""
 
     def summarise(key: str) -> DataFrame:
-        return materialize(results.groupBy(key).agg(F.count("*").alias("result_count"), figure), "summary")
+        first_guess = family.guess(F.sum(outcome), F.count("*")).alias("first_guess")
+        summary = results.groupBy(key).agg(F.count("*").alias("result_count"), figure, first_guess)
+        return materialize(summary, "summary")
 
     def labelled(entity: str, summary: DataFrame, effects: DataFrame) -> DataFrame:
         rows = summary.join(effects, f"{entity}_id").withColumnRenamed(f"{entity}_id", "entity_id")
-        return rows.select(F.lit(entity).alias("entity"), "*")
+        return rows.select(F.lit(entity).alias("entity"), "*").drop("first_guess")
 
     learners, assessments = concurrently(
         results.sparkSession, lambda: summarise("learner_id"), lambda: summarise("assessment_id")
     )
     learner_effects, assessment_effects = fit_two_way_effects(
         results.select("learner_id", "assessment_id", outcome.alias("outcome")),
-        learners.select("learner_id"),
-        assessments.select("assessment_id"),
+        learners.select("learner_id", F.lit(0.0).alias("effect")),
+        assessments.select("assessment_id", F.col("first_guess").alias("effect")),
         family,
         penalty,
         tolerance,

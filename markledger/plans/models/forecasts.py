@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.functions.metrics import clamp
 from markledger.plans.models.history import FEATURES, with_history
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -65,7 +66,7 @@ def predict_score(results: DataFrame, assessments: DataFrame, cutoff: date = CUT
     baseline = 50.0 if mean is None else mean
 
     estimate = F.lit(baseline) if lowest == highest else _fit_linear(LinearRegression(regParam=RIDGE_PENALTY), train)
-    predicted = F.greatest(F.lit(0.0), F.least(F.lit(100.0), estimate))
+    predicted = clamp(estimate, 0.0, 100.0)
 
     predictions = test.select(
         "result_id", "learner_id", "assessment_id", F.col("percent").alias("actual_percent"), predicted.alias("predicted_percent")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import percent_of_marks, within_marks
+from markledger.functions.metrics import clamp, percent_of_marks, within_marks
+from markledger.operators.groups import with_running_sums
 from markledger.operators.joins import HotKeys, lookup
 from markledger.plans.facts import with_assessment
 from markledger.sources.scratch import materialize
 
+# ``level`` is the mean percentage so far, and ``lead`` how far it lay above those who sat the same papers.
 FEATURES = (
     "learner_level",
     "learner_lead",
@@ -26,70 +28,64 @@ FEATURES = (
 LEARNER_HALF_WEIGHT = 1.5
 MODULE_HALF_WEIGHT = 30.0
 
-_SUMS = ("results", "passes", "marked", "percent_sum")
-
 
 def with_history(results: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each result with its date, its ``percent`` of full marks (null if it has none) and ``FEATURES``.
 
-    The features use the assessment's own marks and results of strictly earlier dates, never of the same day.
+    The features use the assessment's own marks and results of strictly earlier dates, never the same day's.
     """
-    score, max_score = F.col("score"), F.col("max_score")
-    percent = F.when(within_marks(score, max_score), percent_of_marks(score, max_score)).alias("percent")
+    rows = lookup(results, _papers(results, assessments), "assessment_id").withColumn("percent", _percent())
+    amounts = {**_amounts(), "lead": F.col("percent") - F.col("paper_mean")}
+    day = F.unix_date("assessment_date")
+    return (
+        with_running_sums(rows, "learner_id", day, amounts, HotKeys(results, "learner_id"))
+        .withColumns(_levels("learner", LEARNER_HALF_WEIGHT))
+        .withColumn("learner_lead", F.col("lead_before") / (F.col("marked_before") + LEARNER_HALF_WEIGHT))
+        .select("result_id", "learner_id", "assessment_id", "assessment_date", "passed", "percent", *FEATURES)
+    )
+
 
-    papers = materialize(
+def _papers(results: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Each assessment with its mean percentage, its pass mark in percent and its module's history."""
+    totals = (
         with_assessment(results, assessments, "max_score")
-        .select("*", percent)
+        .withColumn("percent", _percent())
         .groupBy("assessment_id")
-        .agg(*_day_sums())
-        .join(assessments.drop("assessment_name"), "assessment_id"),
-        "papers",
-    )
-    module_day = ["module_id", "assessment_date"]
-    module_history = _before_each_day(papers.groupBy(*module_day).agg(*(F.sum(name).alias(name) for name in _SUMS)), "module_id")
-    pass_mark = F.when(max_score > 0, F.least(percent_of_marks(F.col("pass_score"), max_score), F.lit(100.0)))
-    context = lookup(papers.select(*module_day, "assessment_id", "max_score", "pass_score", F.try_divide("percent_sum", "marked").alias("paper_mean")), module_history, module_day).select(
-        "assessment_id",
-        "assessment_date",
-        "max_score",
-        "paper_mean",
-        *_levels("module", MODULE_HALF_WEIGHT),
-        F.greatest(F.coalesce(pass_mark, F.lit(50.0)), F.lit(0.0)).alias("pass_mark"),
-    )
-
-    rows = lookup(results, materialize(context, "context"), "assessment_id").select("*", percent)
-    learner_day = ["learner_id", "assessment_date"]
-    lead_over_peers = F.coalesce(F.sum(F.col("percent") - F.col("paper_mean")), F.lit(0.0)).alias("lead_sum")
-    learner_history = _before_each_day(rows.groupBy(*learner_day).agg(*_day_sums(), lead_over_peers), "learner_id").select(
-        *learner_day,
-        *_levels("learner", LEARNER_HALF_WEIGHT),
-        (F.col("lead_sum") / (F.col("marked") + LEARNER_HALF_WEIGHT)).alias("learner_lead"),
-    )
-    return lookup(rows, learner_history, learner_day, hot=HotKeys(results, "learner_id")).select(
-        "result_id", "learner_id", "assessment_id", "assessment_date", "passed", "percent", *FEATURES
+        .agg(*(F.sum(amount).alias(name) for name, amount in _amounts().items()))
+        .join(assessments, "assessment_id")
     )
-
-
-def _day_sums() -> list[Column]:
-    return [
-        F.count("*").alias("results"),
-        F.count_if("passed").alias("passes"),
-        F.count("percent").alias("marked"),
-        F.coalesce(F.sum("percent"), F.lit(0.0)).alias("percent_sum"),
-    ]
-
-
-def _before_each_day(days: DataFrame, owner: str) -> DataFrame:
-    """Replace each day's sums by those of all the owner's earlier days."""
-    earlier = Window.partitionBy(owner).orderBy("assessment_date").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [name for name in days.columns if name not in (owner, "assessment_date")]
-    return days.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
-
-
-def _levels(owner: str, half_weight: float) -> list[Column]:
-    marked, results = F.col("marked") + half_weight, F.col("results") + half_weight
-    return [
-        (F.col("percent_sum") / marked).alias(f"{owner}_level"),
-        (F.col("passes") / results).alias(f"{owner}_pass_share"),
-        (half_weight / marked).alias(f"{owner}_newness"),
-    ]
+    amounts = {name: F.col(name) for name in _amounts()}
+    day = F.unix_date("assessment_date")
+    pass_mark = F.when(F.col("max_score") > 0, percent_of_marks(F.col("pass_score"), F.col("max_score")))
+    features = {
+        **_levels("module", MODULE_HALF_WEIGHT),
+        "pass_mark": clamp(pass_mark.otherwise(50.0), 0.0, 100.0),
+        "paper_mean": F.try_divide("percents", "marked"),
+    }
+    papers = with_running_sums(totals, "module_id", day, amounts, HotKeys(assessments, "module_id"))
+    kept = ["assessment_id", "assessment_date", "max_score", *features]
+    return materialize(papers.withColumns(features).select(*kept), "papers")
+
+
+def _percent() -> Column:
+    score, max_score = F.col("score"), F.col("max_score")
+    return F.when(within_marks(score, max_score), percent_of_marks(score, max_score))
+
+
+def _amounts() -> dict[str, Column]:
+    """What one result adds to a history."""
+    return {
+        "results": F.lit(1),
+        "passes": F.col("passed").cast("int"),
+        "marked": F.col("percent").isNotNull().cast("int"),
+        "percents": F.col("percent"),
+    }
+
+
+def _levels(owner: str, half_weight: float) -> dict[str, Column]:
+    marked, results = F.col("marked_before") + half_weight, F.col("results_before") + half_weight
+    return {
+        f"{owner}_level": F.col("percents_before") / marked,
+        f"{owner}_pass_share": F.col("passes_before") / results,
+        f"{owner}_newness": half_weight / marked,
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.operators.joins import lookup
-from markledger.plans.facts import with_assessment
+from markledger.plans.facts import by_learner, with_assessment
 from markledger.plans.models.forecasts import CUTOFF, Forecast
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -28,7 +28,7 @@ def recommend_next_modules(
     """
     before = F.col("assessment_date") < cutoff
     paths = materialize(
-        with_assessment(results, assessments.where(before), "module_id", "assessment_date")
+        by_learner(with_assessment(results, assessments.where(before), "module_id", "assessment_date"), results)
         .groupBy("learner_id", "module_id")
         .agg(F.min("assessment_date").alias("started"))
         .groupBy("learner_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from markledger.functions.metrics import reaches
 from markledger.functions.text import plain_key
 from markledger.operators.constraints import any_true, names_of_true, repeated_keys
+from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import lookup
 from markledger.plans.facts import with_assessment
 from markledger.sources.data_folder import DataFolder
@@ -71,18 +72,16 @@ def run_ambiguous_assessment_names(spark: SparkSession, data_dir: str) -> DataFr
 def lookalike_learner_codes(learners: DataFrame, results: DataFrame) -> DataFrame:
     """Learners whose codes differ only in case or outer spaces, and the results that a merger would double."""
     coded = learners.select("learner_id", "learner_code", plain_key(F.col("learner_code")).alias("plain_code"))
-    groups = repeated_keys(coded, ["plain_code"], F.min("learner_id").alias("main_learner_id")).drop("row_count")
-    twins = materialize(lookup(coded, groups, "plain_code"), "twins")
+    group = {"main_learner_id": F.min("learner_id"), "members": F.count("*")}
+    twins = with_group_totals(coded, ["plain_code"], group).where(F.col("members") > 1).drop("members")
+    twins = materialize(twins, "twins")
 
+    sittings = lookup(results, twins, "learner_id").select("learner_id", "main_learner_id", "assessment_id")
     sitting = ["main_learner_id", "assessment_id"]
-    sittings = materialize(
-        lookup(results.select("learner_id", "assessment_id"), twins.select("learner_id", "main_learner_id"), "learner_id"),
-        "sittings",
-    )
     counts = (
-        lookup(sittings, repeated_keys(sittings, sitting), sitting, "left")
+        with_group_totals(materialize(sittings, "sittings"), sitting, {"members": F.count("*")})
         .groupBy("learner_id")
-        .agg(F.count("*").alias("result_count"), F.count("row_count").alias("clashing_results"))
+        .agg(F.count("*").alias("result_count"), F.count_if(F.col("members") > 1).alias("clashing_results"))
     )
     return twins.join(counts, "learner_id", "left").fillna({"result_count": 0, "clashing_results": 0})
 

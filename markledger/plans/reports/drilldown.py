@@ -16,7 +16,7 @@ from markledger.functions.metrics import (
     target_status,
 )
 from markledger.operators.joins import lookup
-from markledger.plans.facts import assessment_totals, module_totals, month_start, with_assessment
+from markledger.plans.facts import assessment_totals, by_learner, module_totals, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
@@ -51,15 +51,34 @@ def run_assessment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_rollup(results: DataFrame, assessments: DataFrame, modules: DataFrame) -> DataFrame:
-    """Key figures and exact distinct learners at the ``level`` of module, topic and total."""
+    """Key figures and exact distinct learners at the ``level`` of module, topic and total.
+
+    Each learner is credited to just one of their modules within a topic, and to one overall. Distinct
+    counts then add up like the other totals, and all three levels share one shuffle of the results.
+    """
     per_learner = (
-        with_assessment(results, assessments, "module_id").groupBy("module_id", "learner_id").agg(*result_totals())
+        by_learner(with_assessment(results, assessments, "module_id"), results)
+        .groupBy("learner_id", "module_id")
+        .agg(*result_totals())
+    )
+    topic_before = F.lag("topic_area").over(Window.partitionBy("learner_id").orderBy("topic_area"))
+    per_module = (
+        lookup(per_learner, modules.select("module_id", "topic_area"), "module_id")
+        .withColumn("topic_before", topic_before)
+        .groupBy("module_id")
+        .agg(
+            *pooled_totals(),
+            F.count("*").alias("module"),
+            F.count_if(~F.col("topic_area").eqNullSafe(F.col("topic_before"))).alias("topic"),
+            F.count_if(F.col("topic_before").isNull()).alias("total"),
+        )
+        .join(modules, "module_id")
     )
-    level = F.element_at(F.lit(["module", "topic", "total"]), F.bit_count(F.grouping_id()) + 1)
+    levels, depth = ["module", "topic", "total"], F.bit_count(F.grouping_id())
+    learner_count = F.array(*map(F.sum, levels))[depth]
     return (
-        lookup(per_learner, modules.select("module_id", "topic_area", "module_code"), "module_id")
-        .rollup("topic_area", "module_code")
-        .agg(level.alias("level"), F.count_distinct("learner_id").alias("learner_count"), *pooled_totals())
+        per_module.rollup("topic_area", "module_code")
+        .agg(F.lit(levels)[depth].alias("level"), learner_count.alias("learner_count"), *pooled_totals())
         .select(
             "level",
             "topic_area",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,11 @@ from markledger.model import TABLES
 from markledger.session import concurrently
 from markledger.sources import files
 from markledger.sources.data_folder import StoredTables
-from markledger.sources.editions import Editions
+from markledger.sources.editions import MARK_COMPLETE, Editions
 from markledger.sources.scratch import scratch_folder
 from markledger.spec import TableSpec
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_LAYOUT_FILE = "layout.json"
 
 
 class Database(StoredTables):
@@ -30,32 +29,52 @@ class Database(StoredTables):
     the rows again. Parquet tables have no transactions, so a table must have one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        """Without ``location``, a new namespace lies in the session's warehouse folder."""
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str | None = None, buckets: int | None = None
+    ):
+        """
+        Args:
+            location: The folder of a new namespace, if not the session's warehouse.
+            buckets: Makes a new database cluster every table by its load key into this many buckets. A load
+                then shuffles only its own rows and never the stored ones. It suits tables of a terabyte or
+                more, as each load writes a file per bucket.
+        """
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"a namespace is made of letters, digits and underscores, not {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        self._location = location and files.absolute(spark, str(location))
+        self._wanted_location = location and files.absolute(spark, str(location))
+        self._wanted_buckets = buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
         """A new database that lasts as long as the application, for trying a job out on a copy."""
         return cls(spark, f"markledger_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
 
-    @property
+    @cached_property
     def location(self) -> str:
         return self.spark.catalog.getDatabase(self.namespace).locationUri
 
+    @cached_property
+    def buckets(self) -> int | None:
+        """The bucket count is kept with the files, since reading them with another would lose matches."""
+        return json.loads(files.read_text(self.spark, f"{self.location}/{_LAYOUT_FILE}"))["buckets"]
+
     def provision(self, specs: Sequence[TableSpec] = TABLES) -> Database:
         """Create the namespace and each table that is absent. What exists by name is left untouched."""
-        where = f" LOCATION {_quoted(self._location)}" if self._location else ""
+        where = f" LOCATION {_quoted(self._wanted_location)}" if self._wanted_location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}`{where}")
+        if not files.exists(self.spark, f"{self.location}/{_LAYOUT_FILE}"):
+            layout = json.dumps({"buckets": self._wanted_buckets})
+            files.write_text(self.spark, self.location, _LAYOUT_FILE, layout)
+
         for spec in specs:
             columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spec.schema)
+            key = ", ".join(f"`{name}`" for name in spec.load_key)
+            clustering = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(spec)} ({columns}) "
-                f"USING parquet LOCATION {_quoted(self._current_folder(spec))}"
+                f"CREATE TABLE IF NOT EXISTS {self._name(spec)} ({columns}) USING parquet {clustering} "
+                f"LOCATION {_quoted(self._current_folder(spec))}"
             )
         return self
 
@@ -64,18 +83,29 @@ class Database(StoredTables):
         self.spark.catalog.refreshTable(self._name(spec))
         return self.spark.table(self._name(spec))
 
-    def size(self, spec: TableSpec) -> tuple[int, int]:
-        return table_size(self.read(spec), spec)
+    def last_id(self, spec: TableSpec) -> int:
+        return table_size(self.read(spec), spec)[1]
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append rows that are known to keep the table's rules. Columns are matched by name."""
-        rows.select(*spec.schema.names).write.insertInto(self._name(spec))
+        self._laid_out(spec, rows).write.insertInto(self._name(spec))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Write the table anew and switch to it once it is complete. ``rows`` may read the old one."""
+        """Write the table to a new folder and switch to that once it is complete.
+
+        ``rows`` may read the old folder, which stays where it is.
+        """
         rewrites = self._rewrites(spec)
-        rewrites.write(rewrites.next_number(), rows.to(spec.schema))
-        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {_quoted(self._current_folder(spec))}")
+        folder = rewrites.new_folder(rewrites.next_number()).path
+        writer = self._laid_out(spec, rows).write.format("parquet").options(**MARK_COMPLETE, path=folder)
+        if self.buckets:
+            # Spark writes buckets only through a table. Dropping an external table leaves its files.
+            carrier = f"`{self.namespace}`.`rewrite_{uuid.uuid4().hex}`"
+            writer.bucketBy(self.buckets, *spec.load_key).saveAsTable(carrier)
+            self.spark.sql(f"DROP TABLE {carrier}")
+        else:
+            writer.save()
+        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {_quoted(folder)}")
 
     def copy_from(self, source: StoredTables, specs: Sequence[TableSpec] = TABLES) -> Database:
         """Provision the tables, and fill those that were never written to from another store, ids included.
@@ -90,6 +120,10 @@ class Database(StoredTables):
     def _name(self, spec: TableSpec) -> str:
         return f"`{self.namespace}`.`{spec.name}`"
 
+    def _laid_out(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        columns = rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
+        return columns.repartition(self.buckets, *spec.load_key) if self.buckets else columns
+
     def _rewrites(self, spec: TableSpec) -> Editions:
         return Editions(self.spark, f"{self.location}/{spec.name}")
 
@@ -101,3 +135,7 @@ class Database(StoredTables):
 def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
     """A table's row count and its largest id, which is 0 if it is empty."""
     return tuple(rows.agg(F.count("*"), F.coalesce(F.max(spec.id_column), F.lit(0))).first())
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

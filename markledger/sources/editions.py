@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from markledger.sources import files
 from markledger.sources.inline import inline_table
 
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _EDITION_NAME = re.compile(r"edition-(\d+)-[0-9a-f]+")
 
 
@@ -27,15 +29,17 @@ class Editions:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._schema = schema
+        self._known_complete: set[str] = set()
         self._written: dict[int, files.FreshFolder] = {}
 
     def paths(self) -> dict[int, str]:
         """The folder of each complete edition, oldest first."""
         found = {}
         for name in files.names_in(self.spark, self.folder):
-            edition = _EDITION_NAME.fullmatch(name)
-            if edition and files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                found[int(edition[1])] = f"{self.folder}/{name}"
+            edition, path = _EDITION_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if edition and (path in self._known_complete or files.exists(self.spark, f"{path}/_SUCCESS")):
+                found[int(edition[1])] = path
+        self._known_complete = set(found.values())
         return dict(sorted(found.items()))
 
     def numbers(self, before: int | None = None) -> list[int]:
@@ -44,12 +48,16 @@ class Editions:
     def next_number(self) -> int:
         return max(self.paths(), default=-1) + 1
 
+    def new_folder(self, number: int) -> files.FreshFolder:
+        """Where an attempt at an edition may be written, with the options ``MARK_COMPLETE``."""
+        return files.FreshFolder(self.spark, self.folder, f"edition-{number:08d}")
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Write the rows as an edition, unless that edition exists."""
         if number in self.paths():
             return
-        folder = files.FreshFolder(self.spark, self.folder, f"edition-{number:08d}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        folder = self.new_folder(number)
+        rows.write.options(**MARK_COMPLETE).parquet(folder.path)
         self._schema = self._schema or rows.schema
         self._written[number] = folder
 

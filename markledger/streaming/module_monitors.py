@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import pass_rate, pooled_totals, result_totals, target_status
+from markledger.operators.joins import HotKeys
 from markledger.plans.facts import with_assessment
 from markledger.plans.reports.standard import module_figures
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.editions import Editions
-from markledger.sources.scratch import materialize
 from markledger.streaming.base import Inbox, StreamJob, at_random, replay
 
 WINDOW_WEEKS = 4
@@ -43,13 +43,17 @@ class _ModuleMonitor(StreamJob):
     def _stream(self) -> DataFrame:
         grain = self._grain()
         assessments = self._tables.assessments.withColumns(grain)
-        results = with_assessment(self._results.stream(), assessments, *grain, like=self._results.landed())
+        hot = HotKeys(self._results.landed(), "assessment_id")
+        results = with_assessment(self._results.stream(), assessments, *grain, hot=hot)
         return results.groupBy(*grain).agg(*result_totals())
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store commits only if all of the micro-batch is read, even if its figures are stored already.
-        totals = materialize(batch, "totals")
-        self._published.replace(self._figures(totals.join(self._tables.modules, "module_id")), batch_id, keep=2)
+        if batch_id in self._published.paths():
+            # The state store commits a replayed micro-batch only once all of it has been read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            figures = self._figures(batch.join(self._tables.modules, "module_id"))
+            self._published.replace(figures, batch_id, keep=2)
 
     def current(self) -> DataFrame:
         return self._published.newest()

@@ -5,6 +5,13 @@ import pytest
 
 from markledger.session import start_session
 
+# Makes small tables take the paths of large ones: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -48,5 +55,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small tables take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(AS_IF_LARGE)
