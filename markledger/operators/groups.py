@@ -84,5 +84,10 @@ def _by_group_size(
     huge, ordinary = hot.split(rows)
     # Inside a struct, null equals null, as it does in a window's partitioning.
     group = F.struct(*summary_key)
-    summary = materialize(summarise(huge), "hot-groups").withColumn("_group", group).drop(*summary_key)
-    return extend(ordinary).unionByName(lookup(huge.withColumn("_group", group), summary, "_group").drop("_group"))
+    keyed, summary = huge.withColumn("_group", group), summarise(huge).withColumn("_group", group).drop(*summary_key)
+    if list(summary_key) == hot.on:
+        # The summary has one row per hot key, and their number is bounded.
+        extended = keyed.join(F.broadcast(summary), "_group")
+    else:
+        extended = lookup(keyed, materialize(summary, "hot-groups"), "_group")
+    return extend(ordinary).unionByName(extended.drop("_group"))

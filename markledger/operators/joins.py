@@ -46,11 +46,11 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._rows = rows
-        self._keys = [rows.schema[name] for name in _names(on)]
+        self.on = _names(on)
 
     def _key_hash(self) -> Column:
         # Equal keys must hash alike in every table, even if one holds them in a wider type.
-        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._keys))
+        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self.on))
 
     @cached_property
     def _slices(self) -> list[tuple[int, int]]:

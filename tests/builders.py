@@ -65,11 +65,11 @@ class School(StoredTables):
         details = {key: (*given, *(1, "2024-01-15", 100, 50)[len(given) :]) for key, given in details.items()}
         self._spark = spark
         self._rows = {
-            model.MODULES: [(key, f"M{key}", f"Module {key}", "Topic") for key in {row[0] for row in details.values()}],
-            model.LEARNERS: [(key, f"L{key}", f"Learner {key}") for key in {row[1] for row in results}],
-            model.ASSESSMENTS: [(key, module, f"A{key}", *rest) for key, (module, *rest) in details.items()],
-            model.RESULTS: [(no, *row, float(row[2]) >= 50)[:5] for no, row in enumerate(results, start=1)],
+            model.MODULES.name: [(key, f"M{key}", f"Module {key}", "Topic") for key in {row[0] for row in details.values()}],
+            model.LEARNERS.name: [(key, f"L{key}", f"Learner {key}") for key in {row[1] for row in results}],
+            model.ASSESSMENTS.name: [(key, module, f"A{key}", *rest) for key, (module, *rest) in details.items()],
+            model.RESULTS.name: [(no, *row, float(row[2]) >= 50)[:5] for no, row in enumerate(results, start=1)],
         }
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return table(self._spark, spec, self._rows[spec])
+        return table(self._spark, spec, self._rows[spec.name])

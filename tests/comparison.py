@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str | Path, ord
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(rows_of(frame), expected, ordered)
     return len(expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
