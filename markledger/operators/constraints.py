@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.conversions import type_problem
-from markledger.operators.joins import HotKeys, absent_from, lookup, with_known_size
+from markledger.operators.joins import HotKeys, absent_from, lookup
+from markledger.operators.sizing import with_known_size
 from markledger.spec import Field
 
 

@@ -10,29 +10,14 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markledger.operators.sizing import fits_broadcast, row_origin
 from markledger.sources.inline import inline_table
-from markledger.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 SLICE = "_slice"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def with_known_size(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows down unless they are small for certain.
-
-    Spark takes a filtered table to be as large as its source, so a few rows out of many would not be
-    broadcast without this.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
-
-
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -74,11 +59,9 @@ class HotKeys:
         return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Assign each row to one ``SLICE`` of its key.
-
-        The input partition decides: it separates even identical rows, and is the same when a task is retried.
-        """
-        return self._with_slice_count(rows).withColumn(SLICE, F.spark_partition_id() % F.col(SLICE))
+        """Assign each row to one ``SLICE`` of its key."""
+        counted = self._with_slice_count(rows.withColumn("_origin", row_origin(rows)))
+        return counted.withColumn(SLICE, (F.col("_origin") % F.col(SLICE)).cast("int")).drop("_origin")
 
     def copy(self, parent: DataFrame) -> DataFrame:
         """Repeat each row for every ``SLICE`` of its key."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markledger.operators.sizing import row_origin
 from markledger.sources.scratch import materialize
 
 
@@ -17,15 +18,12 @@ def number_rows(rows: DataFrame, id_column: str, order_by: Sequence[str | Column
     range numbers its own rows, and only one count per range is collected to shift those numbers. The
     sorted rows are written down first, because Spark draws new range bounds whenever it runs a sort.
 
-    Rows that tie in ``order_by`` take adjacent ids in any order. The input partition serves as the last
-    sort key, so that a large group of ties is cut across several ranges.
+    Rows that tie in ``order_by`` take adjacent ids in any order. Their origin serves as the last sort key,
+    so that a large group of ties is cut across several ranges.
     """
-    ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order_by, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_tick")),
-        "numbered",
-    )
+    ordered = rows.withColumn("_origin", row_origin(rows)).orderBy(*order_by, "_origin").drop("_origin")
+    positions = {"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
+    ranges = materialize(ordered.withColumns(positions), "numbered")
     extents = ranges.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect()
 
     shifts = [0] * (max((extent["_range"] for extent in extents), default=0) + 1)

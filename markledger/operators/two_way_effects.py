@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markledger.operators.joins import SLICE, HotKeys, fits_broadcast, lookup
+from markledger.operators.joins import SLICE, HotKeys, lookup
+from markledger.operators.sizing import fits_broadcast
 from markledger.sources.scratch import Iterates
 
 log = logging.getLogger(__name__)

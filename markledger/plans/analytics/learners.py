@@ -6,7 +6,7 @@ summed per day or month before they meet in a task, which then sees at most a ca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import (
@@ -96,14 +96,19 @@ def failure_streaks(results: DataFrame, assessments: DataFrame, learners: DataFr
     """Unbroken runs of failures in a learner's results, ordered by date and assessment id across all modules.
 
     The failures of one run are those with the same number of passes before them. That number is counted
-    within each day, and the totals of the learner's earlier days are added.
+    within each day that has a failure, and the totals of the learner's earlier days are added.
     """
+
+    def failures(span: str) -> Column:
+        return F.col(f"results_{span}") - F.col(f"passes_{span}")
+
     dated = with_assessment(results, assessments, "module_id", "assessment_date")
     amounts = {"results": F.lit(1), "passes": F.col("passed").cast("int")}
     in_day = Window.partitionBy("learner_id", "assessment_date").orderBy("assessment_id")
     day = F.unix_date("assessment_date")
     return (
         with_running_sums(dated, "learner_id", day, amounts, HotKeys(results, "learner_id"))
+        .where((failures("total") >= min_length) & (failures("through") > failures("before")))
         .withColumns(
             {
                 "result_no": F.col("results_before") + F.row_number().over(in_day),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.functions.conversions import misfits
 from markledger.operators.constraints import any_true, flag_key_violations, names_of_true
-from markledger.operators.joins import absent_from, with_known_size
+from markledger.operators.joins import absent_from
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import with_known_size
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
 from markledger.sources.editions import Editions

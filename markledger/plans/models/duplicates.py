@@ -1,6 +1,6 @@
 """Learner records that are probably one person.
 
-Names repeat among different people, so a name alone is no evidence. Two records are linked if:
+Names repeat among different people, so a name alone is no evidence. Two records are linked by:
 
 * ``same_code``: their codes agree but for case, spaces and punctuation, and their names share a word, give
   or take a typo. A changed surname is thus still matched.
@@ -14,24 +14,28 @@ to the first record with the same key; chains of links then make up a person.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.text import code_characters, name_words, typo_hashes
+from markledger.model import LEARNERS
 from markledger.operators.components import connected_components
-from markledger.operators.constraints import repeated_keys
+from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import with_known_size
 from markledger.session import concurrently
 from markledger.sources.data_folder import DataFolder
+from markledger.sources.database import table_size
 from markledger.sources.scratch import materialize
 
 # The shortest word and the shortest code in which a typo is forgiven.
 MIN_WORD_LENGTH = 5
 MIN_CODE_LENGTH = 6
-# A word of three or more letters after a code's last separator.
+# A word of three or more letters that is set off from the end of a numbered code.
 CODE_SUFFIX = r"(?<=\p{N}\p{L}?)[^\p{L}\p{N}]+\p{L}{3,} *\z"
 
 
@@ -45,12 +49,12 @@ def match_duplicate_learners(learners: DataFrame, staged_learners: DataFrame, re
     records = _records(learners, staged_learners)
     matches = concurrently(
         learners.sparkSession,
-        lambda: _same_code(records).withColumn("rule", F.lit("same_code")),
-        lambda: _similar_code(records, results).withColumn("rule", F.lit("similar_code")),
-        lambda: _only_candidate(records, "code_key", "name_key").withColumn("rule", F.lit("only_candidate")),
-        lambda: _only_candidate(records, "name_key", "code_key").withColumn("rule", F.lit("only_candidate")),
+        partial(_same_code, records),
+        partial(_similar_code, records, results),
+        partial(_only_candidate, records, known="code_key", missing="name_key"),
+        partial(_only_candidate, records, known="name_key", missing="code_key"),
     )
-    links = materialize(reduce(DataFrame.unionByName, matches).distinct(), "links")
+    links = materialize(reduce(DataFrame.union, matches).distinct(), "links")
 
     persons = connected_components(links, "record_no", "anchor_no").toDF("record_no", "person_no")
     members = materialize(
@@ -59,81 +63,88 @@ def match_duplicate_learners(learners: DataFrame, staged_learners: DataFrame, re
         .agg(F.concat_ws(", ", F.sort_array(F.collect_set("rule"))).alias("matched_by"))
         .join(persons, "record_no", "left")
         .withColumn("person_no", F.coalesce("person_no", "record_no"))
-        .join(records.select("record_no", "learner_id", "learner_code", "learner_name"), "record_no"),
+        .join(records.drop("code_key", "name_key"), "record_no"),
         "members",
     )
-    summary = members.groupBy("person_no").agg(F.count("*").alias("record_count"), F.min("learner_id").alias("main_learner_id"))
-    result_counts = results.groupBy("learner_id").agg(F.count("*").alias("result_count"))
-    described = lookup(lookup(members, summary, "person_no"), result_counts, "learner_id", "left", hot=HotKeys(members, "learner_id"))
-    return described.select(
-        "person_no",
-        "main_learner_id",
-        "record_count",
-        F.when(F.col("learner_id").isNull(), "staged").otherwise("stored").alias("source"),
-        "learner_id",
-        "learner_code",
-        "learner_name",
-        F.coalesce("result_count", F.lit(0)).alias("result_count"),
-        "matched_by",
+    person = {"main_learner_id": F.min("learner_id"), "record_count": F.count("*")}
+    result_counts = results.groupBy(F.col("learner_id").alias("record_no")).count()
+    return (
+        with_group_totals(members, ["person_no"], person)
+        .join(result_counts, "record_no", "left")
+        .select(
+            "person_no",
+            *person,
+            F.when(F.col("learner_id").isNull(), "staged").otherwise("stored").alias("source"),
+            *LEARNERS.schema.names,
+            F.coalesce("count", F.lit(0)).alias("result_count"),
+            "matched_by",
+        )
+        .orderBy("person_no", "record_no")
     )
 
 
 def _records(learners: DataFrame, staged_learners: DataFrame) -> DataFrame:
-    """All different records, stored ones first, with their matching keys. A blank key is null."""
-    different = (
-        learners.unionByName(staged_learners.select("learner_code", "learner_name"), allowMissingColumns=True)
-        .groupBy("learner_code", "learner_name")
-        .agg(F.min("learner_id").alias("learner_id"))
-        .withColumn("code_key", F.nullif(code_characters(F.col("learner_code")), F.lit("")))
-        .withColumn("name_key", F.nullif(F.concat_ws(" ", name_words(F.col("learner_name"))), F.lit("")))
-    )
-    return number_rows(different, "record_no", [F.asc_nulls_last("learner_id"), "learner_code", "learner_name"])
-
-
-def _link_to_first(keyed: DataFrame, key: list[str], hot: HotKeys | None = None) -> DataFrame:
-    """Give the records that share a key with another the first of them as their ``anchor_no``."""
-    anchors = repeated_keys(keyed, key, F.min("record_no").alias("anchor_no")).drop("row_count")
-    return lookup(keyed, anchors, key, hot=hot)
+    """All records with their matching keys, which are null if blank. A stored one's number is its id."""
+    columns = LEARNERS.field_names
+    unstored = staged_learners.select(*columns).distinct().join(learners, columns, "left_anti")
+    staged = number_rows(unstored, "record_no", columns, after=table_size(learners, LEARNERS)[1])
+    stored = learners.withColumn("record_no", F.col("learner_id"))
+    keys = {
+        "code_key": F.nullif(code_characters(F.col("learner_code")), F.lit("")),
+        "name_key": F.nullif(F.concat_ws(" ", name_words(F.col("learner_name"))), F.lit("")),
+    }
+    return materialize(stored.unionByName(staged, allowMissingColumns=True).withColumns(keys), "records")
+
+
+def _spelled_alike(records: DataFrame, key: str, text: Column, spell: Callable[[Column], Column]) -> DataFrame:
+    """Complete records that share a key and one ``spelling`` of a text with others, and the first of those."""
+    hot = HotKeys(records, key)
+    complete = records.dropna(subset=["code_key", "name_key"])
+    # Only records whose key is shared are worth spelling out.
+    sharing = with_group_totals(complete, [key], {"sharers": F.count("*")}, hot).where(F.col("sharers") > 1)
+    spelled = sharing.withColumn("text", text).withColumn("spelling", F.explode(spell(F.col("text"))))
+    group = {"anchor_no": F.min("record_no"), "first_code": F.min("code_key"), "last_code": F.max("code_key")}
+    alike = with_group_totals(spelled, [key, "spelling"], {**group, "alike": F.count("*")}, hot)
+    return alike.where(F.col("alike") > 1)
 
 
-def _sharing(records: DataFrame, key: str) -> DataFrame:
-    """The complete records whose key another one has too. Only these are worth spelling out with typos."""
-    complete = records.dropna(subset=["code_key", "name_key"])
-    return lookup(complete, repeated_keys(complete, [key]), key, "left_semi")
+def _links(rows: DataFrame, rule: str) -> DataFrame:
+    return rows.select("record_no", "anchor_no", F.lit(rule).alias("rule"))
 
 
 def _same_code(records: DataFrame) -> DataFrame:
-    spellings = F.flatten(F.transform(F.split("name_key", " "), lambda word: typo_hashes(word, MIN_WORD_LENGTH)))
-    keyed = _sharing(records, "code_key").select("record_no", "code_key", F.explode(F.array_distinct(spellings)).alias("spelling"))
-    return _link_to_first(materialize(keyed, "spellings"), ["code_key", "spelling"]).select("record_no", "anchor_no")
+    def spell(words: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(words, lambda word: typo_hashes(word, MIN_WORD_LENGTH))))
+
+    return _links(_spelled_alike(records, "code_key", F.split("name_key", " "), spell), "same_code")
 
 
 def _similar_code(records: DataFrame, results: DataFrame) -> DataFrame:
     stem = code_characters(F.regexp_replace("learner_code", CODE_SUFFIX, ""))
-    key = ["name_key", "spelling"]
-    keyed = (
-        _sharing(records, "name_key")
-        .withColumn("stem", stem)
-        .select("record_no", "learner_id", "code_key", "name_key", F.explode(typo_hashes(F.col("stem"), MIN_CODE_LENGTH)).alias("spelling"))
+    group = ["anchor_no", "spelling"]
+    alike = materialize(
+        _spelled_alike(records, "name_key", stem, partial(typo_hashes, min_length=MIN_CODE_LENGTH))
+        .where(F.col("first_code") != F.col("last_code"))
+        .select("record_no", "code_key", *group),
+        "similar-codes",
     )
-    linked = materialize(_link_to_first(materialize(keyed, "spellings"), key), "similar")
-
-    sittings = lookup(results.select("learner_id", "assessment_id"), linked.dropna(subset="learner_id"), "learner_id")
+    sittings = lookup(results.select(F.col("learner_id").alias("record_no"), "assessment_id"), alike, "record_no")
     two_codes = (F.min("code_key") != F.max("code_key")).alias("two_codes")
-    classmates = sittings.groupBy(*key, "assessment_id").agg(two_codes).where("two_codes").select(*key).distinct()
-    return lookup(linked, classmates, key, "left_anti").select("record_no", "anchor_no")
+    classmates = sittings.groupBy(*group, "assessment_id").agg(two_codes).where("two_codes").select(*group)
+    return _links(lookup(alike, classmates.distinct(), group, "left_anti"), "similar_code")
 
 
 def _only_candidate(records: DataFrame, known: str, missing: str) -> DataFrame:
-    """Link records that lack one key to the complete ones with the other key, if those all agree on it."""
+    """Link records that lack one key to the complete ones with their other key, if those all agree."""
+    incomplete = records.where(F.col(missing).isNull() & F.col(known).isNotNull())
+    wanted = with_known_size(incomplete.select(known).distinct(), "incomplete")
     unambiguous = (
-        records.dropna(subset=[known, missing])
+        lookup(records.dropna(subset=[known, missing]), wanted, known, "left_semi")
         .groupBy(known)
         .agg(F.min("record_no").alias("anchor_no"), (F.min(missing) == F.max(missing)).alias("agreed"))
         .where("agreed")
     )
-    incomplete = records.where(F.col(missing).isNull() & F.col(known).isNotNull())
-    return lookup(incomplete, unambiguous, known).select("record_no", "anchor_no")
+    return _links(lookup(incomplete, unambiguous, known), "only_candidate")
 
 
 def run_match_duplicate_learners(spark: SparkSession, data_dir: str) -> DataFrame:
