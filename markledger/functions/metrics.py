@@ -86,6 +86,11 @@ def percent_of_marks(score: Column, max_score: Column) -> Column:
     return 100 * hundredths(score) / hundredths(max_score)
 
 
+def usable_percent(score: Column, max_score: Column) -> Column:
+    """The percentage of full marks, or null if the score is not ``within_marks``."""
+    return F.when(within_marks(score, max_score), percent_of_marks(score, max_score))
+
+
 def hundredths(points: Column) -> Column:
     """A score or mark as a whole number, on which exact arithmetic is several times faster."""
     return (points * 100).cast("long")

@@ -25,7 +25,8 @@ def plain_key(code: Column) -> Column:
 
 def name_words(name: Column) -> Column:
     """A name's words in sorted order, without case, accents or punctuation, so "Ørn, Zoë" equals "zoe orn"."""
-    unaccented = F.translate(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), *map("".join, zip(*_BASE_LETTERS.items())))
+    lower_case = F.replace(F.lower(name), F.lit("ß"), F.lit("ss"))
+    unaccented = F.translate(lower_case, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     joined = F.regexp_replace(unaccented, r"[\p{Mn}'’]", "")
     return F.sort_array(F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 

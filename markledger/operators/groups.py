@@ -23,7 +23,7 @@ def co_located(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFra
 
     If a key is hot, the rows stay where they are, and the finer grouping shrinks them before they meet.
     """
-    return rows if (hot or HotKeys(rows, key)).any() else rows.repartition(key)
+    return rows if HotKeys.serving(rows, [key], hot).any() else rows.repartition(key)
 
 
 def with_group_totals(
@@ -33,7 +33,7 @@ def with_group_totals(
     group = Window.partitionBy(*key)
     return _by_group_size(
         rows,
-        hot or HotKeys(rows, key),
+        HotKeys.serving(rows, key, hot),
         extend=lambda ordinary: ordinary.withColumns({name: total.over(group) for name, total in totals.items()}),
         summarise=lambda huge: huge.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items())),
         summary_key=key,
@@ -65,7 +65,7 @@ def with_running_sums(
 
     return _by_group_size(
         rows.withColumn("_position", position),
-        hot or HotKeys(rows, key),
+        HotKeys.serving(rows, [key], hot),
         extend=lambda ordinary: accumulate(ordinary, amounts),
         summarise=summarise,
         summary_key=[key, "_position"],
@@ -84,7 +84,8 @@ def _by_group_size(
     huge, ordinary = hot.split(rows)
     # Inside a struct, null equals null, as it does in a window's partitioning.
     group = F.struct(*summary_key)
-    keyed, summary = huge.withColumn("_group", group), summarise(huge).withColumn("_group", group).drop(*summary_key)
+    keyed = huge.withColumn("_group", group)
+    summary = summarise(huge).withColumn("_group", group).drop(*summary_key)
     if list(summary_key) == hot.on:
         # The summary has one row per hot key, and their number is bounded.
         extended = keyed.join(F.broadcast(summary), "_group")

@@ -33,6 +33,13 @@ class HotKeys:
         self._rows = rows
         self.on = _names(on)
 
+    @classmethod
+    def serving(cls, rows: DataFrame, key: Sequence[str], given: HotKeys | None) -> HotKeys:
+        """The given hot keys, which may cover part of the key but nothing outside it, or else the rows' own."""
+        if given and not set(given.on) <= set(key):
+            raise ValueError(f"hot keys on {given.on} would cut through the groups of {list(key)}")
+        return given or cls(rows, key)
+
     def _key_hash(self) -> Column:
         # Equal keys must hash alike in every table, even if one holds them in a wider type.
         return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self.on))
@@ -98,7 +105,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup never returns a parent without a row, so it cannot be a {how} join")
     keys = _names(on)
-    hot = hot or HotKeys(rows, keys)
+    hot = HotKeys.serving(rows, keys, hot)
     if fits_broadcast(parent):
         parent = F.broadcast(parent)
     elif hot.any():

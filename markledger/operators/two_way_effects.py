@@ -118,7 +118,9 @@ class _Side:
     def __exit__(self, *error) -> None:
         self._observations.unpersist()
 
-    def step(self, effects: DataFrame, other: _Side, other_effects: DataFrame, family: Family, penalty: float) -> DataFrame:
+    def step(
+        self, effects: DataFrame, other: _Side, other_effects: DataFrame, family: Family, penalty: float
+    ) -> DataFrame:
         """Each key's new ``effect``, with the ``step`` and ``curvature`` that led to it. The other side stays fixed."""
         fixed = other_effects.withColumnRenamed("effect", "fixed")
         if fits_broadcast(fixed):

@@ -50,5 +50,5 @@ def run_unseen_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows of each pair of assessment and learner that is not stored yet."""
     data = DataFolder(spark, data_dir)
     pair = list(model.RESULTS.load_key)
-    offered = _matched_results(data).groupBy(*pair).agg(F.count("*").alias("row_count"), F.min("batch_no").alias("first_batch_no"))
-    return offered.join(data.results, pair, "left_anti")
+    counts = [F.count("*").alias("row_count"), F.min("batch_no").alias("first_batch_no")]
+    return _matched_results(data).groupBy(*pair).agg(*counts).join(data.results, pair, "left_anti")

@@ -15,6 +15,10 @@ from markledger.sources.editions import Editions
 from markledger.sources.scratch import materialize
 
 ADDED, SKIPPED, QUARANTINED = "added", "skipped", "quarantined"
+LEDGER_SCHEMA = (
+    "assessment_name string, learner_code string, score_text string, batch_no int, entered_at timestamp_ntz, "
+    "assessment_id bigint, learner_id bigint, score decimal(5,2), passed boolean, outcome string, reason string"
+)
 
 _PAIR = list(model.RESULTS.load_key)
 _AS_STAGED = ["assessment_name", "learner_code", "score_text", "batch_no", "entered_at"]
@@ -61,7 +65,7 @@ class QuarantineLoader:
     def __init__(self, database: Database, ledger_dir: str, *, parents: StoredTables | None = None):
         """``parents`` holds the assessments and learners, if the database does not."""
         self._database = database
-        self._ledger = Editions(database.spark, ledger_dir)
+        self._ledger = Editions(database.spark, ledger_dir, LEDGER_SCHEMA)
         self._parents = parents or database
 
     def load(self, staged: DataFrame, intake_no: int | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ def difficulty_adjusted_scores(
     The effects minimise the squared error of ``percent ~ overall mean + learner + assessment`` plus
     ``penalty`` times their own squares, which pulls those with few results towards the overall mean.
     """
-    percents = materialize(usable_results(results, assessments).select("learner_id", "assessment_id", "percent"), "percents")
+    usable = usable_results(results, assessments)
+    percents = materialize(usable.select("learner_id", "assessment_id", "percent"), "percents")
     overall = percents.agg(F.avg("percent")).first()[0] or 0.0
     fitted = _fit(
         percents,

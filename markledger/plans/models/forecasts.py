@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 CUTOFF = date(2024, 7, 1)
 RIDGE_PENALTY = 1e-4
 ROC_BINS = 1000
+# Later places of a weight depend on the order in which tasks finish, and would make runs differ.
+WEIGHT_PLACES = 6
+
+_IDS = ("result_id", "learner_id", "assessment_id")
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ def predict_pass(results: DataFrame, assessments: DataFrame, cutoff: date = CUTO
         log_odds = _fit_linear(LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4), train)
         probability = 1 / (1 + F.exp(-log_odds))
 
-    predictions = test.select("result_id", "learner_id", "assessment_id", "passed", probability.alias("pass_probability"))
+    predictions = test.select(*_IDS, "passed", probability.alias("pass_probability"))
     quality = {"roc_auc": _roc_auc(predictions), **_errors(test, probability, baseline)}
     log.info("pass forecast: %s", quality)
     return Forecast(predictions, quality)
@@ -68,9 +72,7 @@ def predict_score(results: DataFrame, assessments: DataFrame, cutoff: date = CUT
     estimate = F.lit(baseline) if lowest == highest else _fit_linear(LinearRegression(regParam=RIDGE_PENALTY), train)
     predicted = clamp(estimate, 0.0, 100.0)
 
-    predictions = test.select(
-        "result_id", "learner_id", "assessment_id", F.col("percent").alias("actual_percent"), predicted.alias("predicted_percent")
-    )
+    predictions = test.select(*_IDS, F.col("percent").alias("actual_percent"), predicted.alias("predicted_percent"))
     quality = _errors(test, predicted, baseline)
     log.info("score forecast: %s", quality)
     return Forecast(predictions, quality)
@@ -90,8 +92,8 @@ def _split(rows: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, Dat
 def _fit_linear(estimator: Estimator, train: DataFrame) -> Column:
     """Fit a linear model and return it as an expression, which scores rows without leaving generated code."""
     fitted = estimator.fit(train.select("label", array_to_vector(F.array(*FEATURES)).alias("features")))
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, fitted.coefficients.toArray()))
-    return sum(terms, F.lit(fitted.intercept))
+    intercept, *weights = np.round([fitted.intercept, *fitted.coefficients.toArray()], WEIGHT_PLACES).tolist()
+    return sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), F.lit(intercept))
 
 
 def _errors(test: DataFrame, predicted: Column, baseline: float) -> dict[str, float | None]:

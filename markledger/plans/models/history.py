@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import clamp, percent_of_marks, within_marks
+from markledger.functions.metrics import clamp, percent_of_marks, usable_percent
 from markledger.operators.groups import with_running_sums
 from markledger.operators.joins import HotKeys, lookup
 from markledger.plans.facts import with_assessment
@@ -34,7 +34,8 @@ def with_history(results: DataFrame, assessments: DataFrame) -> DataFrame:
 
     The features use the assessment's own marks and results of strictly earlier dates, never the same day's.
     """
-    rows = lookup(results, _papers(results, assessments), "assessment_id").withColumn("percent", _percent())
+    rows = lookup(results, _papers(results, assessments), "assessment_id")
+    rows = rows.withColumn("percent", usable_percent(F.col("score"), F.col("max_score")))
     amounts = {**_amounts(), "lead": F.col("percent") - F.col("paper_mean")}
     day = F.unix_date("assessment_date")
     return (
@@ -49,7 +50,7 @@ def _papers(results: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each assessment with its mean percentage, its pass mark in percent and its module's history."""
     totals = (
         with_assessment(results, assessments, "max_score")
-        .withColumn("percent", _percent())
+        .withColumn("percent", usable_percent(F.col("score"), F.col("max_score")))
         .groupBy("assessment_id")
         .agg(*(F.sum(amount).alias(name) for name, amount in _amounts().items()))
         .join(assessments, "assessment_id")
@@ -67,11 +68,6 @@ def _papers(results: DataFrame, assessments: DataFrame) -> DataFrame:
     return materialize(papers.withColumns(features).select(*kept), "papers")
 
 
-def _percent() -> Column:
-    score, max_score = F.col("score"), F.col("max_score")
-    return F.when(within_marks(score, max_score), percent_of_marks(score, max_score))
-
-
 def _amounts() -> dict[str, Column]:
     """What one result adds to a history."""
     return {

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import percent_of_marks, reaches, within_marks
+from markledger.functions.metrics import reaches, usable_percent
 from markledger.operators.numbering import number_rows
 from markledger.plans.facts import with_assessment
 from markledger.sources.data_folder import DataFolder
@@ -28,32 +28,64 @@ NORMAL_IQR = 1.349
 
 @dataclass(frozen=True)
 class _Signal:
-    """A measure, the scale on which its chance variance is known, and what too high or low a value suggests."""
+    """One way to measure an assessment.
 
-    value: Column
+    Attributes:
+        stabilised: The ``observed`` value on a scale where its ``chance_variance`` depends on size alone.
+        if_high: What a value far above the typical one suggests.
+        if_low: The same for one far below, unless that is harmless.
+    """
+
+    name: str
+    observed: Column
     stabilised: Column
     chance_variance: Column
     if_high: str
     if_low: str | None = None
 
+    def norm(self) -> Column:
+        """Aggregates the typical value and the usual variance. Both rest on quartiles, which outliers do not move."""
+        quartiles = F.percentile_approx(self.stabilised, [0.25, 0.5, 0.75])
+        by_chance = F.percentile_approx(self.chance_variance, 0.5)
+        beyond_chance = ((quartiles[2] - quartiles[0]) / NORMAL_IQR) ** 2 - by_chance
+        return F.struct(
+            F.percentile_approx(self.observed, 0.5).alias("typical"),
+            quartiles[1].alias("centre"),
+            F.greatest(beyond_chance, by_chance / 4).alias("variance"),
+        ).alias(self.name)
+
+    def finding(self, norm: Column) -> Column:
+        """An assessment's deviation from the norm. Findings sort by their strength."""
+        deviation = (self.stabilised - norm["centre"]) / F.sqrt(self.chance_variance + norm["variance"])
+        pattern = F.when(deviation > 0, self.if_high).when(deviation < 0, self.if_low)
+        return F.struct(
+            F.when(pattern.isNotNull(), F.round(F.abs(deviation), 3)).otherwise(0.0).alias("unusualness"),
+            pattern.alias("pattern"),
+            F.lit(self.name).alias("measure"),
+            self.observed.alias("observed"),
+            norm["typical"].alias("typical"),
+        )
+
 
-def _signals() -> dict[str, _Signal]:
+def _signals() -> list[_Signal]:
     results, marked = F.col("result_count"), F.col("marked")
+    mean, spread = F.col("mean_percent"), F.col("percent_stddev")
 
     def share(count: str, if_high: str) -> _Signal:
-        value = F.col(count) / results
-        return _Signal(value, F.asin(F.sqrt(value)), 0.25 / results, if_high)
-
-    mean, spread = F.col("mean_percent"), F.col("spread")
-    return {
-        "share_at_pass_mark": share("at_mark", "pile-up at the pass mark"),
-        "share_at_full_marks": share("at_full_marks", "pile-up at full marks"),
-        "share_at_zero": share("at_zero", "pile-up at zero"),
-        "share_out_of_range": share("out_of_range", "scores outside the scale"),
-        "share_misgraded": share("misgraded", "pass flags disagree with the mark"),
-        "mean_percent": _Signal(mean, mean, F.try_divide(F.lit(USUAL_SPREAD**2), marked), "very high scores", "very low scores or a smaller scale"),
-        "percent_stddev": _Signal(spread, F.log1p(spread), F.when(marked > 3, 0.5 / (marked - 3)), "scores far apart", "scores nearly all alike"),
-    }
+        observed = F.col(count) / results
+        return _Signal(f"share_{count}", observed, F.asin(F.sqrt(observed)), 0.25 / results, if_high)
+
+    mean_variance = F.when(marked > 0, USUAL_SPREAD**2 / marked)
+    spread_variance = F.when(marked > 3, 0.5 / (marked - 3))
+    return [
+        share("at_pass_mark", "pile-up at the pass mark"),
+        share("at_full_marks", "pile-up at full marks"),
+        share("at_zero", "pile-up at zero"),
+        share("out_of_range", "scores outside the scale"),
+        share("misgraded", "pass flags disagree with the mark"),
+        _Signal("mean_percent", mean, mean, mean_variance, "very high scores", "very low scores or a smaller scale"),
+        _Signal("stddev", spread, F.log1p(spread), spread_variance, "scores far apart", "scores nearly all alike"),
+    ]
 
 
 def unusual_marking_patterns(results: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -62,69 +94,38 @@ def unusual_marking_patterns(results: DataFrame, assessments: DataFrame) -> Data
     ``pattern`` describes its strongest deviation, ``measure`` names the figure behind it, and ``observed``
     stands beside the ``typical`` value. ``unusualness`` is the deviation in standard errors.
     """
-    measured = _measure(results, assessments)
-    low, typical, high = (F.col("quartiles")[position] for position in range(3))
-    usual_variance = F.greatest(((high - low) / NORMAL_IQR) ** 2 - F.col("usual_chance"), F.col("usual_chance") / 4)
-    norms = (
-        measured.groupBy("measure")
-        .agg(
-            F.percentile_approx("stabilised", [0.25, 0.5, 0.75]).alias("quartiles"),
-            F.percentile_approx("observed", 0.5).alias("typical"),
-            F.percentile_approx("chance_variance", 0.5).alias("usual_chance"),
-        )
-        .select("measure", "typical", typical.alias("centre"), usual_variance.alias("usual_variance"))
-    )
-
-    deviation = (F.col("stabilised") - F.col("centre")) / F.sqrt(F.col("chance_variance") + F.col("usual_variance"))
-    pattern = F.when(deviation > 0, F.col("if_high")).when(deviation < 0, F.col("if_low"))
-    unusualness = F.round(F.when(pattern.isNotNull(), F.abs(deviation)).otherwise(0.0), 3)
-    finding = F.struct(unusualness.alias("unusualness"), pattern.alias("pattern"), "measure", "observed", "typical")
-    described = ["assessment_id", "assessment_name", "assessment_date", "result_count"]
-    strongest = (
-        # There is one row of norms per signal.
-        measured.join(F.broadcast(norms), "measure")
-        .groupBy(*described)
-        .agg(F.max(finding).alias("finding"))
-        .select(*described, "finding.*")
+    figures = materialize(_marking_figures(results, assessments), "marking")
+    signals = _signals()
+    norms = figures.agg(F.struct(*(signal.norm() for signal in signals))).scalar()
+    strongest = F.greatest(*(signal.finding(F.col("norms")[signal.name]) for signal in signals))
+    findings = (
+        figures.withColumn("norms", norms)
+        .withColumn("finding", strongest)
+        .select("assessment_id", "assessment_name", "assessment_date", "result_count", "finding.*")
         .withColumn("needs_review", F.col("unusualness") >= REVIEW_THRESHOLD)
     )
-    return number_rows(strongest, "place", [F.desc("unusualness"), "assessment_id"])
+    return number_rows(findings, "place", [F.desc("unusualness"), "assessment_id"]).orderBy("place")
 
 
-def _measure(results: DataFrame, assessments: DataFrame) -> DataFrame:
-    """One row for each assessment and each signal that its results allow."""
+def _marking_figures(results: DataFrame, assessments: DataFrame) -> DataFrame:
     score, max_score, pass_score = F.col("score"), F.col("max_score"), F.col("pass_score")
-    percent = F.when(within_marks(score, max_score), percent_of_marks(score, max_score))
-    figures = materialize(
+    return (
         with_assessment(results, assessments, "max_score", "pass_score")
-        .withColumn("percent", percent)
+        .withColumn("percent", usable_percent(score, max_score))
         .groupBy("assessment_id")
         .agg(
             F.count("*").alias("result_count"),
             F.count("percent").alias("marked"),
             F.avg("percent").alias("mean_percent"),
-            F.stddev("percent").alias("spread"),
-            F.count_if(score == pass_score).alias("at_mark"),
+            F.stddev("percent").alias("percent_stddev"),
+            F.count_if(score == pass_score).alias("at_pass_mark"),
             F.count_if(score == max_score).alias("at_full_marks"),
             F.count_if(score == 0).alias("at_zero"),
             F.count_if(F.col("percent").isNull()).alias("out_of_range"),
             F.count_if(reaches(score, pass_score) != F.col("passed")).alias("misgraded"),
         )
-        .join(assessments.select("assessment_id", "assessment_name", "assessment_date"), "assessment_id"),
-        "marking",
+        .join(assessments.select("assessment_id", "assessment_name", "assessment_date"), "assessment_id")
     )
-    readings = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            signal.value.alias("observed"),
-            signal.stabilised.alias("stabilised"),
-            signal.chance_variance.alias("chance_variance"),
-            F.lit(signal.if_high).alias("if_high"),
-            F.lit(signal.if_low).cast("string").alias("if_low"),
-        )
-        for name, signal in _signals().items()
-    ]
-    return figures.select("*", F.inline(F.array(*readings))).dropna(subset=["stabilised", "chance_variance"])
 
 
 def run_unusual_marking_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

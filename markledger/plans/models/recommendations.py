@@ -37,14 +37,14 @@ def recommend_next_modules(
         "paths",
     )
 
-    def best_new(ranking: Column) -> Column:
+    def best_new(ranking: str) -> Column:
         # At most the learner's own modules drop out, so nothing further down can become a suggestion.
         leading = F.slice(ranking, 1, F.size("path") + suggestions)
         return F.slice(F.array_except(leading, "path"), 1, suggestions)
 
     advice = materialize(
         lookup(paths, _rankings(paths), "latest").select(
-            "learner_id", "path", best_new(F.col("ranking")).alias("suggested"), best_new(F.col("popular")).alias("baseline")
+            "learner_id", "path", best_new("ranking").alias("suggested"), best_new("popular").alias("baseline")
         ),
         "advice",
     )
@@ -57,11 +57,10 @@ def recommend_next_modules(
 
 
 def _rankings(paths: DataFrame) -> DataFrame:
-    """For each ``latest`` module, the catalogue's ``ranking`` from there, and its ranking by ``popular``ity."""
+    """For each ``latest`` module, the catalogue's ``ranking`` from there and its ``popular`` order."""
     following = F.get("path", F.col("position") + 1).alias("module_id")
-    moves = materialize(
-        paths.select("path", F.posexplode("path").alias("position", "latest")).groupBy("latest", following).count(), "moves"
-    )
+    steps = paths.select("path", F.posexplode("path").alias("position", "latest"))
+    moves = materialize(steps.groupBy("latest", following).count(), "moves")
     most_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "module_id")))["module_id"]
     audiences = moves.groupBy(F.col("latest").alias("module_id")).agg(F.sum("count").alias("count"))
     rankings = (

@@ -105,7 +105,8 @@ def run_topic_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_term_pass_rates(spark: SparkSession, data_dir: str, terms: Mapping[str, Sequence[int]] = TERMS) -> DataFrame:
     """Report the pass rate of each year and term, given the terms' months as literal rows."""
     data = DataFolder(spark, data_dir)
-    calendar = inline_table(spark, [(month, term) for term, months in terms.items() for month in months], "month int, term string")
+    literal_rows = [(month, term) for term, months in terms.items() for month in months]
+    calendar = inline_table(spark, literal_rows, "month int, term string")
     totals = assessment_totals(data.results, data.assessments)
     months = totals.groupBy(F.year("assessment_date").alias("year"), F.month("assessment_date").alias("month"))
     by_term = months.agg(*pooled_totals()).join(calendar, "month").groupBy("year", "term").agg(*pooled_totals())

@@ -47,9 +47,12 @@ class Database(StoredTables):
         self._wanted_buckets = buckets
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Database:
-        """A new database that lasts as long as the application, for trying a job out on a copy."""
-        return cls(spark, f"markledger_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
+    def scratch(cls, spark: SparkSession, location: str | None = None) -> Database:
+        """A database under a new name, for trying a job out on a copy.
+
+        Without the ``location`` of an existing one, it is empty and its files last as long as the application.
+        """
+        return cls(spark, f"markledger_{uuid.uuid4().hex}", location or scratch_folder(spark, "database").path)
 
     @cached_property
     def location(self) -> str:

@@ -63,9 +63,9 @@ class ResultsAwaitingLearners(StreamJob):
 
         entered_at, earliest = F.col("entered_at"), F.col("earliest")
         enrolled_at = F.when(earliest <= entered_at + F.lit(LONGEST_WAIT), earliest)
-        outcome = F.when(enrolled_at <= entered_at, "ready").when(enrolled_at > entered_at, "released").otherwise("expired")
-        decided = lookup(rows, enrolled, "learner_code", "left").withColumns({"enrolled_at": enrolled_at, "outcome": outcome})
-        self._held.upsert(batch_id, decided)
+        outcome = F.when(enrolled_at <= entered_at, "ready").when(enrolled_at > entered_at, "released")
+        decisions = {"enrolled_at": enrolled_at, "outcome": outcome.otherwise("expired")}
+        self._held.upsert(batch_id, lookup(rows, enrolled, "learner_code", "left").withColumns(decisions))
 
     def _note_enrolments(self, enrolments: DataFrame, batch_id: int) -> None:
         """Store the codes that are new, or that were enrolled earlier than was known."""

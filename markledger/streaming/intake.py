@@ -52,7 +52,8 @@ class DailyIntake(StreamJob):
     """Distinct rows, missing keys and bad scores of the feed by day of entry. Late rows revise their own day."""
 
     schema = (
-        "entry_date date, row_count bigint, missing_keys bigint, bad_scores bigint, first_batch_no int, last_batch_no int"
+        "entry_date date, row_count bigint, missing_keys bigint, bad_scores bigint, "
+        "first_batch_no int, last_batch_no int"
     )
 
     def __init__(self, folder: str, staged: Inbox):

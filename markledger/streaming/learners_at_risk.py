@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from markledger.operators.groups import with_group_totals
+from markledger.operators.joins import HotKeys
 from markledger.plans.facts import with_assessment
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.scratch import materialize
@@ -40,7 +42,8 @@ class LearnersAtRisk(StreamJob):
         return self._results.stream().select("learner_id", "assessment_id", "passed")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_recent_results(with_assessment(batch, self._tables.assessments, "assessment_date")), "arrived")
+        dated = with_assessment(batch, self._tables.assessments, "assessment_date")
+        arrived = materialize(_recent_results(dated, HotKeys(batch, "learner_id")), "arrived")
         known = self._learners.rows(before=batch_id, matching=arrived.select("learner_id"))
         both = arrived.alias("new").join(known.alias("old"), "learner_id", "left")
 
@@ -58,7 +61,8 @@ class LearnersAtRisk(StreamJob):
 
     def alerts(self) -> DataFrame:
         """Every learner who was ever at risk, with ``alert`` saying if it is still raised or was withdrawn."""
-        return self._learners.rows().where(F.col("alert").isNotNull()).select(
+        alerted = self._learners.rows().where(F.col("alert").isNotNull())
+        return alerted.select(
             "learner_id",
             F.size("recent").alias("recent_results"),
             "recent_failures",
@@ -71,16 +75,16 @@ class LearnersAtRisk(StreamJob):
         return self.alerts().where(F.col("alert") == "raised").drop("alert")
 
 
-def _recent_results(dated: DataFrame) -> DataFrame:
-    """Each learner's latest results and result count. Spark trims to the latest before it shuffles."""
+def _recent_results(dated: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each learner's latest results and result count. Spark trims a busy learner's rows before it gathers them."""
     latest_first = Window.partitionBy("learner_id").orderBy(F.desc("assessment_date"), F.desc("assessment_id"))
-    recent = (
-        dated.withColumn("recency", F.row_number().over(latest_first))
+    return (
+        with_group_totals(dated, ["learner_id"], {"results_seen": F.count("*")}, hot)
+        .withColumn("recency", F.row_number().over(latest_first))
         .where(F.col("recency") <= RECENT_RESULTS)
-        .groupBy("learner_id")
+        .groupBy("learner_id", "results_seen")
         .agg(F.collect_list(F.struct("assessment_date", "assessment_id", "passed")).alias("recent"))
     )
-    return recent.join(dated.groupBy("learner_id").agg(F.count("*").alias("results_seen")), "learner_id")
 
 
 def run_stream_learners_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

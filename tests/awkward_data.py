@@ -25,7 +25,8 @@ def _stored(rng: random.Random) -> dict[str, list[tuple]]:
     codes = ["m-b", "M-A", "M-Ä", "😀", "～", "", "M" * 20]
     modules = [(3 * no + 2, code, f"Module {no // 2}", ["Craft", "craft", ""][no % 3]) for no, code in enumerate(codes)]
 
-    learners = [(2**40 + 5 * no if no % 2 else no - 3, f"L{no}", rng.choice(["Ann Oak", "", "Oak, Ann", "Zoë 😀"])) for no in range(160)]
+    names = ["Ann Oak", "", "Oak, Ann", "Zoë 😀"]
+    learners = [(2**40 + 5 * no if no % 2 else no - 3, f"L{no}", rng.choice(names)) for no in range(160)]
     learners += [(900 + no, code, "Ann Oak") for no, code in enumerate(["l1", " L1", "L1 ", "Ö7", "ö7", "", " "])]
 
     assessments = []
@@ -46,16 +47,18 @@ def _stored(rng: random.Random) -> dict[str, list[tuple]]:
         score = 20 if assessment == 9 else rng.choice([usual] * 8 + [max_score] * 3 + [pass_score, 0, -1, 999.99])
         passed = (score >= pass_score) != (rng.random() < 0.05)
         results.append((2**35 + 3 * no, assessment_id, learners[learner][0], score, passed))
-    return {"learning_modules": modules, "learners": learners, "assessments": assessments, "assessment_results": results}
+    return dict(learning_modules=modules, learners=learners, assessments=assessments, assessment_results=results)
 
 
 def _feeds(rng: random.Random, stored: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
     module_codes = [row[1] for row in stored["learning_modules"]] + [f"N{no}" for no in range(14)] + ["M-A ", "m-a"]
-    learner_codes = [row[1] for row in stored["learners"][-25:]] + [f"{c}{no}{s}" for no in range(12) for c, s in ("K ", ("K", ""), ("k", ""))]
+    learner_codes = [row[1] for row in stored["learners"][-25:]]
+    learner_codes += [code for no in range(12) for code in (f"K{no} ", f"K{no}", f"k{no}")]
     names = ["Shared", "Test 0", "Test 1", "Test 2", "test 2", *(f"New {no}" for no in range(16))]
 
-    def good_mark() -> str:
-        return rng.choice(["50", " 50.004", "49.995", "+100.00", ".5"])
+    def good_terms() -> tuple[str, str, str]:
+        day = rng.choice(["2025-01-31", "2024-02-29", "0001-01-01"])
+        return day, "100", rng.choice(["50", " 50.004", "49.995", "+100.00", ".5"])
 
     def good_score() -> str:
         return rng.choice([str(rng.randrange(101)), rng.choice(ODD_SCORES[-8:])])
@@ -93,10 +96,7 @@ def _feeds(rng: random.Random, stored: dict[str, list[tuple]]) -> dict[str, list
             spoil(bad_code, bad_name),
         ),
         "staged_assessments": deliveries(
-            lambda: [
-                (rng.choice(module_codes), name, rng.choice(["2025-01-31", "2024-02-29", "0001-01-01"]), "100", good_mark())
-                for name in rng.choices(names, k=5)
-            ],
+            lambda: [(rng.choice(module_codes), name, *good_terms()) for name in rng.choices(names, k=5)],
             spoil(bad_code, bad_name, ODD_DATES, ODD_SCORES, ODD_SCORES),
         ),
         "staged_results": deliveries(

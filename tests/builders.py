@@ -60,12 +60,13 @@ class School(StoredTables):
             rest is module 1, one date for all, and 50 out of 100.
     """
 
-    def __init__(self, spark: SparkSession, results: Sequence[Sequence], assessments: Mapping[int, tuple] | None = None):
+    def __init__(self, spark: SparkSession, results: Sequence[tuple], assessments: Mapping[int, tuple] | None = None):
         details = {**{row[0]: () for row in results}, **(assessments or {})}
         details = {key: (*given, *(1, "2024-01-15", 100, 50)[len(given) :]) for key, given in details.items()}
+        module_ids = {module_id for module_id, *_ in details.values()}
         self._spark = spark
         self._rows = {
-            model.MODULES.name: [(key, f"M{key}", f"Module {key}", "Topic") for key in {row[0] for row in details.values()}],
+            model.MODULES.name: [(key, f"M{key}", f"Module {key}", "Topic") for key in module_ids],
             model.LEARNERS.name: [(key, f"L{key}", f"Learner {key}") for key in {row[1] for row in results}],
             model.ASSESSMENTS.name: [(key, module, f"A{key}", *rest) for key, (module, *rest) in details.items()],
             model.RESULTS.name: [(no, *row, float(row[2]) >= 50)[:5] for no, row in enumerate(results, start=1)],

@@ -32,7 +32,8 @@ def test_ties_share_a_place_and_leave_a_gap(spark):
     assert rows_of(standing) == [*[(1, Decimal("62.5"))] * 3, (4, Decimal("12.5")), (1, 50)]
 
     best = scores.module_top_learners(school.results, school.assessments, school.modules, school.learners, places=2)
-    assert sorted(rows_of(best.select("module_code", "learner_code"))) == [("M1", "L1"), ("M1", "L2"), ("M1", "L3"), ("M2", "L4")]
+    named = sorted(rows_of(best.select("module_code", "learner_code")))
+    assert named == [("M1", "L1"), ("M1", "L2"), ("M1", "L3"), ("M2", "L4")]
 
 
 def test_a_streak_runs_across_days_and_ends_within_one(spark):
@@ -47,7 +48,7 @@ def test_a_streak_runs_across_days_and_ends_within_one(spark):
 
 def test_a_correlation_is_null_where_one_side_is_constant(spark):
     # A third of the marks is no exact double, so sums of it carry floating-point error.
-    results = [row for learner in range(40) for row in [(1, learner, learner * 1.25), (2, learner, 10), (3, learner, 20)]]
+    results = [row for no in range(40) for row in [(1, no, no * 1.25), (2, no, 10), (3, no, 20)]]
     school = School(spark, results, {2: (2, "2024-01-15", 30), 3: (2, "2024-01-15", 60)})
 
     discrimination = relations.assessment_discrimination(school.results, school.assessments)
@@ -61,7 +62,11 @@ class TestModerationSample:
     def results(self, spark):
         """2,000 assessments with ten passes and two failures each."""
         return spark.range(24_000).selectExpr(
-            "id AS result_id", "id div 12 AS assessment_id", "id % 12 AS learner_id", "id % 12 AS score", "id % 12 < 10 AS passed"
+            "id AS result_id",
+            "id div 12 AS assessment_id",
+            "id % 12 AS learner_id",
+            "id % 12 AS score",
+            "id % 12 < 10 AS passed",
         )
 
     def test_each_paper_of_a_stratum_is_equally_likely(self, results):

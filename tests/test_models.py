@@ -97,9 +97,8 @@ class TestForecasts:
         day = date(2024, 10, 21)
         dated = data.results.join(data.assessments.select("assessment_id", "assessment_date"), "assessment_id")
         changed = F.col("assessment_date") >= day
-        tampered = dated.withColumns(
-            {"passed": F.col("passed") != changed, "score": F.when(changed, F.lit(1).cast("decimal(5,2)")).otherwise(F.col("score"))}
-        )
+        score = F.when(changed, F.lit(1).cast("decimal(5,2)")).otherwise(F.col("score"))
+        tampered = dated.withColumns({"passed": F.col("passed") != changed, "score": score})
 
         def up_to_the_day(results):
             predictions = forecasts.predict_pass(results.drop("assessment_date"), data.assessments).predictions
@@ -137,7 +136,8 @@ class TestSegments:
     @pytest.mark.parametrize(("scores", "segments"), [([70, 70, 70], [1, 1, 1]), ([90, 10, 90, 10], [2, 1, 2, 1])])
     def test_equal_learners_share_a_segment(self, spark, scores, segments):
         school = School(spark, [(1, learner, score) for learner, score in enumerate(scores)])
-        assert [row.segment for row in sorted(learner_segments(school.results, school.assessments).collect())] == segments
+        found = learner_segments(school.results, school.assessments).orderBy("learner_id")
+        assert [row.segment for row in found.collect()] == segments
 
 
 class TestRecommendations:
@@ -161,11 +161,13 @@ class TestRecommendations:
         assert forecast.quality["hit_rate"] > 2 * forecast.quality["baseline_hit_rate"]
 
     def test_later_results_change_nothing_and_few_candidates_are_all_given(self, spark):
-        assessments = {1: (1, "2024-01-01"), 2: (2, "2024-02-01"), 3: (3, "2024-03-01"), 4: (4, "2024-07-01"), 5: (2, "2024-08-01")}
+        assessments = {1: (1, "2024-01-01"), 2: (2, "2024-02-01"), 3: (3, "2024-03-01")}
+        assessments |= {4: (4, "2024-07-01"), 5: (2, "2024-08-01")}
         paths = {1: [1, 3], 2: [1, 4, 5], 3: [2], 4: [2], 5: [2, 3], 6: [4]}
-        school = School(spark, [(paper, learner, 60) for learner, papers in paths.items() for paper in papers], assessments)
+        school = School(spark, [(paper, learner, 60) for learner in paths for paper in paths[learner]], assessments)
+        forecast = recommend_next_modules(school.results, school.assessments, school.modules)
         suggestions = defaultdict(list)
-        for learner, _, code in sorted(rows_of(recommend_next_modules(school.results, school.assessments, school.modules).predictions)):
+        for learner, _, code in sorted(rows_of(forecast.predictions)):
             suggestions[learner].append(code)
         assert suggestions == {1: ["M2"], 2: ["M3", "M2"], 3: ["M3", "M1"], 4: ["M3", "M1"], 5: ["M1"]}
 

@@ -11,6 +11,7 @@ from markledger.operators.components import connected_components
 from markledger.operators.groups import co_located, with_group_totals, with_running_sums
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import row_origin
 from markledger.sources.inline import inline_table
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
@@ -45,6 +46,14 @@ class TestLookup:
         assert largest_share(skewed.join(parent, "key", "left")) > 0.33
         assert largest_share(lookup(skewed, parent, "key", "left")) < 0.16
 
+    def test_spreads_copies_that_lie_in_one_partition(self, spark, skewed):
+        copies = spark.range(ROWS, numPartitions=1).selectExpr("1L AS key")
+        assert largest_share(lookup(copies, spark.range(5000).toDF("key"), "key")) < 0.16
+
+    def test_row_positions_are_not_trusted_after_a_shuffle(self, skewed):
+        assert "monotonically_increasing_id" in str(row_origin(skewed.where("id > 5")))
+        assert "spark_partition_id" in str(row_origin(skewed.repartition("id").where("id > 5")))
+
     def test_broadcasts_a_parent_only_while_it_is_small(self, spark, settings):
         settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
         rows = spark.range(ROWS)

@@ -104,7 +104,8 @@ def test_the_last_valid_score_replaces_the_stored_one(spark, database):
 
 
 def test_renamed_learners_keep_their_ids(spark, database):
-    names = [("L1", "Ann", 1, LATE), ("L1", "", 2, None), ("L1", None, 3), ("L2", "Learner 2", 1), ("L0", "A", 1), ("L0", "B", 1)]
+    names = [("L1", "Ann", 1, LATE), ("L1", "", 2, None), ("L1", None, 3)]
+    names += [("L2", "Learner 2", 1), ("L0", "A", 1), ("L0", "B", 1)]
     staged = table(spark, model.STAGED_LEARNERS, names)
     assert_same_rows(
         upsert_learner_names(database, staged).collect(),

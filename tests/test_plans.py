@@ -28,8 +28,8 @@ def test_no_product_no_python_rows_and_no_window_over_everything(plan, name):
 
 
 def test_the_module_report_sums_three_columns_before_it_joins(plan):
-    steps = plan("module_kpis")
-    assert re.search(r"partial_sum.*\n.*Filter.*\n.*ReadSchema: struct<assessment_id:bigint,score:decimal\(5,2\),passed:boolean>", steps)
+    scan = re.escape("ReadSchema: struct<assessment_id:bigint,score:decimal(5,2),passed:boolean>")
+    assert re.search(rf"partial_sum.*\n.*Filter.*\n.*{scan}", plan("module_kpis"))
 
 
 def test_the_status_report_does_not_read_scores(plan):
@@ -37,7 +37,8 @@ def test_the_status_report_does_not_read_scores(plan):
 
 
 def test_the_null_check_is_pushed_into_the_scan(plan):
-    assert "PushedFilters: [Or(Or(IsNull(assessment_name),IsNull(learner_code)),IsNull(score))]" in plan("check_not_null")
+    pushed = "PushedFilters: [Or(Or(IsNull(assessment_name),IsNull(learner_code)),IsNull(score))]"
+    assert pushed in plan("check_not_null")
 
 
 def test_the_sample_is_trimmed_before_the_shuffle(plan):

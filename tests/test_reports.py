@@ -57,7 +57,8 @@ def test_stored_flags_outlive_a_moved_pass_mark(spark):
 
 
 def test_passes_short_is_the_fewest_that_reach_a_target(spark):
-    levels = on(drilldown.module_target_levels, school_with_rates(spark, [(7, 11)]), targets=[("low", 63), ("all", 100), ("mid", 64)])
+    targets = [("low", 63), ("all", 100), ("mid", 64)]
+    levels = on(drilldown.module_target_levels, school_with_rates(spark, [(7, 11)]), targets=targets)
     assert rows_of(levels.select("target_name", "passes_short")) == [("low", 0), ("all", 4), ("mid", 1)]
 
 

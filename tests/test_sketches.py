@@ -34,8 +34,10 @@ def test_active_learners_are_counted_once_at_every_level(tables):
     groups = defaultdict(list)
     for module, day, ids in AUDIENCES.values():
         code, month = f"M{module}", f"{day[:7]}-01"
-        for group in [("module_month", code, month), ("module", code, None), ("month", None, month), ("total", None, None)]:
-            groups[group] += ids
+        groups["module_month", code, month] += ids
+        groups["module", code, None] += ids
+        groups["month", None, month] += ids
+        groups["total", None, None] += ids
 
     estimates = rows_of(sketches.approx_active_learners(sketches.monthly_learner_summaries(*tables)))
     assert len(estimates) == len(groups)

@@ -81,7 +81,7 @@ class TestEditions:
             Editions(spark, tmp_path).newest()
 
 
-class TestDatabase:
+class TestStoredTables:
     @staticmethod
     def reopen(spark, folder, **layout) -> Database:
         """A namespace that the catalog has never seen, over a folder that may hold rows."""
@@ -118,8 +118,9 @@ class TestDatabase:
 class TestCsvDeliveries:
     def test_every_value_survives_writing_and_reading(self, spark, tmp_path):
         # These texts are made up to break CSV readers.
-        texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'x\\"', "x\ny", "x\r\ny", "\r", "#", "null", "😀", "x" * 9000]
-        rows = [(value, value, value, no % 2 - 1, datetime(2025, 9, 28, 2, 30, 0, no)) for no, value in enumerate(texts)]
+        texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", 'x\\"']
+        texts += ["x\ny", "x\r\ny", "\r", "#", "null", "😀", "x" * 9000]
+        rows = [(text, text, text, no % 2 - 1, datetime(2025, 9, 28, 2, 30, 0, no)) for no, text in enumerate(texts)]
         rows += [(None, None, None, 7, None)] * 2
         write_csv_deliveries(table(spark, model.STAGED_RESULTS, rows), str(tmp_path / "feed"))
 
@@ -128,7 +129,8 @@ class TestCsvDeliveries:
 
     def test_bad_values_in_a_senders_file_lose_no_row(self, spark, tmp_path):
         (tmp_path / "batch_no=3").mkdir()
-        lines = ["assessment_name,learner_code,score,entered_at", "A,L1, 49.995 ,2025-01-02T03:04:05", "A,L2,absent,soon"]
+        lines = ["assessment_name,learner_code,score,entered_at"]
+        lines += ["A,L1, 49.995 ,2025-01-02T03:04:05", "A,L2,absent,soon"]
         (tmp_path / "batch_no=3" / "marks.csv").write_bytes("\r\n".join(lines).encode())
 
         staged = read_csv_deliveries(spark, str(tmp_path), model.STAGED_RESULTS)

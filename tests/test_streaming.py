@@ -59,7 +59,8 @@ def test_module_status_equals_the_batch_report_after_every_arrival(spark, tmp_pa
         inbox.deliver(school.results.where(f"result_id BETWEEN {first} AND {last}"))
         live = drained(open_job, with_failure=first == 4).current()
         so_far = school.results.where(f"result_id <= {last}")
-        assert_same_rows(live.drop("status").collect(), module_kpis(so_far, school.assessments, school.modules).collect())
+        report = module_kpis(so_far, school.assessments, school.modules)
+        assert_same_rows(live.drop("status").collect(), report.collect())
 
 
 def test_a_running_monitor_credits_late_results_to_their_windows(spark, tmp_path, inbox_for):
@@ -84,7 +85,8 @@ def test_a_running_monitor_credits_late_results_to_their_windows(spark, tmp_path
 
 def test_alerts_are_raised_and_withdrawn_by_date_not_arrival(spark, tmp_path, inbox_for):
     scores = {1: 0, 2: 0, 3: 0, 4: 90, 5: 90}
-    school = School(spark, [(day, 7, score) for day, score in scores.items()], {day: (1, f"2024-01-0{day}") for day in scores})
+    assessments = {day: (1, f"2024-01-0{day}") for day in scores}
+    school = School(spark, [(day, 7, score) for day, score in scores.items()], assessments)
     inbox = inbox_for(model.RESULTS)
     open_job = partial(LearnersAtRisk, tmp_path / "job", inbox, school)
 
@@ -116,11 +118,14 @@ def test_outcomes_are_revised_as_enrolments_arrive(spark, tmp_path, inbox_for):
 
     def after(enrolled: dict, codes=(), with_failure: bool = False):
         results.deliver(table(spark, model.STAGED_RESULTS, [("A", code, "50", 1, entered) for code in codes]))
-        enrolments.deliver(table(spark, model.STAGED_LEARNERS, [(code, "Ann", 1, at) for code, at in enrolled.items()] * 2))
-        return sorted(rows_of(drained(open_job, with_failure).current().select("learner_code", "enrolled_at", "outcome")))
+        twice_each = [(code, "Ann", 1, at) for code, at in enrolled.items()] * 2
+        enrolments.deliver(table(spark, model.STAGED_LEARNERS, twice_each))
+        held = drained(open_job, with_failure).current()
+        return sorted(rows_of(held.select("learner_code", "enrolled_at", "outcome")))
 
     waiting = [("a", None, "expired")] * 2 + [("b", None, "expired")]
-    assert after({"a": None, "b": limit + timedelta(microseconds=1), "c": entered}, ["a", "a", "b", "L1", None]) == waiting
+    too_late = limit + timedelta(microseconds=1)
+    assert after({"a": None, "b": too_late, "c": entered}, ["a", "a", "b", "L1", None]) == waiting
     assert after({"a": limit}, with_failure=True) == [("a", limit, "released")] * 2 + waiting[2:]
     assert after({"a": entered, "b": limit, "c": limit}, ["c"]) == [
         *[("a", entered, "ready")] * 2,
