@@ -14,14 +14,21 @@ from markledger.jobs import all_jobs
 from markledger.plans.loads.application import load_and_report
 from markledger.session import start_session
 from markledger.sources.data_folder import DataFolder
+from markledger.sources.database import Database
+from markledger.streaming.awaiting_learners import ResultsAwaitingLearners
 from markledger.streaming.base import Inbox
+from markledger.streaming.intake import DailyIntake, ResultLoad
 from markledger.streaming.learners_at_risk import LearnersAtRisk
 from markledger.streaming.module_monitors import ModuleStatus, RollingPassRate
 
-MONITORS = {
-    "module_status": ModuleStatus,
-    "rolling_pass_rate": RollingPassRate,
-    "learners_at_risk": LearnersAtRisk,
+# For each streaming job: its class, the tables that land for it, and the further arguments that it takes.
+STREAMS = {
+    "module_status": (ModuleStatus, [model.RESULTS], ["tables"]),
+    "rolling_pass_rate": (RollingPassRate, [model.RESULTS], ["tables"]),
+    "learners_at_risk": (LearnersAtRisk, [model.RESULTS], ["tables"]),
+    "daily_intake": (DailyIntake, [model.STAGED_RESULTS], []),
+    "awaiting_learners": (ResultsAwaitingLearners, [model.STAGED_RESULTS, model.STAGED_LEARNERS], ["tables"]),
+    "load_results": (ResultLoad, [model.STAGED_RESULTS], ["database"]),
 }
 
 
@@ -55,13 +62,20 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     spark = start_session(arguments.master)
-    inbox = Inbox(spark, arguments.inbox, model.RESULTS.schema, arguments.max_bytes_per_batch)
-    monitor = MONITORS[arguments.monitor](arguments.state, inbox, DataFolder(spark, arguments.input))
+    job_class, landing, needs = STREAMS[arguments.stream]
+    sources = {
+        "tables": lambda: DataFolder(spark, arguments.input),
+        "database": lambda: Database.at(spark, arguments.input),
+    }
+    inboxes = [
+        Inbox(spark, f"{arguments.inbox}/{spec.name}", spec.schema, arguments.max_bytes_per_batch) for spec in landing
+    ]
+    job = job_class(arguments.state, *inboxes, **{name: sources[name]() for name in needs})
     if arguments.every:
-        monitor.start(arguments.every).awaitTermination()
+        job.start(arguments.every).awaitTermination()
     else:
-        monitor.drain()
-        _preview(monitor.current(), arguments)
+        job.drain()
+        _preview(job.current(), arguments)
 
 
 def _preview(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -70,7 +84,7 @@ def _preview(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder with the tables and feeds as <name>.parquet")
+    common.add_argument("--input", required=True, help="a data folder, or the folder of a database")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
     common.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
 
@@ -90,10 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="folder for the reports")
     load.set_defaults(command=_load)
 
-    watch = commands.add_parser("watch", parents=[common], help="keep figures current as results land")
-    watch.add_argument("monitor", choices=MONITORS)
-    watch.add_argument("--inbox", required=True, help="folder where Parquet files of results land")
-    watch.add_argument("--state", required=True, help="folder for the monitor's progress and output")
+    watch = commands.add_parser("watch", parents=[common], help="run a streaming job on the files that land")
+    watch.add_argument("stream", choices=STREAMS)
+    watch.add_argument("--inbox", required=True, help="Parquet files land in <inbox>/<table name>")
+    watch.add_argument("--state", required=True, help="folder for the stream's progress and output")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     watch.add_argument("--max-bytes-per-batch", type=int, help="limit on the input of one micro-batch")
     watch.set_defaults(command=_watch)

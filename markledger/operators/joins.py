@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.operators.sizing import fits_broadcast, row_origin
+from markledger.session import shuffle_partitions
 from markledger.sources.inline import inline_table
 
 SAMPLE_FRACTION = 0.01
@@ -49,7 +50,7 @@ class HotKeys:
         """Pairs of key hash and slice count: at most ``SLICES_PER_PARTITION`` per shuffle partition."""
         if fits_broadcast(self._rows):
             return []
-        slices = SLICES_PER_PARTITION * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = SLICES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
         sample = self._rows.sample(SAMPLE_FRACTION, seed=1).select(self._key_hash().alias("key_hash"))
         # The rollup's grand total sorts first.
         largest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(slices + 1)
@@ -90,6 +91,7 @@ def lookup(
     *,
     where: Column | None = None,
     hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows to their parent on equally named columns.
 
@@ -101,6 +103,7 @@ def lookup(
         where: A further condition that a row and a parent must meet to match.
         hot: The hot keys of a table whose keys are distributed like those of ``rows``. Pass it where
             ``rows`` is a stream or costly to compute, or where one table is joined many times.
+        partitions: How many tasks a shuffled join uses, if not the session's number.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup never returns a parent without a row, so it cannot be a {how} join")
@@ -108,8 +111,11 @@ def lookup(
     hot = HotKeys.serving(rows, keys, hot)
     if fits_broadcast(parent):
         parent = F.broadcast(parent)
-    elif hot.any():
-        rows, parent, keys = hot.spread(rows), hot.copy(parent), [*keys, SLICE]
+    else:
+        if hot.any():
+            rows, parent, keys = hot.spread(rows), hot.copy(parent), [*keys, SLICE]
+        if partitions:
+            rows = rows.repartition(partitions, *keys)
 
     renamed = {key: f"_parent_{key}" for key in keys}
     conditions = [F.col(key) == F.col(parent_key) for key, parent_key in renamed.items()]

@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markledger.session import shuffle_partitions
 from markledger.sources.scratch import materialize
 
+MIN_PARTITION_BYTES = 512 * 1024
+
 # Steps that give a task the same rows in the same order whenever it is run.
 _REPEATABLE_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small table. Spark does not merge those of a cached one."""
+    return min(shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // MIN_PARTITION_BYTES + 1)
 
 
 def with_known_size(rows: DataFrame, label: str) -> DataFrame:

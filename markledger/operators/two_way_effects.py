@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.operators.joins import SLICE, HotKeys, lookup
-from markledger.operators.sizing import fits_broadcast
+from markledger.operators.sizing import fits_broadcast, partitions_for
 from markledger.sources.scratch import Iterates
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,8 @@ class _Side:
     def __init__(self, observations: DataFrame, key: str):
         self.key = key
         self._hot = HotKeys(observations, key)
-        self._observations = self._hot.spread(observations).repartition(key, SLICE).sortWithinPartitions(key, SLICE)
+        spread = self._hot.spread(observations).repartition(partitions_for(observations), key, SLICE)
+        self._observations = spread.sortWithinPartitions(key, SLICE)
 
     def __enter__(self) -> _Side:
         self._observations.persist()

@@ -14,15 +14,16 @@ from markledger.plans.facts import by_learner, by_module_code, usable_results, w
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
-# Percentages with a smaller variance differ by floating-point error only, and count as all the same.
-NOISE_VARIANCE = 1e-9
+# Percentages with a smaller variance differ by floating-point error only, and count as all the same. A
+# variance that is derived from sums of squares carries more such error than one that Spark accumulates.
+VARIANCE_NOISE = 1e-20
+SUMMED_VARIANCE_NOISE = 1e-9
 
 
-def _correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
+def _correlation(covariance: Column, variances: list[Column], noise: float) -> Column:
     """Pearson's coefficient, or null if either side does not vary."""
-    coefficient = covariance / F.sqrt(variance_a * variance_b)
-    varies = F.least(variance_a, variance_b) > NOISE_VARIANCE
-    return F.when(varies, clamp(coefficient, -1.0, 1.0))
+    coefficient = covariance / F.sqrt(variances[0] * variances[1])
+    return F.when(F.least(*variances) > noise, clamp(coefficient, -1.0, 1.0))
 
 
 def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_results: int = 10) -> DataFrame:
@@ -33,7 +34,8 @@ def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_re
     totals = {"percent_sum": F.sum("percent"), "result_count": F.count("*")}
     hot = HotKeys(results, "learner_id")
     rest_mean = (F.col("percent_sum") - F.col("percent")) / (F.col("result_count") - 1)
-    discrimination = _correlation(F.covar_pop("percent", rest_mean), F.var_pop("percent"), F.var_pop(rest_mean))
+    variances = [F.var_pop("percent"), F.var_pop(rest_mean)]
+    discrimination = _correlation(F.covar_pop("percent", rest_mean), variances, VARIANCE_NOISE)
     return (
         with_group_totals(usable_results(results, assessments), ["learner_id"], totals, hot)
         .where(F.col("result_count") > 1)
@@ -69,6 +71,7 @@ def module_score_correlation(
     def mean(name: str) -> Column:
         return F.col(name) / F.col("basket_count")
 
+    covariance = mean("products") - mean("sum_a") * mean("sum_b")
     variances = [mean(f"squares_{side}") - mean(f"sum_{side}") ** 2 for side in "ab"]
     sides = [F.struct(F.col(f"code_{side}").alias("code"), mean(f"sum_{side}").alias("mean")) for side in "ab"]
     first, second = F.least(*sides), F.greatest(*sides)
@@ -78,7 +81,7 @@ def module_score_correlation(
         F.col("basket_count").alias("shared_learners"),
         first["mean"].alias("mean_percent_a"),
         second["mean"].alias("mean_percent_b"),
-        _correlation(mean("products") - mean("sum_a") * mean("sum_b"), *variances).alias("correlation"),
+        _correlation(covariance, variances, SUMMED_VARIANCE_NOISE).alias("correlation"),
     )
 
 

@@ -62,7 +62,7 @@ def run_provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reopened_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provision a second namespace over a filled database's folder, as after losing the catalog, and size it."""
     database = _provision_and_fill(spark, data_dir)
-    return table_sizes(Database.scratch(spark, database.location).provision())
+    return table_sizes(Database.at(spark, database.location))
 
 
 def run_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:

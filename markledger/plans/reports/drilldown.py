@@ -16,6 +16,7 @@ from markledger.functions.metrics import (
     target_status,
 )
 from markledger.operators.joins import lookup
+from markledger.operators.sizing import with_known_size
 from markledger.plans.facts import assessment_totals, by_learner, module_totals, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -25,13 +26,14 @@ TARGET_LEVELS = (("minimum", 70), ("standard", 80), ("stretch", 90))
 
 def assessment_kpis(results: DataFrame, assessments: DataFrame, modules: DataFrame) -> DataFrame:
     """The key figures of each assessment, and by how many points its pass rate differs from its module's."""
-    module_rates = materialize(
-        module_totals(results, assessments)
+    totals = materialize(assessment_totals(results, assessments), "assessment-totals")
+    module_rates = (
+        totals.groupBy("module_id")
+        .agg(*pooled_totals())
         .join(modules, "module_id")
-        .select("module_id", "module_code", pass_rate().alias("module_rate")),
-        "module-rates",
+        .select("module_id", "module_code", pass_rate().alias("module_rate"))
     )
-    return lookup(assessment_totals(results, assessments), module_rates, "module_id").select(
+    return lookup(totals, with_known_size(module_rates, "module-rates"), "module_id").select(
         "assessment_id",
         "assessment_name",
         "assessment_date",

@@ -1,4 +1,4 @@
-"""Starting a session, and running independent Spark actions side by side."""
+"""Sessions, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -25,6 +25,19 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session that differs in some settings, leaving the caller's own untouched."""
+    sibling = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other, so that one's idle cores serve the others.
 

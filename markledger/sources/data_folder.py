@@ -1,12 +1,16 @@
-"""A folder that holds the tables and feeds as ``<name>.parquet``."""
+"""A folder that holds the tables and feeds."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markledger import model
+from markledger.sources import files
+from markledger.sources.csv_deliveries import read_csv_deliveries
+from markledger.sources.editions import current_files
 from markledger.spec import FeedSpec, TableSpec
 
 
@@ -35,17 +39,31 @@ class StoredTables(ABC):
 
 
 class DataFolder(StoredTables):
-    """Reads each table, be it one file or a folder of files, with its declared schema."""
+    """Reads each table with its declared schema, inferring nothing.
+
+    A table is ``<name>.parquet``, be it one file or a folder of files. A feed may be a folder ``<name>.csv``
+    of CSV deliveries instead. The folder of a ``Database`` can be read too, without a catalog.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def has(self, spec: TableSpec | FeedSpec) -> bool:
+        return any(self._exists(spec.name + suffix) for suffix in (".parquet", ".csv", ""))
 
     def read(self, spec: TableSpec | FeedSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        base, reader = f"{self.folder}/{spec.name}", self.spark.read.schema(spec.schema)
+        if self._exists(f"{spec.name}.parquet"):
+            return reader.parquet(f"{base}.parquet")
+        if isinstance(spec, FeedSpec) and self._exists(f"{spec.name}.csv"):
+            return read_csv_deliveries(self.spark, f"{base}.csv", spec)
+        if isinstance(spec, TableSpec) and self._exists(spec.name):
+            return reader.parquet(current_files(self.spark, base))
+        raise FileNotFoundError(f"{self.folder} holds no {spec.name}")
+
+    def _exists(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}")
 
     @property
     def staged_modules(self) -> DataFrame:
@@ -70,4 +88,4 @@ class DataFolder(StoredTables):
     @property
     def imported_results(self) -> DataFrame:
         """Results from another store: the columns of the results table, but none of its guarantees."""
-        return self.spark.read.schema(model.RESULTS.schema).parquet(self.path("imported_results"))
+        return self.read(replace(model.RESULTS, name="imported_results"))

@@ -15,7 +15,7 @@ from markledger.model import TABLES
 from markledger.session import concurrently
 from markledger.sources import files
 from markledger.sources.data_folder import StoredTables
-from markledger.sources.editions import MARK_COMPLETE, Editions
+from markledger.sources.editions import MARK_COMPLETE, Editions, current_files
 from markledger.sources.scratch import scratch_folder
 from markledger.spec import TableSpec
 
@@ -47,12 +47,16 @@ class Database(StoredTables):
         self._wanted_buckets = buckets
 
     @classmethod
-    def scratch(cls, spark: SparkSession, location: str | None = None) -> Database:
-        """A database under a new name, for trying a job out on a copy.
+    def scratch(cls, spark: SparkSession) -> Database:
+        """A new database whose files last as long as the application, for trying a job out on a copy."""
+        return cls(spark, _unused_namespace(), scratch_folder(spark, "database").path)
 
-        Without the ``location`` of an existing one, it is empty and its files last as long as the application.
-        """
-        return cls(spark, f"markledger_{uuid.uuid4().hex}", location or scratch_folder(spark, "database").path)
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Database:
+        """Open an existing database from its folder alone, under a new name in the catalog."""
+        if not files.exists(spark, f"{location}/{_LAYOUT_FILE}"):
+            raise FileNotFoundError(f"{location} is not the folder of a database")
+        return cls(spark, _unused_namespace(), location).provision()
 
     @cached_property
     def location(self) -> str:
@@ -77,7 +81,7 @@ class Database(StoredTables):
             clustering = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._name(spec)} ({columns}) USING parquet {clustering} "
-                f"LOCATION {_quoted(self._current_folder(spec))}"
+                f"LOCATION {_quoted(current_files(self.spark, self._folder(spec)))}"
             )
         return self
 
@@ -98,7 +102,7 @@ class Database(StoredTables):
 
         ``rows`` may read the old folder, which stays where it is.
         """
-        rewrites = self._rewrites(spec)
+        rewrites = Editions(self.spark, self._folder(spec))
         folder = rewrites.new_folder(rewrites.next_number()).path
         writer = self._laid_out(spec, rows).write.format("parquet").options(**MARK_COMPLETE, path=folder)
         if self.buckets:
@@ -127,12 +131,8 @@ class Database(StoredTables):
         columns = rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
         return columns.repartition(self.buckets, *spec.load_key) if self.buckets else columns
 
-    def _rewrites(self, spec: TableSpec) -> Editions:
-        return Editions(self.spark, f"{self.location}/{spec.name}")
-
-    def _current_folder(self, spec: TableSpec) -> str:
-        rewrites = self._rewrites(spec)
-        return [f"{rewrites.folder}/original", *rewrites.paths().values()][-1]
+    def _folder(self, spec: TableSpec) -> str:
+        return f"{self.location}/{spec.name}"
 
 
 def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
@@ -140,5 +140,9 @@ def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.coalesce(F.max(spec.id_column), F.lit(0))).first())
 
 
+def _unused_namespace() -> str:
+    return f"markledger_{uuid.uuid4().hex}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

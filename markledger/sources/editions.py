@@ -85,3 +85,8 @@ class Editions:
 
     def newest(self, before: int | None = None) -> DataFrame:
         return self.read(self.numbers(before)[-1:])
+
+
+def current_files(spark: SparkSession, table_folder: str) -> str:
+    """Where a table's rows lie: in ``original`` until it is rewritten, and then in its newest edition."""
+    return [f"{table_folder}/original", *Editions(spark, table_folder).paths().values()][-1]

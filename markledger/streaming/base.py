@@ -27,8 +27,8 @@ class Inbox:
         self.schema = schema
         self.max_bytes_per_batch = max_bytes_per_batch
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+    def stream(self, session: SparkSession | None = None) -> DataFrame:
+        reader = (session or self.spark).readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import pass_rate, pooled_totals, result_totals, target_status
-from markledger.operators.joins import HotKeys
-from markledger.plans.facts import with_assessment
+from markledger.operators.joins import HotKeys, lookup
 from markledger.plans.reports.standard import module_figures
+from markledger.session import shuffle_partitions, with_settings
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.editions import Editions
 from markledger.streaming.base import Inbox, StreamJob, at_random, replay
 
 WINDOW_WEEKS = 4
+STATE_PARTITIONS = 4
 
 
 class _ModuleMonitor(StreamJob):
@@ -42,9 +43,15 @@ class _ModuleMonitor(StreamJob):
 
     def _stream(self) -> DataFrame:
         grain = self._grain()
-        assessments = self._tables.assessments.withColumns(grain)
-        hot = HotKeys(self._results.landed(), "assessment_id")
-        results = with_assessment(self._results.stream(), assessments, *grain, hot=hot)
+        # The state gets few partitions because it is tiny. The join before it keeps the session's many.
+        session = with_settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+        results = lookup(
+            self._results.stream(session),
+            self._tables.assessments.withColumns(grain).select("assessment_id", *grain),
+            "assessment_id",
+            hot=HotKeys(self._results.landed(), "assessment_id"),
+            partitions=shuffle_partitions(self.spark),
+        )
         return results.groupBy(*grain).agg(*result_totals())
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

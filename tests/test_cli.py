@@ -1,10 +1,9 @@
-import shutil
-
 import pytest
 
+from markledger import model
 from markledger.cli import main
 from markledger.jobs import all_jobs
-from tests.builders import write_folder
+from tests.builders import table
 
 
 def test_list_describes_every_job(capsys):
@@ -24,15 +23,29 @@ def test_run_writes_a_job_to_a_new_folder(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kpis")).count() > 0
 
 
-def test_load_publishes_the_four_reports(spark, tmp_path):
-    folder = write_folder(tmp_path / "input", {})
-    main(["load", "--input", folder, "--namespace", "command_line", "--output", str(tmp_path / "reports")])
+def test_from_csv_deliveries_to_a_streamed_result(spark, tmp_path, capsys):
+    deliveries = {
+        model.STAGED_MODULES: "WLD,Welding,Metal,",
+        model.STAGED_LEARNERS: 'L1,"Oak, Ann",\nL2,Bo Elm,',
+        model.STAGED_ASSESSMENTS: "WLD,Seams,2025-01-31,100,50,",
+        model.STAGED_RESULTS: "Seams,L1,72.5,",
+    }
+    for feed, rows in deliveries.items():
+        folder = tmp_path / "input" / f"{feed.name}.csv" / "batch_no=1"
+        folder.mkdir(parents=True)
+        (folder / "rows.csv").write_text(f"{','.join(feed.field_names)},entered_at\n{rows}\n")
+
+    def printed_by(command: str) -> str:
+        main([word.format(tmp_path) for word in command.split()])
+        return capsys.readouterr().out
+
+    assert "72.500000" in printed_by("load --input {}/input --namespace welders --location {}/db --output {}/reports")
     assert len(list(tmp_path.glob("reports/*/*/_SUCCESS"))) == 4
 
+    late = table(spark, model.STAGED_RESULTS, [("Seams", "L2", "41", 2)])
+    late.write.parquet(str(tmp_path / "inbox" / "staged_results" / "february"))
+    assert "41.00" in printed_by("watch load_results --input {}/db --inbox {}/inbox --state {}/stream")
+    assert "Bo Elm" in printed_by("run learner_kpis --input {}/db")
 
-def test_watch_drains_an_inbox(spark, data_root, tmp_path, capsys):
-    (tmp_path / "inbox").mkdir()
-    shutil.copyfile(data_root / "sf0.001" / "assessment_results.parquet", tmp_path / "inbox" / "all.parquet")
-    folders = ["--input", data_root / "sf0.001", "--inbox", tmp_path / "inbox", "--state", tmp_path / "state"]
-    main(["watch", "module_status", *map(str, folders), "--max-bytes-per-batch", "1000000"])
-    assert "On target" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError, match="not the folder of a database"):
+        printed_by("watch load_results --input {}/input --inbox {}/inbox --state {}/other")
