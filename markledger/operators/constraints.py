@@ -24,6 +24,17 @@ def any_true(conditions: Mapping[str, Column]) -> Column:
     return reduce(operator.or_, conditions.values())
 
 
+def field_faults(fields: Sequence[Field]) -> dict[str, Column]:
+    """For each rule on single typed values, by name, whether a row breaks it."""
+    faults = {}
+    for field in fields:
+        value = F.col(field.name)
+        faults[f"{field.name}_filled"] = value.isNull()
+        if field.max_length:
+            faults[f"{field.name}_fits"] = F.length(value) > field.max_length
+    return faults
+
+
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once for every required column that is null in it, named in ``column_name``."""
     missing = {name: F.col(name).isNull() for name in required}

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger import model
-from markledger.functions.conversions import misfits
-from markledger.operators.constraints import any_true, flag_key_violations, names_of_true
+from markledger.operators.constraints import any_true, field_faults, flag_key_violations, names_of_true
 from markledger.operators.joins import absent_from
 from markledger.operators.numbering import number_rows
 from markledger.operators.sizing import with_known_size
@@ -26,13 +25,6 @@ class ImportRejected(ValueError):
         self.violations = violations
 
 
-def append_numbered(database: Database, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Give valid new rows the next ids and append them. Returns them with their ids and any extra columns."""
-    numbered = number_rows(rows, spec.id_column, spec.id_order, after=database.last_id(spec))
-    database.append(spec, numbered)
-    return numbered
-
-
 def insert_if_absent(
     database: Database,
     spec: TableSpec,
@@ -52,13 +44,17 @@ def insert_if_absent(
             added. Without it, a single faulty row raises ``ImportRejected``.
         parents: Holds the parent tables, if the database does not.
     """
+    mistyped = [field.name for field in spec.fields if rows.schema[field.name].dataType != field.data_type]
+    if mistyped:
+        raise TypeError(f"{mistyped} must have the types of {spec.name}; stage text through a feed instead")
+
     key = spec.compared_key()
     stored_keys = database.read(spec).withColumns(key)
     unseen = with_known_size(absent_from(rows.withColumns(key), stored_keys, list(key)), "unseen")
 
     unique = {"unique_key": list(key)} if spec.key_is_unique else {}
     foreign = {f"{p.id_column}_exists": ((parents or database).read(p), p.id_column) for p in spec.parents}
-    faults = {**_value_faults(spec), **{rule: F.col(rule) for rule in (*unique, *foreign)}}
+    faults = {**field_faults(spec.fields), **{rule: F.col(rule) for rule in (*unique, *foreign)}}
     checked = materialize(
         flag_key_violations(unseen, unique, foreign).select(
             *rows.columns, F.when(any_true(faults), names_of_true(faults)).alias("broken_rules")
@@ -71,16 +67,11 @@ def insert_if_absent(
         set_aside.write(set_aside.next_number(), faulty)
     elif violations := faulty.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count().collect():
         raise ImportRejected(spec.name, dict(violations))
-    return append_numbered(database, spec, checked.where(F.col("broken_rules").isNull()).select(*spec.field_names))
-
 
-def _value_faults(spec: TableSpec) -> dict[str, Column]:
-    faults = {}
-    for field in spec.fields:
-        value = F.col(field.name)
-        faults[f"{field.name}_filled"] = value.isNull()
-        faults[f"{field.name}_fits"] = misfits(value, value.try_cast(field.data_type), field)
-    return faults
+    valid = checked.where(F.col("broken_rules").isNull()).select(*spec.field_names)
+    added = number_rows(valid, spec.id_column, spec.id_order, after=database.last_id(spec))
+    database.append(spec, added)
+    return added
 
 
 def run_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

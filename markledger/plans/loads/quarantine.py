@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markledger import model
 from markledger.operators.joins import lookup
-from markledger.plans.loads.imports import append_numbered
+from markledger.operators.numbering import number_rows
 from markledger.plans.loads.staging import stage_results, text_of
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -17,7 +17,8 @@ from markledger.sources.scratch import materialize
 ADDED, SKIPPED, QUARANTINED = "added", "skipped", "quarantined"
 LEDGER_SCHEMA = (
     "assessment_name string, learner_code string, score_text string, batch_no int, entered_at timestamp_ntz, "
-    "assessment_id bigint, learner_id bigint, score decimal(5,2), passed boolean, outcome string, reason string"
+    "assessment_id bigint, learner_id bigint, score decimal(5,2), passed boolean, outcome string, reason string, "
+    "last_id_before bigint"
 )
 
 _PAIR = list(model.RESULTS.load_key)
@@ -76,15 +77,17 @@ class QuarantineLoader:
         """
         intake_no = self._ledger.next_number() if intake_no is None else intake_no
         repeated = intake_no in self._ledger.paths()
-        stored = self._database.results
+        stored, last_id = self._database.results, self._database.last_id(model.RESULTS)
         if not repeated:
             classified = classify_results(staged, self._parents.assessments, self._parents.learners, stored)
-            self._ledger.write(intake_no, classified)
+            self._ledger.write(intake_no, classified.withColumn("last_id_before", F.lit(last_id).cast("long")))
 
-        added = self._ledger.read([intake_no]).where(F.col("outcome") == ADDED)
+        entries = self._ledger.read([intake_no]).where(F.col("outcome") == ADDED)
         if repeated:
-            added = added.join(stored, _PAIR, "left_anti")
-        return append_numbered(self._database, model.RESULTS, added.select(*model.RESULTS.field_names, "batch_no"))
+            entries = entries.join(self._stored_since(entries), _PAIR, "left_anti")
+        added = number_rows(entries.select(*model.RESULTS.field_names, "batch_no"), "result_id", _PAIR, after=last_id)
+        self._database.append(model.RESULTS, added)
+        return added
 
     def ledger(self) -> DataFrame:
         """The rows of all intakes, as ``classify_results`` returns them."""
@@ -96,8 +99,14 @@ class QuarantineLoader:
 
     def added(self) -> DataFrame:
         """The stored results that any intake added, with the ``batch_no`` that brought them."""
-        entries = self.ledger().where(F.col("outcome") == ADDED).select(*_PAIR, "batch_no")
-        return self._database.results.join(entries, _PAIR).select(*model.RESULTS.schema.names, "batch_no")
+        entries = self.ledger().where(F.col("outcome") == ADDED)
+        added = self._stored_since(entries).join(entries.select(*_PAIR, "batch_no"), _PAIR)
+        return added.select(*model.RESULTS.schema.names, "batch_no")
+
+    def _stored_since(self, entries: DataFrame) -> DataFrame:
+        """The results that were stored after the first of some ledger entries. The scan skips older files."""
+        (last_id,) = entries.agg(F.min("last_id_before")).first()
+        return self._database.results.where(F.col("result_id") > F.lit(last_id))
 
 
 def run_load_results_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,57 @@
-"""Audits of the stored tables: data that keeps every rule and still distorts the reports."""
+"""Audits of the stored tables: whether their rules hold, and what keeps the rules and still distorts reports."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import reaches
 from markledger.functions.text import plain_key
-from markledger.operators.constraints import any_true, names_of_true, repeated_keys
+from markledger.model import TABLES
+from markledger.operators.constraints import any_true, bad_primary_keys, field_faults, names_of_true, repeated_keys
 from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import lookup
 from markledger.plans.facts import with_assessment
-from markledger.sources.data_folder import DataFolder
+from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.scratch import materialize
+from markledger.spec import TableSpec
+
+
+def verify_stored_tables(tables: StoredTables) -> DataFrame:
+    """For every declared rule of every table, the number of rows that break it.
+
+    The loads keep the rules, but nothing stops another writer from adding files to a Parquet table.
+    """
+    counts = [
+        count.select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in TABLES
+        for count in _violation_counts(tables, spec)
+    ]
+    return reduce(DataFrame.union, counts).withColumn("holds", F.col("violating_rows") == 0)
+
+
+def _violation_counts(tables: StoredTables, spec: TableSpec) -> Iterator[DataFrame]:
+    rows = tables.read(spec)
+    faults = field_faults(spec.fields)
+    counted = rows.agg(*(F.count_if(fault).alias(rule) for rule, fault in faults.items()))
+    yield counted.unpivot([], list(faults), "rule_name", "violating_rows")
+
+    bad_keys = {"primary_key": bad_primary_keys(rows, spec.id_column)}
+    if spec.key_is_unique:
+        bad_keys["unique_key"] = repeated_keys(rows, spec.load_key)
+    for parent in spec.parents:
+        pointers = rows.groupBy(parent.id_column).agg(F.count("*").alias("row_count")).dropna()
+        bad_keys[f"{parent.id_column}_exists"] = pointers.join(tables.read(parent), parent.id_column, "left_anti")
+    for rule, keys in bad_keys.items():
+        yield keys.agg(F.lit(rule), F.coalesce(F.sum("row_count"), F.lit(0)))
+
+
+def run_verify_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every key, length and required value of the four stored tables."""
+    return verify_stored_tables(DataFolder(spark, data_dir))
 
 
 def audit_stored_scores(results: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -49,14 +49,17 @@ class Database(StoredTables):
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
         """A new database whose files last as long as the application, for trying a job out on a copy."""
-        return cls(spark, _unused_namespace(), scratch_folder(spark, "database").path)
+        return cls(spark, f"markledger_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Database:
         """Open an existing database from its folder alone, under a new name in the catalog."""
         if not files.exists(spark, f"{location}/{_LAYOUT_FILE}"):
             raise FileNotFoundError(f"{location} is not the folder of a database")
-        return cls(spark, _unused_namespace(), location).provision()
+        # Dropping a namespace removes its folder, so this one lies elsewhere and only its tables point here.
+        database = cls.scratch(spark)
+        database.location = files.absolute(spark, str(location))
+        return database.provision()
 
     @cached_property
     def location(self) -> str:
@@ -140,9 +143,5 @@ def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.coalesce(F.max(spec.id_column), F.lit(0))).first())
 
 
-def _unused_namespace() -> str:
-    return f"markledger_{uuid.uuid4().hex}"
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

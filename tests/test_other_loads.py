@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from markledger import model
 from markledger.plans.loads.imports import ImportRejected, insert_if_absent
@@ -51,6 +52,11 @@ class TestInsertIfAbsent:
         assert rejection.value.violations == {"learner_id_exists": 1}
         assert database.results.count() == 3
 
+    def test_other_types_are_refused_since_a_cast_could_merge_keys(self, spark, database):
+        rows = table(spark, model.RESULTS, self.IMPORTED).withColumn("learner_id", F.col("learner_id") / 2)
+        with pytest.raises(TypeError, match="learner_id"):
+            insert_if_absent(database, model.RESULTS, rows)
+
     def test_any_table_can_be_loaded(self, spark, database):
         with pytest.raises(ImportRejected, match="learner_code_fits"):
             insert_if_absent(database, model.LEARNERS, table(spark, model.LEARNERS, [(None, "x" * 21, "Ann")]))
@@ -74,7 +80,7 @@ def test_quarantine_accounts_for_every_row(spark, database, tmp_path):
     staged, loader = table(spark, model.STAGED_RESULTS, fates), QuarantineLoader(database, tmp_path)
 
     assert rows_of(loader.load(staged)) == [(4, 1, 2, 50, False, 2)]
-    assert {row[:5]: row[-2:] for row in rows_of(loader.ledger())} == fates
+    assert {row[:5]: row[-2:] for row in rows_of(loader.ledger().drop("last_id_before"))} == fates
     assert loader.quarantined().count() == 8
     assert loader.load(staged).isEmpty()
     assert database.results.count() == 4
