@@ -49,7 +49,7 @@ def insert_if_absent(
         raise TypeError(f"{mistyped} must have the types of {spec.name}; stage text through a feed instead")
 
     key = spec.compared_key()
-    stored_keys = database.read(spec).withColumns(key)
+    stored_keys = spec.keys_of(database.read(spec))
     unseen = with_known_size(absent_from(rows.withColumns(key), stored_keys, list(key)), "unseen")
 
     unique = {"unique_key": list(key)} if spec.key_is_unique else {}

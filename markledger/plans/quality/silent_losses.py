@@ -23,7 +23,7 @@ def unmatched_keys(staged: DataFrame, parent: DataFrame, natural_key: str) -> Da
         staged.where(key.isNotNull())
         .groupBy(natural_key)
         .agg(F.count("*").alias("row_count"), F.min("batch_no").alias("first_batch_no"))
-        .join(parent, natural_key, "left_anti")
+        .join(parent.select(natural_key).distinct(), natural_key, "left_anti")
     )
     plain_keys = parent.select(plain_key(key).alias("plain_key")).distinct()
     return unmatched.join(plain_keys, plain_key(key) == F.col("plain_key"), "left").select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,11 @@ class TableSpec:
         fold = self.fold_key or (lambda column: column)
         return {f"key_{name}": fold(F.col(name)) for name in self.load_key}
 
+    def keys_of(self, stored: DataFrame) -> DataFrame:
+        """Each compared key of the stored rows, once."""
+        keys = stored.select(*(key.alias(name) for name, key in self.compared_key().items()))
+        return keys if self.key_is_unique and not self.fold_key else keys.distinct()
+
 
 @dataclass(frozen=True)
 class FeedSpec:
