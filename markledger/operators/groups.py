@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markledger.operators.joins import HotKeys, lookup
+from markledger.operators.numbering import number_rows
 from markledger.sources.scratch import materialize
 
+PIECE_ROWS = 100_000
+
 
 def co_located(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Partition rows by a key, so that finer groupings and the windows over them need no further shuffle.
@@ -72,6 +75,35 @@ def with_running_sums(
     ).drop("_position")
 
 
+def with_cumulative_sums(
+    rows: DataFrame, key: str, order_by: Sequence[str], amounts: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add ``<name>_so_far``, summed row by row in an order without ties, and the key's ``<name>_total``.
+
+    A hot group is cut into pieces of consecutive rows. Each piece sums its own and adds those before it.
+    """
+
+    def so_far(amount: Column, *partition: str) -> Column:
+        up_to_row = Window.partitionBy(*partition).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.coalesce(F.sum(amount).over(up_to_row), F.lit(0))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount).over(Window.partitionBy(key)), F.lit(0))
+
+    sums = {f"{name}_so_far": so_far(amount, key) for name, amount in amounts.items()}
+    sums |= {f"{name}_total": total(amount) for name, amount in amounts.items()}
+    hot = HotKeys.serving(rows, [key], hot)
+    if not hot.any():
+        return rows.withColumns(sums)
+
+    huge, ordinary = hot.split(rows)
+    pieces = number_rows(huge, "_no", [key, *order_by]).withColumn("_piece", F.floor(F.col("_no") / PIECE_ROWS))
+    pieces = with_running_sums(pieces, key, F.col("_piece"), amounts, hot).withColumns(
+        {f"{name}_so_far": F.col(f"{name}_before") + so_far(amount, key, "_piece") for name, amount in amounts.items()}
+    )
+    return ordinary.withColumns(sums).unionByName(pieces.select(*rows.columns, *sums))
+
+
 def _by_group_size(
     rows: DataFrame,
     hot: HotKeys,

@@ -43,7 +43,8 @@ class HotKeys:
 
     def _key_hash(self) -> Column:
         # Equal keys must hash alike in every table, even if one holds them in a wider type.
-        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self.on))
+        schema = self._rows.schema.toNullable()
+        return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self.on))
 
     @cached_property
     def _slices(self) -> list[tuple[int, int]]:

@@ -1,12 +1,12 @@
 """How learners fare over time.
 
 A result takes the date of its assessment. If one learner holds a large share of all results, those are
-summed per day or month before they meet in a task, which then sees at most a calendar's worth of rows.
+summed per day, month or piece before they meet in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import (
@@ -18,7 +18,7 @@ from markledger.functions.metrics import (
     pooled_totals,
     result_totals,
 )
-from markledger.operators.groups import with_running_sums
+from markledger.operators.groups import with_cumulative_sums
 from markledger.operators.joins import HotKeys, lookup
 from markledger.plans.facts import by_learner, by_module_code, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
@@ -95,35 +95,22 @@ def run_learner_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_streaks(results: DataFrame, assessments: DataFrame, learners: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken runs of failures in a learner's results, ordered by date and assessment id across all modules.
 
-    The failures of one run are those with the same number of passes before them. That number is counted
-    within each day that has a failure, and the totals of the learner's earlier days are added.
+    The failures of one run are those with the same number of passes before them.
     """
-
-    def failures(span: str) -> Column:
-        return F.col(f"results_{span}") - F.col(f"passes_{span}")
-
     dated = with_assessment(results, assessments, "module_id", "assessment_date")
+    order = ["assessment_date", "assessment_id"]
     amounts = {"results": F.lit(1), "passes": F.col("passed").cast("int")}
-    in_day = Window.partitionBy("learner_id", "assessment_date").orderBy("assessment_id")
-    day = F.unix_date("assessment_date")
     return (
-        with_running_sums(dated, "learner_id", day, amounts, HotKeys(results, "learner_id"))
-        .where((failures("total") >= min_length) & (failures("through") > failures("before")))
-        .withColumns(
-            {
-                "result_no": F.col("results_before") + F.row_number().over(in_day),
-                "passes_before": F.col("passes_before") + F.count_if("passed").over(in_day),
-            }
-        )
-        .where(~F.col("passed"))
-        .groupBy("learner_id", "passes_before")
+        with_cumulative_sums(dated, "learner_id", order, amounts, HotKeys(results, "learner_id"))
+        .where(~F.col("passed") & (F.col("results_total") - F.col("passes_total") >= min_length))
+        .groupBy("learner_id", "passes_so_far")
         .agg(
-            F.min("result_no").alias("start_no"),
+            F.min("results_so_far").alias("start_no"),
             F.count("*").alias("streak_length"),
             F.min("assessment_date").alias("first_date"),
             F.max("assessment_date").alias("last_date"),
             F.count_distinct("module_id").alias("module_count"),
-            F.bool_or(F.col("result_no") == F.col("results_total")).alias("ongoing"),
+            F.bool_or(F.col("results_so_far") == F.col("results_total")).alias("ongoing"),
         )
         .where(F.col("streak_length") >= min_length)
         .join(learners, "learner_id")

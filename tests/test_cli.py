@@ -24,6 +24,7 @@ def test_run_writes_a_job_to_a_new_folder(spark, data_root, tmp_path):
 
 
 def test_from_csv_deliveries_to_a_streamed_result(spark, tmp_path, capsys):
+    # The course and its learners are made up for the test.
     deliveries = {
         model.STAGED_MODULES: "WLD,Welding,Metal,",
         model.STAGED_LEARNERS: 'L1,"Oak, Ann",\nL2,Bo Elm,',

@@ -118,6 +118,7 @@ def test_key_folding_touches_only_case_and_spaces(spark):
 
 
 def test_names_lose_order_accents_and_punctuation(spark):
+    # One made-up name in three spellings.
     spellings = ["Zoë D'Ørn", "DORN,  zoe", "Zoë D’orn"]
     assert applied(spark, [*spellings, " - "], text.name_words) == [["dorn", "zoe"]] * 3 + [[]]
 

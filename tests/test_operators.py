@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from markledger.operators import constraints, pair_sums
+from markledger.operators import constraints, groups, pair_sums
 from markledger.operators.components import connected_components
-from markledger.operators.groups import co_located, with_group_totals, with_running_sums
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.numbering import number_rows
 from markledger.operators.sizing import row_origin
@@ -73,20 +72,31 @@ class TestGroups:
         for number, key, amount in rows_of(rows):
             sums[key][number % 11] += amount or 0
 
-        running = rows_of(with_running_sums(rows, "key", F.col("id") % 11, {"amount": F.col("amount")}))
+        running = rows_of(groups.with_running_sums(rows, "key", F.col("id") % 11, {"amount": F.col("amount")}))
         assert sorted(row[0] for row in running) == list(range(ROWS))
         for number, key, _, before, through, total in running:
             steps, position = sums[key], number % 11
             assert (before, through, total) == (sum(steps[:position]), sum(steps[: position + 1]), sum(steps))
 
-        totalled = rows_of(with_group_totals(rows, ["key"], {"total": F.sum("amount")}))
+        totalled = rows_of(groups.with_group_totals(rows, ["key"], {"total": F.sum("amount")}))
         assert len(totalled) == ROWS
         assert all((total or 0) == sum(sums[key]) for _, key, _, total in totalled)
 
+    def test_cumulative_sums_carry_over_from_piece_to_piece(self, skewed, monkeypatch):
+        monkeypatch.setattr(groups, "PIECE_ROWS", 700)
+        summed = groups.with_cumulative_sums(skewed, "key", ["id"], {"amount": F.expr("nullif(id % 7, 0)")})
+        rows, totals = sorted(rows_of(summed)), defaultdict(int)
+        assert len(rows) == ROWS
+        for number, key, so_far, _ in rows:
+            totals[key] += number % 7
+            assert so_far == totals[key]
+        assert all(total == totals[key] for _, key, _, total in rows)
+        assert largest_share(summed.where("amount_so_far >= 0")) < 0.1
+
     def test_no_task_receives_a_hot_group(self, skewed):
-        totalled = with_group_totals(skewed, ["key"], {"size": F.count("*")}).where("size > 0")
+        totalled = groups.with_group_totals(skewed, ["key"], {"size": F.count("*")}).where("size > 0")
         assert largest_share(totalled) < 0.1
-        assert largest_share(co_located(skewed, "key")) < 0.1
+        assert largest_share(groups.co_located(skewed, "key")) < 0.1
 
 
 class TestNumbering:
@@ -136,13 +146,13 @@ def test_components_match_a_search_on_chains_stars_and_cycles(spark):
         *((rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(200)),
         *[(5000, 5000), (5001, 5002), (5002, 5001)],
     ]
-    groups = {node: {node} for link in links for node in link}
+    reached = {node: {node} for link in links for node in link}
     for left, right in links:
-        merged = groups[left] | groups[right]
-        groups.update(dict.fromkeys(merged, merged))
+        merged = reached[left] | reached[right]
+        reached.update(dict.fromkeys(merged, merged))
 
     found = connected_components(inline_table(spark, links, "a bigint, b bigint"), "a", "b")
-    assert_same_rows(found.collect(), [(node, min(group)) for node, group in groups.items() if node != min(group)])
+    assert_same_rows(found.collect(), [(node, min(group)) for node, group in reached.items() if node != min(group)])
 
 
 @pytest.mark.parametrize("max_block_items", [512, 6])
