@@ -124,6 +124,27 @@ def lookup(
     return rows.join(parent.withColumnsRenamed(renamed), matches, how).drop(SLICE, *renamed.values())
 
 
+def lookup_all(
+    rows: DataFrame, parent: DataFrame, on: str, parent_id: str, where: Column, hot: HotKeys | None = None
+) -> DataFrame:
+    """A left ``lookup`` by a key that very many parent rows may share.
+
+    A row finds just the first parent of such a key. The others are then spread over several tasks and look
+    up the rows that matched. ``where`` must treat all parents of one key alike.
+    """
+    shared = HotKeys(parent, on)
+    if not shared.any():
+        return lookup(rows, parent, on, "left", where=where, hot=hot)
+
+    crowded, ordinary = shared.split(parent)
+    firsts = crowded.groupBy(on).agg(F.min_by(F.struct(*parent.columns), parent_id).alias("first")).select("first.*")
+    found = lookup(rows, ordinary.union(firsts), on, "left", where=where, hot=hot)
+    matched, _ = shared.split(found.where(F.col(parent_id).isNotNull()))
+    matched = matched.select(*rows.columns, F.col(parent_id).alias("_first_id"))
+    others = lookup(crowded, matched, on, where=F.col(parent_id) != F.col("_first_id"), hot=shared)
+    return found.unionByName(others.drop("_first_id"))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. A key with a null in it never is."""
     return lookup(rows, stored.select(*_names(on)), on, "left_anti")

@@ -12,6 +12,8 @@ MIN_PARTITION_BYTES = 512 * 1024
 
 # Steps that give a task the same rows in the same order whenever it is run.
 _REPEATABLE_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+# Joins that do so too if their right side is broadcast.
+_LOOKUP_JOINS = {"Inner", "LeftOuter", "LeftSemi", "LeftAnti"}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,15 +44,16 @@ def row_origin(rows: DataFrame) -> Column:
     """A number that tells even identical rows apart, for spreading them over tasks.
 
     It must be the same when a lost task is run again, or rows would be sent twice or never. A row's
-    position qualifies while it comes straight from a file. After a shuffle only its partition does.
+    position qualifies until it has been through a shuffle, and after that only its partition does.
     """
-
-    def is_repeatable(step) -> bool:
-        inputs = step.children()
-        return step.nodeName() in _REPEATABLE_STEPS and all(
-            is_repeatable(inputs.apply(number)) for number in range(inputs.size())
-        )
-
-    if not rows.isStreaming and is_repeatable(rows._jdf.queryExecution().optimizedPlan()):
+    if not rows.isStreaming and _is_repeatable(rows._jdf.queryExecution().optimizedPlan()):
         return F.monotonically_increasing_id()
     return F.spark_partition_id()
+
+
+def _is_repeatable(step) -> bool:
+    if step.nodeName() == "Join":
+        broadcasts = "strategy=broadcast" in step.hint().rightHint().toString()
+        return broadcasts and step.joinType().toString() in _LOOKUP_JOINS and _is_repeatable(step.left())
+    inputs = step.children()
+    return step.nodeName() in _REPEATABLE_STEPS and all(_is_repeatable(inputs.apply(no)) for no in range(inputs.size()))

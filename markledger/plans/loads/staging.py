@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.functions.conversions import convert, misfits, to_unrounded
 from markledger.functions.metrics import reaches
-from markledger.operators.joins import HotKeys, lookup
+from markledger.operators.joins import HotKeys, lookup, lookup_all
 from markledger.spec import FeedSpec
 
 # An optional column of a parent table: the delivery that adds the row. Earlier deliveries do not see it.
@@ -49,7 +49,7 @@ def stage_learners(staged: DataFrame) -> DataFrame:
 
 def stage_assessments(staged: DataFrame, modules: DataFrame) -> DataFrame:
     """Assessments, with the ``module_id`` of their module code."""
-    rows = _find_parent(staged, modules, "module_code", ["module_id"])
+    rows = _with_parent_id(staged, modules, "module_code", "module_id")
     return convert_feed(rows, model.STAGED_ASSESSMENTS).withColumn("matched", F.col("module_id").isNotNull())
 
 
@@ -58,15 +58,14 @@ def stage_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame
 
     ``passed`` is decided on ``unrounded_score``: against a mark of 50, 49.995 is stored as 50.00 and fails.
     """
-    rows = _find_parent(staged, learners, "learner_code", ["learner_id"])
-    rows = _find_parent(
-        rows,
-        assessments,
-        "assessment_name",
-        ["assessment_id", "pass_score"],
-        only_if=F.col("learner_id").isNotNull(),
+    rows = lookup_all(
+        _with_parent_id(staged, learners, "learner_code", "learner_id"),
+        _dated(assessments, "assessment_name", "assessment_id", "pass_score"),
+        on="assessment_name",
+        parent_id="assessment_id",
+        where=_added_in_time() & F.col("learner_id").isNotNull(),
         hot=HotKeys(staged, "assessment_name"),
-    )
+    ).drop(ADDED_IN)
     return (
         convert_feed(rows, model.STAGED_RESULTS)
         .withColumn("unrounded_score", to_unrounded(text_of("score")))
@@ -75,17 +74,15 @@ def stage_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame
     )
 
 
-def _find_parent(
-    rows: DataFrame,
-    parent: DataFrame,
-    natural_key: str,
-    take: list[str],
-    only_if: Column | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    where = F.lit(True) if only_if is None else only_if
-    if ADDED_IN in parent.columns:
-        take = [*take, ADDED_IN]
-        where &= F.col(ADDED_IN).isNull() | (F.col(ADDED_IN) <= F.col("batch_no"))
-    found = lookup(rows, parent.select(natural_key, *take), natural_key, "left", where=where, hot=hot)
-    return found.drop(ADDED_IN)
+def _with_parent_id(staged: DataFrame, parent: DataFrame, code: str, parent_id: str) -> DataFrame:
+    return lookup(staged, _dated(parent, code, parent_id), code, "left", where=_added_in_time()).drop(ADDED_IN)
+
+
+def _dated(parent: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a parent and ``ADDED_IN``, which is null for rows that are stored already."""
+    added_in = F.col(ADDED_IN) if ADDED_IN in parent.columns else F.lit(None).cast("int")
+    return parent.select(*columns, added_in.alias(ADDED_IN))
+
+
+def _added_in_time() -> Column:
+    return F.col(ADDED_IN).isNull() | (F.col(ADDED_IN) <= F.col("batch_no"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from markledger.operators import constraints, groups, pair_sums
 from markledger.operators.components import connected_components
-from markledger.operators.joins import HotKeys, lookup
+from markledger.operators.joins import HotKeys, lookup, lookup_all
 from markledger.operators.numbering import number_rows
 from markledger.operators.sizing import row_origin
 from markledger.sources.inline import inline_table
@@ -49,9 +49,22 @@ class TestLookup:
         copies = spark.range(ROWS, numPartitions=1).selectExpr("1L AS key")
         assert largest_share(lookup(copies, spark.range(5000).toDF("key"), "key")) < 0.16
 
-    def test_row_positions_are_not_trusted_after_a_shuffle(self, skewed):
-        assert "monotonically_increasing_id" in str(row_origin(skewed.where("id > 5")))
-        assert "spark_partition_id" in str(row_origin(skewed.repartition("id").where("id > 5")))
+    def test_a_key_that_many_parents_share_is_spread_too(self, spark, skewed):
+        offers = [(1, True), (1, True), (1, False), (2, True), (None, True), (-5, True)]
+        rows = inline_table(spark, offers, "key bigint, wanted boolean")
+        found = lookup_all(rows, skewed, "key", "id", where=F.col("wanted"))
+        plain = rows.join(skewed, (rows.key == skewed.key) & rows.wanted, "left").select(rows.key, "wanted", "id")
+        assert_same_rows(rows_of(found), rows_of(plain))
+        assert largest_share(plain) > 0.99
+        assert largest_share(found) < 0.25
+
+    def test_row_positions_are_not_trusted_after_a_shuffle(self, spark, skewed):
+        parent = spark.range(10).toDF("key")
+        for in_place in (skewed.where("id > 5"), skewed.join(F.broadcast(parent), "key")):
+            assert "monotonically_increasing_id" in str(row_origin(in_place))
+        joined = [skewed.join(parent, "key"), skewed.join(F.broadcast(parent), "key", "full")]
+        for shuffled in (skewed.repartition("id").where("id > 5"), *joined):
+            assert "spark_partition_id" in str(row_origin(shuffled))
 
     def test_broadcasts_a_parent_only_while_it_is_small(self, spark, settings):
         settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
