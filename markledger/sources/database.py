@@ -138,6 +138,22 @@ class Database(StoredTables):
         return f"{self.location}/{spec.name}"
 
 
+class DryRun(StoredTables):
+    """Stands in for a database in the regular loads, and only remembers what they append."""
+
+    def __init__(self, spark: SparkSession, tables: StoredTables):
+        self.spark = spark
+        self.location = scratch_folder(spark, "dry-run").path
+        self._tables = tables
+        self._extended: dict[str, DataFrame] = {}
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self._extended[spec.name] if spec.name in self._extended else self._tables.read(spec)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        self._extended[spec.name] = self.read(spec).union(rows.select(*spec.schema.names))
+
+
 def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
     """A table's row count and its largest id, which is 0 if it is empty."""
     return tuple(rows.agg(F.count("*"), F.coalesce(F.max(spec.id_column), F.lit(0))).first())
