@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -48,15 +47,14 @@ class HotKeys:
 
     @cached_property
     def _slices(self) -> list[tuple[int, int]]:
-        """Pairs of key hash and slice count: at most ``SLICES_PER_PARTITION`` per shuffle partition."""
+        """Hash and slice count of each key that overfills a slice. There are fewer such keys than slices."""
         if fits_broadcast(self._rows):
             return []
         slices = SLICES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        sample = self._rows.sample(SAMPLE_FRACTION, seed=1).select(self._key_hash().alias("key_hash"))
-        # The rollup's grand total sorts first.
-        largest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(slices + 1)
-        shares = [(key_hash, count / largest[0]["count"]) for key_hash, count in largest[1:]]
-        return [(key_hash, math.ceil(share * slices)) for key_hash, share in shares if share * slices > 1]
+        counts = self._rows.sample(SAMPLE_FRACTION, seed=1).groupBy(self._key_hash().alias("key_hash")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        cut = counts.select("key_hash", F.ceil(share * slices).alias("slices")).where(F.col("slices") > 1)
+        return [tuple(key) for key in cut.collect()]
 
     def any(self) -> bool:
         return bool(self._slices)
@@ -70,7 +68,7 @@ class HotKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one ``SLICE`` of its key."""
         counted = self._with_slice_count(rows.withColumn("_origin", row_origin(rows)))
-        return counted.withColumn(SLICE, (F.col("_origin") % F.col(SLICE)).cast("int")).drop("_origin")
+        return counted.withColumn(SLICE, F.pmod("_origin", SLICE)).drop("_origin")
 
     def copy(self, parent: DataFrame) -> DataFrame:
         """Repeat each row for every ``SLICE`` of its key."""

@@ -41,14 +41,13 @@ def with_known_size(rows: DataFrame, label: str) -> DataFrame:
 
 
 def row_origin(rows: DataFrame) -> Column:
-    """A number that tells even identical rows apart, for spreading them over tasks.
+    """A hash of where each row comes from, for spreading even identical rows over tasks.
 
     It must be the same when a lost task is run again, or rows would be sent twice or never. A row's
     position qualifies until it has been through a shuffle, and after that only its partition does.
     """
-    if not rows.isStreaming and _is_repeatable(rows._jdf.queryExecution().optimizedPlan()):
-        return F.monotonically_increasing_id()
-    return F.spark_partition_id()
+    in_place = not rows.isStreaming and _is_repeatable(rows._jdf.queryExecution().optimizedPlan())
+    return F.hash(F.monotonically_increasing_id() if in_place else F.spark_partition_id())
 
 
 def _is_repeatable(step) -> bool:

@@ -24,6 +24,8 @@ REVIEW_THRESHOLD = 4.0
 USUAL_SPREAD = 15.0
 # The interquartile range of a standard normal distribution.
 NORMAL_IQR = 1.349
+# Quartiles may be off by half a percent in rank, which keeps each task's summary at a few kilobytes.
+NORM_ACCURACY = 200
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class _Signal:
 
     def norm(self) -> Column:
         """Aggregates the typical value and the usual variance. Both rest on quartiles, which outliers do not move."""
-        quartiles = F.percentile_approx(self.stabilised, [0.25, 0.5, 0.75])
-        by_chance = F.percentile_approx(self.chance_variance, 0.5)
+        quartiles = F.percentile_approx(self.stabilised, [0.25, 0.5, 0.75], NORM_ACCURACY)
+        by_chance = F.percentile_approx(self.chance_variance, 0.5, NORM_ACCURACY)
         beyond_chance = ((quartiles[2] - quartiles[0]) / NORMAL_IQR) ** 2 - by_chance
         return F.struct(
-            F.percentile_approx(self.observed, 0.5).alias("typical"),
+            F.percentile_approx(self.observed, 0.5, NORM_ACCURACY).alias("typical"),
             quartiles[1].alias("centre"),
             F.greatest(beyond_chance, by_chance / 4).alias("variance"),
         ).alias(self.name)

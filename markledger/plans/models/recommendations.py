@@ -16,6 +16,9 @@ from markledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A module that more than this share of learners took, such as a safety briefing, says nothing about their course.
+COMMON_SHARE = 1 / 3
+
 
 def recommend_next_modules(
     results: DataFrame, assessments: DataFrame, modules: DataFrame, cutoff: date = CUTOFF, suggestions: int = 3
@@ -27,28 +30,24 @@ def recommend_next_modules(
     how often a suggestion was taken up, beside suggestions by popularity alone.
     """
     before = F.col("assessment_date") < cutoff
-    paths = materialize(
-        by_learner(with_assessment(results, assessments.where(before), "module_id", "assessment_date"), results)
-        .groupBy("learner_id", "module_id")
-        .agg(F.min("assessment_date").alias("started"))
-        .groupBy("learner_id")
-        .agg(F.sort_array(F.collect_list(F.struct("started", "module_id")))["module_id"].alias("path"))
-        .withColumn("latest", F.element_at("path", -1)),
-        "paths",
-    )
+    paths = materialize(_paths(results, assessments.where(before)), "paths")
+    audiences = materialize(paths.select(F.explode("path").alias("module_id")).groupBy("module_id").count(), "sizes")
+
+    common = audiences.where(F.col("count") > COMMON_SHARE * paths.count()).agg(F.collect_list("module_id"))
+    telling = F.array_except("path", common.scalar())
+    courses = paths.withColumn("course", F.when(F.size(telling) > 0, telling).otherwise(F.col("path")))
 
     def best_new(ranking: str) -> Column:
         # At most the learner's own modules drop out, so nothing further down can become a suggestion.
         leading = F.slice(ranking, 1, F.size("path") + suggestions)
         return F.slice(F.array_except(leading, "path"), 1, suggestions)
 
-    advice = materialize(
-        lookup(paths, _rankings(paths), "latest").select(
-            "learner_id", "path", best_new("ranking").alias("suggested"), best_new("popular").alias("baseline")
-        ),
-        "advice",
-    )
-    quality = _hit_rates(advice, with_assessment(results, assessments.where(~before), "module_id"))
+    ranked = lookup(courses.withColumn("latest", F.element_at("course", -1)), _rankings(courses, audiences), "latest")
+    choices = {"suggested": best_new("ranking"), "baseline": best_new("popular")}
+    advice = materialize(ranked.withColumns(choices).select("learner_id", "path", *choices), "advice")
+
+    later = with_assessment(results, assessments.where(~before), "module_id")
+    quality = _hit_rates(advice, lookup(later, audiences, "module_id", "left_semi"))
     log.info("module suggestions: %s", quality)
 
     listed = advice.select("learner_id", F.posexplode("suggested").alias("position", "module_id"))
@@ -56,15 +55,25 @@ def recommend_next_modules(
     return Forecast(named.select("learner_id", (F.col("position") + 1).alias("suggestion_no"), "module_code"), quality)
 
 
-def _rankings(paths: DataFrame) -> DataFrame:
+def _paths(results: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Each learner's modules, in the order in which they started them."""
+    return (
+        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
+        .groupBy("learner_id", "module_id")
+        .agg(F.min("assessment_date").alias("started"))
+        .groupBy("learner_id")
+        .agg(F.sort_array(F.collect_list(F.struct("started", "module_id")))["module_id"].alias("path"))
+    )
+
+
+def _rankings(courses: DataFrame, audiences: DataFrame) -> DataFrame:
     """For each ``latest`` module, the catalogue's ``ranking`` from there and its ``popular`` order."""
-    following = F.get("path", F.col("position") + 1).alias("module_id")
-    steps = paths.select("path", F.posexplode("path").alias("position", "latest"))
-    moves = materialize(steps.groupBy("latest", following).count(), "moves")
     most_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "module_id")))["module_id"]
-    audiences = moves.groupBy(F.col("latest").alias("module_id")).agg(F.sum("count").alias("count"))
     rankings = (
-        moves.groupBy("latest")
+        courses.select("course", F.posexplode("course").alias("position", "latest"))
+        .groupBy("latest", F.get("course", F.col("position") + 1).alias("module_id"))
+        .count()
+        .groupBy("latest")
         .agg(F.array_compact(most_first).alias("next"))
         .withColumn("popular", audiences.agg(most_first).scalar())
         .select("latest", F.array_union("next", "popular").alias("ranking"), "popular")
@@ -74,11 +83,8 @@ def _rankings(paths: DataFrame) -> DataFrame:
 
 def _hit_rates(advice: DataFrame, later_results: DataFrame) -> dict[str, float | None]:
     """Among learners who later took a module that could have been suggested, the share who took a suggested one."""
-    known_modules = advice.select(F.explode("path").alias("module_id")).distinct()
-    later = later_results.join(known_modules, "module_id", "left_semi").groupBy("learner_id")
-    went_on = advice.join(later.agg(F.collect_set("module_id").alias("later")), "learner_id").where(
-        F.size(F.array_except("later", "path")) > 0
-    )
+    later = later_results.groupBy("learner_id").agg(F.collect_set("module_id").alias("later"))
+    went_on = advice.join(later, "learner_id").where(F.size(F.array_except("later", "path")) > 0)
     hit_rate, baseline = (F.avg(F.arrays_overlap(name, "later").cast("int")) for name in ("suggested", "baseline"))
     measures = [F.count("*").alias("test_learners"), hit_rate.alias("hit_rate"), baseline.alias("baseline_hit_rate")]
     return went_on.agg(*measures).first().asDict()

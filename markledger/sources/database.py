@@ -118,13 +118,13 @@ class Database(StoredTables):
         self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {_quoted(folder)}")
 
     def copy_from(self, source: StoredTables, specs: Sequence[TableSpec] = TABLES) -> Database:
-        """Provision the tables, and fill those that were never written to from another store, ids included.
+        """Provision the tables, and fill the empty ones from another store, ids included.
 
         A table is filled in one step, so a copy that was stopped can simply be started again.
         """
         self.provision(specs)
-        unwritten = [spec for spec in specs if not self.read(spec).inputFiles()]
-        concurrently(self.spark, *(partial(self.replace, spec, source.read(spec)) for spec in unwritten))
+        empty = [spec for spec in specs if self.read(spec).isEmpty()]
+        concurrently(self.spark, *(partial(self.replace, spec, source.read(spec)) for spec in empty))
         return self
 
     def _name(self, spec: TableSpec) -> str:

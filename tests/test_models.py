@@ -160,6 +160,13 @@ class TestRecommendations:
         assert forecast.quality["hit_rate"] == pytest.approx(np.mean(hits))
         assert forecast.quality["hit_rate"] > 2 * forecast.quality["baseline_hit_rate"]
 
+    def test_a_module_for_everyone_does_not_hide_a_learners_course(self, data):
+        largest = data.results.groupBy("assessment_id").count().orderBy(F.desc("count")).first().assessment_id
+        moved = F.when(F.col("assessment_id") == largest, date(2024, 6, 30)).otherwise(F.col("assessment_date"))
+        assessments = data.assessments.withColumn("assessment_date", moved)
+        quality = recommend_next_modules(data.results, assessments, data.modules).quality
+        assert quality["hit_rate"] > 2 * quality["baseline_hit_rate"]
+
     def test_later_results_change_nothing_and_few_candidates_are_all_given(self, spark):
         assessments = {1: (1, "2024-01-01"), 2: (2, "2024-02-01"), 3: (3, "2024-03-01")}
         assessments |= {4: (4, "2024-07-01"), 5: (2, "2024-08-01")}
