@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,6 +64,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what a computation returns as a scratch table, and none of the tables it needed on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _write(compute(), folder)
+
+
 def _write(rows: DataFrame, folder: FreshFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
