@@ -15,6 +15,9 @@ ON_TARGET = "On target"
 
 TOTALS = ("result_count", "score_sum", "passed_count")
 
+# Means of equal percentages can differ by this much as doubles. Different percentages are 10^-8 apart or more.
+ROUNDING_ERROR = 1e-10
+
 
 def result_totals() -> list[Column]:
     """Aggregates that turn results into ``TOTALS``."""

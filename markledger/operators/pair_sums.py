@@ -1,56 +1,93 @@
-"""Sums over every two items that occur together, without a row for each occurrence."""
+"""Sums over every two items that occur together, without a row for each occurrence.
+
+Each task lays a block of baskets out as a matrix, so only one partial sum per block and pair leaves the task.
+The items are different bigint ids from a catalogue, such as the modules. The functions that run in tasks are
+nested, and so travel by value to executors that do not have this package installed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOMENTS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
+from markledger.operators.joins import lookup
+from markledger.sources.scratch import materialize
+
+MOMENTS = ("mean_a", "mean_b", "low_a", "low_b", "high_a", "high_b", "squares_a", "squares_b", "products")
 
 # A block of baskets that holds more different items is halved, which keeps its matrices small.
 MAX_BLOCK_ITEMS = 512
 
 
-def pair_sums(baskets: DataFrame, items: str, values: str | None = None) -> DataFrame:
-    """For each ``item_a < item_b``, the number of baskets that hold both, as ``basket_count``.
+def pair_counts(baskets: DataFrame, items: str) -> DataFrame:
+    """For each ``item_a < item_b``, the number of baskets that hold both, as ``basket_count``."""
+
+    def count(ids: np.ndarray, held: np.ndarray) -> Iterator[list[np.ndarray]]:
+        together = held.T.astype(float) @ held
+        a, b = np.nonzero(np.triu(together, 1))
+        yield [ids[a], ids[b], together[a, b].astype(np.int64)]
 
-    Each task lays a block of baskets out as a matrix and multiplies it with itself, so only one partial sum
-    per block and pair leaves the task, and a full basket costs no more than a nearly empty one.
+    partial = _map_blocks(baskets.select(items), count, ())
+    return partial.groupBy("item_a", "item_b").agg(F.sum("basket_count").alias("basket_count"))
 
-    Args:
-        items: An array of different bigint ids from a catalogue, such as the modules.
-        values: An array with a double for each item. With it, ``MOMENTS`` over the shared baskets are
-            returned too, from which means and correlations follow.
+
+def pair_moments(baskets: DataFrame, items: str, values: str) -> DataFrame:
+    """``pair_counts`` with the ``MOMENTS`` of the two items' values over the shared baskets.
+
+    Squares and products are of the distances from the means. Plain sums of squares would cancel, and so lose a
+    small variance among many baskets.
     """
-    sums = ["basket_count", *(MOMENTS if values else ())]
-    max_items = MAX_BLOCK_ITEMS
 
-    # A nested function travels to the executors by value, so they need not have this package installed.
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(ids: np.ndarray, held: np.ndarray, value: np.ndarray) -> Iterator[list[np.ndarray]]:
+        for a, item in enumerate(ids):
+            rows = np.flatnonzero(held[:, a])
+            partners = a + 1 + np.flatnonzero(held[rows, a + 1 :].any(axis=0))
+            shared = held[np.ix_(rows, partners)]
+            sides = np.where(shared, np.broadcast_arrays(value[rows, a, None], value[np.ix_(rows, partners)]), np.nan)
+            means, lows, highs = (figure(sides, axis=1) for figure in (np.nanmean, np.nanmin, np.nanmax))
+            centred = np.nan_to_num(sides - means[:, None])
+            moments = [*means, *lows, *highs, *(centred**2).sum(axis=1), centred.prod(axis=0).sum(axis=0)]
+            yield [np.full(len(partners), item), ids[partners], shared.sum(axis=0), *moments]
+
+    pair, count = ["item_a", "item_b"], F.col("basket_count")
+    partial = materialize(_map_blocks(baskets.select(items, values), measure, MOMENTS), "pair-moments")
+    overall = [(F.sum(count * F.col(f"mean_{side}")) / F.sum(count)).alias(f"overall_{side}") for side in "ab"]
+
+    def recentred(name: str, one: str, other: str) -> Column:
+        one_shift, other_shift = (F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in (one, other))
+        return F.sum(F.col(name) + count * one_shift * other_shift).alias(name)
+
+    return lookup(partial, materialize(partial.groupBy(*pair).agg(*overall), "pair-means"), pair).groupBy(*pair).agg(
+        F.sum(count).alias("basket_count"),
+        *(F.first(f"overall_{side}").alias(f"mean_{side}") for side in "ab"),
+        *(F.min(f"low_{side}").alias(f"low_{side}") for side in "ab"),
+        *(F.max(f"high_{side}").alias(f"high_{side}") for side in "ab"),
+        *(recentred(f"squares_{side}", side, side) for side in "ab"),
+        recentred("products", "a", "b"),
+    )
+
+
+def _map_blocks(baskets: DataFrame, summarise: Callable[..., Iterator[list]], figures: tuple[str, ...]) -> DataFrame:
+    """``summarise`` takes a block's ids, the matrix of who holds which, and one for each further column."""
+    max_items, names = MAX_BLOCK_ITEMS, ["item_a", "item_b", "basket_count", *figures]
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batches:
-            ids, column = np.unique(block[items].flatten().to_numpy(), return_inverse=True)
+            items, *further = block.columns
+            ids, column = np.unique(items.flatten().to_numpy(), return_inverse=True)
             if len(ids) > max_items and block.num_rows > 1:
                 half = block.num_rows // 2
-                yield from multiply([block.slice(0, half), block.slice(half)])
+                yield from lay_out([block.slice(0, half), block.slice(half)])
                 continue
 
-            row = np.repeat(np.arange(block.num_rows), block[items].value_lengths().to_numpy())
-            held = np.zeros((block.num_rows, len(ids)))
-            held[row, column] = 1
-            together = held.T @ held
-            a, b = np.nonzero(np.triu(together, 1))
-            output = [ids[a], ids[b], together[a, b].astype(np.int64)]
-            if values:
-                value = np.zeros_like(held)
-                value[row, column] = block[values].flatten().to_numpy()
-                totals, squares, products = value.T @ held, (value * value).T @ held, value.T @ value
-                output += [totals[a, b], totals[b, a], squares[a, b], squares[b, a], products[a, b]]
-            yield pa.RecordBatch.from_arrays(output, ["item_a", "item_b", *sums])
-
-    schema = ", ".join(["item_a bigint, item_b bigint, basket_count bigint", *(f"{name} double" for name in sums[1:])])
-    partial = baskets.select(items, *([values] if values else [])).mapInArrow(multiply, schema)
-    return partial.groupBy("item_a", "item_b").agg(*(F.sum(name).alias(name) for name in sums))
+            row = np.repeat(np.arange(block.num_rows), items.value_lengths().to_numpy())
+            matrices = np.zeros((block.num_columns, block.num_rows, len(ids)))
+            matrices[:, row, column] = [np.ones(len(row)), *(values.flatten().to_numpy() for values in further)]
+            for output in summarise(ids, matrices[0] > 0, *matrices[1:]):
+                yield pa.RecordBatch.from_arrays(output, names)
+
+    return baskets.mapInArrow(lay_out, ", ".join(f"{name} {'double' if name in figures else 'long'}" for name in names))

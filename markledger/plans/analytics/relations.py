@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import clamp
+from markledger.functions.metrics import ROUNDING_ERROR, clamp
 from markledger.operators.components import connected_components
 from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import HotKeys, lookup
-from markledger.operators.pair_sums import pair_sums
+from markledger.operators.pair_sums import pair_counts, pair_moments
 from markledger.plans.facts import by_learner, by_module_code, usable_results, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
-# Percentages with a smaller variance differ by floating-point error only, and count as all the same. A
-# variance that is derived from sums of squares carries more such error than one that Spark accumulates.
-VARIANCE_NOISE = 1e-20
-SUMMED_VARIANCE_NOISE = 1e-9
 
+def _correlation(products: Column, squares: list[Column], ranges: list[Column]) -> Column:
+    """Pearson's coefficient, or null if either side does not vary.
 
-def _correlation(covariance: Column, variances: list[Column], noise: float) -> Column:
-    """Pearson's coefficient, or null if either side does not vary."""
-    coefficient = covariance / F.sqrt(variances[0] * variances[1])
-    return F.when(F.least(*variances) > noise, clamp(coefficient, -1.0, 1.0))
+    Its range tells whether a side varies. Its variance would not: one deviating learner adds ever less to it.
+    """
+    coefficient = products / F.sqrt(squares[0] * squares[1])
+    return F.when(F.least(*ranges) > ROUNDING_ERROR, clamp(coefficient, -1.0, 1.0))
 
 
 def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_results: int = 10) -> DataFrame:
@@ -34,8 +32,9 @@ def assessment_discrimination(results: DataFrame, assessments: DataFrame, min_re
     totals = {"percent_sum": F.sum("percent"), "result_count": F.count("*")}
     hot = HotKeys(results, "learner_id")
     rest_mean = (F.col("percent_sum") - F.col("percent")) / (F.col("result_count") - 1)
-    variances = [F.var_pop("percent"), F.var_pop(rest_mean)]
-    discrimination = _correlation(F.covar_pop("percent", rest_mean), variances, VARIANCE_NOISE)
+    sides = [F.col("percent"), rest_mean]
+    ranges = [F.max(side) - F.min(side) for side in sides]
+    discrimination = _correlation(F.covar_pop(*sides), [*map(F.var_pop, sides)], ranges)
     return (
         with_group_totals(usable_results(results, assessments), ["learner_id"], totals, hot)
         .where(F.col("result_count") > 1)
@@ -64,16 +63,12 @@ def module_score_correlation(
         .where(F.size("lines") > 1)
         .select("lines.module_id", "lines.level")
     )
-    pairs = pair_sums(transcripts, "module_id", "level").where(F.col("basket_count") >= min_learners)
+    pairs = pair_moments(transcripts, "module_id", "level").where(F.col("basket_count") >= min_learners)
     for side in "ab":
         pairs = by_module_code(pairs, modules, f"item_{side}", f"code_{side}")
 
-    def mean(name: str) -> Column:
-        return F.col(name) / F.col("basket_count")
-
-    covariance = mean("products") - mean("sum_a") * mean("sum_b")
-    variances = [mean(f"squares_{side}") - mean(f"sum_{side}") ** 2 for side in "ab"]
-    sides = [F.struct(F.col(f"code_{side}").alias("code"), mean(f"sum_{side}").alias("mean")) for side in "ab"]
+    ranges = [F.col(f"high_{side}") - F.col(f"low_{side}") for side in "ab"]
+    sides = [F.struct(F.col(f"code_{side}").alias("code"), F.col(f"mean_{side}").alias("mean")) for side in "ab"]
     first, second = F.least(*sides), F.greatest(*sides)
     return pairs.select(
         first["code"].alias("module_code_a"),
@@ -81,7 +76,7 @@ def module_score_correlation(
         F.col("basket_count").alias("shared_learners"),
         first["mean"].alias("mean_percent_a"),
         second["mean"].alias("mean_percent_b"),
-        _correlation(covariance, variances, SUMMED_VARIANCE_NOISE).alias("correlation"),
+        _correlation(F.col("products"), [F.col("squares_a"), F.col("squares_b")], ranges).alias("correlation"),
     )
 
 
@@ -108,7 +103,7 @@ def modules_failed_together(
     )
     failing_learners = baskets.count()
     is_frequent = (F.col("basket_count") >= 2) & (F.col("basket_count") * one_in >= failing_learners)
-    pairs = materialize(pair_sums(baskets.where(F.size("failed") > 1), "failed").where(is_frequent), "pairs")
+    pairs = materialize(pair_counts(baskets.where(F.size("failed") > 1), "failed").where(is_frequent), "pairs")
     sets = pairs.unionByName(_triples(baskets, pairs).where(is_frequent), allowMissingColumns=True)
 
     singles = (

@@ -8,19 +8,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.functions.metrics import ROUNDING_ERROR
+from markledger.operators.two_way_effects import NotConverged
 from markledger.plans.facts import usable_results
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
-# A figure with a smaller standard deviation differs by floating-point error only.
-NOISE = 1e-9
 
-
-def learner_segments(results: DataFrame, assessments: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+def learner_segments(
+    results: DataFrame, assessments: DataFrame, segments: int = 4, seed: int = 1, max_iterations: int = 1000
+) -> DataFrame:
     """Cluster learners by mean percentage, share of passes and the logarithm of their result count.
 
     The three figures are standardised so that each weighs the same in k-means. Segments are numbered from 1
-    by rising mean percentage, so segment 1 is where support is needed most.
+    by rising mean percentage, so segment 1 is where support is needed most. ``NotConverged`` is raised if the
+    centres still move after ``max_iterations``.
     """
     learners = materialize(
         usable_results(results, assessments)
@@ -37,7 +39,9 @@ def learner_segments(results: DataFrame, assessments: DataFrame, segments: int =
         return learners.withColumn("segment", F.lit(1))
 
     points = learners.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points.select("features"))
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations + 1, tol=5e-3).fit(points.select("features"))
+    if model.summary.numIter > max_iterations:
+        raise NotConverged(f"the segments still change after {max_iterations} iterations")
     by_level = np.argsort([centre[0] for centre in model.clusterCenters()], kind="stable")
     segment = F.array_position(F.lit(by_level.tolist()), F.col("prediction")).cast("int")
     return model.transform(points).select(*learners.columns, segment.alias("segment"))
@@ -45,8 +49,8 @@ def learner_segments(results: DataFrame, assessments: DataFrame, segments: int =
 
 def _standardised(rows: DataFrame, figures: list[Column]) -> Column | None:
     """The figures as an array with mean 0 and variance 1 each, or ``None`` if none of them varies."""
-    means, spreads = rows.agg(F.array(*map(F.avg, figures)), F.array(*map(F.stddev_pop, figures))).first()
-    varies = [spread is not None and spread > NOISE for spread in spreads]
+    measures = (F.avg, F.stddev_pop, lambda figure: F.max(figure) - F.min(figure) > ROUNDING_ERROR)
+    means, spreads, varies = rows.agg(*(F.array(*map(measure, figures)) for measure in measures)).first()
     scaled = [
         (figure - mean) / spread if varying else F.lit(0.0)
         for figure, mean, spread, varying in zip(figures, means, spreads, varies)

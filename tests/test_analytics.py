@@ -1,3 +1,4 @@
+import statistics
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -57,6 +58,14 @@ def test_a_correlation_is_null_where_one_side_is_constant(spark):
     assert_same_rows(correlation.collect(), [("M1", "M2", 40, 24.375, 100 / 3, None)])
 
 
+def test_one_learner_in_thousands_is_enough_for_a_correlation(spark):
+    spread, nearly_constant = [no % 100 for no in range(5000)], [599.99] + [600] * 4999
+    results = [row for no, (x, y) in enumerate(zip(spread, nearly_constant)) for row in [(1, no, x), (2, no, y)]]
+    school = School(spark, results, {2: (2, "2024-01-15", 600)})
+    found = relations.module_score_correlation(school.results, school.assessments, school.modules).first()
+    assert found.correlation == pytest.approx(statistics.correlation(spread, nearly_constant), rel=1e-8)
+
+
 class TestModerationSample:
     @pytest.fixture
     def results(self, spark):

@@ -176,13 +176,16 @@ def test_pair_sums_match_brute_force(spark, monkeypatch, max_block_items):
     baskets = [rng.sample(catalogue, size) for size in [0, 1, 12, *rng.choices(range(6), k=60)]]
     baskets = [(items, [rng.choice([0.0, rng.uniform(0, 100)]) for _ in items]) for items in baskets]
 
-    expected = defaultdict(lambda: np.zeros(6))
+    shared = defaultdict(list)
     for items, values in baskets:
         for (a, x), (b, y) in itertools.combinations(sorted(zip(items, values)), 2):
-            expected[a, b] += [1, x, y, x * x, y * y, x * y]
+            shared[a, b].append((x, y))
+    expected = []
+    for pair, values in shared.items():
+        centred = values - np.mean(values, axis=0)
+        moments = [*np.mean(values, 0), *np.min(values, 0), *np.max(values, 0), *(centred**2).sum(0)]
+        expected.append((*pair, len(values), *moments, centred.prod(1).sum()))
 
     rows = inline_table(spark, baskets, "items array<bigint>, levels array<double>").repartition(2)
-    assert_same_rows(
-        pair_sums.pair_sums(rows, "items", "levels").collect(),
-        [(*pair, int(sums[0]), *sums[1:].tolist()) for pair, sums in expected.items()],
-    )
+    assert_same_rows(pair_sums.pair_counts(rows, "items").collect(), [row[:3] for row in expected])
+    assert_same_rows(pair_sums.pair_moments(rows, "items", "levels").collect(), expected)
