@@ -9,13 +9,15 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markledger.operators.sizing import fits_broadcast, row_origin
+from markledger.operators.sizing import fits_broadcast, row_origin, with_known_size
 from markledger.session import shuffle_partitions
 from markledger.sources.inline import inline_table
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 SLICE = "_slice"
+# So many values are handed to a scan one by one, and more than that as a range.
+PUSHED_VALUES = 200
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -90,7 +92,6 @@ def lookup(
     *,
     where: Column | None = None,
     hot: HotKeys | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows to their parent on equally named columns.
 
@@ -102,7 +103,6 @@ def lookup(
         where: A further condition that a row and a parent must meet to match.
         hot: The hot keys of a table whose keys are distributed like those of ``rows``. Pass it where
             ``rows`` is a stream or costly to compute, or where one table is joined many times.
-        partitions: How many tasks a shuffled join uses, if not the session's number.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup never returns a parent without a row, so it cannot be a {how} join")
@@ -110,11 +110,8 @@ def lookup(
     hot = HotKeys.serving(rows, keys, hot)
     if fits_broadcast(parent):
         parent = F.broadcast(parent)
-    else:
-        if hot.any():
-            rows, parent, keys = hot.spread(rows), hot.copy(parent), [*keys, SLICE]
-        if partitions:
-            rows = rows.repartition(partitions, *keys)
+    elif hot.any():
+        rows, parent, keys = hot.spread(rows), hot.copy(parent), [*keys, SLICE]
 
     renamed = {key: f"_parent_{key}" for key in keys}
     conditions = [F.col(key) == F.col(parent_key) for key, parent_key in renamed.items()]
@@ -146,3 +143,28 @@ def lookup_all(
 def absent_from(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. A key with a null in it never is."""
     return lookup(rows, stored.select(*_names(on)), on, "left_anti")
+
+
+def pruned_to(stored: DataFrame, sought: DataFrame) -> DataFrame:
+    """Let the scan of a table skip the files that hold none of the values in the only column of ``sought``."""
+    (name,) = sought.columns
+    values = [value for (value,) in sought.dropna().take(PUSHED_VALUES + 1)]
+    if len(values) <= PUSHED_VALUES:
+        return stored.where(F.col(name).isin(values))
+    return stored.where(F.col(name).between(*sought.agg(F.min(name), F.max(name)).first()))
+
+
+def narrowed_to(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down towards the keys of a few written rows, without shuffling it. No match is lost.
+
+    The scan is pruned by the first key column. Then the whole keys are broadcast if they are small enough,
+    or else the values of that column.
+    """
+    if fits_broadcast(stored):
+        return stored
+    leading = with_known_size(rows.select(on[0]).distinct(), "leading-keys")
+    pruned = pruned_to(stored, leading)
+    for keys in (rows.select(*on), leading):
+        if fits_broadcast(keys):
+            return pruned.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return pruned

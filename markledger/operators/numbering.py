@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from markledger.operators.sizing import row_origin
 from markledger.sources.scratch import materialize
 
+# So few rows are sorted faster by one task than they are dealt out to several.
+ONE_RANGE_ROWS = 100_000
 
-def number_rows(rows: DataFrame, id_column: str, order_by: Sequence[str | Column], after: int = 0) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, id_column: str, order_by: Sequence[str | Column], after: int = 0, count: int | None = None
+) -> DataFrame:
     """Put ids ``after + 1``, ``after + 2``, ... in front of the rows, in the given order and without gaps.
 
     A window over all rows would pass them through one task. Instead they are sorted into ranges, each
@@ -20,7 +25,14 @@ def number_rows(rows: DataFrame, id_column: str, order_by: Sequence[str | Column
 
     Rows that tie in ``order_by`` take adjacent ids in any order. Their origin serves as the last sort key,
     so that a large group of ties is cut across several ranges.
+
+    Args:
+        count: The number of rows, if it is known. Up to ``ONE_RANGE_ROWS`` then make a single range.
     """
+    if count is not None and count <= ONE_RANGE_ROWS:
+        row_id = (F.monotonically_increasing_id() + after + 1).alias(id_column)
+        return materialize(rows.repartition(1).sortWithinPartitions(*order_by).select(row_id, "*"), "numbered")
+
     ordered = rows.withColumn("_origin", row_origin(rows)).orderBy(*order_by, "_origin").drop("_origin")
     positions = {"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
     ranges = materialize(ordered.withColumns(positions), "numbered")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markledger import model
 from markledger.operators.constraints import any_true, field_faults, flag_key_violations, names_of_true
-from markledger.operators.joins import absent_from
+from markledger.operators.joins import absent_from, narrowed_to
 from markledger.operators.numbering import number_rows
 from markledger.operators.sizing import with_known_size
 from markledger.sources.data_folder import DataFolder, StoredTables
@@ -48,30 +48,31 @@ def insert_if_absent(
     if mistyped:
         raise TypeError(f"{mistyped} must have the types of {spec.name}; stage text through a feed instead")
 
-    key = spec.compared_key()
-    stored_keys = spec.keys_of(database.read(spec))
-    unseen = with_known_size(absent_from(rows.withColumns(key), stored_keys, list(key)), "unseen")
+    with database.writing("import", spec):
+        checked = _unseen_with_faults(rows, spec, database.read(spec), parents or database)
+        faulty = checked.where(F.col("broken_rules").isNotNull())
+        if set_aside:
+            set_aside.write(set_aside.next_number(), faulty)
+        elif violations := faulty.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count().collect():
+            raise ImportRejected(spec.name, dict(violations))
+
+        valid = checked.where(F.col("broken_rules").isNull()).select(*spec.field_names)
+        added = number_rows(valid, spec.id_column, spec.id_order, database.state(spec).last_id, valid.count())
+        database.append(spec, added)
+    return added
+
 
-    unique = {"unique_key": list(key)} if spec.key_is_unique else {}
-    foreign = {f"{p.id_column}_exists": ((parents or database).read(p), p.id_column) for p in spec.parents}
+def _unseen_with_faults(rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: StoredTables) -> DataFrame:
+    """The rows whose key is not stored, with their ``broken_rules`` or null."""
+    key = list(spec.compared_key())
+    keyed = with_known_size(rows.withColumns(spec.compared_key()), "offered")
+    unseen = with_known_size(absent_from(keyed, narrowed_to(spec.keys_of(stored), keyed, key), key), "unseen")
+
+    unique = {"unique_key": key} if spec.key_is_unique else {}
+    foreign = {f"{parent.id_column}_exists": (parents.read(parent), parent.id_column) for parent in spec.parents}
     faults = {**field_faults(spec.fields), **{rule: F.col(rule) for rule in (*unique, *foreign)}}
-    checked = materialize(
-        flag_key_violations(unseen, unique, foreign).select(
-            *rows.columns, F.when(any_true(faults), names_of_true(faults)).alias("broken_rules")
-        ),
-        "checked",
-    )
-
-    faulty = checked.where(F.col("broken_rules").isNotNull())
-    if set_aside:
-        set_aside.write(set_aside.next_number(), faulty)
-    elif violations := faulty.select(F.explode("broken_rules").alias("rule")).groupBy("rule").count().collect():
-        raise ImportRejected(spec.name, dict(violations))
-
-    valid = checked.where(F.col("broken_rules").isNull()).select(*spec.field_names)
-    added = number_rows(valid, spec.id_column, spec.id_order, after=database.last_id(spec))
-    database.append(spec, added)
-    return added
+    broken_rules = F.when(any_true(faults), names_of_true(faults)).alias("broken_rules")
+    return materialize(flag_key_violations(unseen, unique, foreign).select(*rows.columns, broken_rules), "checked")
 
 
 def run_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.operators.constraints import any_true
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import fits_broadcast, with_known_size
 from markledger.plans.loads.staging import stage_learners, stage_results, value_faults
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -24,22 +25,31 @@ def upsert(database: Database, spec: TableSpec, rows: DataFrame, compared: str)
 
     ``rows`` must be valid and hold each key once. Returns the changed rows with their ``action`` and the
     ``previous`` value of the compared column.
+
+    One outer join gives the untouched, the updated and the new rows, so the table is shuffled once. If the
+    rows are few enough to broadcast, only the stored rows of their keys take part in it.
     """
     key, row_id, columns = list(spec.load_key), spec.id_column, spec.schema.names
-    stored = database.read(spec)
-    matched = rows.join(stored.select(*key, row_id, F.col(compared).alias("previous")), key, "left")
-    differing = materialize(matched.where(~F.col(compared).eqNullSafe(F.col("previous"))), "changes")
-
-    updated = differing.where(F.col(row_id).isNotNull())
-    unseen = differing.where(F.col(row_id).isNull()).drop(row_id)
-    inserted = number_rows(unseen, row_id, key, after=database.last_id(spec))
-    changes = updated.withColumn("action", F.lit("updated")).unionByName(
-        inserted.withColumn("action", F.lit("inserted"))
-    )
-    if not differing.isEmpty():
-        untouched = stored.join(updated, row_id, "left_anti")
-        database.replace(spec, untouched.unionByName(changes.select(*columns)))
-    return changes.select(*columns, "previous", "action")
+    values = [name for name in spec.field_names if name not in key]
+    offered = with_known_size(rows.select(*key, F.struct(*values).alias("offered")), "offered")
+    action = F.when(F.col(row_id).isNull(), "inserted").when(F.col("offered")[compared] != F.col(compared), "updated")
+    merged = [F.when(action.isNull(), F.col(name)).otherwise(F.col("offered")[name]).alias(name) for name in values]
+
+    with database.writing("upsert", spec):
+        stored = database.read(spec)
+        touched, passed_by = stored, stored.limit(0)
+        if fits_broadcast(offered):
+            touched, passed_by = (stored.join(F.broadcast(offered), key, how) for how in ("left_semi", "left_anti"))
+        outcome = [row_id, *key, *merged, F.col(compared).alias("previous"), action.alias("action")]
+        joined = materialize(touched.join(offered, key, "full").select(*outcome), "merged")
+
+        is_new = F.col(row_id).isNull()
+        inserted = number_rows(joined.where(is_new).drop(row_id), row_id, key, after=database.state(spec).last_id)
+        numbered = joined.where(~is_new).unionByName(inserted)
+        changes = numbered.where(F.col("action").isNotNull()).select(*columns, "previous", "action")
+        if not changes.isEmpty():
+            database.replace(spec, passed_by.unionByName(numbered.select(*columns)))
+    return changes
 
 
 def _latest(rows: DataFrame, spec: TableSpec, tie_breaker: str) -> DataFrame:

@@ -66,9 +66,9 @@ def run_reopened_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the results into a scratch database and read them by their qualified name, as any SQL client would."""
-    database = Database.scratch(spark).copy_from(DataFolder(spark, data_dir), [model.RESULTS])
-    return spark.table(f"{database.namespace}.{model.RESULTS.name}")
+    """Name the results' files as a catalog table and read them by its qualified name, as any SQL client would."""
+    data, catalog = DataFolder(spark, data_dir), Database.scratch(spark).provision([])
+    return spark.table(catalog.register(model.RESULTS, data.path_of(model.RESULTS)))
 
 
 def run_appended_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger import model
-from markledger.operators.joins import lookup
+from markledger.operators.joins import lookup, narrowed_to
 from markledger.operators.numbering import number_rows
 from markledger.plans.loads.staging import stage_results, text_of
 from markledger.sources.data_folder import DataFolder, StoredTables
@@ -42,7 +42,7 @@ def classify_results(staged: DataFrame, assessments: DataFrame, learners: DataFr
         rows.where(F.col("assessment_id").isNotNull())
         .groupBy(*_PAIR)
         .agg(F.min(F.when(F.col("score").isNotNull(), arrival))["row_no"].alias("first_row_no"))
-        .join(stored, _PAIR, "left_anti")
+        .join(narrowed_to(stored.select(*_PAIR), rows, _PAIR), _PAIR, "left_anti")
         .withColumn("unseen", F.lit(True))
     )
     reason = (
@@ -73,20 +73,23 @@ class QuarantineLoader:
         """Load staged results and return the added ones, with their ids and ``batch_no``.
 
         The ledger is written first and the table follows it. Repeating an ``intake_no`` therefore leaves
-        the ledger alone and adds only what an interrupted attempt left out.
+        the ledger alone, and adds its rows only if an interrupted attempt did not.
         """
-        intake_no = self._ledger.next_number() if intake_no is None else intake_no
-        repeated = intake_no in self._ledger.paths()
-        stored, last_id = self._database.results, self._database.last_id(model.RESULTS)
-        if not repeated:
-            classified = classify_results(staged, self._parents.assessments, self._parents.learners, stored)
-            self._ledger.write(intake_no, classified.withColumn("last_id_before", F.lit(last_id).cast("long")))
-
-        entries = self._ledger.read([intake_no]).where(F.col("outcome") == ADDED)
-        if repeated:
-            entries = entries.join(self._stored_since(entries), _PAIR, "left_anti")
-        added = number_rows(entries.select(*model.RESULTS.field_names, "batch_no"), "result_id", _PAIR, after=last_id)
-        self._database.append(model.RESULTS, added)
+        database = self._database
+        with database.writing(f"intake into {self._ledger.folder}", model.RESULTS):
+            intake_no = self._ledger.next_number() if intake_no is None else intake_no
+            intake = Editions(database.spark, self._ledger.folder, LEDGER_SCHEMA, only=intake_no)
+            repeated = bool(intake.paths())
+            last_id = database.state(model.RESULTS).last_id
+            if not repeated:
+                rows = classify_results(staged, self._parents.assessments, self._parents.learners, database.results)
+                intake.write(intake_no, rows.withColumn("last_id_before", F.lit(last_id).cast("long")))
+
+            entries = intake.read().where(F.col("outcome") == ADDED)
+            if repeated:
+                entries = entries.join(self._stored_since(entries), _PAIR, "left_anti")
+            added = number_rows(entries.select(*model.RESULTS.field_names, "batch_no"), "result_id", _PAIR, last_id)
+            database.append(model.RESULTS, added)
         return added
 
     def ledger(self) -> DataFrame:

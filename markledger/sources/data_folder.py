@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markledger import model
 from markledger.sources import files
 from markledger.sources.csv_deliveries import read_csv_deliveries
-from markledger.sources.editions import current_files
+from markledger.sources.table_folder import TableFolder
 from markledger.spec import FeedSpec, TableSpec
 
 
@@ -59,9 +59,14 @@ class DataFolder(StoredTables):
         if isinstance(spec, FeedSpec) and self._exists(f"{spec.name}.csv"):
             return read_csv_deliveries(self.spark, f"{base}.csv", spec)
         if isinstance(spec, TableSpec) and self._exists(spec.name):
-            return reader.parquet(current_files(self.spark, base))
+            return TableFolder(self.spark, base).read(spec.schema)
         raise FileNotFoundError(f"{self.folder} holds no {spec.name}")
 
+    def path_of(self, spec: TableSpec) -> str:
+        """Where a table's files lie, in full."""
+        base = files.absolute(self.spark, f"{self.folder}/{spec.name}")
+        return f"{base}.parquet" if self._exists(f"{spec.name}.parquet") else TableFolder(self.spark, base).current()
+
     def _exists(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{name}")
 

@@ -5,18 +5,21 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from functools import cached_property, partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.model import TABLES
 from markledger.session import concurrently
 from markledger.sources import files
+from markledger.sources.claims import Claim, TableBusy
 from markledger.sources.data_folder import StoredTables
-from markledger.sources.editions import MARK_COMPLETE, Editions, current_files
 from markledger.sources.scratch import scratch_folder
+from markledger.sources.table_folder import TableFolder, TableState
 from markledger.spec import TableSpec
 
 _LAYOUT_FILE = "layout.json"
@@ -26,7 +29,7 @@ class Database(StoredTables):
     """A namespace and the folder behind it.
 
     The folder is all there is to the database: after a restart with an empty catalog, ``provision`` finds
-    the rows again. Parquet tables have no transactions, so a table must have one writer at a time.
+    the rows again. Its file system must rename a folder in one step, as HDFS and POSIX ones do.
     """
 
     def __init__(
@@ -45,6 +48,7 @@ class Database(StoredTables):
         self.namespace = namespace
         self._wanted_location = location and files.absolute(spark, str(location))
         self._wanted_buckets = buckets
+        self._held: dict[str, tuple[Claim, TableState]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -79,63 +83,154 @@ class Database(StoredTables):
             files.write_text(self.spark, self.location, _LAYOUT_FILE, layout)
 
         for spec in specs:
-            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spec.schema)
-            key = ", ".join(f"`{name}`" for name in spec.load_key)
-            clustering = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(spec)} ({columns}) USING parquet {clustering} "
-                f"LOCATION {_quoted(current_files(self.spark, self._folder(spec)))}"
-            )
+            edition = self.folder(spec).current()
+            if not files.exists(self.spark, edition):
+                files.make_folder(self.spark, edition)
+                files.remember(edition)
+            self.register(spec, edition, self.buckets)
         return self
 
+    def register(self, spec: TableSpec, path: str, buckets: int | None = None) -> str:
+        """Name the files under a path as a table, without copying them. Returns its qualified name."""
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spec.schema)
+        key = ", ".join(f"`{name}`" for name in spec.load_key)
+        clustering = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(spec)} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) {clustering} LOCATION {_quoted(path)}"
+        )
+        return self._name(spec)
+
+    def folder(self, spec: TableSpec) -> TableFolder:
+        return TableFolder(self.spark, f"{self.location}/{spec.name}")
+
+    def state(self, spec: TableSpec) -> TableState:
+        return self.folder(spec).state()
+
     def read(self, spec: TableSpec) -> DataFrame:
-        # Refreshing picks up rows that another session appended, such as that of a streaming query.
-        self.spark.catalog.refreshTable(self._name(spec))
+        if not self.buckets:
+            return self.folder(spec).read(spec.schema)
+        # Spark knows of buckets only through the catalog, which another writer does not keep up to date.
+        self._point_at(spec, self.folder(spec).current())
         return self.spark.table(self._name(spec))
 
-    def last_id(self, spec: TableSpec) -> int:
-        return table_size(self.read(spec), spec)[1]
+    @contextmanager
+    def writing(self, writer: str, *specs: TableSpec) -> Iterator[None]:
+        """Hold tables from reading their keys until the last write. Other writers get ``TableBusy`` meanwhile.
+
+        Args:
+            writer: The job's name, which must be the same when it is restarted.
+        """
+        with ExitStack() as held:
+            for spec in specs:
+                claim = Claim(self.spark, self.folder(spec).path, writer)
+                held.callback(self._release, spec, claim)
+                self._held[spec.name] = claim, self.state(spec)
+            yield
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Append rows that are known to keep the table's rules. Columns are matched by name."""
-        self._laid_out(spec, rows).write.insertInto(self._name(spec))
+    def unlock(self) -> None:
+        """End the claims of writers that have died and will not be restarted."""
+        for spec in TABLES:
+            Claim(self.spark, self.folder(spec).path, "unlock", take_over=True).release()
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Write the table to a new folder and switch to that once it is complete.
+    def append(self, spec: TableSpec, rows: DataFrame, note: Any = None) -> None:
+        """Append rows that are known to keep the table's rules, all or none. Columns are matched by name.
 
-        ``rows`` may read the old folder, which stays where it is.
+        Args:
+            note: Any JSON value. It appears in ``TableState.notes`` together with the rows, or not at all.
         """
-        rewrites = Editions(self.spark, self._folder(spec))
-        folder = rewrites.new_folder(rewrites.next_number()).path
-        writer = self._laid_out(spec, rows).write.format("parquet").options(**MARK_COMPLETE, path=folder)
-        if self.buckets:
-            # Spark writes buckets only through a table. Dropping an external table leaves its files.
-            carrier = f"`{self.namespace}`.`rewrite_{uuid.uuid4().hex}`"
-            writer.bucketBy(self.buckets, *spec.load_key).saveAsTable(carrier)
-            self.spark.sql(f"DROP TABLE {carrier}")
-        else:
-            writer.save()
-        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {_quoted(folder)}")
+        with self._holding(spec):
+            claim, before = self._held[spec.name]
+            folder = self.folder(spec)
+            pending = files.FreshFolder(self.spark, folder.path, "_pending")
+            count, last_id = self._write_files(spec, rows, pending.path)
+            if not count:
+                pending.remove()
+                return
+            last_id = max(last_id, before.last_id) if before.row_count else last_id
+            notes = _noted(before, claim.writer, note)
+            after = TableState(before.edition, before.writes + 1, before.row_count + count, last_id, notes)
+            folder.note_state(pending.path, after)
+            self._publish(spec, pending, f"{folder.edition(after.edition)}/{_next_append(before)}", after)
+            self.spark.catalog.refreshTable(self._name(spec))
+
+    def replace(
+        self, spec: TableSpec, rows: DataFrame, note: Any = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Write the table as a new edition and switch to that once it is complete.
+
+        ``rows`` may read the old edition, which stays until the next rewrite for readers who are under way.
+
+        Args:
+            note: As for ``append``.
+            check: Gets the rows as they were written, and may raise to keep the old edition in force.
+        """
+        with self._holding(spec):
+            claim, before = self._held[spec.name]
+            folder = self.folder(spec)
+            pending = files.FreshFolder(self.spark, folder.path, "_pending")
+            name = _next_append(before)
+            size = self._write_files(spec, rows, f"{pending.path}/{name}")
+            if check:
+                check(self.spark.read.schema(spec.schema).parquet(f"{pending.path}/{name}"))
+            after = TableState(before.edition + 1, before.writes + 1, *size, _noted(before, claim.writer, note))
+            folder.note_state(f"{pending.path}/{name}", after)
+            self._publish(spec, pending, folder.edition(after.edition), after)
+            files.remember(f"{pending.path}/{name}")
+            self._point_at(spec, pending.path)
+            folder.retire(before.edition)
 
     def copy_from(self, source: StoredTables, specs: Sequence[TableSpec] = TABLES) -> Database:
         """Provision the tables, and fill the empty ones from another store, ids included.
 
         A table is filled in one step, so a copy that was stopped can simply be started again.
         """
+
+        def fill(spec: TableSpec) -> None:
+            with self.writing("copy", spec):
+                if not self.state(spec).row_count:
+                    self.append(spec, source.read(spec))
+
         self.provision(specs)
-        empty = [spec for spec in specs if self.read(spec).isEmpty()]
-        concurrently(self.spark, *(partial(self.replace, spec, source.read(spec)) for spec in empty))
+        concurrently(self.spark, *(partial(fill, spec) for spec in specs if not self.state(spec).row_count))
         return self
 
-    def _name(self, spec: TableSpec) -> str:
-        return f"`{self.namespace}`.`{spec.name}`"
+    def _holding(self, spec: TableSpec) -> AbstractContextManager:
+        return nullcontext() if spec.name in self._held else self.writing("direct write", spec)
 
-    def _laid_out(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def _release(self, spec: TableSpec, claim: Claim) -> None:
+        self._held.pop(spec.name, None)
+        claim.release()
+
+    def _write_files(self, spec: TableSpec, rows: DataFrame, path: str) -> tuple[int, int]:
+        """Returns the number of rows and their largest id, as observed during the write."""
         columns = rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
-        return columns.repartition(self.buckets, *spec.load_key) if self.buckets else columns
+        laid_out = columns.repartition(self.buckets, *spec.load_key) if self.buckets else columns
+        size = Observation()
+        writer = laid_out.observe(size, *_size(spec)).write.format("parquet").option("path", path)
+        if self.buckets:
+            # Spark writes buckets only through a table. Dropping an external table leaves its files.
+            carrier = f"`{self.namespace}`.`write_{uuid.uuid4().hex}`"
+            writer.bucketBy(self.buckets, *spec.load_key).saveAsTable(carrier)
+            self.spark.sql(f"DROP TABLE {carrier}")
+        else:
+            writer.save()
+        observed = size.get
+        return observed["row_count"], observed["last_id"]
+
+    def _publish(self, spec: TableSpec, pending: files.FreshFolder, path: str, after: TableState) -> None:
+        claim, before = self._held[spec.name]
+        claim.confirm()
+        if self.state(spec).writes != before.writes or not pending.publish(path):
+            raise TableBusy(f"another writer has changed {spec.name} since '{claim.writer}' read it")
+        files.remember(path)
+        self._held[spec.name] = claim, after
 
-    def _folder(self, spec: TableSpec) -> str:
-        return f"{self.location}/{spec.name}"
+    def _point_at(self, spec: TableSpec, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {_quoted(path)}")
+
+    def _name(self, spec: TableSpec) -> str:
+        return f"`{self.namespace}`.`{spec.name}`"
 
 
 class DryRun(StoredTables):
@@ -150,13 +245,32 @@ class DryRun(StoredTables):
     def read(self, spec: TableSpec) -> DataFrame:
         return self._extended[spec.name] if spec.name in self._extended else self._tables.read(spec)
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def state(self, spec: TableSpec) -> TableState:
+        row_count, last_id = table_size(self.read(spec), spec)
+        return TableState(row_count=row_count, last_id=last_id)
+
+    def writing(self, writer: str, *specs: TableSpec) -> AbstractContextManager:
+        return nullcontext()
+
+    def append(self, spec: TableSpec, rows: DataFrame, note: Any = None) -> None:
         self._extended[spec.name] = self.read(spec).union(rows.select(*spec.schema.names))
 
 
 def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
     """A table's row count and its largest id, which is 0 if it is empty."""
-    return tuple(rows.agg(F.count("*"), F.coalesce(F.max(spec.id_column), F.lit(0))).first())
+    return tuple(rows.agg(*_size(spec)).first())
+
+
+def _size(spec: TableSpec) -> list[Column]:
+    return [F.count("*").alias("row_count"), F.coalesce(F.max(spec.id_column), F.lit(0)).alias("last_id")]
+
+
+def _next_append(state: TableState) -> str:
+    return files.numbered("append", state.writes + 1)
+
+
+def _noted(before: TableState, writer: str, note: Any) -> dict[str, Any]:
+    return dict(before.notes) if note is None else {**before.notes, writer: note}
 
 
 def _quoted(text: str) -> str:

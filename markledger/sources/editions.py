@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,18 +24,24 @@ class Editions:
     overwritten or renamed, so this holds on object stores too. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType | None = None):
-        """With a declared ``schema``, reading no edition gives an empty table instead of an error."""
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType | None = None, only: int | None = None
+    ):
+        """
+        Args:
+            schema: With it, reading no edition gives an empty table instead of an error.
+            only: Look at no edition but this one, however many the folder has gathered.
+        """
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._schema = schema
+        self._prefix = "edition-" if only is None else f"{files.numbered('edition', only)}-"
         self._known_complete: set[str] = set()
-        self._written: dict[int, files.FreshFolder] = {}
 
     def paths(self) -> dict[int, str]:
         """The folder of each complete edition, oldest first."""
         found = {}
-        for name in files.names_in(self.spark, self.folder):
+        for name in files.names_in(self.spark, self.folder, self._prefix):
             edition, path = _EDITION_NAME.fullmatch(name), f"{self.folder}/{name}"
             if edition and (path in self._known_complete or files.exists(self.spark, f"{path}/_SUCCESS")):
                 found[int(edition[1])] = path
@@ -48,18 +54,14 @@ class Editions:
     def next_number(self) -> int:
         return max(self.paths(), default=-1) + 1
 
-    def new_folder(self, number: int) -> files.FreshFolder:
-        """Where an attempt at an edition may be written, with the options ``MARK_COMPLETE``."""
-        return files.FreshFolder(self.spark, self.folder, f"edition-{number:08d}")
-
     def write(self, number: int, rows: DataFrame) -> None:
         """Write the rows as an edition, unless that edition exists."""
         if number in self.paths():
             return
-        folder = self.new_folder(number)
+        folder = files.FreshFolder(self.spark, self.folder, files.numbered("edition", number))
         rows.write.options(**MARK_COMPLETE).parquet(folder.path)
         self._schema = self._schema or rows.schema
-        self._written[number] = folder
+        files.remember(folder.path)
 
     def replace(self, rows: DataFrame, number: int | None = None, keep: int = 1) -> None:
         """Make the rows the newest edition, and retire all but the last ``keep``."""
@@ -67,10 +69,17 @@ class Editions:
         self.write(number, rows)
         self.retire(before=number - keep + 1)
 
-    def retire(self, before: int) -> None:
-        """Remove the earlier editions that this object wrote. Those of other runs are left alone."""
-        for number in [number for number in self._written if number < before]:
-            self._written.pop(number).remove()
+    def retire(self, before: int, spare: Collection[int] = ()) -> None:
+        """Remove the earlier editions that this application wrote. Those of other runs are left alone."""
+        for number, path in self.paths().items():
+            if number < before and number not in spare:
+                files.remove_if_made_here(self.spark, path)
+
+    def superseded(self) -> list[str]:
+        """Where each edition replaces the last: the folders before the newest, complete or not."""
+        newest = self.next_number() - 1
+        found = filter(None, map(_EDITION_NAME.fullmatch, files.names_in(self.spark, self.folder)))
+        return [f"{self.folder}/{edition[0]}" for edition in found if int(edition[1]) < newest]
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of some editions, or of all."""
@@ -85,8 +94,3 @@ class Editions:
 
     def newest(self, before: int | None = None) -> DataFrame:
         return self.read(self.numbers(before)[-1:])
-
-
-def current_files(spark: SparkSession, table_folder: str) -> str:
-    """Where a table's rows lie: in ``original`` until it is rewritten, and then in its newest edition."""
-    return [f"{table_folder}/original", *Editions(spark, table_folder).paths().values()][-1]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The lasting folders that this application has made, and may therefore remove once they are superseded.
+_made_here: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name, the class takes one call to the JVM instead of one for each package.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -23,12 +28,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with a plain prefix; none if the folder is missing."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+    entries = file_system.listStatus(located, wanted)
+    return sorted(entries[at].getPath().getName() for at in range(len(entries)))
+
+
+def numbered(label: str, number: int) -> str:
+    return f"{label}-{number:08d}"
+
+
+def numbered_in(spark: SparkSession, folder: str, label: str) -> dict[int, str]:
+    """The path of each ``numbered`` entry of a folder, lowest first."""
+    found = filter(None, (re.fullmatch(rf"{label}-(\d+)", name) for name in names_in(spark, folder)))
+    return dict(sorted((int(name[1]), f"{folder}/{name[0]}") for name in found))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -40,21 +62,39 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file where no reader could meet it half written."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, target = _locate(spark, f"{folder}/{name}")
     if file_system.exists(target):
         raise FileExistsError(f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if not file_system.rename(draft, target):
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    create_text(spark, draft, text)
+    if not file_system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not create {folder}/{name}")
 
 
+def remember(path: str) -> None:
+    """Note a folder that this application has just written."""
+    _made_here.add(path)
+
+
+def remove_if_made_here(spark: SparkSession, path: str) -> None:
+    if path in _made_here:
+        _made_here.discard(path)
+        file_system, located = _locate(spark, path)
+        file_system.delete(located, True)
+
+
 class FreshFolder:
     """A folder under a random name that did not exist before. Only such a folder is ever removed."""
 
@@ -62,6 +102,19 @@ class FreshFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+    def publish(self, path: str) -> bool:
+        """Rename the folder, unless the path is taken. Of several rivals for a path, exactly one succeeds.
+
+        Hadoop moves a folder into a target that exists, so the label should start with an underscore: Spark's
+        readers then pass over a folder that has lost by a hair.
+        """
+        file_system, located = _locate(self._spark, self.path)
+        moved = not exists(self._spark, path) and file_system.rename(located, _locate(self._spark, path)[1])
+        if not moved or exists(self._spark, f"{path}/{located.getName()}"):
+            return False
+        self.path = path
+        return True
+
     def remove(self) -> None:
         file_system, located = _locate(self._spark, self.path)
         file_system.delete(located, True)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -62,6 +64,24 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str | Path, ord
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(plan: str) -> None:
+    """No product of two tables, no Python row by row, and no window over all rows."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
+@contextmanager
+def watching_writes(watch: Callable[[str], None]) -> Iterator[None]:
+    """Pass the plan of every DataFrame that is about to be written to a function."""
+    start_writing = DataFrameWriter.__init__
+
+    def watched(writer: DataFrameWriter, frame: DataFrame) -> None:
+        watch(plan_of(frame))
+        start_writing(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", watched)
+        yield

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from markledger.session import start_session
+from tests.comparison import watching_writes
 
 # Makes small tables take the paths of large ones: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,3 +59,11 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     settings(AS_IF_LARGE)
+
+
+@pytest.fixture
+def written_plans():
+    """The plan of everything that is written during a test, be it a scratch table, an edition or a stored table."""
+    plans = []
+    with watching_writes(plans.append):
+        yield plans

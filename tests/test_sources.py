@@ -1,6 +1,7 @@
 import uuid
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,12 +12,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from markledger import model
-from markledger.sources import scratch
+from markledger.session import concurrently
+from markledger.sources import files, scratch
+from markledger.sources.claims import TableBusy
 from markledger.sources.csv_deliveries import read_csv_deliveries, with_converted_values, write_csv_deliveries
 from markledger.sources.database import Database
 from markledger.sources.editions import Editions
+from markledger.sources.table_folder import TableState
 from tests.builders import School, table
 from tests.comparison import assert_same_rows, rows_of
+from tests.crashes import killed_while_writing
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -68,11 +73,11 @@ class TestEditions:
 
     def test_nothing_from_another_run_is_removed(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("keep")
-        Editions(spark, tmp_path).replace(spark.range(1))
-        editions = Editions(spark, tmp_path)
-        editions.replace(spark.range(2))
-        editions.replace(spark.range(3))
-        assert editions.numbers() == [0, 2]
+        spark.range(1).write.parquet(earlier := str(tmp_path / "edition-00000000-abc"))
+        Editions(spark, tmp_path).replace(spark.range(2))
+        Editions(spark, tmp_path).replace(spark.range(3))
+        assert Editions(spark, tmp_path).numbers() == [0, 2]
+        assert Editions(spark, tmp_path).superseded() == [earlier]
         assert (tmp_path / "notes.txt").exists()
 
     def test_reading_nothing_needs_a_schema(self, spark, tmp_path):
@@ -106,6 +111,47 @@ class TestStoredTables:
         assert restored.buckets == buckets
         assert sorted(rows_of(restored.learners)) == [(1, "L1", "Anna"), (2, "L2", "Bo")]
 
+    def test_the_state_follows_the_rows_and_old_editions_go(self, spark):
+        database = Database.scratch(spark).provision()
+        for ids in ([], [-5], [-9, -7], []):
+            database.append(model.LEARNERS, table(spark, model.LEARNERS, [(no, f"L{no}", "Ann") for no in ids]))
+        assert database.state(model.LEARNERS) == TableState(edition=0, writes=2, row_count=3, last_id=-5)
+        for below in (-5, -7, -9):
+            database.replace(model.LEARNERS, database.learners.where(F.col("learner_id") < below))
+        assert database.state(model.LEARNERS) == TableState(edition=3, writes=5)
+        assert database.folder(model.LEARNERS).superseded() == [database.folder(model.LEARNERS).edition(2)]
+
+    def test_a_second_writer_is_refused_until_the_first_is_done_or_unlocked(self, spark):
+        first = Database.scratch(spark).provision()
+        second, rows = Database.at(spark, first.location), table(spark, model.LEARNERS, [(1, "L1", "Ann")])
+        with first.writing("loads", model.LEARNERS), pytest.raises(TableBusy, match="loads"):
+            second.append(model.LEARNERS, rows)
+
+        with killed_while_writing(model.LEARNERS), first.writing("loads", model.LEARNERS):
+            first.append(model.LEARNERS, rows)
+        with pytest.raises(TableBusy, match="loads"):
+            second.append(model.LEARNERS, rows)
+        second.unlock()
+        second.append(model.LEARNERS, rows)
+        assert first.learners.count() == 1
+
+    def test_a_writer_that_was_taken_for_dead_cannot_publish(self, spark):
+        first = Database.scratch(spark).provision()
+        restart = Database.at(spark, first.location)
+        with first.writing("loads", model.LEARNERS), restart.writing("loads", model.LEARNERS):
+            with pytest.raises(TableBusy, match="taken over"):
+                first.append(model.LEARNERS, table(spark, model.LEARNERS, [(1, "L1", "Ann")]))
+            restart.append(model.LEARNERS, table(spark, model.LEARNERS, [(1, "L2", "Bo")]))
+        assert rows_of(first.learners) == [(1, "L2", "Bo")]
+
+    def test_of_rivals_for_one_name_exactly_one_is_published(self, spark, tmp_path):
+        rivals = [files.FreshFolder(spark, str(tmp_path), "_pending") for _ in range(8)]
+        for no, rival in enumerate(rivals):
+            files.create_text(spark, f"{rival.path}/text", str(no))
+        won = concurrently(spark, *(partial(rival.publish, f"{tmp_path}/name") for rival in rivals))
+        read = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+        assert won.count(True) == 1 and rows_of(read) == [(str(won.index(True)),)]
+
     def test_copying_twice_copies_once(self, spark):
         school = School(spark, [(1, 1, 60), (1, 2, 40)])
         assert Database.scratch(spark).copy_from(school).copy_from(school).results.count() == 2
