@@ -1,7 +1,5 @@
 """Structured Streaming jobs that keep stored figures current as files land.
 
-No row is ever too late, so there are no watermarks. State that stays small, such as totals per module,
-lives in Spark's state store. State that grows with the data lives in Parquet tables, which every
-micro-batch extends under its own id; a micro-batch that is replayed after a failure finds its id there and
-changes nothing.
+No row is ever too late, so there are no watermarks. State lives in Parquet tables, which every micro-batch
+extends under its own id; a micro-batch that is replayed after a failure finds its id there and changes nothing.
 """

@@ -22,6 +22,7 @@ _HELD = (
     "arrived_in bigint, row_no bigint, assessment_name string, learner_code string, score string, "
     "entered_at timestamp_ntz, enrolled_at timestamp_ntz, outcome string"
 )
+_ENROLLED = "learner_code string, earliest timestamp_ntz"
 
 
 class ResultsAwaitingLearners(StreamJob):
@@ -41,10 +42,8 @@ class ResultsAwaitingLearners(StreamJob):
         self._results = results
         self._enrolments = enrolments
         self._tables = tables
-        self._held = KeyedTable(self.spark, f"{self.folder}/results", _HELD, _ROW_KEY)
-        self._enrolled = KeyedTable(
-            self.spark, f"{self.folder}/enrolments", "learner_code string, earliest timestamp_ntz", ["learner_code"]
-        )
+        self._held = KeyedTable(self.spark, f"{self.folder}/results", _HELD, "learner_code", _ROW_KEY)
+        self._enrolled = KeyedTable(self.spark, f"{self.folder}/enrolled", _ENROLLED, "learner_code", ["learner_code"])
 
     def _stream(self) -> DataFrame:
         results = self._results.stream().select(*_AS_STAGED, F.lit(True).alias("is_result"))
@@ -55,11 +54,10 @@ class ResultsAwaitingLearners(StreamJob):
         unknown = absent_from(batch, self._tables.learners, "learner_code")
         row_key = {"arrived_in": F.lit(batch_id).cast("long"), "row_no": F.monotonically_increasing_id()}
         arrived = materialize(unknown.withColumns(row_key), "arrived")
-        self._note_enrolments(arrived.where(~F.col("is_result")), batch_id)
+        enrolled = self._note_enrolments(arrived, batch_id)
 
-        affected = self._held.rows(before=batch_id, matching=self._enrolled.changes(batch_id).select("learner_code"))
+        affected = self._held.rows(before=batch_id, matching=self._enrolled.changes(batch_id))
         rows = arrived.where("is_result").select(*_ROW_KEY, *_AS_STAGED).union(affected.select(*_ROW_KEY, *_AS_STAGED))
-        enrolled = self._enrolled.rows(before=batch_id + 1, matching=arrived.select("learner_code").distinct())
 
         entered_at, earliest = F.col("entered_at"), F.col("earliest")
         enrolled_at = F.when(earliest <= entered_at + F.lit(LONGEST_WAIT), earliest)
@@ -67,12 +65,14 @@ class ResultsAwaitingLearners(StreamJob):
         decisions = {"enrolled_at": enrolled_at, "outcome": outcome.otherwise("expired")}
         self._held.upsert(batch_id, lookup(rows, enrolled, "learner_code", "left").withColumns(decisions))
 
-    def _note_enrolments(self, enrolments: DataFrame, batch_id: int) -> None:
-        """Store the codes that are new, or that were enrolled earlier than was known."""
-        arrived = enrolments.groupBy("learner_code").agg(F.min("entered_at").alias("earliest"))
-        known = self._enrolled.rows(before=batch_id, matching=arrived.select("learner_code"))
-        both = arrived.join(known.withColumnRenamed("earliest", "known"), "learner_code", "left")
-        self._enrolled.upsert(batch_id, both.where(F.col("known").isNull() | (F.col("earliest") < F.col("known"))))
+    def _note_enrolments(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Store the codes that are new or were enrolled earlier than was known. Returns all those that arrived."""
+        known = self._enrolled.rows(before=batch_id, matching=arrived).withColumn("known", F.col("earliest"))
+        enrolments = arrived.where(~F.col("is_result")).select("learner_code", F.col("entered_at").alias("earliest"))
+        both = known.unionByName(enrolments, allowMissingColumns=True).groupBy("learner_code")
+        enrolled = materialize(both.agg(*(F.min(name).alias(name) for name in ("earliest", "known"))), "enrolled")
+        self._enrolled.upsert(batch_id, enrolled.where(~F.col("earliest").eqNullSafe(F.col("known"))))
+        return enrolled.drop("known")
 
     def current(self) -> DataFrame:
         return self._held.rows().drop(*_ROW_KEY)

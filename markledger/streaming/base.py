@@ -27,16 +27,12 @@ class Inbox:
         self.schema = schema
         self.max_bytes_per_batch = max_bytes_per_batch
 
-    def stream(self, session: SparkSession | None = None) -> DataFrame:
-        reader = (session or self.spark).readStream.schema(self.schema).option("recursiveFileLookup", True)
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)
 
-    def landed(self) -> DataFrame:
-        """All rows that have landed so far."""
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder)
-
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(FreshFolder(self.spark, self.folder, "delivery").path)
 
@@ -44,8 +40,6 @@ class Inbox:
 class StreamJob(ABC):
     """A streaming query whose progress and output lie in one folder. A new object on that folder resumes it."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -75,7 +69,7 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self._store(batch, batch_id)
 
-        writer = self._stream().writeStream.outputMode(self.output_mode).foreachBatch(store)
+        writer = self._stream().writeStream.foreachBatch(store)
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 

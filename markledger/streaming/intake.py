@@ -13,7 +13,9 @@ from markledger.plans.loads.quarantine import QuarantineLoader
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
 from markledger.sources.editions import Editions
+from markledger.sources.scratch import materialize
 from markledger.streaming.base import Inbox, StreamJob, earlier_deliveries, replay
+from markledger.streaming.keyed_table import KeyedTable
 
 
 class ResultLoad(StreamJob):
@@ -59,15 +61,15 @@ class DailyIntake(StreamJob):
     def __init__(self, folder: str, staged: Inbox):
         super().__init__(staged.spark, folder)
         self._staged = staged
-        self._seen = Editions(self.spark, f"{self.folder}/seen", model.STAGED_RESULTS.schema)
+        self._seen = KeyedTable(self.spark, f"{self.folder}/seen", model.STAGED_RESULTS.schema.toDDL(), "batch_no")
         self._days = Editions(self.spark, f"{self.folder}/days", self.schema)
 
     def _stream(self) -> DataFrame:
         return self._staged.stream()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.write(batch_id, self._unseen(batch, batch_id))
-        arrived = self._seen.read([batch_id]).select(
+        self._seen.upsert(batch_id, self._unseen(batch, batch_id))
+        arrived = self._seen.changes(batch_id).select(
             F.col("entered_at").cast("date").alias("entry_date"),
             F.lit(1).alias("row_count"),
             (F.col("assessment_name").isNull() | F.col("learner_code").isNull()).cast("int").alias("missing_keys"),
@@ -88,12 +90,9 @@ class DailyIntake(StreamJob):
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The different rows that no earlier micro-batch brought."""
-        earlier = self._seen.numbers(before=batch_id)
-        if not earlier:
-            return batch.distinct()
         # Equal rows share their delivery, so the files of all other deliveries are skipped.
-        first, last = batch.agg(F.min("batch_no"), F.max("batch_no")).first()
-        seen = self._seen.read(earlier).where(F.col("batch_no").between(F.lit(first), F.lit(last))).alias("seen")
+        deliveries = materialize(batch.select("batch_no").distinct(), "deliveries")
+        seen = self._seen.rows(before=batch_id, matching=deliveries).alias("seen")
         equal = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in batch.columns]
         return batch.distinct().alias("new").join(seen, equal, "left_anti")
 

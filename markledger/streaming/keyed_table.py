@@ -1,4 +1,4 @@
-"""A growing table that micro-batches update by key."""
+"""A growing table that micro-batches extend or update, at a cost that follows their own size."""
 
 from __future__ import annotations
 
@@ -8,54 +8,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markledger.operators.joins import lookup
+from markledger.operators.joins import lookup, pruned_to
 from markledger.sources.editions import Editions
 
 
 class KeyedTable:
-    """Each micro-batch writes only the rows that it changes, and readers take each key's latest row.
+    """Each micro-batch writes the rows that it changes as an edition, and readers take each key's latest row.
 
-    Every ``snapshot_every``-th micro-batch writes the whole table instead, which bounds what must be read.
-    That number must stay the same for the life of the folder.
+    Editions merge as the digits of a counter carry: every ``fan_in``-th takes in those since the last such one,
+    every ``fan_in ** 2``-th those since the last of its kind, and so on. After n micro-batches a reader opens
+    about log n editions, and a row has been rewritten as often. Each edition is sorted by ``sought_by``, so a
+    lookup skips the files and row groups that cannot hold its values.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, sought_by: str, key: Sequence[str] = (), fan_in: int = 8
+    ):
+        """
+        Args:
+            sought_by: The column of lookups. No update may change it.
+            key: Without one, rows are only ever added.
+            fan_in: Must stay the same for the life of the folder.
+        """
         self._columns = StructType.fromDDL(schema).names
         self._editions = Editions(spark, folder, f"{schema}, changed_in bigint")
+        self._sought_by = sought_by
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def rows(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a micro-batch, or as it stands.
 
-        ``matching`` restricts it to the values in a table, whose columns must be ones that no update changes.
+        ``matching`` restricts it to the values that another table has in the column ``sought_by``.
         """
-        numbers = self._editions.numbers(before)
-        last_snapshot = max((number for number in numbers if self._is_snapshot(number)), default=0)
-        numbers = [number for number in numbers if number >= last_snapshot]
-
+        numbers = self._covering(self._editions.next_number() if before is None else before)
         rows = self._editions.read(numbers)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(numbers) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("changed_in")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*self._columns)
+        if numbers and matching is not None:
+            sought = matching.select(self._sought_by).distinct()
+            rows = lookup(pruned_to(rows, sought), sought, self._sought_by, "left_semi")
+        return (self._latest(rows) if len(numbers) > 1 else rows).select(*self._columns)
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The rows that a recent micro-batch added or changed."""
+        """The rows that the latest micro-batch added or changed."""
         return self._editions.read([batch_id]).where(F.col("changed_in") == batch_id).select(*self._columns)
 
     def upsert(self, batch_id: int, changed: DataFrame) -> None:
         """Store one row for each new or changed key, unless this micro-batch is stored already."""
         rows = changed.select(*self._columns, F.lit(batch_id).cast("long").alias("changed_in"))
-        if batch_id and self._is_snapshot(batch_id):
-            unchanged = self.rows(before=batch_id).join(changed, self._key, "left_anti")
-            self._editions.write(batch_id, rows.unionByName(unchanged, allowMissingColumns=True))
-            # A replay of this micro-batch still needs the state before it, from the previous snapshot on.
-            self._editions.retire(before=batch_id - self._snapshot_every)
-        else:
-            self._editions.write(batch_id, rows)
-
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self._snapshot_every == 0
+        before, after = self._covering(batch_id), self._covering(batch_id + 1)
+        if taken_in := [number for number in before if number not in after]:
+            rows = self._latest(rows.unionByName(self._editions.read(taken_in)))
+            # The key keeps a value with very many rows from filling one task.
+            rows = rows.repartitionByRange(self._sought_by, F.xxhash64(*(self._key or self._columns)))
+        self._editions.write(batch_id, rows.sortWithinPartitions(self._sought_by))
+        # A replay of this micro-batch still needs the state before it.
+        self._editions.retire(before=batch_id, spare=before)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("changed_in")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _covering(self, batches: int) -> list[int]:
+        """The editions that together hold the first so many micro-batches."""
+        numbers, span = [], 1
+        while batches:
+            if batches % (span * self._fan_in):
+                numbers.append(batches - 1)
+                batches -= span
+            else:
+                span *= self._fan_in
+        return numbers

@@ -36,7 +36,7 @@ class LearnersAtRisk(StreamJob):
         super().__init__(results.spark, folder)
         self._results = results
         self._tables = tables
-        self._learners = KeyedTable(self.spark, f"{self.folder}/learners", _STATE, ["learner_id"])
+        self._learners = KeyedTable(self.spark, f"{self.folder}/learners", _STATE, "learner_id", ["learner_id"])
 
     def _stream(self) -> DataFrame:
         return self._results.stream().select("learner_id", "assessment_id", "passed")
@@ -44,7 +44,7 @@ class LearnersAtRisk(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         dated = with_assessment(batch, self._tables.assessments, "assessment_date")
         arrived = materialize(_recent_results(dated, HotKeys(batch, "learner_id")), "arrived")
-        known = self._learners.rows(before=batch_id, matching=arrived.select("learner_id"))
+        known = self._learners.rows(before=batch_id, matching=arrived)
         both = arrived.alias("new").join(known.alias("old"), "learner_id", "left")
 
         candidates = F.concat("new.recent", F.coalesce("old.recent", F.array()))

@@ -8,22 +8,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.functions.metrics import pass_rate, pooled_totals, result_totals, target_status
-from markledger.operators.joins import HotKeys, lookup
+from markledger.functions.metrics import TOTALS, pass_rate, pooled_totals, target_status
+from markledger.plans.facts import assessment_totals
 from markledger.plans.reports.standard import module_figures
-from markledger.session import shuffle_partitions, with_settings
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.editions import Editions
 from markledger.streaming.base import Inbox, StreamJob, at_random, replay
 
 WINDOW_WEEKS = 4
-STATE_PARTITIONS = 4
 
 
 class _ModuleMonitor(StreamJob):
-    """Keeps running totals in Spark's state store, and publishes figures from them after every micro-batch."""
+    """Keeps running totals, and publishes figures from them after every micro-batch.
+
+    A micro-batch is summed per assessment before it meets the assessments, so even one that everybody sits
+    reaches the join as a single row. The sums are then merged into the totals of the micro-batch before.
+    """
 
-    output_mode = "complete"
     schema: str
 
     def __init__(self, folder: str, results: Inbox, tables: StoredTables):
@@ -31,6 +32,7 @@ class _ModuleMonitor(StreamJob):
         super().__init__(results.spark, folder)
         self._results = results
         self._tables = tables
+        self._totals = Editions(self.spark, f"{self.folder}/totals")
         self._published = Editions(self.spark, f"{self.folder}/figures", self.schema)
 
     @abstractmethod
@@ -42,25 +44,18 @@ class _ModuleMonitor(StreamJob):
         """The published table, from the totals joined to their module."""
 
     def _stream(self) -> DataFrame:
-        grain = self._grain()
-        # The state gets few partitions because it is tiny. The join before it keeps the session's many.
-        session = with_settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
-        results = lookup(
-            self._results.stream(session),
-            self._tables.assessments.withColumns(grain).select("assessment_id", *grain),
-            "assessment_id",
-            hot=HotKeys(self._results.landed(), "assessment_id"),
-            partitions=shuffle_partitions(self.spark),
-        )
-        return results.groupBy(*grain).agg(*result_totals())
+        return self._results.stream().select("assessment_id", "score", "passed")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._published.paths():
-            # The state store commits a replayed micro-batch only once all of it has been read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            figures = self._figures(batch.join(self._tables.modules, "module_id"))
-            self._published.replace(figures, batch_id, keep=2)
+        grain = self._grain()
+        totals = assessment_totals(batch, self._tables.assessments).withColumns(grain).select(*grain, *TOTALS)
+        if batch_id:
+            totals = totals.unionByName(self._totals.read([batch_id - 1]))
+        merged = totals.groupBy(*grain).agg(*pooled_totals())
+        self._totals.replace(merged.withColumn("score_sum", F.col("score_sum").cast("decimal(18,2)")), batch_id, keep=2)
+
+        named = self._totals.read([batch_id]).join(self._tables.modules, "module_id")
+        self._published.replace(self._figures(named), batch_id, keep=2)
 
     def current(self) -> DataFrame:
         return self._published.newest()

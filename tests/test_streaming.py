@@ -1,6 +1,7 @@
 """Each job is fed in several arrivals and opened anew for each. Some runs fail after storing a micro-batch
 and before Spark has noted it, which makes the next run replay that micro-batch."""
 
+import re
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -20,7 +21,8 @@ from markledger.streaming.learners_at_risk import LearnersAtRisk
 from markledger.streaming.module_monitors import ModuleStatus, RollingPassRate
 from tests.awkward_data import awkward_tables
 from tests.builders import School, table, write_folder
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.crashes import MOMENTS, killed_while_writing
 
 
 @pytest.fixture
@@ -63,6 +65,23 @@ def test_module_status_equals_the_batch_report_after_every_arrival(spark, tmp_pa
         assert_same_rows(live.drop("status").collect(), report.collect())
 
 
+@pytest.mark.parametrize("monitor", [ModuleStatus, RollingPassRate])
+def test_a_monitor_started_on_nothing_sums_before_it_shuffles(
+    spark, tmp_path, inbox_for, as_if_large, written_plans, monitor
+):
+    school, inbox = School(spark, [(1, learner, 60) for learner in range(50)]), inbox_for(model.RESULTS)
+    query = monitor(tmp_path / "job", inbox, school).start(every="100 milliseconds")
+    try:
+        inbox.deliver(school.results.coalesce(1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (plan,) = [plan for plan in written_plans if "Scan ExistingRDD" in plan]
+    assert re.findall(r"Exchange|Join|partial_sum", plan.partition("Scan ExistingRDD")[0])[-1] == "partial_sum"
+    restarted = drained(partial(monitor, tmp_path / "job", inbox, school))
+    assert {row.result_count for row in restarted.current().collect()} == {50}
+
+
 def test_a_running_monitor_credits_late_results_to_their_windows(spark, tmp_path, inbox_for):
     sunday, monday = "2024-03-31", "2024-04-01"
     school = School(spark, [(1, 1, 90), (2, 1, 10)], {1: (1, monday), 2: (1, sunday)})
@@ -135,16 +154,19 @@ def test_outcomes_are_revised_as_enrolments_arrive(spark, tmp_path, inbox_for):
 
 
 class TestResultLoad:
-    def test_results_are_added_exactly_once(self, spark, tmp_path, inbox_for, monkeypatch):
-        database = Database.scratch(spark).copy_from(School(spark, [(1, 1, 60), (2, 2, 40)]))
+    @pytest.mark.parametrize("buckets", [None, 3])
+    def test_results_are_added_exactly_once(self, spark, tmp_path, inbox_for, buckets):
+        database = Database(spark, f"streamed_into_{buckets}_buckets", tmp_path / "database", buckets)
+        database.copy_from(School(spark, [(1, 1, 60), (2, 2, 40)]))
         inbox = inbox_for(model.STAGED_RESULTS)
         open_job = partial(ResultLoad, tmp_path / "job", inbox, database)
         first = table(spark, model.STAGED_RESULTS, [("A1", "L2", "70", 1), ("A1", "L2", "71", 1)])
 
         inbox.deliver(first)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
-            patch.setattr(database, "append", lambda spec, rows: 1 / 0)
-            open_job().drain()
+        for moment in MOMENTS[:2]:
+            with killed_while_writing(model.RESULTS, moment):
+                open_job().drain()
+            assert database.results.count() == 2
         drained(open_job, with_failure=True)
 
         inbox.deliver(first)
@@ -167,14 +189,17 @@ class TestResultLoad:
         assert min(ids) > max(row[0] for row in tables["assessment_results"])
 
 
-def test_a_keyed_table_equals_a_dictionary_across_snapshots(spark, tmp_path):
-    keyed = KeyedTable(spark, tmp_path, "name string, value int", ["name"], snapshot_every=2)
-    expected = {}
-    for batch_id, names in enumerate(["ab", "bc", "", "d", "ad", "e"]):
-        before = dict(expected)
+def test_a_keyed_table_equals_a_dictionary_while_its_editions_stay_few(spark, tmp_path):
+    schema, expected = "name string, value int", {}
+    for batch_id, names in enumerate(["ab", "bc", "", "d", "ad", "e", *"afbgchdiejkl"]):
+        keyed, before = KeyedTable(spark, tmp_path, schema, "name", ["name"], fan_in=2), dict(expected)
         expected.update(dict.fromkeys(names, batch_id))
-        keyed.upsert(batch_id, inline_table(spark, [(name, batch_id) for name in names], "name string, value int"))
+        keyed.upsert(batch_id, inline_table(spark, [(name, batch_id) for name in names], schema))
         assert sorted(rows_of(keyed.rows())) == sorted(expected.items())
         assert dict(rows_of(keyed.rows(before=batch_id))) == before
         assert keyed.changes(batch_id).count() == len(names)
-    assert len(list(tmp_path.iterdir())) == 4
+        assert len(list(tmp_path.iterdir())) <= batch_id.bit_count() + 1
+
+    found = keyed.rows(matching=inline_table(spark, [("a",), ("z",), (None,)], "name string"))
+    assert rows_of(found) == [("a", 6)]
+    assert re.search(r"PushedFilters: \[.*In\(name", plan_of(found))
