@@ -39,8 +39,9 @@ def code_characters(code: Column) -> Column:
 def typo_hashes(text: Column, min_length: int) -> Column:
     """Hashes of a text and of each way to leave one character out.
 
-    Two texts share a hash if they differ by one missing, wrong or swapped character. A text shorter than
-    ``min_length`` would resemble too many others and only matches itself.
+    Two texts share a hash if they differ by one missing, wrong or swapped character, and in some
+    other cases, which ``within_one_slip`` tells apart. A text shorter than ``min_length`` would resemble too
+    many others and only matches itself.
     """
 
     def without(position: Column) -> Column:
@@ -49,3 +50,23 @@ def typo_hashes(text: Column, min_length: int) -> Column:
     # Leaving out the position after the end gives the text itself.
     whole = F.length(text) + 1
     return F.array_distinct(F.transform(F.sequence(F.when(whole > min_length, 1).otherwise(whole), whole), without))
+
+
+def name_typo_hashes(words: Column, min_length: int) -> Column:
+    """``typo_hashes`` for a name: one word may be misspelt, and the order of the words plays no part."""
+    whole = F.aggregate(words, F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(F.xxhash64(word)))
+
+    def misspelt(word: Column) -> Column:
+        others = whole.bitwiseXOR(F.xxhash64(word))
+        return F.transform(typo_hashes(word, min_length), lambda spelling: others.bitwiseXOR(spelling))
+
+    return F.array_distinct(F.flatten(F.transform(words, misspelt)))
+
+
+def within_one_slip(one: Column, other: Column) -> Column:
+    """Whether two texts are equal but for one character that is wrong, missing or swapped with the next."""
+
+    def swapped_at(position: Column) -> Column:
+        return F.overlay(one, F.reverse(F.substring(one, position, 2)), position) == other
+
+    return (F.levenshtein(one, other, 1) >= 0) | F.exists(F.sequence(F.lit(1), F.length(one) + 1), swapped_at)

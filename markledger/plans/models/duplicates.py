@@ -4,47 +4,46 @@ Names repeat among different people, so a name alone is no evidence. Two records
 
 * ``same_code``: their codes agree but for case, spaces and punctuation, and their names share a word, give
   or take a typo. A changed surname is thus still matched.
-* ``similar_code``: their names agree but for order, case and accents, and their codes differ by one typo or
-  by a suffix such as ``-VISITOR``. If two such learners sat the same assessment, they are two people.
+* ``similar_code``: their names agree but for order, case, accents and one slip, and their codes differ by one
+  slip or by a suffix such as ``-VISITOR``. The name must be rare enough for that to be no coincidence, and if
+  two such learners sat the same assessment, they are two people.
 * ``only_candidate``: one record lacks its name or its code, and the other part fits just one person.
 
-No two records are compared directly. Each record states the keys under which it would match and is linked
-to the first record with the same key; chains of links then make up a person.
+Each record states the keys under which it would match, and only records with a key in common ever meet.
+Chains of links then make up a person.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.functions.text import code_characters, name_words, typo_hashes
+from markledger.functions.text import code_characters, name_words, typo_hashes, within_one_slip
 from markledger.model import LEARNERS
 from markledger.operators.components import connected_components
 from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.numbering import number_rows
 from markledger.operators.sizing import with_known_size
+from markledger.plans.models.similar_codes import MIN_WORD_LENGTH, similar_code_links
 from markledger.session import concurrently
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.database import table_size
 from markledger.sources.scratch import materialize
 
-# The shortest word and the shortest code in which a typo is forgiven.
-MIN_WORD_LENGTH = 5
-MIN_CODE_LENGTH = 6
-# A word of three or more letters that is set off from the end of a numbered code.
-CODE_SUFFIX = r"(?<=\p{N}\p{L}?)[^\p{L}\p{N}]+\p{L}{3,} *\z"
+# A code that is the same is as good as certain, and a part that fits one person is as likely as not.
+SAME_CODE_SCORE = 1.0
+ONLY_CANDIDATE_SCORE = 0.5
 
 
 def match_duplicate_learners(learners: DataFrame, staged_learners: DataFrame, results: DataFrame) -> DataFrame:
     """One row for each record that shares its person with another.
 
     A record is a stored learner or a different staged combination of code and name. ``person_no`` ties a
-    person's records together, ``main_learner_id`` is the lowest stored id among them, and ``matched_by``
-    names the rules that linked this record.
+    person's records together, ``main_learner_id`` is the lowest stored id among them, ``matched_by`` names
+    the rules that linked this record, and ``match_score``, from 0.5 to 1, says how sure its best link is.
     """
     records = _records(learners, staged_learners)
     matches = concurrently(
@@ -58,9 +57,12 @@ def match_duplicate_learners(learners: DataFrame, staged_learners: DataFrame, re
 
     persons = connected_components(links, "record_no", "anchor_no").toDF("record_no", "person_no")
     members = materialize(
-        links.select(F.explode(F.array("record_no", "anchor_no")).alias("record_no"), "rule")
+        links.select(F.explode(F.array("record_no", "anchor_no")).alias("record_no"), "rule", "match_score")
         .groupBy("record_no")
-        .agg(F.concat_ws(", ", F.sort_array(F.collect_set("rule"))).alias("matched_by"))
+        .agg(
+            F.concat_ws(", ", F.sort_array(F.collect_set("rule"))).alias("matched_by"),
+            F.max("match_score").alias("match_score"),
+        )
         .join(persons, "record_no", "left")
         .withColumn("person_no", F.coalesce("person_no", "record_no"))
         .join(records.drop("code_key", "name_key"), "record_no"),
@@ -78,6 +80,7 @@ def match_duplicate_learners(learners: DataFrame, staged_learners: DataFrame, re
             *LEARNERS.schema.names,
             F.coalesce("count", F.lit(0)).alias("result_count"),
             "matched_by",
+            "match_score",
         )
         .orderBy("person_no", "record_no")
     )
@@ -96,42 +99,29 @@ def _records(learners: DataFrame, staged_learners: DataFrame) -> DataFrame:
     return materialize(stored.unionByName(staged, allowMissingColumns=True).withColumns(keys), "records")
 
 
-def _spelled_alike(records: DataFrame, key: str, text: Column, spell: Callable[[Column], Column]) -> DataFrame:
-    """Complete records that share a key and one ``spelling`` of a text with others, and the first of those."""
-    hot = HotKeys(records, key)
-    complete = records.dropna(subset=["code_key", "name_key"])
-    # Only records whose key is shared are worth spelling out.
-    sharing = with_group_totals(complete, [key], {"sharers": F.count("*")}, hot).where(F.col("sharers") > 1)
-    spelled = sharing.withColumn("text", text).withColumn("spelling", F.explode(spell(F.col("text"))))
-    group = {"anchor_no": F.min("record_no"), "first_code": F.min("code_key"), "last_code": F.max("code_key")}
-    alike = with_group_totals(spelled, [key, "spelling"], {**group, "alike": F.count("*")}, hot)
-    return alike.where(F.col("alike") > 1)
-
-
-def _links(rows: DataFrame, rule: str) -> DataFrame:
-    return rows.select("record_no", "anchor_no", F.lit(rule).alias("rule"))
+def _links(rows: DataFrame, rule: str, score: Column | float) -> DataFrame:
+    return rows.select("record_no", "anchor_no", F.lit(rule).alias("rule"), F.lit(score).alias("match_score"))
 
 
 def _same_code(records: DataFrame) -> DataFrame:
-    def spell(words: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(words, lambda word: typo_hashes(word, MIN_WORD_LENGTH))))
+    """Link complete records to the first with their code and one of their words, or a word one slip from it."""
+    hot = HotKeys(records, "code_key")
+    complete = records.dropna(subset=["code_key", "name_key"])
+    # Only records whose code is shared are worth spelling out.
+    sharing = with_group_totals(complete, ["code_key"], {"sharers": F.count("*")}, hot).where(F.col("sharers") > 1)
+    words = sharing.select("code_key", "record_no", F.explode(F.split("name_key", " ")).alias("word"))
+    words = materialize(with_group_totals(words, ["code_key", "word"], {"anchor_no": F.min("record_no")}, hot), "words")
 
-    return _links(_spelled_alike(records, "code_key", F.split("name_key", " "), spell), "same_code")
+    spelling = F.explode(typo_hashes(F.col("word"), MIN_WORD_LENGTH)).alias("spelling")
+    spelled = words.where(F.col("record_no") == F.col("anchor_no")).select("code_key", spelling, "word", "record_no")
+    alike = spelled.join(spelled.toDF("code_key", "spelling", "other", "anchor_no"), ["code_key", "spelling"])
+    misspelt = alike.where(within_one_slip(F.col("word"), F.col("other")))
+    pairs = words.unionByName(misspelt, allowMissingColumns=True).where(F.col("record_no") > F.col("anchor_no"))
+    return _links(pairs, "same_code", SAME_CODE_SCORE)
 
 
 def _similar_code(records: DataFrame, results: DataFrame) -> DataFrame:
-    stem = code_characters(F.regexp_replace("learner_code", CODE_SUFFIX, ""))
-    group = ["anchor_no", "spelling"]
-    alike = materialize(
-        _spelled_alike(records, "name_key", stem, partial(typo_hashes, min_length=MIN_CODE_LENGTH))
-        .where(F.col("first_code") != F.col("last_code"))
-        .select("record_no", "code_key", *group),
-        "similar-codes",
-    )
-    sittings = lookup(results.select(F.col("learner_id").alias("record_no"), "assessment_id"), alike, "record_no")
-    two_codes = (F.min("code_key") != F.max("code_key")).alias("two_codes")
-    classmates = sittings.groupBy(*group, "assessment_id").agg(two_codes).where("two_codes").select(*group)
-    return _links(lookup(alike, classmates.distinct(), group, "left_anti"), "similar_code")
+    return _links(similar_code_links(records, results), "similar_code", F.col("match_score"))
 
 
 def _only_candidate(records: DataFrame, known: str, missing: str) -> DataFrame:
@@ -144,7 +134,7 @@ def _only_candidate(records: DataFrame, known: str, missing: str) -> DataFrame:
         .agg(F.min("record_no").alias("anchor_no"), (F.min(missing) == F.max(missing)).alias("agreed"))
         .where("agreed")
     )
-    return _links(lookup(incomplete, unambiguous, known), "only_candidate")
+    return _links(lookup(incomplete, unambiguous, known), "only_candidate", ONLY_CANDIDATE_SCORE)
 
 
 def run_match_duplicate_learners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from markledger.functions.metrics import clamp
 from markledger.plans.models.history import FEATURES, with_history
 from markledger.sources.data_folder import DataFolder
-from markledger.sources.scratch import materialize
+from markledger.sources.editions import Editions
+from markledger.sources.inline import inline_table
+from markledger.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,8 @@ ROC_BINS = 1000
 # Later places of a weight depend on the order in which tasks finish, and would make runs differ.
 WEIGHT_PLACES = 6
 
+QUALITY_SCHEMA = "model string, measure string, value double, baseline double"
+
 _IDS = ("result_id", "learner_id", "assessment_id")
 
 
@@ -38,6 +42,20 @@ class Forecast:
     predictions: DataFrame
     quality: dict[str, float | None]
 
+    def reported(self, name: str, quality_dir: str | None = None) -> DataFrame:
+        """Store the quality as a table, each ``measure`` with its ``value`` and ``baseline``; return the predictions.
+
+        The table is the view ``<name>_quality``, and a new edition in ``quality_dir`` or else in a scratch folder.
+        """
+        spark = self.predictions.sparkSession
+        measures = [measure for measure in self.quality if not measure.startswith("baseline_")]
+        rows = [(name, measure, self.quality[measure], self.quality.get(f"baseline_{measure}")) for measure in measures]
+        editions = Editions(spark, quality_dir or scratch_folder(spark, "quality").path)
+        editions.write(editions.next_number(), inline_table(spark, rows, QUALITY_SCHEMA).coalesce(1))
+        editions.newest().createOrReplaceTempView(f"{name}_quality")
+        log.info("%s: %s", name, self.quality)
+        return self.predictions
+
 
 def predict_pass(results: DataFrame, assessments: DataFrame, cutoff: date = CUTOFF) -> Forecast:
     """The ``pass_probability`` of every result from the cutoff on, by logistic regression on earlier history."""
@@ -51,15 +69,14 @@ def predict_pass(results: DataFrame, assessments: DataFrame, cutoff: date = CUTO
         probability = 1 / (1 + F.exp(-log_odds))
 
     predictions = test.select(*_IDS, "passed", probability.alias("pass_probability"))
-    quality = {"roc_auc": _roc_auc(predictions), **_errors(test, probability, baseline)}
-    log.info("pass forecast: %s", quality)
+    quality = {"roc_auc": _roc_auc(predictions), "baseline_roc_auc": 0.5, **_errors(test, probability, baseline)}
     return Forecast(predictions, quality)
 
 
-def run_predict_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_pass(spark: SparkSession, data_dir: str, quality_dir: str | None = None) -> DataFrame:
     """Predict before each assessment whether a learner will pass."""
     data = DataFolder(spark, data_dir)
-    return predict_pass(data.results, data.assessments).predictions
+    return predict_pass(data.results, data.assessments).reported("predict_pass", quality_dir)
 
 
 def predict_score(results: DataFrame, assessments: DataFrame, cutoff: date = CUTOFF) -> Forecast:
@@ -74,14 +91,13 @@ def predict_score(results: DataFrame, assessments: DataFrame, cutoff: date = CUT
 
     predictions = test.select(*_IDS, F.col("percent").alias("actual_percent"), predicted.alias("predicted_percent"))
     quality = _errors(test, predicted, baseline)
-    log.info("score forecast: %s", quality)
     return Forecast(predictions, quality)
 
 
-def run_predict_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_score(spark: SparkSession, data_dir: str, quality_dir: str | None = None) -> DataFrame:
     """Predict each learner's share of full marks in an upcoming assessment."""
     data = DataFolder(spark, data_dir)
-    return predict_score(data.results, data.assessments).predictions
+    return predict_score(data.results, data.assessments).reported("predict_score", quality_dir)
 
 
 def _split(rows: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +13,6 @@ from markledger.plans.models.forecasts import CUTOFF, Forecast
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A module that more than this share of learners took, such as a safety briefing, says nothing about their course.
 COMMON_SHARE = 1 / 3
 
@@ -48,7 +45,6 @@ def recommend_next_modules(
 
     later = with_assessment(results, assessments.where(~before), "module_id")
     quality = _hit_rates(advice, lookup(later, audiences, "module_id", "left_semi"))
-    log.info("module suggestions: %s", quality)
 
     listed = advice.select("learner_id", F.posexplode("suggested").alias("position", "module_id"))
     named = lookup(listed, modules.select("module_id", "module_code"), "module_id")
@@ -90,7 +86,8 @@ def _hit_rates(advice: DataFrame, later_results: DataFrame) -> dict[str, float |
     return went_on.agg(*measures).first().asDict()
 
 
-def run_recommend_next_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_recommend_next_modules(spark: SparkSession, data_dir: str, quality_dir: str | None = None) -> DataFrame:
     """Suggest three next modules to each learner."""
     data = DataFolder(spark, data_dir)
-    return recommend_next_modules(data.results, data.assessments, data.modules).predictions
+    forecast = recommend_next_modules(data.results, data.assessments, data.modules)
+    return forecast.reported("recommend_next_modules", quality_dir)

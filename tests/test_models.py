@@ -14,6 +14,7 @@ from markledger.plans.models.marking import unusual_marking_patterns
 from markledger.plans.models.recommendations import recommend_next_modules
 from markledger.plans.models.segments import learner_segments
 from markledger.sources.data_folder import DataFolder
+from markledger.sources.editions import Editions
 from tests.builders import School, table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -85,7 +86,7 @@ class TestForecasts:
         assert forecast.quality["mse"] == pytest.approx(((rows.pass_probability - rows.passed) ** 2).mean())
         assert forecast.quality["mse"] < forecast.quality["baseline_mse"]
 
-    def test_scores_are_predicted_better_than_by_the_mean(self, data):
+    def test_scores_are_predicted_better_than_by_the_mean(self, data, tmp_path):
         forecast = forecasts.predict_score(data.results, data.assessments)
         rows = forecast.predictions.toPandas()
         error = np.sqrt(((rows.predicted_percent - rows.actual_percent) ** 2).mean())
@@ -93,6 +94,10 @@ class TestForecasts:
         assert error == pytest.approx(forecast.quality["rmse"])
         assert error < 0.88 * rows.actual_percent.std() <= 0.88 * forecast.quality["baseline_rmse"] * 1.001
 
+        forecast.reported("scores", str(tmp_path))
+        stored = ("scores", "rmse", forecast.quality["rmse"], forecast.quality["baseline_rmse"])
+        assert stored in rows_of(Editions(data.spark, tmp_path).newest()) == rows_of(data.spark.table("scores_quality"))
+
     def test_no_prediction_knows_its_own_day_or_a_later_one(self, data):
         day = date(2024, 10, 21)
         dated = data.results.join(data.assessments.select("assessment_id", "assessment_date"), "assessment_id")
@@ -133,6 +138,10 @@ class TestSegments:
         assert distances[np.arange(len(rows)), rows.segment - 1].sum() < 0.45 * (points**2).sum()
         assert list(centres[:, 0]) == sorted(centres[:, 0])
 
+    def test_running_out_of_iterations_is_reported(self, data):
+        with pytest.raises(NotConverged, match="after 1 iterations"):
+            learner_segments(data.results, data.assessments, max_iterations=1)
+
     @pytest.mark.parametrize(("scores", "segments"), [([70, 70, 70], [1, 1, 1]), ([90, 10, 90, 10], [2, 1, 2, 1])])
     def test_equal_learners_share_a_segment(self, spark, scores, segments):
         school = School(spark, [(1, learner, score) for learner, score in enumerate(scores)])
@@ -219,6 +228,41 @@ def test_records_of_one_person_are_linked_and_namesakes_are_not(spark, as_if_lar
     }
 
 
+def linked_ids(spark, learners):
+    matched = match_duplicate_learners(
+        table(spark, model.LEARNERS, learners), table(spark, model.STAGED_LEARNERS, []), table(spark, model.RESULTS, [])
+    ).collect()
+    assert all(0.5 <= row.match_score <= 1 for row in matched)
+    return {(row.main_learner_id, row.learner_id) for row in matched if row.main_learner_id != row.learner_id}
+
+
+def test_one_slip_in_each_field_is_forgiven_and_two_in_one_are_not(spark):
+    # All names and codes are made up.
+    learners = [(1, "L-777001", "Jonathan Smithers"), (2, "L-777010", "Jonathon Smithers")]
+    learners += [(3, "L-100234", "Ann Lee"), (4, "L-102345", "Ann Lee")]
+    assert linked_ids(spark, learners) == {(1, 2)}
+
+
+def test_twins_are_found_among_namesakes_whose_codes_count_up(spark):
+    rng = random.Random(3)
+
+    def word() -> str:
+        return "".join(rng.choices("abcdefghiklmnoprstu", k=7))
+
+    # Made-up people, half of whom share twenty names.
+    common = [f"{word()} {word()}" for _ in range(20)]
+    people = [(no, f"L-{100_000 + no}", rng.choice(common) if no % 2 else f"{word()} {word()}") for no in range(6000)]
+    planted = set()
+    for no, code, name in rng.sample(people[::2], 100):
+        at, (first, last) = rng.randrange(2, 8), name.split()
+        twin_name = rng.choice([name, f"{last}, {first}", f"z{first[1:]} {last}"])
+        people.append((10_000 + no, f"{code[:at]}x{code[at + 1 :]}", twin_name))
+        planted.add((no, 10_000 + no))
+
+    found = linked_ids(spark, people)
+    assert len(found & planted) >= 0.95 * max(len(planted), len(found))
+
+
 def test_planted_marking_faults_rank_first(spark):
     rng = random.Random(4)
 
