@@ -6,12 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from markledger import model
 from markledger.jobs import all_jobs
 from markledger.plans.loads.application import load_and_report
+from markledger.plans.reports.publishing import ReportFolders
+from markledger.plans.upkeep.compaction import TARGET_FILE_BYTES, compact
+from markledger.plans.upkeep.learner_merges import LearnerMerge
+from markledger.plans.upkeep.retention import LearnerPurge
 from markledger.session import start_session
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.database import Database
@@ -45,7 +50,10 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    rows = all_jobs()[arguments.job](start_session(arguments.master), arguments.input)
+    job, options = all_jobs()[arguments.job], {"quality_dir": arguments.quality} if arguments.quality else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} has no measures of quality")
+    rows = job(start_session(arguments.master), arguments.input, **options)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -54,10 +62,34 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     spark = start_session(arguments.master)
-    modules = load_and_report(
-        spark, arguments.input, arguments.namespace, arguments.output, arguments.location, arguments.buckets
-    )
-    _preview(modules, arguments)
+    options = {name: getattr(arguments, name) for name in ("location", "buckets", "rerun")}
+    _preview(load_and_report(spark, arguments.input, arguments.namespace, arguments.output, **options), arguments)
+
+
+def _upkeep(arguments: argparse.Namespace) -> None:
+    database = Database.at(start_session(arguments.master), arguments.input)
+    if arguments.task == "compact":
+        for spec in model.TABLES:
+            print(spec.name, compact(database, spec, arguments.target_bytes))
+    elif arguments.task == "merge-learners":
+        _preview(LearnerMerge(database).run().groupBy("action").count(), arguments)
+    elif arguments.task == "purge":
+        if not arguments.active_since:
+            raise SystemExit("a purge needs --active-since")
+        purge = LearnerPurge(database)
+        purge.run(arguments.active_since)
+        _preview(purge.module_figures(), arguments)
+    else:
+        database.unlock()
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    spark = start_session(arguments.master)
+    database = Database.at(spark, arguments.input)
+    folders = [database.folder(spec) for spec in model.TABLES]
+    for folder in [*folders, *(ReportFolders(spark, reports) for reports in arguments.reports)]:
+        for path in folder.superseded():
+            print(path)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -95,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job; the input is never changed")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, rows are printed")
+    run.add_argument("--quality", help="folder that gathers a model's measures of quality, an edition per run")
     run.set_defaults(command=_run)
 
     load = commands.add_parser("load", parents=[common], help="load new deliveries and publish the reports")
@@ -102,8 +135,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--location", help="the database's folder (default: in the session's warehouse)")
     load.add_argument("--buckets", type=int, help="cluster a new database's tables into this many buckets")
     load.add_argument("--output", required=True, help="folder for the reports")
+    load.add_argument("--rerun", action="store_true", help="judge finished loads again, to pick up late rows")
     load.set_defaults(command=_load)
 
+    upkeep = commands.add_parser("upkeep", parents=[common], help="change the database whose folder is the input")
+    upkeep.add_argument("task", choices=["compact", "merge-learners", "purge", "unlock"])
+    upkeep.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a compacted file")
+    upkeep.add_argument("--active-since", type=date.fromisoformat, help="a purge spares who has a result since then")
+    upkeep.set_defaults(command=_upkeep)
+
+    superseded = commands.add_parser("superseded", parents=[common], help="list the folders that may be expired")
+    superseded.add_argument("--reports", action="append", default=[], help="a folder of reports to look through too")
+    superseded.set_defaults(command=_superseded)
+
     watch = commands.add_parser("watch", parents=[common], help="run a streaming job on the files that land")
     watch.add_argument("stream", choices=STREAMS)
     watch.add_argument("--inbox", required=True, help="Parquet files land in <inbox>/<table name>")

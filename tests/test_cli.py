@@ -40,7 +40,8 @@ def test_from_csv_deliveries_to_a_streamed_result(spark, tmp_path, capsys):
         main([word.format(tmp_path) for word in command.split()])
         return capsys.readouterr().out
 
-    assert "72.500000" in printed_by("load --input {}/input --namespace welders --location {}/db --output {}/reports")
+    load = "load --input {}/input --namespace welders --location {}/db --output {}/reports"
+    assert "72.500000" in printed_by(load) and "72.500000" in printed_by(f"{load} --rerun")
     assert len(list(tmp_path.glob("reports/*/*/_SUCCESS"))) == 4
 
     late = table(spark, model.STAGED_RESULTS, [("Seams", "L2", "41", 2)])
@@ -48,5 +49,8 @@ def test_from_csv_deliveries_to_a_streamed_result(spark, tmp_path, capsys):
     assert "41.00" in printed_by("watch load_results --input {}/db --inbox {}/inbox --state {}/stream")
     assert "Bo Elm" in printed_by("run learner_kpis --input {}/db")
 
+    assert "files_before=2, files_after=1" in printed_by("upkeep compact --input {}/db")
+    assert printed_by("superseded --input {}/db --reports {}/reports").count("edition-00000000") == 4
+
     with pytest.raises(FileNotFoundError, match="not the folder of a database"):
         printed_by("watch load_results --input {}/input --inbox {}/inbox --state {}/other")
