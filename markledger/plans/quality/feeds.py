@@ -47,7 +47,8 @@ def check_unique(feeds: Mapping[FeedSpec, DataFrame]) -> DataFrame:
     """Each natural key that a delivery repeats. ``conflicting`` tells differing rows from mere copies."""
 
     def repeats(feed: FeedSpec, key: tuple[str, ...]) -> DataFrame:
-        others = F.struct(*(name for name in feed.field_names if name not in key))
+        # Spark would have to sort the feed to take the least and greatest of the texts themselves.
+        others = F.xxhash64(*(F.xxhash64(name) for name in feed.field_names if name not in key))
         conflicting = (F.min(others) != F.max(others)).alias("conflicting")
         return repeated_keys(feeds[feed], ["batch_no", *key], conflicting).select(
             F.lit(feed.name).alias("table_name"),

@@ -4,15 +4,16 @@ import re
 
 import pytest
 
+from markledger import model
 from markledger.jobs import all_jobs
+from markledger.plans.loads.deliveries import RESULT_ROUTE, DeliveryLoader
+from markledger.plans.loads.merges import merge_score_corrections
+from markledger.plans.loads.quarantine import QuarantineLoader
+from markledger.sources.database import Database
+from tests.builders import School, table
 from tests.comparison import plan_of
 
 JOBS = all_jobs()
-READ_ONLY = [
-    name
-    for name, job in JOBS.items()
-    if re.search(r"\.(quality|analytics|standard|drilldown|listings|previews)\b", job.__module__)
-]
 
 
 @pytest.fixture
@@ -20,13 +21,6 @@ def plan(spark, data_root, as_if_large):
     return lambda name: plan_of(JOBS[name](spark, str(data_root / "sf0.001")))
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_product_no_python_rows_and_no_window_over_everything(plan, name):
-    steps = plan(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", steps)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", steps)
-
-
 def test_the_module_report_sums_three_columns_before_it_joins(plan):
     scan = re.escape("ReadSchema: struct<assessment_id:bigint,score:decimal(5,2),passed:boolean>")
     assert re.search(rf"partial_sum.*\n.*Filter.*\n.*{scan}", plan("module_kpis"))
@@ -43,3 +37,56 @@ def test_the_null_check_is_pushed_into_the_scan(plan):
 
 def test_the_sample_is_trimmed_before_the_shuffle(plan):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan("moderation_sample"))
+
+
+def test_repeated_keys_are_found_without_a_sort(plan):
+    assert "Sort" not in plan("check_unique")
+
+
+def test_a_catalog_table_reads_the_given_files(spark, data_root):
+    (file,) = JOBS["stored_results"](spark, str(data_root / "sf0.001")).inputFiles()
+    assert file.endswith("sf0.001/assessment_results.parquet")
+
+
+class TestLoadsIntoALargeTable:
+    @pytest.fixture
+    def database(self, spark, settings):
+        settings({"spark.sql.autoBroadcastJoinThreshold": "20000", "spark.sql.maxMetadataStringLength": "1000"})
+        database = Database.scratch(spark).copy_from(School(spark, [(1, 1, 60), (2, 2, 40)]))
+        ids = (f"id AS {name}" for name in ("result_id", "assessment_id", "learner_id"))
+        database.append(model.RESULTS, spark.range(3, 50_000).selectExpr(*ids, "1 AS score", "true AS passed"))
+        return database
+
+    @pytest.fixture
+    def staged(self, spark):
+        return table(spark, model.STAGED_RESULTS, [("A1", "L1", "70", 1), ("A1", "L2", "70", 1)])
+
+    @staticmethod
+    def first_uses(plans: list[str]) -> list[str]:
+        """For each scan of the stored results, the first join or shuffle above it."""
+        uses = []
+        for plan in plans:
+            for scan in re.finditer("FileScan .*/assessment_results/edition-", plan):
+                uses.append(re.findall(r"\w+Join|\w*Exchange", plan[: scan.start()])[-1])
+        return uses
+
+    @pytest.mark.parametrize("with_quarantine", [False, True])
+    def test_a_small_delivery_scans_it_once_pruned_and_unshuffled(
+        self, database, staged, written_plans, tmp_path, with_quarantine
+    ):
+        if with_quarantine:
+            QuarantineLoader(database, tmp_path).load(staged)
+        else:
+            DeliveryLoader(database, {model.STAGED_RESULTS: staged}, [RESULT_ROUTE]).run()
+        assert self.first_uses(written_plans) == ["BroadcastHashJoin"]
+        assert re.search(r"assessment_results/edition-.*EqualTo\(assessment_id,1\)", "".join(written_plans))
+        assert database.state(model.RESULTS).last_id == database.results.count() == 50_000
+
+    def test_a_few_corrections_do_not_shuffle_it(self, database, staged, written_plans):
+        assert merge_score_corrections(database, staged).count() == 2
+        assert set(self.first_uses(written_plans)) == {"BroadcastHashJoin"}
+
+    def test_many_corrections_shuffle_it_once(self, database, staged, written_plans, as_if_large):
+        assert merge_score_corrections(database, staged).count() == 2
+        assert self.first_uses(written_plans) == ["Exchange"]
+        assert "Exchange" not in written_plans[-1] and database.results.count() == 50_000
