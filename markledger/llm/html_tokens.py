@@ -6,20 +6,25 @@ Pages need not be well-formed: end tags may be missing or stray, and a page may
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
+from operator import attrgetter
 
 # HTML elements, by the part that they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _CONTAINERS = frozenset("article body center div html main section td".split())
-_PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary th".split())
 _GROUPS = frozenset("br details dl figure hgroup hr ol table tbody tfoot thead tr ul".split())
 _FURNITURE = frozenset("aside dialog fieldset footer form header menu nav".split())
 _WIDGETS = frozenset("audio button canvas datalist label object select svg template video".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | _GROUPS | _FURNITURE
+_MAY_WRAP = _CONTAINERS | {"form"}
 # What a page without sectioning elements would use in their place.
 _PLAIN_NAMES = dict.fromkeys(["article", "main", "section", *_FURNITURE], "div")
 # The open elements that a start tag ends, besides a paragraph.
@@ -77,6 +82,7 @@ class _Element:
     furniture: str = ""
     in_link: bool = False
     in_article: bool = False
+    number: int = 0
     start: int = 0
     end: int = 0
     words_before: int = 0
@@ -106,7 +112,9 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
     if name == "main" or values.get("role") == "main":
         return "main"
 
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    # The id of a heading is usually made from its own words.
+    keys = ("class", "role", "itemprop") if name in _HEADINGS else ("class", "id", "role", "itemprop")
+    labels = " ".join(values.get(key, "") for key in keys).split()
     labels = [[part.lower() for part in _NAME_PARTS.findall(label)] for label in labels]
     words = {word for label in labels if label and label[0] not in _STATE_WORDS for word in label}
     if name in _FURNITURE or name in _WIDGETS:
@@ -124,10 +132,22 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
 class Page:
     """The tokens of a page, and where its markup suggests that the article lies.
 
-    With ``lay_open``, furniture is read token by token, as it would be on a page that did not name it.
+    Attributes:
+        wrappers: Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+            These are the numbers of the seeming furniture that holds a headline and then several paragraphs.
     """
 
-    def __init__(self, html: str, lay_open: bool = False):
+    @classmethod
+    def read(cls, html: str, lay_open: bool = False) -> Page:
+        """With ``lay_open``, furniture is read token by token, as it would be on a page that did not name it."""
+        page = cls(html, lay_open, ())
+        return cls(html, lay_open, page.wrappers) if page.wrappers and not page._headlines else page
+
+    def __init__(self, html: str, lay_open: bool, ordinary: Container[int]):
+        self.wrappers: set[int] = set()
+        self._ordinary = ordinary
+        self._started = self._paragraphs = 0
+        self._last_headline = (0, 0)
         self.tokens: list[Token] = []
         self._lay_open = lay_open
         self._current = root = _Element("div")
@@ -147,24 +167,46 @@ class Page:
                 self._start(name, attributes)
         while self._current is not root:
             self._close()
-        root.end = len(self.tokens)
+        root.end, root.words = len(self.tokens), self._words
 
-    @property
+    @cached_property
     def declared(self) -> range | None:
-        """The tokens of the element that calls itself the article; of several, the one with most words."""
-        article = max(self._articles, key=lambda element: element.words, default=None)
-        return self._with_headline(article) if article and article.words else None
+        """The tokens of the element that calls itself the article; of several, one with a headline and most words.
+
+        One without a headline is only a teaser if the core has both a headline and more words.
+        """
+
+        def standing(element: _Element) -> tuple[bool, int]:
+            return self._headline(element) is not None, element.words
+
+        article = max((element for element in self._articles if element.words), key=standing, default=None)
+        if article is None:
+            return None
+        core = self._core_element
+        is_teaser = not self._headline(article) and core and standing(core) > (True, article.words)
+        return None if is_teaser and not core.start <= article.start < core.end else self._extent(article)
 
     @property
     def core(self) -> range:
         """The tokens of the container that most words outside links lie in or just below."""
-        return self._with_headline(max(self._prose, key=self._prose.get)) if self._prose else range(0)
+        return self._extent(self._core_element) if self._core_element else range(0)
 
-    def _with_headline(self, element: _Element) -> range:
-        headline = next((found for found in reversed(self._headlines) if found.start < element.end), None)
-        if headline and element.words_before - headline.words_before - headline.words <= MAX_BYLINE_WORDS:
-            return range(min(headline.start, element.start), element.end)
-        return range(element.start, element.end)
+    @property
+    def _core_element(self) -> _Element | None:
+        return max(self._prose, key=self._prose.get, default=None)
+
+    def _extent(self, element: _Element) -> range:
+        return range(min((self._headline(element) or element).start, element.start), element.end)
+
+    def _headline(self, element: _Element) -> _Element | None:
+        """The headline in an element or just before it. Only within a common wrapper may a byline part them."""
+        before_end = bisect_left(self._headlines, element.end, key=attrgetter("start"))
+        if not before_end:
+            return None
+        headline, wrapper = self._headlines[before_end - 1], element.parent
+        wrapped = wrapper and wrapper.parent and wrapper.name != "body" and wrapper.start < headline.start
+        between = element.words_before - headline.words_before - headline.words
+        return headline if between <= (MAX_BYLINE_WORDS if wrapped else 0) else None
 
     def _is_read(self, element: _Element) -> bool:
         return self._lay_open or not element.furniture
@@ -195,16 +237,19 @@ class Page:
         # An article within an article is a comment on it.
         if name == "article" and self._open_names["article"]:
             role = "furniture"
-        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+        self._started += 1
+        self._paragraphs += name == "p"
+        if name == "h1":
+            self._last_headline = (self._started, self._paragraphs)
         wrapped = role == "main" or (parent.furniture == "form" and role == "article")
         furniture = "" if wrapped else parent.furniture
-        if role == "furniture" and furniture in ("", "form"):
+        if role == "furniture" and furniture in ("", "form") and self._started not in self._ordinary:
             furniture = name
 
         self._current = element = _Element(name, parent, parent.block, parent.container, furniture)
         element.in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
-        element.in_article = parent.in_article or role == "article"
-        element.start, element.words_before = len(self.tokens), self._words
+        element.in_article = parent.in_article or role in ("article", "main")
+        element.number, element.start, element.words_before = self._started, len(self.tokens), self._words
         if name in _BLOCKS:
             element.block = element
         if name in _CONTAINERS or name in _FURNITURE:
@@ -235,4 +280,8 @@ class Page:
         if element.name not in _VOID:
             self._add_tag(element.name, element)
         element.end, element.words = len(self.tokens), self._words - element.words_before
+        headline_number, paragraphs_before = self._last_headline
+        holds_article = headline_number > element.number and self._paragraphs - paragraphs_before > 1
+        if element.furniture and holds_article and element.name in _MAY_WRAP:
+            self.wrappers.add(element.number)
         return element.name

@@ -61,9 +61,9 @@ def _features(page: Page, declared: range | None) -> Iterator[tuple[tuple[str, s
 
 def _examples(html: str) -> Iterator[tuple[tuple[str, str, bool], int]]:
     """The zone, kind and label of each token, if the page declares its article."""
-    if not (page := Page(html)).declared:
+    if not (page := Page.read(html)).declared:
         return
-    for view, declared in (page, page.declared), (Page(html, lay_open=True), None):
+    for view, declared in (page, page.declared), (Page.read(html, lay_open=True), None):
         article = view.declared
         for at, (feature, size) in enumerate(_features(view, declared)):
             yield (*feature, at in article and not view.tokens[at].in_furniture), size
@@ -130,7 +130,7 @@ class Extractor:
         self._weights = Memo(weights.weight)
 
     def main_text(self, html: str) -> str:
-        page = Page(html)
+        page = Page.read(html)
         weighted = [(self._weights[feature], size) for feature, size in _features(page, page.declared)]
         run = best_run(weight * size for weight, size in weighted)
         # The best run of a page without an article consists of words that are unlikely, one and all.

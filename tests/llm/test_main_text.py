@@ -29,6 +29,8 @@ LAYOUTS = {
     "no hints": f"""<div class="a1">{MENU}</div><div class="b2">We use cookies.</div><div class="c3">{{article}}</div>
         <div class="d4">{f"<div><b>Reader</b><p>{NOISE}</p><a href=#>Answer</a></div>" * 3}</div><div>© Site</div>""",
     "table": f"<table><tr><td>{MENU}<td>{{article}}<td><a href=/buy>Buy now</a><tr><td>All rights reserved</table>",
+    "misleading name": f"<div class='content-sidebar-wrap'><div>{{article}}</div><div id=sidebar><p>{NOISE}<p>{NOISE}",
+    "teasers": f"<body><div>{{article}}</div><div><article><h3>Also read</h3><p>{NOISE}</p></article></div>",
     "in a form": f"<form><nav>{MENU}</nav><article>{{article}}</article><input value='a > b'></form>",
 }
 SCRAPS = "< > / = \" ' <p> </p> <li> <td> <tr> <article> <main> <form> </div> <!-- & a".split()
@@ -63,6 +65,8 @@ def test_the_article_is_found_in_layouts_that_were_not_learned(learned, layout,
         ("<h1>Title</h1><div class='entry-content'><p>Body</p></div><p>Other words here</p>", "Title\nBody"),
         ("<article><p>cut <svg/>off<a href='x", "cut off"),
         ("<article><p>kept</p><script>never closed <p>lost</p>", "kept"),
+        (f"<body><div><h1>Site</h1>{MENU}</div><article><h2 id=related-work>Related work</h2>", "Related work"),
+        ("<main><header><h1>Title</h1></header><p>Body text</p></main>", "Title\nBody text"),
         ("just words", "just words"),
         (f"<nav>{MENU}</nav><article> </article><footer>{NOISE}</footer>", ""),
         (MENU, ""),
