@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from markledger.llm.arrays import small_batches
 from markledger.llm.frames import map_texts, text_of
 from markledger.llm.html_tokens import Page, Token
-from markledger.llm.merging import Memo
 
 # The chance of a kind of token that no labelled page shows, by zone, and how many examples outweigh it.
 _PRIORS = {"article": 0.98, "beside": 0.02, "core": 0.9, "rest": 0.2}
@@ -127,7 +127,7 @@ class Extractor:
     """Finds the main text of pages within one task."""
 
     def __init__(self, weights: TokenWeights):
-        self._weights = Memo(weights.weight)
+        self._weights = cache(weights.weight)
 
     def main_text(self, html: str) -> str:
         page = Page.read(html)

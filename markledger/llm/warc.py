@@ -70,10 +70,9 @@ class Archive:
 
     def pages(self) -> DataFrame:
         """``page_id``, ``url`` and ``html`` as they were archived, with each revisit's payload restored."""
-        records = materialize(self.records(), "records")
-        responses = records.where(F.col("record_type") == "response")
-        revisits = records.where(F.col("record_type") == "revisit")
-        revisits = revisits.select("page_id", "url", F.col("refers_to_record").alias("record_id"))
+        records, is_response = self.records(), F.col("record_type") == "response"
+        revisits = records.where(~is_response).select("page_id", "url", F.col("refers_to_record").alias("record_id"))
+        responses, revisits = records.where(is_response), materialize(revisits, "revisits")
         originals = self.fetch(revisits).select("record_id", "payload").dropDuplicates(["record_id"])
         columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
         return responses.select(*columns).union(lookup(revisits, originals, "record_id").select(*columns))
