@@ -180,14 +180,14 @@ class Database(StoredTables):
             self._point_at(spec, pending.path)
             folder.retire(before.edition)
 
-    def copy_from(self, source: StoredTables, specs: Sequence[TableSpec] = TABLES) -> Database:
+    def copy_from(self, source: StoredTables, specs: Sequence[TableSpec] = TABLES, writer: str = "copy") -> Database:
         """Provision the tables, and fill the empty ones from another store, ids included.
 
         A table is filled in one step, so a copy that was stopped can simply be started again.
         """
 
         def fill(spec: TableSpec) -> None:
-            with self.writing("copy", spec):
+            with self.writing(writer, spec):
                 if not self.state(spec).row_count:
                     self.append(spec, source.read(spec))
 

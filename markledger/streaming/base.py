@@ -34,7 +34,11 @@ class Inbox:
         return reader.parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(FreshFolder(self.spark, self.folder, "delivery").path)
+        """Let some rows land all at once, so that no micro-batch gets only a part of them."""
+        pending = FreshFolder(self.spark, self.folder, "_pending")
+        rows.write.parquet(pending.path)
+        if not pending.publish(FreshFolder(self.spark, self.folder, "delivery").path):
+            raise OSError(f"could not deliver to {self.folder}")
 
 
 class StreamJob(ABC):
