@@ -127,11 +127,11 @@ class Extractor:
     """Finds the main text of pages within one task."""
 
     def __init__(self, weights: TokenWeights):
-        self._weights = cache(weights.weight)
+        self._weight_of = cache(weights.weight)
 
     def main_text(self, html: str) -> str:
         page = Page.read(html)
-        weighted = [(self._weights[feature], size) for feature, size in _features(page, page.declared)]
+        weighted = [(self._weight_of(feature), size) for feature, size in _features(page, page.declared)]
         run = best_run(weight * size for weight, size in weighted)
         # The best run of a page without an article consists of words that are unlikely, one and all.
         if not any(weight >= 0.5 and size for weight, size in weighted[run.start : run.stop]):
