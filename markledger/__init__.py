@@ -1,3 +1,3 @@
 """Loads, checks and reports for a training provider's assessment results, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
