@@ -1,7 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks.
 
 Tasks treat a slice of documents as one flat array with offsets. That keeps Python out of the loop over
-bytes and words, and the slices keep the working memory at a few times the longest document.
+bytes and words, and ties the working memory to the longest document instead of the partition.
 """
 
 from __future__ import annotations

@@ -45,14 +45,14 @@ class ClassDensity:
 
     mean: np.ndarray
     factor: np.ndarray
-    log_prior: float
+    examples: int
 
     def log_density(self, statistics: np.ndarray) -> np.ndarray:
-        """Up to a constant. Forward substitution gives the squared Mahalanobis distance without an inverse."""
+        """With the prior, up to a constant. Forward substitution gives the Mahalanobis distance without an inverse."""
         whitened = statistics - self.mean
         for at, row in enumerate(self.factor):
             whitened[:, at] = (whitened[:, at] - (whitened[:, :at] * row[:at]).sum(axis=1)) / row[at]
-        return self.log_prior - np.log(self.factor.diagonal()).sum() - (whitened**2).sum(axis=1) / 2
+        return np.log1p(self.examples) - np.log(self.factor.diagonal()).sum() - (whitened**2).sum(axis=1) / 2
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class QualityModel:
         def density(count: float, mean: np.ndarray, scatter: np.ndarray) -> ClassDensity:
             blended = (1 - shrinkage.pooled) * (scatter / count if count else pooled) + shrinkage.pooled * pooled
             covariance = (1 - shrinkage.diagonal) * blended + shrinkage.diagonal * np.diag(variances)
-            return ClassDensity(mean, np.linalg.cholesky(covariance), np.log(count + 1))
+            return ClassDensity(mean, np.linalg.cholesky(covariance), int(count))
 
         return cls(*map(density, counts, means, scatters))
 
@@ -136,5 +136,10 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
-    """The rows that score at least ``threshold``, repeated or not, with all their columns unchanged."""
+    """The rows that score at least ``threshold``, repeated or not, with all their columns unchanged.
+
+    A model that lacks examples of either class cannot tell texts apart, and rejects none.
+    """
+    if not (model.poor.examples and model.good.examples):
+        return docs
     return docs.where(quality_score(text_column, model) >= threshold)

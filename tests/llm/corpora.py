@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.sources.inline import inline_table
+
 LONG_TEXT = " ".join(f"w{number * number % 9973}" for number in range(130_000))
 
 ODD_TEXTS = [
@@ -45,7 +47,7 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows) -> DataFrame:
     """From texts, which are numbered from 0, or from pairs of id and text."""
     pairs = [row if isinstance(row, tuple) else (no, row) for no, row in enumerate(rows)]
-    return spark.createDataFrame(pairs, "doc_id bigint, text string").coalesce(2)
+    return inline_table(spark, pairs, "doc_id bigint, text string").coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ import pytest
 from markledger.llm.jobs import run_quality_scores
 from markledger.llm.quality import VARIANCE_FLOOR, Shrinkage, keep_good, quality_score, train_quality_model
 from markledger.llm.text_statistics import STATISTICS, text_statistics
+from markledger.sources.inline import inline_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, random_words, sample_rows, with_clashing_columns
 
 
 def labels_of(spark, rows):
-    return spark.createDataFrame(rows, "doc_id bigint, quality int")
+    return inline_table(spark, rows, "doc_id bigint, quality int").coalesce(2)
 
 
 def test_statistics_of_a_worked_example():
@@ -68,6 +69,7 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, ["some words", "OTHER!!", None])
     model = train_quality_model(docs, labels_of(spark, labels))
     assert [found for (found,) in docs.select(quality_score("text", model)).collect()] == pytest.approx([score] * 3)
+    assert keep_good(docs, model).count() == 3
 
 
 def test_no_rows_give_no_rows(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm.jobs import run_archive_round_trip
 from markledger.llm.warc import Archive, BundleLayout, write_archive
+from markledger.sources.inline import inline_table
 from tests.llm.corpora import ODD_TEXTS, by_id, with_clashing_columns
 
 SMALL = BundleLayout(frame_bytes=3000, bundle_bytes=6000)
@@ -21,7 +22,7 @@ LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length
 
 
 def pages_of(spark, rows):
-    return spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(2)
+    return inline_table(spark, rows, "page_id bigint, url string, html string").coalesce(2)
 
 
 def numbered_pages(spark, count):
