@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir``
-is the data folder with ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged. A null
-text counts as empty, texts of any length are read whole, other columns are carried along, and no rows give no rows.
+is the data folder with ``documents``, ``labels`` and ``benchmark``. All but the last return rows of ``docs``
+unchanged. A null text counts as empty, texts of any length are read whole, other columns are carried along, and
+no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from markledger.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. Only the text decides, not the id."""
-    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a classifier trained on the folder's labelled documents rejects.
+
+    Only the text decides, so repeated rows and rows without an id fare alike. Without labels, all rows stay.
+    """
+    model = train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, model, QUALITY_THRESHOLD)
 
 
