@@ -80,12 +80,13 @@ def flag_key_violations(
         unique: For each rule's name, the columns that no two rows may share. Every copy is flagged.
         foreign: For each rule's name, a parent table and the id column that both tables hold.
     """
-    flagged = rows
+    keys = {**unique, **{rule: id_column for rule, (_, id_column) in foreign.items()}}
+    flagged, hot = rows, dict(zip(keys, HotKeys.of_each(rows, list(keys.values()))))
     for rule, key in unique.items():
         repeated = with_known_size(repeated_keys(rows, key).select(*key, F.lit(True).alias(rule)), "repeated")
-        flagged = lookup(flagged, repeated, key, "left", hot=HotKeys(rows, key)).fillna({rule: False})
+        flagged = lookup(flagged, repeated, key, "left", hot=hot[rule]).fillna({rule: False})
     for rule, (parent, id_column) in foreign.items():
         found = parent.select(id_column, F.lit(False).alias(rule))
-        flagged = lookup(flagged, found, id_column, "left", hot=HotKeys(rows, id_column))
+        flagged = lookup(flagged, found, id_column, "left", hot=hot[rule])
         flagged = flagged.withColumn(rule, F.coalesce(rule, F.col(id_column).isNotNull()))
     return flagged

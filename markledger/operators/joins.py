@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from markledger.operators.sizing import fits_broadcast, row_origin, with_known_size
 from markledger.session import shuffle_partitions
 from markledger.sources.inline import inline_table
+from markledger.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
@@ -31,9 +32,17 @@ class HotKeys:
     where rows are processed, never which, so a wrong estimate costs time and not rows.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: Callable[[], DataFrame] | None = None):
         self._rows = rows
         self.on = _names(on)
+        self._sample = sample or (lambda: rows.sample(SAMPLE_FRACTION, seed=1))
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[str | Sequence[str]]) -> list[HotKeys]:
+        """The hot keys under each of several keys, from a single pass over the table."""
+        columns = rows.select(*dict.fromkeys(name for key in keys for name in _names(key)))
+        sample = cache(lambda: materialize(columns.sample(SAMPLE_FRACTION, seed=1), "sample"))
+        return [cls(rows, key, sample) for key in keys]
 
     @classmethod
     def serving(cls, rows: DataFrame, key: Sequence[str], given: HotKeys | None) -> HotKeys:
@@ -53,7 +62,7 @@ class HotKeys:
         if fits_broadcast(self._rows):
             return []
         slices = SLICES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        counts = self._rows.sample(SAMPLE_FRACTION, seed=1).groupBy(self._key_hash().alias("key_hash")).count()
+        counts = self._sample().groupBy(self._key_hash().alias("key_hash")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         cut = counts.select("key_hash", F.ceil(share * slices).alias("slices")).where(F.col("slices") > 1)
         return [tuple(key) for key in cut.collect()]

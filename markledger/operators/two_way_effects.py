@@ -124,19 +124,32 @@ class _Side:
     ) -> DataFrame:
         """Each key's new ``effect``, with the ``step`` and ``curvature`` that led to it. The other side stays fixed."""
         fixed = other_effects.withColumnRenamed("effect", "fixed")
-        if fits_broadcast(fixed):
-            rows = self._join(effects).join(F.broadcast(fixed), other.key)
+        if family is LEAST_SQUARES:
+            in_place = fits_broadcast(fixed)
+            rows = self._observations.join(F.broadcast(fixed), other.key) if in_place else other._join(fixed)
+            summed = self._linear_sums(effects, rows)
+        elif fits_broadcast(fixed):
+            summed = self._sums(self._join(effects).join(F.broadcast(fixed), other.key), family)
         else:
-            rows = lookup(other._join(fixed), effects, self.key, hot=self._hot)
+            summed = self._sums(lookup(other._join(fixed), effects, self.key, hot=self._hot), family)
 
+        summed = summed.withColumn("curvature", F.col("slope") + penalty)
+        step = family.damp((F.col("pull") - penalty * F.col("effect")) / F.col("curvature"))
+        return summed.select(self.key, (F.col("effect") + step).alias("effect"), step.alias("step"), "curvature")
+
+    def _sums(self, rows: DataFrame, family: Family) -> DataFrame:
         mean = family.mean(F.col("effect") + F.col("fixed"))
-        summed = rows.groupBy(self.key).agg(
+        return rows.groupBy(self.key).agg(
             F.max("effect").alias("effect"),
             F.sum(F.col("outcome") - mean).alias("pull"),
-            (F.sum(family.slope(mean)) + penalty).alias("curvature"),
+            F.sum(family.slope(mean)).alias("slope"),
         )
-        step = family.damp((F.col("pull") - penalty * F.col("effect")) / F.col("curvature"))
-        return summed.select(self.key, (F.col("effect") + step).alias("effect"), step.alias("step"), "curvature")
+
+    def _linear_sums(self, effects: DataFrame, rows: DataFrame) -> DataFrame:
+        """A key's own effect can be taken off after summing, so only sums are shuffled and no observation."""
+        left_over = F.sum(F.col("outcome") - F.col("fixed")).alias("left_over")
+        summed = rows.groupBy(self.key).agg(left_over, F.count("*").cast("double").alias("slope"))
+        return summed.join(effects, self.key).withColumn("pull", F.col("left_over") - F.col("slope") * F.col("effect"))
 
     def _join(self, effects: DataFrame) -> DataFrame:
         if fits_broadcast(effects):
