@@ -32,11 +32,11 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words by which classes, ids and roles commonly name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu menubar modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
+    popup related replies reply search share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
 # Words that open a class which describes an element's state or topic, as in "has-sidebar".
 _STATE_WORDS = frozenset("category has is no tag with without".split())
@@ -50,6 +50,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. No character has one that long.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 
 # A headline counts towards the article if no more words than these lie between them.
@@ -120,7 +122,7 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
     if name in _FURNITURE or name in _WIDGETS:
         hints = {name, *(words & _FURNITURE_WORDS)}
     else:
-        hints = words & _FURNITURE_WORDS if name in _BLOCKS else set()
+        hints = words & (_FURNITURE_WORDS if name in _BLOCKS else _ADVERT_WORDS)
     if in_article or words & _ARTICLE_WORDS:
         hints -= {"header"}
     if hints:
@@ -160,7 +162,7 @@ class Page:
 
         for text, name, is_end, attributes in _markup(html):
             if text and self._is_read(self._current):
-                self._add_text(unescape(text))
+                self._add_text(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if name and is_end and name != "br":
                 self._end(name)
             elif name:
@@ -268,7 +270,7 @@ class Page:
             self._close()
 
     def _end(self, name: str) -> None:
-        if self._open_names[name]:
+        if self._open_names[name] and name not in ("body", "html"):
             while self._close() != name:
                 pass
         elif name == "p":

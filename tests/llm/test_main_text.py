@@ -67,6 +67,7 @@ def test_the_article_is_found_in_layouts_that_were_not_learned(learned, layout,
         ("<article><p>kept</p><script>never closed <p>lost</p>", "kept"),
         (f"<body><div><h1>Site</h1>{MENU}</div><article><h2 id=related-work>Related work</h2>", "Related work"),
         ("<main><header><h1>Title</h1></header><p>Body text</p></main>", "Title\nBody text"),
+        (f"<body><article><p>a <span class=ad>Buy</span> b</body><p>&#{'9' * 5000};", "a b\n\ufffd"),
         ("just words", "just words"),
         (f"<nav>{MENU}</nav><article> </article><footer>{NOISE}</footer>", ""),
         (MENU, ""),
