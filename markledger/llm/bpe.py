@@ -6,8 +6,9 @@ import json
 import re
 import sys
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,10 @@ class ByteVocabulary:
         ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         return cls(model["vocab"], ranks, {token["content"]: token["id"] for token in added})
 
+    def packed_ids(self, word: str) -> bytes:
+        tokens = merge_symbols(word.encode().decode("latin-1").translate(_SPELLING), self.ranks)
+        return array("i", [*map(self.ids.__getitem__, tokens)]).tobytes()
+
     def token_bytes(self) -> pa.Array:
         """What each id stands for."""
         by_id = {no: token.translate(_BYTE_OF).encode("latin-1", "ignore") for token, no in self.ids.items()}
@@ -95,11 +100,7 @@ class Encoder:
         self._basic_words, self._any_words = (re.compile(pattern).findall for pattern in patterns)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._cut_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._known = Memo(self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
-        tokens = merge_symbols(word.encode().decode("latin-1").translate(_SPELLING), self._vocabulary.ranks)
-        return array("i", [*map(self._vocabulary.ids.__getitem__, tokens)]).tobytes()
+        self._known = Memo(vocabulary.packed_ids)
 
     def encode(self, text: str) -> np.ndarray:
         words = self._any_words if _BEYOND_BASIC_PLANE.search(text) else self._basic_words
@@ -121,9 +122,7 @@ def encode(text: Column | str, vocabulary: ByteVocabulary) -> Column:
 
     A special token that is written out in the text gets its own id. A null or empty text has no tokens.
     """
-    # Plain containers, since a broadcast would name a class by its module, which executors may lack.
-    shared, patterns = SparkSession.active().sparkContext.broadcast(vars(vocabulary)), word_patterns()
-    return map_texts(text, lambda: Encoder(ByteVocabulary(**shared.value), patterns), "array<int>")
+    return map_texts(text, _encoders(vocabulary), "array<int>")
 
 
 def decode(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
@@ -133,15 +132,37 @@ def decode(token_ids: Column | str, vocabulary: ByteVocabulary) -> Column:
     character become U+FFFD.
     """
     shared = SparkSession.active().sparkContext.broadcast(vocabulary.token_bytes())
+    return F.arrow_udf(lambda lists: _join_tokens(shared.value, lists), "string")(token_ids)
+
+
+def encode_checked(text: Column | str, vocabulary: ByteVocabulary) -> Column:
+    """``token_ids`` as ``encode`` gives them, and ``round_trips``, which says if they decode to the text again.
+
+    This needs one Python worker for each task, where ``decode`` after ``encode`` needs two.
+    """
+    start_encoder = _encoders(vocabulary)
+    shared = SparkSession.active().sparkContext.broadcast(vocabulary.token_bytes())
+
+    def check(encoder: Encoder, texts: pa.Array) -> pa.Array:
+        token_ids = encoder(texts)
+        round_trips = pc.equal(_join_tokens(shared.value, token_ids), texts)
+        return pa.StructArray.from_arrays([token_ids, round_trips], ["token_ids", "round_trips"])
+
+    return map_texts(text, lambda: partial(check, start_encoder()), "token_ids array<int>, round_trips boolean")
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        tokens, texts = shared.value, []
-        for part in slices_of(lists.value_lengths().fill_null(0).to_numpy()):
-            ids = Ragged.of_lists(lists[part])
-            ids = ids.where((ids.values >= 0) & (ids.values < len(tokens)))
-            pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values.astype(np.int32)))
-            joined = pc.binary_join(pieces, b"").to_pylist()
-            texts.append(pa.array([text.decode(errors="replace") for text in joined], pa.string()))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    return F.arrow_udf(join_tokens, "string")(token_ids)
+
+def _encoders(vocabulary: ByteVocabulary) -> Callable[[], Encoder]:
+    # Plain containers, since a broadcast would name a class by its module, which executors may lack.
+    shared, patterns = SparkSession.active().sparkContext.broadcast(vars(vocabulary)), word_patterns()
+    return lambda: Encoder(ByteVocabulary(**shared.value), patterns)
+
+
+def _join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    texts = []
+    for part in slices_of(lists.value_lengths().fill_null(0).to_numpy()):
+        ids = Ragged.of_lists(lists[part])
+        ids = ids.where((ids.values >= 0) & (ids.values < len(tokens)))
+        pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values.astype(np.int32)))
+        joined = pc.binary_join(pieces, b"").to_pylist()
+        texts.append(pa.array([text.decode(errors="replace") for text in joined], pa.string()))
+    return pa.chunked_array(texts, pa.string()).combine_chunks()

@@ -33,8 +33,20 @@ CONTEXT_TOKENS = 4096
 QUALITY_THRESHOLD = 0.7
 SHARDS = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MiB at a time, unless the session has chosen a size. No result depends on it.
+
+    A batch is held several times over outside the heap, and Spark's own size is sixteen times as large.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -58,10 +58,12 @@ def test_characters_of_every_plane_are_classed_as_the_library_does(encoder, libr
 
 def test_odd_texts_encode_and_come_back(spark, vocabulary, library):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS)).withColumn("ids", bpe.encode("text", vocabulary))
-    found = by_id(docs.withColumn("decoded", bpe.decode("ids", vocabulary)))
+    both = {"decoded": bpe.decode("ids", vocabulary), "checked": bpe.encode_checked("text", vocabulary)}
+    found = by_id(docs.withColumns(both))
     for no, text in enumerate(ODD_TEXTS):
         assert found[no]["ids"] == library.encode(text or "", add_special_tokens=False).ids
         assert found[no]["decoded"] == (text or "")
+        assert found[no]["checked"] == {"token_ids": found[no]["ids"], "round_trips": True}
 
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):
