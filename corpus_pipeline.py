@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm import bpe
 from markledger.llm.decontamination import decontaminate
-from markledger.llm.frames import text_of
-from markledger.llm.jobs import BYTE_TOKENIZER, QUALITY_THRESHOLD, read_table, tokenizer_path
+from markledger.llm.jobs import BYTE_TOKENIZER, QUALITY_THRESHOLD, read_table, tokenizer_path, use_small_batches
 from markledger.llm.near_duplicates import drop_near_duplicates
 from markledger.llm.quality import keep_good, train_quality_model
 from markledger.sources.scratch import materialize
@@ -34,6 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id or without words are in no group and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -47,10 +47,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is kept. Earlier columns of these three names are replaced.
     """
-    vocabulary = bpe.ByteVocabulary.load(tokenizer_path(BYTE_TOKENIZER))
-    encoded = docs.withColumn("token_ids", bpe.encode("text", vocabulary))
-    round_trips = bpe.decode("token_ids", vocabulary) == text_of("text")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("text")
+    use_small_batches(spark)
+    encoded = bpe.encode_checked("text", bpe.ByteVocabulary.load(tokenizer_path(BYTE_TOKENIZER)))
+    fields = {name: encoded[name] for name in ("token_ids", "round_trips")}
+    return docs.withColumns(fields).withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 STAGES = [
