@@ -23,7 +23,7 @@ from markledger.sources.scratch import materialize
 
 # A task holds two blocks. A block has about so many elements or so many members, whichever is reached first.
 BLOCK_ELEMENTS = 1 << 19
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 256
 
 
 def neighbourhoods(buckets: DataFrame) -> DataFrame:
