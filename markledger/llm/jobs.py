@@ -25,7 +25,7 @@ from markledger.llm.sharding import assign_shards, shard_of
 from markledger.llm.token_counts import PieceVocabulary, with_token_budget
 from markledger.llm.unigrams import train_unigrams
 from markledger.llm.warc import write_archive
-from markledger.sources.scratch import scratch_folder
+from markledger.sources.scratch import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -109,7 +109,9 @@ def run_shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(sizes, "doc_id", SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    # Sorting reads its input twice, which the texts are spared.
+    placed = assign_shards(materialize(sizes, "sizes"), "doc_id", SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def run_token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
