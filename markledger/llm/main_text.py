@@ -69,14 +69,18 @@ def _examples(html: str) -> Iterator[tuple[tuple[str, str, bool], int]]:
             yield (*feature, at in article and not view.tokens[at].in_furniture), size
 
 
-def learn_weights(pages: DataFrame, html_column: str = "html") -> TokenWeights:
-    """Learn from every page that labels its own article, by an ``<article>`` element or the like.
+def learn_weights(pages: DataFrame, html_column: str = "html", sample_pages: int = 10_000) -> TokenWeights:
+    """Learn from the pages that label their own article, by an ``<article>`` element or the like.
 
     Each such page teaches twice: as it is, and as if it named neither its article nor its furniture. To teach
     the layout of a site that declares nothing, wrap the articles of some of its pages by hand. Other pages and
     null ones are passed over; without any labelled page, the priors apply. One row per zone and kind is
     collected, a few hundred at most.
+
+    Args:
+        sample_pages: A larger table is sampled down to about so many pages, as so few weights need no more.
     """
+    sample = pages.sample(min(sample_pages / max(pages.count(), 1), 1.0), seed=1)
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -88,7 +92,7 @@ def learn_weights(pages: DataFrame, html_column: str = "html") -> TokenWeights:
             columns = [*zip(*counts), tuple(counts.values())]
             yield pa.record_batch([pa.array(column) for column in columns], ["zone", "kind", "label", "size"])
 
-    partial = pages.select(text_of(html_column).alias("text")).mapInArrow(
+    partial = sample.select(text_of(html_column).alias("text")).mapInArrow(
         count_tokens, "zone string, kind string, label boolean, size bigint"
     )
     totals = partial.groupBy("zone", "kind").agg(F.sum(F.col("size") * F.col("label").cast("int")), F.sum("size"))
