@@ -111,9 +111,8 @@ def fingerprint(text: Column | str, settings: OrderMinHash = OrderMinHash()) ->
     return fingerprints(text, settings=settings)[0]
 
 
-def likeness(left: Column | str, right: Column | str, settings: OrderMinHash = OrderMinHash()) -> Column:
+def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of parts in which two fingerprints agree, from 0 to 1. Null if either is null."""
-    left, right = (F.encode(side, "utf-8") for side in (left, right))
-    starts = range(1, settings.parts * PART_DIGITS, PART_DIGITS)
-    agree = F.array(*(F.substring(left, at, PART_DIGITS) == F.substring(right, at, PART_DIGITS) for at in starts))
-    return F.aggregate(agree, F.lit(0), lambda count, same: count + same.cast("int")) / settings.parts
+    parts = (F.regexp_extract_all(side, F.lit("." * PART_DIGITS), 0) for side in (left, right))
+    agreeing = F.array_remove(F.zip_with(*parts, lambda one, other: one == other), False)
+    return F.array_size(agreeing) * PART_DIGITS / F.length(left)

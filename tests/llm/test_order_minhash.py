@@ -37,7 +37,7 @@ def test_fingerprints_follow_the_definition(settings):
 
 def likeness_to_words(spark, texts, settings):
     pairs = documents(spark, texts).withColumn("both", fingerprints("text", F.lit(" ".join(WORDS)), settings=settings))
-    alike = likeness(F.col("both")[0], F.col("both")[1], settings)
+    alike = likeness(F.col("both")[0], F.col("both")[1])
     return [share for _, share in sorted(pairs.select("doc_id", alike).collect())]
 
 
