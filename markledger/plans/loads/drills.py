@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +53,18 @@ class _DyingDatabase(Database):
     """Dies halfway through its first write to a table that is not ``spared``, and cleans nothing up."""
 
     spared: Collection[TableSpec] = ()
-    _death: _WriteDied | None = None
-
-    def append(self, spec: TableSpec, rows: DataFrame, note: Any = None) -> None:
-        if spec not in self.spared:
-            self._death = _WriteDied(spec, note["load"]["batch_no"])
-            rows = rows.where(F.col(spec.id_column) < note["load"]["first_id"] + note["load"]["candidate_rows"] / 2)
-        super().append(spec, rows, note)
+    _dead = False
 
     def _write_files(self, spec: TableSpec, rows: DataFrame, path: str) -> tuple[int, int]:
-        size = super()._write_files(spec, rows, path)
-        if self._death:
-            raise self._death
-        return size
+        if spec in self.spared:
+            return super()._write_files(spec, rows, path)
+        batch_no, first, last = rows.agg(F.min("batch_no"), F.min(spec.id_column), F.max(spec.id_column)).first()
+        super()._write_files(spec, rows.where(F.col(spec.id_column) <= (first + last) // 2), path)
+        self._dead = True
+        raise _WriteDied(spec, batch_no)
 
     def _release(self, spec: TableSpec, claim: Claim) -> None:
-        if not self._death:
+        if not self._dead:
             super()._release(spec, claim)
 
 

@@ -140,20 +140,28 @@ class Database(StoredTables):
             note: Any JSON value. It appears in ``TableState.notes`` together with the rows, or not at all.
         """
         with self._holding(spec):
-            claim, before = self._held[spec.name]
-            folder = self.folder(spec)
-            pending = files.FreshFolder(self.spark, folder.path, "_pending")
-            count, last_id = self._write_files(spec, rows, pending.path)
+            self.prepare(spec, rows)(note)
+
+    def prepare(self, spec: TableSpec, rows: DataFrame) -> Callable[[Any], None]:
+        """Write the files of an append to a held table. Returns the function that publishes them with a note."""
+        folder = self.folder(spec)
+        pending = files.FreshFolder(self.spark, folder.path, "_pending")
+        count, largest = self._write_files(spec, rows, pending.path)
+
+        def publish(note: Any) -> None:
             if not count:
                 pending.remove()
                 return
-            last_id = max(last_id, before.last_id) if before.row_count else last_id
+            claim, before = self._held[spec.name]
+            last_id = max(largest, before.last_id) if before.row_count else largest
             notes = _noted(before, claim.writer, note)
             after = TableState(before.edition, before.writes + 1, before.row_count + count, last_id, notes)
             folder.note_state(pending.path, after)
             self._publish(spec, pending, f"{folder.edition(after.edition)}/{_next_append(before)}", after)
             self.spark.catalog.refreshTable(self._name(spec))
 
+        return publish
+
     def replace(
         self, spec: TableSpec, rows: DataFrame, note: Any = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
@@ -252,8 +260,11 @@ class DryRun(StoredTables):
     def writing(self, writer: str, *specs: TableSpec) -> AbstractContextManager:
         return nullcontext()
 
-    def append(self, spec: TableSpec, rows: DataFrame, note: Any = None) -> None:
-        self._extended[spec.name] = self.read(spec).union(rows.select(*spec.schema.names))
+    def prepare(self, spec: TableSpec, rows: DataFrame) -> Callable[[Any], None]:
+        def publish(note: Any) -> None:
+            self._extended[spec.name] = self.read(spec).union(rows.select(*spec.schema.names))
+
+        return publish
 
 
 def table_size(rows: DataFrame, spec: TableSpec) -> tuple[int, int]:
