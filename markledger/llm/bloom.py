@@ -48,15 +48,17 @@ def might_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def map_wanted_texts(
     texts: DataFrame, wanted: DataFrame, compute: Callable[[pa.Array], pa.Array], name: str, data_type: str
 ) -> DataFrame:
-    """``doc_id`` and a column computed from ``text``, for every ``doc_id`` of ``wanted`` and a few others.
+    """Replace ``text`` by a column computed from it, for every ``doc_id`` of ``wanted`` and a few others.
 
     This spares shuffling the texts in order to join them with the ids.
     """
     ids = broadcast_filter(wanted.select(F.xxhash64("doc_id")))
+    carried = dict(texts.drop("text").dtypes)
+    columns = ", ".join(map(" ".join, [*carried.items(), (name, data_type)]))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(might_hold(ids.value, batch["id_hash"].to_numpy())) for batch in batches)
         for batch in small_batches(chosen):
-            yield pa.record_batch([batch["doc_id"], compute(batch["text"])], ["doc_id", name])
+            yield batch.select([*carried]).append_column(name, compute(batch["text"]))
 
-    return texts.withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(apply, f"doc_id bigint, {name} {data_type}")
+    return texts.withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(apply, columns)

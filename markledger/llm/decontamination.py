@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm.arrays import Ragged, mix, small_batches, window_hashes
 from markledger.llm.bloom import broadcast_filter, might_hold
-from markledger.llm.frames import ids_and_texts, match_ids
+from markledger.llm.frames import ROW_KEY, ids_and_texts, match_rows, text_hash
 from markledger.llm.tiling import Tile, greedy_tiles
 from markledger.llm.words import Words, between, starts_window
 from markledger.operators.joins import HotKeys, lookup
@@ -31,6 +31,7 @@ from markledger.sources.scratch import materialize
 
 _TILES = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
 _TILES_TYPE = "array<struct<item_start: int, doc_start: int, length: int>>"
+_EXCERPT_ARRAYS = ("words", "positions", "seeds")
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,31 @@ def find_contamination(
     ``min_match`` words. A repeated row on either side is reported again, a null id is reported as null, other
     columns are ignored, and an empty table on either side gives no rows.
     """
+    return _matches(ids_and_texts(docs, id_column, text_column), benchmark, tiling).drop("text_hash")
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tiling: Tiling = Tiling(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows, with all their columns unchanged, in which ``find_contamination`` finds no item.
+
+    Each row is judged by its own text, also if it has no id or shares its id with another text.
+    """
+    # Null matches nothing in a join. Any id can stand in for it, since equal texts fare alike.
+    found = _matches(ids_and_texts(docs, id_column, text_column).fillna({"doc_id": 0}), benchmark, tiling)
+    contaminated = materialize(found.select(*ROW_KEY).distinct(), "contaminated")
+    doc_id = F.coalesce(F.col(id_column).cast("bigint"), F.lit(0))
+    return match_rows(docs, doc_id, text_column, contaminated, "left_anti")
+
+
+def _matches(texts: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     items = _items(benchmark, tiling)
     item_seeds = items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
-    excerpts = _excerpts(ids_and_texts(docs, id_column, text_column), items, item_seeds, tiling.min_match)
+    excerpts = _excerpts(texts, items, item_seeds, tiling.min_match)
     pairs = materialize(_promising_pairs(excerpts, item_seeds, tiling.min_match), "pairs")
 
     with_item = lookup(pairs, items.select("item", "item_id", "needed", F.col("words").alias("item_text")), "item")
@@ -72,7 +95,7 @@ def find_contamination(
     tiled = with_both.withColumn("tiles", tile("item_text", "words", "positions"))
     covered = F.aggregate("tiles", F.lit(0), lambda total, found: total + found["length"])
     return tiled.where(covered >= F.col("needed")).select(
-        "doc_id",
+        *ROW_KEY,
         "item_id",
         F.size("item_text").alias("item_words"),
         covered.alias("covered_words"),
@@ -81,25 +104,6 @@ def find_contamination(
     )
 
 
-def decontaminate(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    tiling: Tiling = Tiling(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """The rows, with all their columns unchanged, in which ``find_contamination`` finds no item.
-
-    Rows without an id are judged by their text like any other.
-    """
-    # A hash of the text stands in for a missing id.
-    key = F.coalesce(F.col(id_column).cast("bigint"), F.xxhash64(text_column))
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    found = find_contamination(docs.select(key.alias("doc_id"), F.col(text_column).alias("text")), benchmark, tiling)
-    contaminated = materialize(found.select("doc_id").distinct(), "contaminated")
-    return match_ids(keyed, "key", contaminated, "left_anti").select("row.*")
-
-
 def _words_and_seeds(texts: pa.Array, min_match: int) -> tuple[Ragged, Ragged, np.ndarray]:
     """The word hashes, the hash of the seed that starts at each word, and whether a whole seed does."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
@@ -139,10 +143,11 @@ def _excerpts(docs: DataFrame, items: DataFrame, item_seeds: DataFrame, min_matc
             within[np.add.outer(np.flatnonzero(shared), np.arange(min_match))] = True
             positions = Ragged(words.positions, words.offsets)
             kept = [part.to_arrow() for part in (words.where(within), positions.where(within), seeds.where(shared))]
-            excerpts = pa.record_batch([batch["doc_id"], *kept], ["doc_id", "words", "positions", "seeds"])
+            excerpts = pa.record_batch([*batch.select(ROW_KEY).columns, *kept], [*ROW_KEY, *_EXCERPT_ARRAYS])
             yield excerpts.filter(words.sums(within) >= fewest)
 
-    excerpts = docs.mapInArrow(cut, "doc_id bigint, words array<bigint>, positions array<bigint>, seeds array<bigint>")
+    arrays = ", ".join(f"{name} array<bigint>" for name in _EXCERPT_ARRAYS)
+    excerpts = docs.select("*", text_hash("text")).mapInArrow(cut, f"doc_id bigint, text_hash bigint, {arrays}")
     return materialize(excerpts.withColumn("excerpt", F.monotonically_increasing_id()), "excerpts")
 
 

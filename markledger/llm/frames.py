@@ -13,12 +13,19 @@ from markledger.operators.joins import HotKeys, lookup
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+# What tells rows apart, even where one id names several texts.
+ROW_KEY = ("doc_id", "text_hash")
+
 
 def text_of(column: Column | str) -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def text_hash(column: Column | str) -> Column:
+    return F.xxhash64(text_of(column)).alias("text_hash")
+
+
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
@@ -36,9 +43,9 @@ def map_texts(column: Column | str, start_kernel: Callable[[], Kernel], returns:
     return F.arrow_udf(apply, returns)(text_of(column))
 
 
-def match_ids(docs: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
-    """The unchanged rows whose id is (``left_semi``) or is not (``left_anti``) among the ``doc_id`` of ``ids``."""
-    doc_id = F.col(id_column).cast("bigint").alias("doc_id")
-    wrapped = docs.select(doc_id, F.struct("*").alias("row"))
-    hot = HotKeys(docs.select(doc_id), "doc_id")
-    return lookup(wrapped, ids.select("doc_id"), "doc_id", how, hot=hot).select("row.*")
+def match_rows(
+    docs: DataFrame, doc_id: Column, text_column: str, keys: DataFrame, how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The unchanged rows whose ``ROW_KEY`` is (``left_semi``) or is not (``left_anti``) among ``keys``."""
+    wrapped = docs.select(doc_id.cast("bigint").alias("doc_id"), text_hash(text_column), F.struct("*").alias("row"))
+    return lookup(wrapped, keys.select(*ROW_KEY), ROW_KEY, how, hot=hot).select("row.*")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from xxhash import xxh3_128_digest
 
 from markledger.llm.arrays import Ragged, mix, odd_multipliers, small_batches
 from markledger.llm.bloom import map_wanted_texts
-from markledger.llm.frames import ids_and_texts, match_ids
+from markledger.llm.frames import ROW_KEY, ids_and_texts, match_rows, text_hash
 from markledger.llm.set_links import neighbourhoods, verified_links
 from markledger.llm.words import lower_case_words, shingles
 from markledger.operators.components import connected_components
-from markledger.operators.joins import lookup
+from markledger.operators.joins import HotKeys, lookup
 from markledger.sources.scratch import materialize, materialize_outcome
 
 
@@ -82,12 +83,17 @@ def near_duplicate_groups(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links reach) and ``kept``.
 
     Words are the runs between ASCII white space, with A-Z lower-cased, over the whole text. A text with fewer
-    words than a shingle is one shingle. A null text, or one without words, is linked with nothing. An id must
-    name one text; a repeated row gets the same answer again. A row without an id is linked with nothing, has
-    no component and is kept. Other columns are ignored, and no rows give no rows.
+    words than a shingle is one shingle. A null text, or one without words, is linked with nothing. A repeated
+    row gets the same answer again, and texts that share an id are each linked on their own. A row without an
+    id is linked with nothing, has no component and is kept. Other columns are ignored, and no rows give no rows.
     """
-    texts = ids_and_texts(docs, id_column, text_column)
-    return materialize_outcome(docs.sparkSession, "near-duplicates", lambda: _groups(texts, settings))
+    component_id = F.col("lowest.doc_id")
+    return _grouped_rows(docs, settings, id_column, text_column).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(
@@ -96,39 +102,53 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns unchanged, and a repeated one once."""
-    groups = near_duplicate_groups(docs, settings, id_column, text_column).where(F.col("doc_id").isNotNull())
-    by_id = groups.groupBy("doc_id", "kept").count()
-    surplus = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "surplus")
-    single = match_ids(docs, id_column, surplus, "left_anti")
-    repeated = surplus.where("kept")
+    """One row of each group of ``near_duplicate_groups``, with all its columns unchanged: that of the lowest id.
+
+    If texts of a group tie in their id, a hash of the text decides. A repeated row stays once, unless it has
+    no id. Texts that share nothing but their id all stay.
+    """
+    rows = _grouped_rows(docs, settings, id_column, text_column)
+    kept = (F.struct(*ROW_KEY) == F.col("lowest")).alias("kept")
+    counted = rows.where(F.col("doc_id").isNotNull()).groupBy(*ROW_KEY, kept).count()
+    surplus = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "surplus")
+    matching = partial(match_rows, docs, F.col(id_column), text_column, hot=HotKeys(rows, ROW_KEY))
+    single, repeated = matching(surplus, "left_anti"), surplus.where("kept")
     if repeated.isEmpty():
         return single
-    return single.unionByName(match_ids(docs, id_column, repeated, "left_semi").dropDuplicates([id_column]))
+    return single.unionByName(matching(repeated, "left_semi").dropDuplicates([id_column, text_column]))
+
+
+def _grouped_rows(docs: DataFrame, settings: TensoredMinHash, id_column: str, text_column: str) -> DataFrame:
+    """Each row's key, the ``size`` of its set and the ``lowest`` key of its group."""
+    texts = ids_and_texts(docs, id_column, text_column).select("*", text_hash("text"))
+    return materialize_outcome(docs.sparkSession, "near-duplicates", lambda: _groups(texts, settings))
 
 
 def _groups(texts: DataFrame, settings: TensoredMinHash) -> DataFrame:
     signatures = materialize(_signatures(texts, settings), "signatures")
+    key, has_id = F.struct(*ROW_KEY), F.col("doc_id").isNotNull()
     # However many copies a text has, one of them stands for all.
     originals = materialize(
-        signatures.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        signatures.where(has_id & (F.col("size") > 0))
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("halves").alias("halves")),
+        .agg(F.min(key).alias("key"), F.first("size").alias("size"), F.first("halves").alias("halves"))
+        .withColumn("set_id", F.monotonically_increasing_id()),
         "originals",
     )
     members = neighbourhoods(_table_keys(originals))
-    links = verified_links(members, _sets(texts, members, settings), settings.similarity_percent)
-    components = connected_components(links, "doc_id", "linked_id").withColumnRenamed("node", "doc_id")
+    links = verified_links(members, _sets(texts, originals, members, settings), settings.similarity_percent)
+    lowest = F.coalesce(F.when(has_id, F.col("lowest")), key).alias("lowest")
+    rows = lookup(signatures.drop("halves"), _lowest_keys(originals, links), "set_key", "left")
+    return rows.select(*ROW_KEY, "size", lowest)
 
-    lowest = F.coalesce("component", "doc_id").alias("lowest")
-    by_set = originals.join(components, "doc_id", "left").select("set_key", lowest)
-    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-    return lookup(signatures.drop("halves"), by_set, "set_key", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+
+def _lowest_keys(originals: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``set_key`` with the ``lowest`` row key that links reach from it."""
+    components = connected_components(links, "set_id", "linked_id").withColumnRenamed("node", "set_id")
+    group = F.coalesce("component", "set_id").alias("group")
+    grouped = materialize(originals.join(components, "set_id", "left").select("set_key", "key", group), "grouped")
+    lowest = grouped.groupBy("group").agg(F.min("key").alias("lowest"))
+    return materialize(lookup(grouped, lowest, "group").select("set_key", "lowest"), "lowest")
 
 
 def _signatures(texts: DataFrame, settings: TensoredMinHash) -> DataFrame:
@@ -136,10 +156,10 @@ def _signatures(texts: DataFrame, settings: TensoredMinHash) -> DataFrame:
         for batch in small_batches(batches):
             sets = settings.shingle_sets(batch["text"])
             set_keys = pa.array([xxh3_128_digest(sets[row]) for row in range(len(sets))], pa.binary())
-            columns = [batch["doc_id"], sets.lengths, set_keys, settings.half_keys(sets).to_arrow()]
-            yield pa.record_batch(columns, ["doc_id", "size", "set_key", "halves"])
+            columns = [*batch.select(ROW_KEY).columns, sets.lengths, set_keys, settings.half_keys(sets).to_arrow()]
+            yield pa.record_batch(columns, [*ROW_KEY, "size", "set_key", "halves"])
 
-    return texts.mapInArrow(sign, "doc_id bigint, size bigint, set_key binary, halves array<bigint>")
+    return texts.mapInArrow(sign, "doc_id bigint, text_hash bigint, size bigint, set_key binary, halves array<bigint>")
 
 
 def _table_keys(originals: DataFrame) -> DataFrame:
@@ -148,12 +168,12 @@ def _table_keys(originals: DataFrame) -> DataFrame:
     A half goes by the set of its holders from here on. Two near copies share many halves, but those all have
     the same holders, and so make one table key instead of hundreds.
     """
-    halves = originals.select("doc_id", "size", F.explode("halves").alias("half"))
-    held = halves.groupBy("half").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
+    halves = originals.select("set_id", "size", F.explode("halves").alias("half"))
+    held = halves.groupBy("half").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("set_id")).alias("holders"))
     shared = materialize(held.where(F.col("count") > 1), "shared-halves")
 
     in_first = F.col("half").bitwiseAND(1) == 0
-    collections = lookup(halves, shared, "half").groupBy("doc_id", "size").agg(
+    collections = lookup(halves, shared, "half").groupBy("set_id", "size").agg(
         F.collect_set(F.when(in_first, F.col("holders"))).alias("firsts"),
         F.collect_set(F.when(~in_first, F.col("holders"))).alias("seconds"),
         F.sum("count").alias("centrality"),
@@ -161,13 +181,15 @@ def _table_keys(originals: DataFrame) -> DataFrame:
     paired = materialize(collections.where((F.size("firsts") > 0) & (F.size("seconds") > 0)), "collections")
     keys = F.transform("firsts", lambda first: F.transform("seconds", lambda second: F.xxhash64(first, second)))
     return paired.select(
-        F.explode(F.flatten(keys)).alias("bucket"), F.col("doc_id").alias("name"), "centrality", "doc_id", "size"
+        F.explode(F.flatten(keys)).alias("bucket"), F.col("set_id").alias("name"), "centrality", "set_id", "size"
     )
 
 
-def _sets(texts: DataFrame, members: DataFrame, settings: TensoredMinHash) -> DataFrame:
+def _sets(texts: DataFrame, originals: DataFrame, members: DataFrame, settings: TensoredMinHash) -> DataFrame:
     """The full shingle sets of the candidates. Making them again is cheaper than storing those of all texts."""
+    candidates = materialize(originals.select("set_id", "key.*").join(members, "set_id", "left_semi"), "candidates")
     sets = map_wanted_texts(
-        texts, members, lambda chosen: settings.shingle_sets(chosen).to_arrow(), "elements", "array<bigint>"
+        texts, candidates, lambda chosen: settings.shingle_sets(chosen).to_arrow(), "elements", "array<bigint>"
     )
-    return materialize(sets.dropDuplicates(["doc_id"]), "sets")
+    numbered = sets.dropDuplicates([*ROW_KEY]).join(candidates, [*ROW_KEY])
+    return materialize(numbered.select("set_id", "elements"), "sets")

@@ -39,11 +39,11 @@ def neighbourhoods(buckets: DataFrame) -> DataFrame:
 
 
 def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``doc_id``, ``linked_id``) that connect what the similar pairs within neighbourhoods connect.
+    """Links (``set_id``, ``linked_id``) that connect what the similar pairs within neighbourhoods connect.
 
     Args:
-        members: ``neighbourhood``, which is the id of its head, ``doc_id`` and the ``size`` of its set.
-        sets: One row of ``doc_id`` and distinct ``elements`` for each member.
+        members: ``neighbourhood``, which is the id of its head, ``set_id`` and the ``size`` of its set.
+        sets: One row of ``set_id`` and distinct ``elements`` for each member.
         percent: The least Jaccard similarity of a link.
     """
     extents = members.groupBy("neighbourhood").agg(_blocks(F.lit(True)).alias("blocks"))
@@ -53,7 +53,7 @@ def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
         return _compare_blocks(ordinary, sets, percent)
 
     compared = _against_head(lookup(members, crowded, "neighbourhood"), crowded, sets, percent)
-    to_heads = compared.where("core").select("doc_id", F.col("neighbourhood").alias("linked_id"))
+    to_heads = compared.where("core").select("set_id", F.col("neighbourhood").alias("linked_id"))
     regrouped = neighbourhoods(materialize(_prefix_buckets(compared, percent), "prefixes"))
     return to_heads.union(_compare_blocks(ordinary.unionByName(regrouped), sets, percent))
 
@@ -71,12 +71,12 @@ def _similar(common: Column | np.ndarray, sizes: Column | np.ndarray, percent: i
 
 def _against_head(crowd: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each member with its ``own`` elements, which the head lacks, and whether it is in the ``core``."""
-    head_sets = sets.select(F.col("doc_id").alias("neighbourhood"), F.col("elements").alias("head_elements"))
+    head_sets = sets.select(F.col("set_id").alias("neighbourhood"), F.col("elements").alias("head_elements"))
     head_sets = materialize(head_sets.join(crowded, "neighbourhood", "left_semi"), "head-sets")
-    both = lookup(crowd.join(sets, "doc_id"), head_sets, "neighbourhood", hot=HotKeys(crowd, "neighbourhood"))
+    both = lookup(crowd.join(sets, "set_id"), head_sets, "neighbourhood", hot=HotKeys(crowd, "neighbourhood"))
     core = _similar(F.col("size") - F.size("own"), F.col("size") + F.size("head_elements"), percent)
     compared = both.withColumn("own", F.array_except("elements", "head_elements"))
-    return materialize(compared.select("neighbourhood", "doc_id", "size", "own", core.alias("core")), "compared")
+    return materialize(compared.select("neighbourhood", "set_id", "size", "own", core.alias("core")), "compared")
 
 
 def _prefix_buckets(compared: DataFrame, percent: int) -> DataFrame:
@@ -87,7 +87,7 @@ def _prefix_buckets(compared: DataFrame, percent: int) -> DataFrame:
     Otherwise the two have nothing in common but what the head has too, and that alone must be enough.
     """
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    member = ["neighbourhood", "doc_id", "size", "core"]
+    member = ["neighbourhood", "set_id", "size", "core"]
 
     own = compared.select(*member, F.size("own").alias("own_count"), F.explode("own").alias("element"))
     own = own.withColumn("bucket", F.xxhash64("neighbourhood", "element")).drop("element")
@@ -103,13 +103,13 @@ def _prefix_buckets(compared: DataFrame, percent: int) -> DataFrame:
         _similar(F.col("common"), F.col("size") + F.col("smallest"), percent)
     )
     return by_own.union(by_head.select(*member, F.xxhash64("neighbourhood"))).select(
-        "bucket", F.xxhash64("neighbourhood", "doc_id").alias("name"), F.lit(0).alias("centrality"), *member[1:]
+        "bucket", F.xxhash64("neighbourhood", "set_id").alias("name"), F.lit(0).alias("centrality"), *member[1:]
     )
 
 
 def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Let every two blocks of a neighbourhood meet, except two of its core. Most have a single block."""
-    core, outer, inner, draw = F.col("core"), F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    core, outer, inner, draw = F.col("core"), F.col("outer"), F.col("inner"), F.xxhash64("set_id")
     counts = members.groupBy("neighbourhood").agg(_blocks(~core).alias("outer"), _blocks(core).alias("inner"))
     met = (
         lookup(members, materialize(counts.where(outer > 0), "blocks"), "neighbourhood")
@@ -121,18 +121,18 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         "neighbourhood",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        "doc_id",
+        "set_id",
         "core",
     )
-    filled = lookup(cells, sets, "doc_id", hot=HotKeys(members, "doc_id"))
+    filled = lookup(cells, sets, "set_id", hot=HotKeys(members, "set_id"))
     return filled.groupBy("neighbourhood", "low", "high").applyInArrow(
-        lambda cell: _connect(cell, percent), "doc_id bigint, linked_id bigint"
+        lambda cell: _connect(cell, percent), "set_id bigint, linked_id bigint"
     )
 
 
 def _connect(cell: pa.Table, percent: int) -> pa.Table:
     """Link each member to the lowest id that it reaches. A member that has been reached is not tested again."""
-    ids, sets = cell["doc_id"].to_numpy(), Ragged.of_lists(cell["elements"].combine_chunks())
+    ids, sets = cell["set_id"].to_numpy(), Ragged.of_lists(cell["elements"].combine_chunks())
     sizes, bits = sets.lengths, _shared_element_bits(sets)
     core = cell["core"].to_numpy()
     waiting = np.flatnonzero(~core & _similar(np.bitwise_count(bits).sum(axis=1), sizes + sizes.min(), percent))
@@ -150,7 +150,7 @@ def _connect(cell: pa.Table, percent: int) -> pa.Table:
             waiting = waiting[~linked]
         lowest[reached] = ids[reached].min()
         reached = []
-    return pa.table({"doc_id": ids, "linked_id": lowest}).filter(lowest != ids)
+    return pa.table({"set_id": ids, "linked_id": lowest}).filter(lowest != ids)
 
 
 def _shared_element_bits(sets: Ragged) -> np.ndarray:

@@ -82,7 +82,7 @@ def test_pruning_loses_no_pair_when_phrases_are_common(spark, as_if_large, tilin
 
 def test_odd_rows_stay_and_leaks_go(spark):
     leak = " ".join(ITEM)
-    clean = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "a")]
+    clean = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "a"), (50, "only the id of a leak")]
     docs = with_clashing_columns(documents(spark, [*clean, (50, leak), (50, leak), (None, leak)]))
     items = benchmark_of(spark, [(1, None), (2, ""), (3, "two words"), (None, leak), (None, leak)])
     kept = decontaminate(docs, with_clashing_columns(items))

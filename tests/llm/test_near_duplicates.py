@@ -71,6 +71,16 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [rows[1], *rows[5:]])
 
 
+def test_texts_that_share_an_id_are_linked_on_their_own(spark):
+    chance = random.Random(9)
+    first, second, third, fourth = (" ".join(random_words(chance, 60)) for _ in range(4))
+    rows = [(1, first), (2, second), (7, f"{first} x"), (7, f"{second} x"), (7, third), (8, fourth), (8, f"{fourth} x")]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups.collect(), [(1, 1), (2, 2), (7, 1), (7, 2), (7, 7), (8, 8), (8, 8)])
+    kept = [(no, text.removesuffix(" x")) for no, text in drop_near_duplicates(documents(spark, rows)).collect()]
+    assert_same_rows(kept, [(1, first), (2, second), (7, third), (8, fourth)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
