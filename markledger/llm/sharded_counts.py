@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from markledger.llm.arrays import Ragged, mix, run_starts, small_batches
 from markledger.llm.frames import ids_and_texts, text_of
+from markledger.operators.joins import lookup
 from markledger.operators.sizing import partitions_for
 from markledger.sources.scratch import materialize
 
@@ -181,14 +182,28 @@ def score_documents(
     Whole texts are scored, and null as the empty text. Rows with a null id and repeated rows are scored like
     any other. Other columns are ignored, and no rows give no rows.
     """
-    texts = ids_and_texts(docs, id_column, text_column)
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    block_count = max(math.ceil(text_bytes / BLOCK_BYTES), partitions_for(docs))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), block_count)).groupBy("block")
+    texts = ids_and_texts(docs, id_column, text_column).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    sizes = texts.groupBy("row_hash").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text") + 1).alias("bytes"))
+    overfills = (F.col("rows") > 1) & (F.col("bytes") > BLOCK_BYTES)
+    text_bytes, any_overfills = sizes.agg(F.sum("bytes"), F.bool_or(overfills)).first()
+    block_count = max(math.ceil((text_bytes or 0) / BLOCK_BYTES), partitions_for(docs))
+    if not any_overfills:
+        return _score_blocks(texts, models, block_count).drop("row_hash")
+
+    # All copies of a row fall into one block. Where they would overfill it, one is scored for them all.
+    frequent = materialize(sizes.where(overfills).select("row_hash"), "frequent-rows")
+    others, copies = (lookup(texts, frequent, "row_hash", how) for how in ("left_anti", "left_semi"))
+    once = materialize(_score_blocks(copies.distinct(), models, block_count), "frequent-scores")
+    repeated = lookup(copies.select("row_hash"), once, "row_hash")
+    return _score_blocks(others, models, block_count).unionByName(repeated).drop("row_hash")
+
+
+def _score_blocks(texts: DataFrame, models: Sequence[CountModel], block_count: int) -> DataFrame:
+    blocks = texts.withColumn("block", F.pmod("row_hash", block_count)).groupBy("block")
     # Tasks get the parts of the models that are not tables.
     events, shards = [model.counts.events for model in models], [model.counts.shards for model in models]
     scorings = [model.scoring for model in models]
-    columns = ", ".join(["doc_id bigint", *(scoring.columns for scoring in scorings)])
+    columns = ", ".join(["doc_id bigint, row_hash bigint", *(scoring.columns for scoring in scorings)])
     names = StructType.fromDDL(columns).names
 
     def ask(block: pa.Table) -> pa.Table:
@@ -202,7 +217,7 @@ def score_documents(
         return pa.table(_batch(questions, pa.schema(types)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = [block["doc_id"]]
+        found = [block["doc_id"], block["row_hash"]]
         for no, (counted, scoring) in enumerate(zip(events, scorings)):
             own = answers.filter(answers["model"].to_numpy() == no).to_pydict()
             known = _Answers(unpack(own["keys"], np.uint64), unpack(own["answers"], scoring.answer_type))

@@ -86,6 +86,24 @@ def test_odd_rows(spark):
     assert_scores({row["doc_id"]: row for row in scores}, ODD_TEXTS[::2], dict(rows), 5)
 
 
+def test_a_row_whose_copies_would_overfill_a_block_is_scored_once(spark, as_if_large, monkeypatch):
+    scored, score_blocks = [], sharded_counts._score_blocks
+
+    def counting(texts, *others):
+        scored.append(texts.count())
+        return score_blocks(texts, *others)
+
+    monkeypatch.setattr(sharded_counts, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(sharded_counts, "_score_blocks", counting)
+    rows = [(1, "the same row")] * 300 + [(None, None)] * 600 + [(2, "a rare row")] * 2 + [(3, "a long row " * 60)]
+    training = documents(spark, ["the row"])
+    models = [train_unigrams(training), train_ppm(training)]
+    scores = score_documents(documents(spark, rows), models).toArrow().to_pylist()
+    assert scored == [2, 3]
+    assert Counter(row["doc_id"] for row in scores) == Counter(no for no, _ in rows)
+    assert_scores({row["doc_id"]: row for row in scores}, ["the row"], dict(rows), 5)
+
+
 def test_empty_tables(spark):
     models = [train_unigrams(documents(spark, [])), train_ppm(documents(spark, []))]
     assert score_documents(documents(spark, []), models).collect() == []
