@@ -9,26 +9,33 @@ Counts do not rise steadily: one more character can merge three tokens into one.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from markledger.llm.arrays import Ragged
+from markledger.llm.arrays import Ragged, run_starts
 from markledger.llm.frames import map_texts, text_of
 from markledger.llm.merging import Memo, merge_symbols
 
 # How a model spells a space.
 _SPACE_MARK = "▁"
-_WORDS = re.compile(" *[^ ]+| +")
 # Characters that a model would change if it normalised, or count otherwise if it had no byte fallback.
 _PROBE = "  Two\t\nlines ﬁ Ａ e\u0301 \U00020000\U00020001 "
+# No code point has this value. It stands between words.
+_GAP = 0x110000
+# Once fewer words than these are unfinished, a loop is faster than arrays. It takes a stretch of them at a time.
+_FEW_WORDS = 256
+_STRETCH = 1 << 14
+# A prime, so that pairs of tokens spread evenly.
+_VERDICT_SLOTS = 1_048_573
 
 
 @dataclass(frozen=True)
@@ -62,42 +69,120 @@ class PieceVocabulary:
         return vocabulary
 
 
+class _PieceFinder:
+    """A trie of the pieces read backwards. A token goes by the number of its node; node 0 is the empty one."""
+
+    def __init__(self, pieces: frozenset[str]):
+        endings = {piece[start:] for piece in pieces for start in range(len(piece) + 1)}
+        self.spellings = sorted(endings.union(*pieces), key=len)
+        self.lengths = np.array([*map(len, self.spellings)])
+        self.is_piece = np.array([spelling in pieces for spelling in self.spellings])
+        node_of = {spelling: node for node, spelling in enumerate(self.spellings)}
+        self._edges = pd.Index([node_of[ending[1:]] * (_GAP + 1) + ord(ending[0]) for ending in self.spellings[1:]])
+
+    def prepend(self, points: np.ndarray, nodes: np.ndarray | int = 0) -> np.ndarray:
+        """The nodes with one more character in front, or 0 where no piece ends like that."""
+        return self._edges.get_indexer(nodes * np.int64(_GAP + 1) + points) + 1
+
+    def ending_at(self, points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and token of every piece of two characters or more that ends at one of the places."""
+        found, nodes, back = [], self.prepend(points[ends]), 1
+        while len(ends):
+            alive = np.flatnonzero(nodes)
+            ends = ends[alive]
+            nodes, back = self.prepend(points[ends - back], nodes[alive]), back + 1
+            whole = np.flatnonzero(self.is_piece[nodes])
+            found.append((ends[whole], nodes[whole]))
+        places, tokens = zip(*found)
+        return np.concatenate(places), np.concatenate(tokens)
+
+
 class PrefixCounter:
-    """Counts within one task. No piece spans two words, so each different word is worked out once."""
+    """Counts within one task. No piece spans two words, so the different words of a slice advance side by side."""
 
     def __init__(self, vocabulary: PieceVocabulary):
-        self._pieces = vocabulary.pieces
-        self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(len(piece) + 1)}
-        self._fit = Memo(lambda pair: merge_symbols("".join(pair), vocabulary.ranks)[-1] == pair[1])
-        self._known = Memo(self._steps)
-
-    def _steps(self, word: str) -> bytes:
-        """By how much each character of a word changes the count."""
-        pieces, beginnings, fit = self._pieces, self._beginnings, self._fit
-        last_tokens, counts, steps, earliest = [""], [0], array("h"), 0
-        for end, character in enumerate(word, 1):
-            while word[earliest:end] not in beginnings:
-                earliest += 1
-            for start in range(earliest, end - 1):
-                token = word[start:end]
-                if token in pieces and fit[last_tokens[start], token]:
-                    count = counts[start] + 1
-                    break
-            else:
-                token = character
-                count = counts[-1] + (1 if token in pieces else len(token.encode()))
-            steps.append(count - counts[-1])
-            counts.append(count)
-            last_tokens.append(token)
-        return steps.tobytes()
+        self._finder = _PieceFinder(vocabulary.pieces)
+        self._fits = Memo(partial(_can_follow, self._finder.spellings, vocabulary.ranks))
+        self._verdicts = np.zeros(_VERDICT_SLOTS, np.int64)
 
     def counts(self, text: str) -> np.ndarray:
         """Element ``i`` is the number of tokens of ``text[:i]``."""
+        return self.tables(pa.array([text]))[0]
+
+    def tables(self, texts: pa.Array) -> Ragged:
+        """The ``counts`` of each text."""
         # The model puts a space before every text but the empty one.
-        words = _WORDS.findall(" " + text.replace(_SPACE_MARK, " "))
-        counts = np.cumsum(np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int16), dtype=np.int32)
-        counts[0] = 0
-        return counts
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
+        words = _words(spaced).dictionary_encode()
+        steps = self._steps(words.dictionary).to_arrow().take(words.indices).flatten().to_numpy()
+        totals = Ragged.of_lengths(np.cumsum(steps, dtype=np.int32), pc.utf8_length(spaced).to_numpy())
+        firsts = totals.offsets[:-1]
+        counts = totals.values - np.repeat(totals.values[firsts] - steps[firsts], totals.lengths)
+        counts[firsts] = 0
+        return Ragged(counts, totals.offsets)
+
+    def _steps(self, words: pa.Array) -> Ragged:
+        """By how much each character of each word changes the count."""
+        joined = Ragged.of_bytes(words).values.tobytes().decode().encode("utf-32-le")
+        characters = Ragged.of_lengths(np.frombuffer(joined, "<i4"), pc.utf8_length(words).to_numpy())
+        points = np.insert(characters.values, characters.offsets, _GAP)
+        gaps = np.flatnonzero(points == _GAP)
+        last = self._last_tokens(points, gaps)
+
+        utf8_bytes = np.int32(1) + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+        counts = np.where(self._finder.is_piece[last], 1, utf8_bytes)
+        previous = np.arange(len(points)) - np.maximum(self._finder.lengths, 1)[last]
+        counts[gaps] = previous[gaps] = 0
+        # Each pass doubles the number of tokens by which a prefix has been traced back.
+        while previous.any():
+            counts += counts[previous]
+            previous = previous[previous]
+        return Ragged(np.diff(counts)[points[1:] != _GAP], characters.offsets)
+
+    def _last_tokens(self, points: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """The last token of every prefix of every word: the piece that fits there, or else the last character."""
+        finder, last = self._finder, self._finder.prepend(points)
+        ends, open_places = gaps[:-1] + 1, points != _GAP
+        while len(ends) >= _FEW_WORDS:
+            places, tokens = finder.ending_at(points, ends)
+            fitting = self._fitting(last[places - finder.lengths[tokens]], tokens)
+            last[places[fitting]], open_places[ends] = tokens[fitting], False
+            ends = ends[open_places[ends + 1]] + 1
+
+        rest = np.flatnonzero(open_places)
+        for start in range(0, len(rest), _STRETCH):
+            places, tokens = finder.ending_at(points, rest[start : start + _STRETCH])
+            in_order = np.array([places, places - finder.lengths[tokens], tokens])[:, np.argsort(places)]
+            for place, before, token in zip(*in_order.tolist()):
+                if self._fits[last.item(before), token]:
+                    last[place] = token
+        return last
+
+    def _fitting(self, earlier: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Where a token can follow the earlier one. A slot holds its latest pair, and the answer as lowest bit."""
+        pairs = earlier * len(self._finder.spellings) + tokens
+        slots = pairs % _VERDICT_SLOTS
+        verdicts = self._verdicts[slots]
+        missed = np.flatnonzero(verdicts >> 1 != pairs)
+        answers = map(self._fits.__getitem__, zip(earlier[missed].tolist(), tokens[missed].tolist()))
+        self._verdicts[slots[missed]] = verdicts[missed] = pairs[missed] << 1 | np.fromiter(answers, bool)
+        return np.flatnonzero(verdicts & 1)
+
+
+def _can_follow(spellings: list[str], ranks: dict[tuple[str, str], int], pair: tuple[int, int]) -> bool:
+    """Whether two tokens are the encoding of what they spell."""
+    earlier, later = spellings[pair[0]], spellings[pair[1]]
+    return merge_symbols(earlier + later, ranks)[-1] == later
+
+
+def _words(texts: pa.Array) -> pa.Array:
+    """The words of all the texts in order, each with the spaces before it. No text may be empty."""
+    data = Ragged.of_bytes(texts)
+    is_space = data.values == ord(" ")
+    starts = is_space & run_starts(is_space)
+    starts[data.offsets[:-1]] = True
+    bounds = np.append(np.flatnonzero(starts), len(starts))
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data.values))
 
 
 def _from_counts(
@@ -108,12 +193,7 @@ def _from_counts(
 
     def start() -> Callable[[pa.Array], pa.Array]:
         counter = PrefixCounter(PieceVocabulary(**shared.value))
-
-        def count(texts: pa.Array) -> pa.Array:
-            tables = [counter.counts(text) for text in texts.to_pylist()]
-            return answer(Ragged.of_lengths(np.concatenate(tables), [*map(len, tables)]))
-
-        return count
+        return lambda texts: answer(counter.tables(texts))
 
     return map_texts(text_column, start, returns)
 

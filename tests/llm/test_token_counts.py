@@ -1,5 +1,8 @@
 """Prefix counts, against encoding every prefix with SentencePiece."""
 
+import random
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +49,22 @@ def test_runs_whose_merges_tie(counter, count, character):
     assert counter.counts(text).tolist() == [count(text[:end]) for end in range(len(text) + 1)]
 
 
+def test_many_texts_at_once_have_the_counts_of_their_own_encodings(counter, vocabulary, count):
+    chance = random.Random(8)
+    parts = [*sorted(vocabulary.pieces), *["  ", "▁", "=====", "\n", "\0", "\U00020000"] * 500]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(2000)]
+    tables = counter.tables(pa.array(texts))
+    for no, text in enumerate(texts):
+        assert tables[no].tolist() == [count(text[:end]) for end in range(len(text) + 1)]
+
+
+def test_a_very_long_word_among_short_ones(counter, count):
+    chance = random.Random(9)
+    text = "".join(chance.choices("aeinrst ", k=9_000) + chance.choices("aeinrst", k=50_000))
+    ends = [*range(0, len(text), 2_999), len(text)]
+    assert counter.counts(text)[ends].tolist() == [count(text[:end]) for end in ends]
+
+
 def test_stored_counts_answer_questions_without_the_model(spark, vocabulary, count):
     text = "An extraordinary  understanding 😀 of it"
     counts = [count(text[:end]) for end in range(len(text) + 1)]
