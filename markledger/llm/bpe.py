@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import sys
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
@@ -19,7 +18,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from markledger.llm.arrays import Ragged, slices_of
 from markledger.llm.frames import map_texts
-from markledger.llm.merging import Memo, merge_symbols
+from markledger.llm.merging import VACANT, MergeRules, merge_rows, merge_symbols
 
 # How a byte-level vocabulary cuts a text into words, given the letters, digits and white space.
 _WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -32,6 +31,11 @@ _STAND_INS = {byte: 0x100 + no for no, byte in enumerate(sorted({*range(0x100)}
 _SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(0x100))
 _BYTE_OF = {ord(character): byte for byte, character in enumerate(_SPELLING)}
 
+# The tables in which words are merged side by side. For a few words or long ones, one by one is faster.
+_TABLE_WIDTHS = (8, 16, 32, 64)
+_TABLE_ROWS = 1 << 14
+_FEW_WORDS = 128
+
 
 @dataclass(frozen=True)
 class ByteVocabulary:
@@ -61,9 +65,15 @@ class ByteVocabulary:
         ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         return cls(model["vocab"], ranks, {token["content"]: token["id"] for token in added})
 
-    def packed_ids(self, word: str) -> bytes:
+    def word_ids(self, word: str) -> list[int]:
+        if word in self.added:
+            return [self.added[word]]
         tokens = merge_symbols(word.encode().decode("latin-1").translate(_SPELLING), self.ranks)
-        return array("i", [*map(self.ids.__getitem__, tokens)]).tobytes()
+        return [self.ids[token] for token in tokens]
+
+    def merge_rules(self) -> MergeRules:
+        ids, pairs = self.ids, sorted(self.ranks, key=self.ranks.get)
+        return MergeRules([(ids[left], ids[right], ids[left + right]) for left, right in pairs], max(ids.values()) + 1)
 
     def token_bytes(self) -> pa.Array:
         """What each id stands for."""
@@ -93,28 +103,52 @@ def word_patterns() -> tuple[str, str]:
 
 
 class Encoder:
-    """Turns texts into ids within one task."""
+    """Turns texts into ids within one task. Each different word of a slice is merged once."""
 
     def __init__(self, vocabulary: ByteVocabulary, patterns: tuple[str, str]):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._rules = vocabulary, vocabulary.merge_rules()
+        self._id_of_byte = np.array([vocabulary.ids[character] for character in _SPELLING], np.int32)
         self._basic_words, self._any_words = (re.compile(pattern).findall for pattern in patterns)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._cut_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._known = Memo(vocabulary.packed_ids)
+        self._added = pa.array(longest_first, pa.string())
 
     def encode(self, text: str) -> np.ndarray:
-        words = self._any_words if _BEYOND_BASIC_PLANE.search(text) else self._basic_words
-        packed = []
-        for no, part in enumerate(self._cut_at_added(text)):
-            if no % 2:
-                packed.append(array("i", [self._vocabulary.added[part]]).tobytes())
-            else:
-                packed.extend(map(self._known.__getitem__, words(part)))
-        return np.frombuffer(b"".join(packed), np.int32)
+        return self(pa.array([text])).flatten().to_numpy()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        encoded = [self.encode(text) for text in texts.to_pylist()]
-        return Ragged.of_lengths(np.concatenate(encoded), [*map(len, encoded)]).to_arrow()
+        words = pa.array(map(self._words, texts.to_pylist()), pa.list_(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        ids = Ragged.of_lists(self._merged(numbered.dictionary).take(numbered.indices))
+        return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()]).to_arrow()
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, of which each added token is one."""
+        split, words = self._any_words if _BEYOND_BASIC_PLANE.search(text) else self._basic_words, []
+        for no, part in enumerate(self._cut_at_added(text)):
+            words += [part] if no % 2 else split(part)
+        return words
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words of about one length are merged side by side if there are enough of them."""
+        sizes = pc.binary_length(words).to_numpy()
+        ordinary = ~pc.is_in(words, self._added).to_numpy(zero_copy_only=False)
+        waiting, places, ids = np.ones(len(words), bool), [], []
+        for width in _TABLE_WIDTHS:
+            fitting = np.flatnonzero(waiting & ordinary & (sizes < width))
+            for start in range(0, len(fitting) - _FEW_WORDS, _TABLE_ROWS):
+                places.append(fitting[start : start + _TABLE_ROWS])
+                ids.append(self._side_by_side(words.take(places[-1]), width))
+                waiting[places[-1]] = False
+        places.append(np.flatnonzero(waiting))
+        ids.append(pa.array(map(self._vocabulary.word_ids, words.take(places[-1]).to_pylist()), pa.list_(pa.int32())))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+
+    def _side_by_side(self, words: pa.Array, width: int) -> pa.Array:
+        data, table = Ragged.of_bytes(words), np.full((len(words), width), VACANT, np.int32)
+        table[np.arange(width) < data.lengths[:, None]] = self._id_of_byte[data.values]
+        merged = merge_rows(table, self._rules)
+        return Ragged.of_lengths(merged[merged != VACANT], (merged != VACANT).sum(axis=1)).to_arrow()
 
 
 def encode(text: Column | str, vocabulary: ByteVocabulary) -> Column:

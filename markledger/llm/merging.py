@@ -1,13 +1,19 @@
-"""The merge loop of byte-pair encoding, and the cache that spares it for words seen before."""
+"""The merge loop of byte-pair encoding, for one word or many at once, and a cache for its results."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pandas as pd
+
 MEMO_ENTRIES = 500_000
 MEMO_KEY_LENGTH = 48
 
+# In a table of symbols or of queue entries, a place that holds none.
+VACANT = -1
+
 
 def merge_symbols(word: str, ranks: Mapping[tuple[str, str], int]) -> list[str]:
     """Merge a word's characters into tokens: the pair of lowest rank first, and of equal pairs the leftmost.
@@ -38,6 +44,55 @@ def merge_symbols(word: str, ranks: Mapping[tuple[str, str], int]) -> list[str]:
     return [symbol for symbol in symbols if symbol]
 
 
+class MergeRules:
+    """The merges of a vocabulary by token id, given as (left, right, outcome) in the order of their ranks."""
+
+    def __init__(self, rules: list[tuple[int, int, int]], id_count: int):
+        self.lefts, self.rights, self.outcomes = np.array(rules, np.int32).reshape(-1, 3).T
+        self._radix = np.int64(id_count + 1 | 1)
+        self._pairs = pd.Index(self.lefts * self._radix + self.rights)
+
+    def ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or -1 if it does not merge."""
+        return self._pairs.get_indexer(lefts * self._radix + rights)
+
+
+def merge_rows(words: np.ndarray, rules: MergeRules) -> np.ndarray:
+    """``merge_symbols`` for a table of short words, each a row of ids that ends in at least one ``VACANT``.
+
+    Every word has its own linked list and priority queue, and in each step all words pop their lowest entry.
+    A queue this short is a row that is searched, not a heap. Absorbed symbols come back as ``VACANT``.
+    """
+    width, symbols = words.shape[1], words.flatten()
+    places = np.arange(len(symbols))
+    before, after = np.roll(places, 1), np.roll(places, -1)
+
+    def entries(at: np.ndarray) -> np.ndarray:
+        """The rank and column of the pairs that start at some places, as one number; negative without a rank."""
+        return rules.ranks(symbols[at], symbols[after[at]]) * width + at % width
+
+    # Two slots for each place: one for its first pair, and one for the merge that absorbs it.
+    queues = np.full(2 * len(symbols), VACANT, np.int32)
+    paired = np.flatnonzero((symbols[:-1] != VACANT) & (symbols[1:] != VACANT))
+    queues[2 * paired] = entries(paired)
+    # Read as unsigned, negative entries come last.
+    priorities, rows = queues.view(np.uint32).reshape(-1, 2 * width), np.arange(len(words))
+    while len(rows):
+        slots = rows * 2 * width + priorities.take(rows, axis=0).argmin(axis=1)
+        slots = slots[queues[slots] >= 0]
+        rows, popped, queues[slots] = slots // (2 * width), queues[slots], VACANT
+        rank, at = popped // width, rows * width + popped % width
+        stale = (symbols[at] != rules.lefts[rank]) | (symbols[after[at]] != rules.rights[rank])
+        current = np.flatnonzero(~stale)
+        at = at[current]
+        absorbed = after[at]
+        symbols[at], symbols[absorbed] = rules.outcomes[rank[current]], VACANT
+        following = after[absorbed]
+        after[at], before[following] = following, at
+        queues[np.append(slots[current], 2 * absorbed + 1)] = entries(np.append(before[at], at))
+    return symbols.reshape(words.shape)
+
+
 class Memo(dict):
     """A function's results by argument, in bounded memory. A hit costs one dictionary lookup."""
 

@@ -1,9 +1,12 @@
 """Encoding and decoding, against the tokenizers library."""
 
 import hashlib
+import random
 import struct
 import sys
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +39,28 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert merging.merge_symbols("", ranks) == []
 
 
+TOKENS = ["a", "b", "aa", "ab", "ba", "bb", "aaa", "aab", "aba", "bab", "abab"]
+PAIRS = [(left, right) for left in TOKENS for right in TOKENS if left + right in TOKENS]
+
+
+@given(st.lists(st.text("ab", max_size=15), min_size=1), st.lists(st.sampled_from(PAIRS), unique=True))
+@settings(deadline=None)
+def test_words_side_by_side_merge_as_they_do_alone_under_any_ranks(words, pairs):
+    rules = merging.MergeRules([tuple(map(TOKENS.index, (*pair, "".join(pair)))) for pair in pairs], len(TOKENS))
+    table = np.array([[*map(TOKENS.index, word), *[merging.VACANT] * (16 - len(word))] for word in words])
+    merged = [[TOKENS[no] for no in row if no != merging.VACANT] for row in merging.merge_rows(table, rules)]
+    assert merged == [merging.merge_symbols(word, {pair: rank for rank, pair in enumerate(pairs)}) for word in words]
+
+
+def test_many_texts_at_once_get_the_ids_of_the_library(encoder, library):
+    chance = random.Random(10)
+    parts = [*library.decode_batch([[no] for no in range(50_000)]), *["=" * 9, "  ", "'s", "<|endoftext|>"] * 500]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(3000)]
+    texts += [text.replace(" ", "") for text in texts[:1000]]
+    expected = [encoded.ids for encoded in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(merging, "MEMO_ENTRIES", 3)
     known = merging.Memo(str.upper)
