@@ -30,6 +30,12 @@ def test_the_status_report_does_not_read_scores(plan):
     assert "ReadSchema: struct<assessment_id:bigint,passed:boolean>" in plan("module_target_status")
 
 
+def test_the_overview_sorts_without_the_module_texts(spark, data_root, capsys):
+    JOBS["result_overview"](spark, str(data_root / "sf0.001")).explain("formatted")
+    (sorted_columns,) = re.findall(r"Input .*\nArguments: rangepartitioning", capsys.readouterr().out)
+    assert "learner_name" in sorted_columns and not re.search("module_name|topic_area", sorted_columns)
+
+
 def test_the_null_check_is_pushed_into_the_scan(plan):
     pushed = "PushedFilters: [Or(Or(IsNull(assessment_name),IsNull(learner_code)),IsNull(score))]"
     assert pushed in plan("check_not_null")
