@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.session import shuffle_partitions
 from markledger.sources.scratch import materialize
 
 MIN_PARTITION_BYTES = 512 * 1024
+# The rows that one task should sort, group or join.
+TASK_ROWS = 500_000
 
 # Steps that give a task the same rows in the same order whenever it is run.
 _REPEATABLE_STEPS = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
@@ -31,6 +35,28 @@ def partitions_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // MIN_PARTITION_BYTES + 1)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int | None:
+    """The tasks that give each about ``TASK_ROWS`` rows, or ``None`` if Spark uses that many by itself.
+
+    Spark never exceeds the session's shuffle partitions, and merges them by their compressed size. Narrow rows
+    take some twenty times that size in a task's memory.
+    """
+    tasks = math.ceil(row_count / TASK_ROWS)
+    return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Size the shuffle that a join, grouping or window by this key is about to make. It adds no shuffle to theirs."""
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
+def sorted_in_bounded_tasks(rows: DataFrame, row_count: int, *order: str | Column) -> DataFrame:
+    """``orderBy``, with a number of ranges that grows with the rows."""
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+
+
 def with_known_size(rows: DataFrame, label: str) -> DataFrame:
     """Write rows down unless they are small for certain.
 

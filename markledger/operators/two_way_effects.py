@@ -3,25 +3,45 @@
 The model is ``outcome ~ effect of the first key + effect of the second``, with a ridge penalty that makes
 the optimum unique. There are as many parameters as keys, so they stay in tables: only a handful of inner
 products per sweep is ever collected.
+
+The observations are dealt once into *blocks* of whole first keys, and the second keys into *shards*. Both stay
+cached where they are. In a sweep, shards send effects to the blocks that need them and get sums back, so no
+observation is shuffled again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markledger.operators.joins import SLICE, HotKeys, lookup
-from markledger.operators.sizing import fits_broadcast, partitions_for
-from markledger.sources.scratch import Iterates
+from markledger.operators.joins import SAMPLE_FRACTION, lookup
+from markledger.operators.sizing import in_bounded_tasks
+from markledger.sources.scratch import Iterates, materialize, materialize_outcome
+
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
 HISTORY = 6
+BLOCK_ROWS = 250_000
+BLOCKS_PER_TASK = 4
+SHARD_KEYS = 100_000
+# A second key with more observations would draw too many first keys into one block.
+CROWDED_ROWS = 5_000
+MAX_NEWTON_STEPS = 100
 
 
 class NotConverged(RuntimeError):
@@ -39,22 +59,22 @@ class Family:
         guess: A rough effect to start from, given the sum and the number of a key's outcomes.
     """
 
-    mean: Callable[[Column], Column]
-    slope: Callable[[Column], Column]
-    damp: Callable[[Column], Column]
+    mean: Callable[[np.ndarray], np.ndarray]
+    slope: Callable[[np.ndarray], np.ndarray]
+    damp: Callable[[np.ndarray], np.ndarray]
     guess: Callable[[Column, Column], Column]
 
 
 LEAST_SQUARES = Family(
     mean=lambda total: total,
-    slope=lambda mean: F.lit(1.0),
+    slope=lambda mean: np.ones_like(mean),
     damp=lambda step: step,
     guess=lambda total, count: total / (count + 4),
 )
 LOGISTIC = Family(
-    mean=lambda total: 1 / (1 + F.exp(-total)),
+    mean=lambda total: 1 / (1 + np.exp(-total)),
     slope=lambda mean: mean * (1 - mean),
-    damp=lambda step: F.signum(step) * F.log1p(F.abs(step)),
+    damp=lambda step: np.sign(step) * np.log1p(np.abs(step)),
     guess=lambda total, count: F.log((total + 2) / (count - total + 2)),
 )
 
@@ -70,117 +90,135 @@ def fit_two_way_effects(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the keys of each side with their ``effect``, or raise ``NotConverged``.
 
-    A sweep takes one Newton step for every key of the first side and then of the second. Anderson
-    acceleration (Walker and Ni, 2011) extrapolates the second side from the last sweeps, which cuts their
-    number to under half.
+    A sweep solves the first side for the second, and then takes one Newton step for every key of the second.
+    Anderson acceleration (Walker and Ni, 2011) extrapolates the second side from the last sweeps, which cuts
+    their number to under half.
 
     Args:
-        observations: Both keys and a double ``outcome``. It is read several times.
-        first: The different keys of one side, and then the ``effect`` to start from.
-        second: The same for the other side, which should be the one with fewer keys.
+        observations: Both keys and a double ``outcome``. It is read several times. A row with a null counts for
+            nothing, and a key that has only null outcomes gets a null effect.
+        first: The different keys of one side, and then the ``effect`` to start from. The observations of any one
+            of these keys must fit a task.
+        second: The same for the other side, which should be the one with fewer keys. These may be of any size.
         penalty: Half this times the sum of squared effects is added to half the squared error, or to the
             negative log-likelihood.
-        tolerance: The fit ends with the first sweep that moves no effect by more.
+        tolerance: The fit ends with the first sweep whose last steps move no effect by more.
     """
-    first_side, second_side = _Side(observations, first.columns[0]), _Side(observations, second.columns[0])
-    with first_side, second_side:
-        first_states, accelerator = Iterates("effects"), _Accelerator(second_side.key)
-        for sweep in range(1, max_sweeps + 1):
-            stepped = first_side.step(first, second_side, second, family, penalty)
-            first, seen = first_states.save(stepped.drop("curvature"), _largest_step())
-            first = first.select(first_side.key, "effect")
-            second, second_step = accelerator.advance(second_side.step(second, first_side, first, family, penalty))
+    spark, (first_key, second_key) = observations.sparkSession, (first.columns[0], second.columns[0])
+    rows = observations.select(first_key, second_key, "outcome").toDF("first", "second", "outcome")
+    rows = rows.dropna(subset=["first", "second"])
+    row_count = rows.count()
+    if not row_count:
+        return first.limit(0), second.limit(0)
+
+    block_count, shard_count = math.ceil(row_count / BLOCK_ROWS), second.count() // SHARD_KEYS + 1
+    tasks = max(math.ceil(block_count / BLOCKS_PER_TASK), min(block_count, spark.sparkContext.defaultParallelism))
+    shard = F.pmod(F.xxhash64(F.col("second").cast(rows.schema["second"].dataType)), F.lit(shard_count)).cast("int")
+    first_type, second_type = (data_type for _, data_type in rows.dtypes[:2])
+
+    def pack_blocks() -> DataFrame:
+        dealt = _in_blocks(rows, first, row_count, block_count).repartition(tasks, "block").withColumn("shard", shard)
+        return dealt.groupBy("block").applyInArrow(
+            lambda block: _pack_block(block),
+            f"block int, starts binary, lengths binary, places binary, outcomes binary, keys array<{first_type}>, "
+            f"needs array<struct<second: {second_type}, shard: int, observed: boolean>>",
+        )
+
+    blocks = materialize_outcome(spark, "blocks", pack_blocks)
+    needs = blocks.select("block", F.posexplode("needs")).select("block", "pos", "col.*")
+    starts = second.select(second_key, F.col("effect").cast("double")).toDF("second", "effect")
+    packed = f"shard int, blocks binary, places binary, effect binary, observed binary, keys array<{second_type}>"
+    shards = materialize(_meet("shard", needs, starts.withColumn("shard", shard), _pack_shard, packed), "shards")
 
-            largest = max(seen["largest_step"], second_step)
+    with (
+        _cached(blocks.drop("needs"), tasks, "block") as blocks,
+        _cached(shards, shard_count, "shard") as shards,
+    ):
+        accelerator, routes = _Accelerator(shards), shards.select("shard", "blocks", "places")
+
+        def in_blocks(held: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+            sent = accelerator.with_effects(routes, _send_effects, "block int, shard int, effect binary")
+            return _meet("block", held, sent, kernel, schema, family, penalty, tolerance)
+
+        for sweep in range(1, max_sweeps + 1):
+            summed = "shard int, block int, effect binary, pull binary, slope binary, step double"
+            largest = accelerator.advance(routes, in_blocks(blocks.drop("keys"), _send_sums, summed), family, penalty)
             log.debug("sweep %d moved an effect by %.3g", sweep, largest)
             if largest <= tolerance:
                 log.info("effects converged in %d sweeps", sweep)
-                return first, second
+                firsts = in_blocks(blocks, _first_effects, f"key {first_type}, effect double")
+                seconds = accelerator.with_effects(shards, _second_effects, f"key {second_type}, effect double")
+                return (
+                    materialize(firsts.toDF(first_key, "effect"), "effects"),
+                    materialize(seconds.toDF(second_key, "effect"), "effects"),
+                )
     raise NotConverged(f"after {max_sweeps} sweeps an effect still moved by {largest:.3g}")
 
 
-def _largest_step() -> Column:
-    return F.coalesce(F.max(F.abs("step")), F.lit(0.0)).alias("largest_step")
-
-
-class _Side:
-    """The observations, cached in the partitions of one key, so that joining its effects moves none of them."""
-
-    def __init__(self, observations: DataFrame, key: str):
-        self.key = key
-        self._hot = HotKeys(observations, key)
-        spread = self._hot.spread(observations).repartition(partitions_for(observations), key, SLICE)
-        self._observations = spread.sortWithinPartitions(key, SLICE)
-
-    def __enter__(self) -> _Side:
-        self._observations.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._observations.unpersist()
-
-    def step(
-        self, effects: DataFrame, other: _Side, other_effects: DataFrame, family: Family, penalty: float
-    ) -> DataFrame:
-        """Each key's new ``effect``, with the ``step`` and ``curvature`` that led to it. The other side stays fixed."""
-        fixed = other_effects.withColumnRenamed("effect", "fixed")
-        if family is LEAST_SQUARES:
-            in_place = fits_broadcast(fixed)
-            rows = self._observations.join(F.broadcast(fixed), other.key) if in_place else other._join(fixed)
-            summed = self._linear_sums(effects, rows)
-        elif fits_broadcast(fixed):
-            summed = self._sums(self._join(effects).join(F.broadcast(fixed), other.key), family)
-        else:
-            summed = self._sums(lookup(other._join(fixed), effects, self.key, hot=self._hot), family)
-
-        summed = summed.withColumn("curvature", F.col("slope") + penalty)
-        step = family.damp((F.col("pull") - penalty * F.col("effect")) / F.col("curvature"))
-        return summed.select(self.key, (F.col("effect") + step).alias("effect"), step.alias("step"), "curvature")
-
-    def _sums(self, rows: DataFrame, family: Family) -> DataFrame:
-        mean = family.mean(F.col("effect") + F.col("fixed"))
-        return rows.groupBy(self.key).agg(
-            F.max("effect").alias("effect"),
-            F.sum(F.col("outcome") - mean).alias("pull"),
-            F.sum(family.slope(mean)).alias("slope"),
-        )
+def _in_blocks(rows: DataFrame, first: DataFrame, row_count: int, block_count: int) -> DataFrame:
+    """Add each row's ``block``, and the ``start`` of its first key.
 
-    def _linear_sums(self, effects: DataFrame, rows: DataFrame) -> DataFrame:
-        """A key's own effect can be taken off after summing, so only sums are shuffled and no observation."""
-        left_over = F.sum(F.col("outcome") - F.col("fixed")).alias("left_over")
-        summed = rows.groupBy(self.key).agg(left_over, F.count("*").cast("double").alias("slope"))
-        return summed.join(effects, self.key).withColumn("pull", F.col("left_over") - F.col("slope") * F.col("effect"))
+    A first key goes where the least hash of its second keys points. Classmates thus tend to share a block, and few
+    blocks need the effect of any one assessment. This decides how much is sent, and never the outcome.
+    """
+    sampled = rows.sample(SAMPLE_FRACTION, seed=1).groupBy("second").count()
+    crowded = materialize(sampled.where(F.col("count") > CROWDED_ROWS * SAMPLE_FRACTION), "crowded")
+    marked = lookup(rows, crowded.select("second", F.lit(True).alias("crowded")), "second", "left")
+    least = F.min(F.when(F.col("crowded").isNull(), F.xxhash64("second"))).over(Window.partitionBy("first"))
+    block = F.pmod(F.hash(F.coalesce(least, F.xxhash64("first"))), F.lit(block_count)).cast("int")
+    starts = first.select(first.columns[0], F.col("effect").cast("double")).toDF("first", "start")
+    by_first = in_bounded_tasks(marked.repartition("first"), row_count, "first").join(starts, "first", "left")
+    return by_first.select(*rows.columns, "start", block.alias("block"))
+
+
+@contextmanager
+def _cached(rows: DataFrame, tasks: int, key: str) -> Iterator[DataFrame]:
+    """Rows that stay in place when they meet others by a key. Spark would shuffle a single partition anew."""
+    cached = rows.repartition(max(tasks, 2), key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
 
-    def _join(self, effects: DataFrame) -> DataFrame:
-        if fits_broadcast(effects):
-            return self._observations.join(F.broadcast(effects), self.key).drop(SLICE)
-        return self._observations.join(self._hot.copy(effects), [self.key, SLICE]).drop(SLICE)
+
+def _meet(key: str, left: DataFrame, right: DataFrame, kernel: Callable, schema: str, *settings) -> DataFrame:
+    """Apply a kernel to the rows that two tables have for each key. They may derive from the same source."""
+    one, other = (rows.toDF(*rows.columns).groupBy(key) for rows in (left, right))
+    return one.cogroup(other).applyInArrow(lambda ones, others: kernel(ones, others, *settings), schema)
 
 
 class _Accelerator:
     """Mixes the last sweeps' effects with the weights under which their steps cancel out best."""
 
-    def __init__(self, key: str):
-        self._key = key
-        self._states = Iterates("history")
-        self._history: DataFrame | None = None
+    def __init__(self, starts: DataFrame):
+        self._states = Iterates("history", keep=HISTORY)
+        self._history = [starts]
+        self._mix = [1.0]
         self._products = np.zeros((0, 0))
 
-    def advance(self, stepped: DataFrame) -> tuple[DataFrame, float]:
-        """Record a sweep. Returns the effects to go on from, and the sweep's largest step."""
+    def with_effects(self, shards: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        """Apply a kernel to each shard, its effects of the last sweeps and their weights."""
+        effects = reduce(DataFrame.union, self._aged("effect", len(self._mix)))
+        return _meet("shard", shards, effects, kernel, schema, self._mix)
+
+    def advance(self, routes: DataFrame, sums: DataFrame, family: Family, penalty: float) -> float:
+        """Take the step that the blocks' sums ask for and record it. Returns the sweep's largest step."""
         kept = min(len(self._products), HISTORY - 1)
-        state = stepped.select(
-            self._key, "step", F.col("effect").alias("effect_0"), F.expr("step * sqrt(curvature) AS residual_0")
-        )
-        if kept:
-            aged = [f"{name}_{age} AS {name}_{age + 1}" for age in range(kept) for name in ("effect", "residual")]
-            state = state.join(self._history.selectExpr(self._key, *aged), self._key)
+        received = sums.withColumns({"age": F.lit(None).cast("int"), "residual": F.lit(None).cast("binary")})
+        for residuals in self._aged("residual", kept):
+            received = received.unionByName(residuals, allowMissingColumns=True)
+        stepped = "shard int, effect binary, residual binary, step double, products array<double>"
+        state = _meet("shard", routes, received, _step_shard, stepped, family, penalty)
+
+        inner_products = [F.sum(F.col("products")[age]).alias(f"product_{age}") for age in range(kept + 1)]
+        saved, seen = self._states.save(state, F.max("step").alias("largest_step"), *inner_products)
+        self._history = [saved, *self._history[:kept]]
+        self._mix = self._weights([seen[f"product_{age}"] for age in range(kept + 1)])
+        return seen["largest_step"]
 
-        inner_products = [F.expr(f"sum(residual_0 * residual_{age}) AS product_{age}") for age in range(kept + 1)]
-        self._history, seen = self._states.save(state, _largest_step(), *inner_products)
-        weights = self._weights([seen[f"product_{age}"] or 0.0 for age in range(kept + 1)])
-        mixed = sum(F.col(f"effect_{age}") * weight for age, weight in enumerate(weights))
-        return self._history.select(self._key, mixed.alias("effect")), seen["largest_step"]
+    def _aged(self, column: str, count: int) -> list[DataFrame]:
+        return [self._history[age].select("shard", F.lit(age).alias("age"), column) for age in range(count)]
 
     def _weights(self, newest: list[float]) -> list[float]:
         """Weights that sum to 1, from the newest residual's inner products with itself and the older ones."""
@@ -194,3 +232,137 @@ class _Accelerator:
         scale = np.diag(self._products) ** -0.5
         weights = scale * np.linalg.solve(self._products * np.outer(scale, scale) + 1e-12 * np.eye(kept + 1), scale)
         return (weights / weights.sum()).tolist()
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    """One row of a block's observations, by first key. ``places`` point into its ``needs``, which go by shard."""
+    rows = rows.sort_by("shard")
+    firsts, seconds = (rows[name].combine_chunks().dictionary_encode() for name in ("first", "second"))
+    owners, places = firsts.indices.to_numpy(), seconds.indices.to_numpy()
+    counted = np.flatnonzero(rows["outcome"].is_valid().to_numpy())
+    counted = counted[np.argsort(owners[counted], kind="stable")]
+    shards = rows["shard"].to_numpy()[np.unique(places, return_index=True)[1]]
+    observed = np.bincount(places[counted], minlength=len(shards)) > 0
+    needs = pa.StructArray.from_arrays([seconds.dictionary, shards, observed], ["second", "shard", "observed"])
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "starts": _packed(rows["start"].fill_null(0.0).to_numpy()[np.unique(owners, return_index=True)[1]]),
+            "lengths": _packed(np.bincount(owners[counted], minlength=len(firsts.dictionary)).astype(np.int32)),
+            "places": _packed(places[counted]),
+            "outcomes": _packed(rows["outcome"].to_numpy()[counted].astype(np.float64)),
+            "keys": _as_one_list(firsts.dictionary),
+            "needs": _as_one_list(needs),
+        }
+    )
+
+
+def _pack_shard(needs: pa.Table, starts: pa.Table) -> pa.Table:
+    """One row of a shard's keys, with the block and the key's place for each need, in the blocks' own order."""
+    needs = needs.sort_by([("block", "ascending"), ("pos", "ascending")])
+    seconds = needs["second"].combine_chunks().dictionary_encode()
+    keys, places = seconds.dictionary, seconds.indices.to_numpy()
+    effects = starts["effect"].take(pc.index_in(keys, starts["second"].combine_chunks())).fill_null(0.0)
+    shard = {
+        "shard": (needs if len(needs) else starts)["shard"][:1],
+        "blocks": _packed(needs["block"].to_numpy()),
+        "places": _packed(places),
+        "effect": _packed(effects.to_numpy()),
+        "observed": _packed(np.bincount(places, needs["observed"].to_numpy()) > 0),
+        "keys": _as_one_list(keys),
+    }
+    return pa.table(shard).slice(0, len(keys))
+
+
+def _send_effects(shard: pa.Table, history: pa.Table, weights: Sequence[float]) -> pa.Table:
+    blocks, offsets = np.unique(_unpacked(shard["blocks"], np.int32), return_index=True)
+    effects = np.split(_mixed(history, weights)[_unpacked(shard["places"], np.int32)], offsets[1:])
+    return pa.table({"block": blocks, "shard": pa.repeat(shard["shard"][0], len(blocks)), "effect": _packed(*effects)})
+
+
+def _solve_block(
+    block: pa.Table, sent: pa.Table, family: Family, penalty: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The best effects of a block's first keys, the expected outcomes under them, and the last Newton step."""
+    effects, outcomes = _unpacked(block["starts"]), _unpacked(block["outcomes"])
+    owners = np.repeat(np.arange(len(effects)), _unpacked(block["lengths"], np.int32))
+    fixed = _unpacked(sent.sort_by("shard")["effect"])[_unpacked(block["places"], np.int32)]
+    for _ in range(MAX_NEWTON_STEPS):
+        means = family.mean(effects[owners] + fixed)
+        pull, slope = (np.bincount(owners, terms, len(effects)) for terms in (outcomes - means, family.slope(means)))
+        step = _newton_step(effects, pull, slope, family, penalty)
+        effects, largest = effects + step, np.abs(step).max()
+        if largest <= tolerance:
+            break
+    return effects, family.mean(effects[owners] + fixed), largest
+
+
+def _send_sums(block: pa.Table, sent: pa.Table, family: Family, penalty: float, tolerance: float) -> pa.Table:
+    """Answer each shard with the sums of its keys. The slope only scales a step, so single precision does for it."""
+    _, means, step = _solve_block(block, sent, family, penalty, tolerance)
+    sent, places = sent.sort_by("shard"), _unpacked(block["places"], np.int32)
+    *offsets, count = np.cumsum(pc.binary_length(sent["effect"]).to_numpy() // 8)
+    pull = np.bincount(places, _unpacked(block["outcomes"]) - means, count).astype(np.float64)
+    slope = np.bincount(places, family.slope(means), count).astype(np.float32)
+    sums = {"pull": _packed(*np.split(pull, offsets)), "slope": _packed(*np.split(slope, offsets))}
+    return pa.table({name: sent[name] for name in ("shard", "block", "effect")} | sums | {"step": [step] * len(sent)})
+
+
+def _step_shard(shard: pa.Table, received: pa.Table, family: Family, penalty: float) -> pa.Table:
+    """A shard's next effects, their residual, and its inner products with itself and the older ones."""
+    sums = received.filter(received["age"].is_null()).sort_by("block")
+    older = received.filter(received["age"].is_valid()).sort_by("age")
+    places = _unpacked(shard["places"], np.int32)
+    pull = np.bincount(places, _unpacked(sums["pull"]))
+    slope = np.bincount(places, _unpacked(sums["slope"], np.float32))
+    effects = np.empty_like(pull)
+    effects[places] = _unpacked(sums["effect"])
+
+    step = _newton_step(effects, pull, slope, family, penalty)
+    residual = (step * np.sqrt(slope + penalty)).astype(np.float32)
+    residuals = np.vstack([residual, _unpacked(older["residual"], np.float32).reshape(-1, len(step))], dtype=np.float64)
+    return pa.table(
+        {
+            "shard": shard["shard"],
+            "effect": _packed(effects + step),
+            "residual": _packed(residual),
+            "step": [np.abs(np.append(step, sums["step"].to_numpy())).max()],
+            "products": [(residuals * residuals[0]).sum(axis=1)],
+        }
+    )
+
+
+def _first_effects(block: pa.Table, sent: pa.Table, family: Family, penalty: float, tolerance: float) -> pa.Table:
+    effects, _, _ = _solve_block(block, sent, family, penalty, tolerance)
+    unobserved = _unpacked(block["lengths"], np.int32) == 0
+    return pa.table({"key": pc.list_flatten(block["keys"]), "effect": pa.array(effects, mask=unobserved)})
+
+
+def _second_effects(shard: pa.Table, history: pa.Table, weights: Sequence[float]) -> pa.Table:
+    effects = pa.array(_mixed(history, weights), mask=~_unpacked(shard["observed"], np.bool_))
+    return pa.table({"key": pc.list_flatten(shard["keys"]), "effect": effects})
+
+
+def _newton_step(
+    effects: np.ndarray, pull: np.ndarray, slope: np.ndarray, family: Family, penalty: float
+) -> np.ndarray:
+    curvature = slope + penalty
+    return family.damp(np.divide(pull - penalty * effects, curvature, np.zeros_like(effects), where=curvature != 0))
+
+
+def _mixed(history: pa.Table, weights: Sequence[float]) -> np.ndarray:
+    effects = _unpacked(history.sort_by("age")["effect"]).reshape(len(weights), -1)
+    return sum(weight * effect for weight, effect in zip(weights, effects))
+
+
+def _packed(*arrays: np.ndarray) -> pa.Array:
+    """Each array as one binary value, which Spark moves without looking at its elements."""
+    return pa.array([array.tobytes() for array in arrays], pa.binary())
+
+
+def _unpacked(values: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), dtype)
+
+
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
