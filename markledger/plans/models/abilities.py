@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.operators.two_way_effects import LEAST_SQUARES, LOGISTIC, Family, fit_two_way_effects
-from markledger.plans.facts import usable_results
+from markledger.plans.facts import by_learner, usable_results
 from markledger.session import concurrently
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -68,9 +68,9 @@ def _fit(
 ) -> DataFrame:
     """One row per learner and per assessment, with its result count, one more aggregate and its ``effect``."""
 
-    def summarise(key: str) -> DataFrame:
+    def summarise(rows: DataFrame, key: str) -> DataFrame:
         first_guess = family.guess(F.sum(outcome), F.count("*")).alias("first_guess")
-        summary = results.groupBy(key).agg(F.count("*").alias("result_count"), figure, first_guess)
+        summary = rows.groupBy(key).agg(F.count("*").alias("result_count"), figure, first_guess)
         return materialize(summary, "summary")
 
     def labelled(entity: str, summary: DataFrame, effects: DataFrame) -> DataFrame:
@@ -78,7 +78,9 @@ def _fit(
         return rows.select(F.lit(entity).alias("entity"), "*").drop("first_guess")
 
     learners, assessments = concurrently(
-        results.sparkSession, lambda: summarise("learner_id"), lambda: summarise("assessment_id")
+        results.sparkSession,
+        lambda: summarise(by_learner(results, results), "learner_id"),
+        lambda: summarise(results, "assessment_id"),
     )
     learner_effects, assessment_effects = fit_two_way_effects(
         results.select("learner_id", "assessment_id", outcome.alias("outcome")),

@@ -60,3 +60,13 @@ def shuffles(spark, data, as_if_large, written_plans, monkeypatch):
 def test_the_sweeps_of_a_rasch_fit_move_no_results(data, written_plans):
     assert abilities.calibrate_pass_odds(data.results, tolerance=0.01).count() == 190
     assert sum("outcome#" in plan for plan in written_plans) == 1
+
+
+def test_adjusted_scores_do_not_depend_on_blocks_and_shards(data, written_plans, monkeypatch):
+    whole = rows_of(abilities.difficulty_adjusted_scores(data.results, data.assessments))
+    assert sum("outcome#" in plan for plan in written_plans) == 1
+
+    monkeypatch.setattr(two_way_effects, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(two_way_effects, "SHARD_KEYS", 10)
+    cut = rows_of(abilities.difficulty_adjusted_scores(data.results, data.assessments))
+    assert_same_rows(cut, whole, tolerance=1e-7)
