@@ -70,3 +70,9 @@ def test_adjusted_scores_do_not_depend_on_blocks_and_shards(data, written_plans,
     monkeypatch.setattr(two_way_effects, "SHARD_KEYS", 10)
     cut = rows_of(abilities.difficulty_adjusted_scores(data.results, data.assessments))
     assert_same_rows(cut, whole, tolerance=1e-7)
+
+
+def test_a_load_shuffles_its_rows_by_key_once(shuffles, written_plans):
+    assert {("learner_code", 12), ("assessment_name", 12), ("key_assessment_id", 12)} <= shuffles("load_results")
+    (keys,) = (plan for plan in written_plans if "bit_or" in plan)
+    assert keys.count("Exchange hashpartitioning(key_assessment_id") == 1
