@@ -4,7 +4,7 @@ A window puts each group into one task. These operators use one for ordinary gro
 shuffle. A group that is too large for a task is aggregated instead, and its rows then look the outcome up.
 
 Each takes ``hot``, the hot keys of a stored table whose groups are distributed like those of ``rows``. Pass
-it where ``rows`` is costly to compute.
+it where ``rows`` is costly to compute. The size of that table decides how many tasks share the work.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import in_bounded_tasks, task_count
 from markledger.sources.scratch import materialize
 
 PIECE_ROWS = 100_000
@@ -29,6 +30,24 @@ def co_located(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFra
     return rows if HotKeys.serving(rows, [key], hot).any() else rows.repartition(key)
 
 
+def distinct_counts(stored: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:
+    """For ``stored.agg``, the exact number of different values of each key. One with a null in it does not count.
+
+    A small table is counted in one pass. That holds all values of a file split in memory, once for each key, so
+    a large table is dealt out key by key.
+    """
+    row_count = stored.count()
+    if not task_count(stored.sparkSession, row_count * len(keys)):
+        return [F.count_distinct(*key) for key in keys]
+
+    def counted(hot: HotKeys) -> Column:
+        huge, ordinary = hot.split(stored.select(*hot.on).dropna())
+        values = huge.distinct().union(in_bounded_tasks(ordinary, row_count, *hot.on).distinct())
+        return values.agg(F.count("*")).scalar()
+
+    return [counted(hot) for hot in HotKeys.of_each(stored, keys)]
+
+
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger import model
+from markledger.operators.groups import distinct_counts
 from markledger.plans.loads.application import with_natural_keys
 from markledger.plans.loads.deliveries import DeliveryLoader
 from markledger.plans.loads.imports import insert_if_absent
@@ -74,13 +75,15 @@ def run_recover_failed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     location = Database.scratch(spark).copy_from(data).location
 
     def as_read(spec: TableSpec, moment: str, batch_no: int | None = None) -> DataFrame:
-        return spark.table(f"{Database.at(spark, location).namespace}.{spec.name}").agg(
+        rows = spark.table(f"{Database.at(spark, location).namespace}.{spec.name}")
+        ids, keys = distinct_counts(rows, [[spec.id_column], spec.load_key])
+        return rows.agg(
             F.lit(spec.name).alias("table_name"),
             F.lit(moment).alias("moment"),
             F.lit(batch_no).cast("int").alias("failed_batch_no"),
             F.count("*").alias("row_count"),
-            F.count_distinct(spec.id_column).alias("distinct_ids"),
-            F.count_distinct(*spec.load_key).alias("distinct_keys"),
+            ids.alias("distinct_ids"),
+            keys.alias("distinct_keys"),
             F.max(spec.id_column).alias("highest_id"),
         )
 

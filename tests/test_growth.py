@@ -76,3 +76,14 @@ def test_a_load_shuffles_its_rows_by_key_once(shuffles, written_plans):
     assert {("learner_code", 12), ("assessment_name", 12), ("key_assessment_id", 12)} <= shuffles("load_results")
     (keys,) = (plan for plan in written_plans if "bit_or" in plan)
     assert keys.count("Exchange hashpartitioning(key_assessment_id") == 1
+
+
+def test_a_feed_is_validated_when_its_first_load_is_due(spark, data):
+    def stage(*tables):
+        raise LookupError("the results are being staged")
+
+    routes = [*deliveries.ROUTES[:3], replace(deliveries.RESULT_ROUTE, stage=stage)]
+    steps = deliveries.DeliveryLoader(Database.scratch(spark).copy_from(data), data.feeds, routes).steps()
+    assert [next(steps).added_rows for _ in range(3)] == [1, 0, 0]
+    with pytest.raises(LookupError):
+        next(steps)
