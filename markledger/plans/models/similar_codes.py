@@ -3,7 +3,9 @@
 Where codes count up, every code has dozens of neighbours, and a common name will be among theirs by chance.
 Each confirmed pair is therefore scored by how many such coincidences its code and its name lead one to expect.
 
-An *identity* is a combination of ``code_key`` and ``name_key``, under the number of its first record.
+An *identity* is a combination of ``code_key`` and ``name_key``, under the number of its first record. The search
+for neighbours repeats each identity a dozen times or more, so it moves only numbers. ``code_no``, the lowest
+identity of a code, stands for the code, and texts are looked up for the few that remain.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.text import code_characters, name_typo_hashes, typo_hashes, within_one_slip
-from markledger.operators.groups import with_group_totals
-from markledger.operators.joins import lookup
+from markledger.operators.groups import co_located, with_group_totals
+from markledger.operators.joins import HotKeys, lookup
 from markledger.sources.scratch import materialize
 
 # The shortest word and the shortest code in which a slip is forgiven.
@@ -38,12 +40,14 @@ def similar_code_links(records: DataFrame, results: DataFrame) -> DataFrame:
     """``record_no``, ``anchor_no`` and ``match_score``, the chance that the likeness is no coincidence."""
     complete = records.dropna(subset=_KEYS)
     stem = code_characters(F.regexp_replace("learner_code", CODE_SUFFIX, ""))
-    identities = complete.groupBy(*_KEYS).agg(F.min("record_no").alias("identity"), F.min(stem).alias("stem"))
-    identities = materialize(identities.withColumn("words", F.split("name_key", " ")), "identities")
+    hot = HotKeys(records, "code_key")
+    identities = co_located(complete, "code_key", hot).groupBy(*_KEYS)
+    identities = identities.agg(F.min("record_no").alias("identity"), F.min(stem).alias("stem"))
+    identities = with_group_totals(identities, ["code_key"], {"code_no": F.min("identity")}, hot)
+    identities = materialize(identities, "identities")
 
-    by_code = identities.withColumn("code_hash", F.explode(typo_hashes(F.col("stem"), MIN_CODE_LENGTH)))
-    by_code = materialize(_with_other_codes(by_code, ["code_hash"]), "code-neighbours")
-    pairs = materialize(_scored(_confirmed_pairs(by_code), identities, by_code), "similar-codes")
+    neighbours = materialize(_code_neighbours(identities), "code-neighbours")
+    pairs = materialize(_scored(_confirmed_pairs(identities, neighbours), identities, neighbours), "similar-codes")
 
     involved = pairs.select(F.explode(F.array("record_no", "anchor_no")).alias("identity"))
     members = complete.join(identities.join(involved, "identity", "left_semi"), _KEYS).select("learner_id", "identity")
@@ -56,23 +60,38 @@ def similar_code_links(records: DataFrame, results: DataFrame) -> DataFrame:
 
 def _with_other_codes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that share a key with a row of another code, and the number of ``sharers``."""
-    totals = {"sharers": F.count("*"), "first_code": F.min("code_key"), "last_code": F.max("code_key")}
-    counted = with_group_totals(rows.drop("sharers"), key, totals)
+    totals = {"sharers": F.count("*"), "first_code": F.min("code_no"), "last_code": F.max("code_no")}
+    counted = with_group_totals(rows, key, totals)
     return counted.where(F.col("first_code") != F.col("last_code")).drop("first_code", "last_code")
 
 
-def _confirmed_pairs(by_code: DataFrame) -> DataFrame:
+def _code_neighbours(identities: DataFrame) -> DataFrame:
+    """Identities with the ``code_hashes`` that they share with another code, and their ``neighbours`` under those."""
+    code_hash = F.explode(typo_hashes(F.col("stem"), MIN_CODE_LENGTH)).alias("code_hash")
+    shared = _with_other_codes(identities.select("identity", "code_no", code_hash), ["code_hash"])
+    return (
+        co_located(shared, "identity", HotKeys(identities, "identity"))
+        .groupBy("identity")
+        .agg(F.collect_list("code_hash").alias("code_hashes"), F.sum(F.col("sharers") - 1).alias("neighbours"))
+    )
+
+
+def _confirmed_pairs(identities: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Identities ``a`` and ``b`` that share a hash of their codes and one of their names, if they are truly alike.
 
     Few identities can share both hashes, as each differs from one text by a single character in each field.
     """
+    near = materialize(lookup(identities, neighbours.drop("neighbours"), "identity"), "near-codes")
+    words = F.split("name_key", " ")
+    by_code = near.withColumn("code_hash", F.explode("code_hashes"))
     # One slip leaves all other words whole, so only names that share a word are worth spelling out.
-    whole_word = F.explode(F.when(F.size("words") > 1, F.col("words")).otherwise(F.lit([""])))
-    sharing = _with_other_codes(by_code.withColumn("word", whole_word), ["code_hash", "word"])
-    spelled = sharing.dropDuplicates(["identity", "code_hash"]).select(
+    by_word = by_code.withColumn("word", F.explode(F.when(F.size(words) > 1, words).otherwise(F.lit([""]))))
+    by_word = by_word.select("identity", "code_no", "code_hash", F.xxhash64("word").alias("word_hash"))
+    sharing = _with_other_codes(by_word, ["code_hash", "word_hash"]).select("identity", "code_hash").distinct()
+    spelled = lookup(near, materialize(sharing, "shared-words"), "identity").select(
         "code_hash",
-        F.explode(name_typo_hashes(F.col("words"), MIN_WORD_LENGTH)).alias("name_hash"),
-        F.struct("identity", "code_key", "name_key", "stem", "words").alias("a"),
+        F.explode(name_typo_hashes(words, MIN_WORD_LENGTH)).alias("name_hash"),
+        F.struct("identity", "code_key", "name_key", "stem", words.alias("words")).alias("a"),
     )
     spelled, a, b = materialize(spelled, "spellings"), F.col("a"), F.col("b")
     candidates = spelled.join(spelled.withColumnRenamed("a", "b"), ["code_hash", "name_hash"])
@@ -81,10 +100,9 @@ def _confirmed_pairs(by_code: DataFrame) -> DataFrame:
     return ordered.select(a, b).distinct().where(within_one_slip(a["stem"], b["stem"]) & within_one_slip(*odd_words))
 
 
-def _scored(pairs: DataFrame, identities: DataFrame, by_code: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, identities: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The pairs that reach ``MIN_SCORE``. Neither the partner's code nor its name counts against a pair."""
-    holders = identities.groupBy("name_key").agg(F.count_distinct("stem").alias("holders"))
-    neighbours = by_code.groupBy("identity").agg(F.sum(F.col("sharers") - 1).alias("neighbours"))
+    holders = co_located(identities, "name_key").groupBy("name_key").agg(F.count_distinct("stem").alias("holders"))
     sides = pairs.select(
         F.col("a.identity").alias("record_no"),
         F.col("b.identity").alias("anchor_no"),
@@ -97,7 +115,7 @@ def _scored(pairs: DataFrame, identities: DataFrame, by_code: DataFrame) -> Data
     coincidences = F.col("code_slips") * nearby * namesakes / max(identities.count(), _MIN_PEOPLE)
     return (
         sides.join(holders, "name_key")
-        .join(neighbours, "identity")
+        .join(neighbours.select("identity", "neighbours"), "identity")
         .groupBy("record_no", "anchor_no")
         .agg((MISTYPED_SHARE / (MISTYPED_SHARE + F.avg(coincidences))).alias("match_score"))
         .where(F.col("match_score") >= MIN_SCORE)

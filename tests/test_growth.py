@@ -87,3 +87,18 @@ def test_a_feed_is_validated_when_its_first_load_is_due(spark, data):
     assert [next(steps).added_rows for _ in range(3)] == [1, 0, 0]
     with pytest.raises(LookupError):
         next(steps)
+
+
+def test_the_search_for_similar_codes_shuffles_only_numbers(spark, data, monkeypatch):
+    types, with_other_codes = set(), similar_codes._with_other_codes
+
+    def watched(rows, key):
+        types.update(data_type for _, data_type in rows.dtypes)
+        return with_other_codes(rows, key)
+
+    monkeypatch.setattr(similar_codes, "_with_other_codes", watched)
+    people = [(1, "AB-123456", "Quill Vantor"), (2, "AB-123465", "Vantor, Quill"), (3, "AB-123457", "Other Person")]
+    learners = table(spark, model.LEARNERS, people)
+    matched = match_duplicate_learners(learners, data.staged_learners, data.results.limit(0))
+    assert rows_of(matched.select("learner_id", "matched_by")) == [(1, "similar_code"), (2, "similar_code")]
+    assert types == {"bigint"}
