@@ -27,7 +27,8 @@ def co_located(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFra
 
     If a key is hot, the rows stay where they are, and the finer grouping shrinks them before they meet.
     """
-    return rows if HotKeys.serving(rows, [key], hot).any() else rows.repartition(key)
+    hot = HotKeys.serving(rows, [key], hot)
+    return rows if hot.any() else in_bounded_tasks(rows.repartition(key), hot.row_count, key)
 
 
 def distinct_counts(stored: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:

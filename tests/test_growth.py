@@ -102,3 +102,7 @@ def test_the_search_for_similar_codes_shuffles_only_numbers(spark, data, monkeyp
     matched = match_duplicate_learners(learners, data.staged_learners, data.results.limit(0))
     assert rows_of(matched.select("learner_id", "matched_by")) == [(1, "similar_code"), (2, "similar_code")]
     assert types == {"bigint"}
+
+
+def test_progress_is_replayed_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("learner_progress")
