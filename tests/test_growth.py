@@ -106,3 +106,7 @@ def test_the_search_for_similar_codes_shuffles_only_numbers(spark, data, monkeyp
 
 def test_progress_is_replayed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("learner_progress")
+
+
+def test_top_learners_are_summed_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("module_top_learners")
