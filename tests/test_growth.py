@@ -110,3 +110,7 @@ def test_progress_is_replayed_in_bounded_tasks(shuffles):
 
 def test_top_learners_are_summed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("module_top_learners")
+
+
+def test_recoveries_are_found_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("recovery_after_failure")
