@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import ROUNDING_ERROR
+from markledger.operators.joins import HotKeys
+from markledger.operators.sizing import in_bounded_tasks
 from markledger.operators.two_way_effects import NotConverged
 from markledger.plans.facts import usable_results
 from markledger.sources.data_folder import DataFolder
@@ -24,8 +26,9 @@ def learner_segments(
     by rising mean percentage, so segment 1 is where support is needed most. ``NotConverged`` is raised if the
     centres still move after ``max_iterations``.
     """
+    usable, hot = usable_results(results, assessments), HotKeys(results, "learner_id")
     learners = materialize(
-        usable_results(results, assessments)
+        (usable if hot.any() else in_bounded_tasks(usable, hot.row_count, "learner_id"))
         .groupBy("learner_id")
         .agg(
             F.count("*").alias("result_count"),

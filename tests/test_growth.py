@@ -114,3 +114,7 @@ def test_top_learners_are_summed_in_bounded_tasks(shuffles):
 
 def test_recoveries_are_found_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("recovery_after_failure")
+
+
+def test_the_figures_of_segments_are_summed_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("learner_segments")
