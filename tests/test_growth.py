@@ -118,3 +118,7 @@ def test_recoveries_are_found_in_bounded_tasks(shuffles):
 
 def test_the_figures_of_segments_are_summed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("learner_segments")
+
+
+def test_the_overview_keeps_its_order_in_bounded_tasks(shuffles):
+    assert ("assessment_date", 12) in shuffles("result_overview", ordered=True)
