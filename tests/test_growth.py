@@ -122,3 +122,7 @@ def test_the_figures_of_segments_are_summed_in_bounded_tasks(shuffles):
 
 def test_the_overview_keeps_its_order_in_bounded_tasks(shuffles):
     assert ("assessment_date", 12) in shuffles("result_overview", ordered=True)
+
+
+def test_the_application_loads_and_reports_in_bounded_tasks(shuffles):
+    assert {("key_assessment_id", 12), ("assessment_date", 15)} <= shuffles("load_and_report")
