@@ -126,3 +126,17 @@ def test_the_overview_keeps_its_order_in_bounded_tasks(shuffles):
 
 def test_the_application_loads_and_reports_in_bounded_tasks(shuffles):
     assert {("key_assessment_id", 12), ("assessment_date", 15)} <= shuffles("load_and_report")
+
+
+def test_only_rejected_deliveries_are_staged_again_for_their_violations(spark, data):
+    batches = []
+
+    def stage(rows, *parents):
+        batches.append({batch_no for (batch_no,) in rows_of(rows.select("batch_no"))})
+        return deliveries.RESULT_ROUTE.stage(rows, *parents)
+
+    database, route = Database.scratch(spark).copy_from(data), replace(deliveries.RESULT_ROUTE, stage=stage)
+    loader = deliveries.DeliveryLoader(database, data.feeds, [route])
+    loader.run()
+    assert rows_of(loader.journal.violations().select("batch_no", "rule_name")) == [(2, "score_fits")]
+    assert batches == [{1, 2}, {2}]
