@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger import model
-from markledger.operators.joins import lookup, narrowed_to
+from markledger.operators.joins import HotKeys, lookup, narrowed_to
 from markledger.operators.numbering import number_rows
+from markledger.operators.sizing import in_bounded_tasks
 from markledger.plans.loads.staging import stage_results, text_of
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -38,8 +39,10 @@ def classify_results(staged: DataFrame, assessments: DataFrame, learners: DataFr
         "staged",
     )
     arrival = F.struct("batch_no", F.col("entered_at").isNull(), "entered_at", "unrounded_score", "row_no")
+    paired, unpaired = rows.where(F.col("assessment_id").isNotNull()), rows.where(F.col("assessment_id").isNull())
+    hot = HotKeys(paired, _PAIR)
     unseen_pairs = (
-        rows.where(F.col("assessment_id").isNotNull())
+        (paired if hot.any() else in_bounded_tasks(paired, hot.row_count, *_PAIR))
         .groupBy(*_PAIR)
         .agg(F.min(F.when(F.col("score").isNotNull(), arrival))["row_no"].alias("first_row_no"))
         .join(narrowed_to(stored.select(*_PAIR), rows, _PAIR), _PAIR, "left_anti")
@@ -55,9 +58,9 @@ def classify_results(staged: DataFrame, assessments: DataFrame, learners: DataFr
         .when(F.col("row_no") != F.col("first_row_no"), "repeated_pair")
     )
     outcome = F.when(reason.isNotNull(), QUARANTINED).when(F.col("unseen"), ADDED).otherwise(SKIPPED)
-    return lookup(rows, unseen_pairs, _PAIR, "left").select(
-        *_AS_STAGED, *model.RESULTS.field_names, outcome.alias("outcome"), reason.alias("reason")
-    )
+    # Rows without a pair have nothing to look up, and would only make a hot key.
+    judged = lookup(paired, unseen_pairs, _PAIR, "left", hot=hot).unionByName(unpaired, allowMissingColumns=True)
+    return judged.select(*_AS_STAGED, *model.RESULTS.field_names, outcome.alias("outcome"), reason.alias("reason"))
 
 
 class QuarantineLoader:

@@ -140,3 +140,10 @@ def test_only_rejected_deliveries_are_staged_again_for_their_violations(spark, d
     loader.run()
     assert rows_of(loader.journal.violations().select("batch_no", "rule_name")) == [(2, "score_fits")]
     assert batches == [{1, 2}, {2}]
+
+
+def test_rows_without_a_pair_are_not_shuffled_to_look_one_up(spark, data, shuffles):
+    strangers = table(spark, model.STAGED_RESULTS, [(f"B{no}", f"X{no}", "1", 1) for no in range(300)])
+    rows = classify_results(data.staged_results.union(strangers), data.assessments, data.learners, data.results)
+    assert joins.SLICE not in plan_of(rows)
+    assert dict(rows_of(rows.groupBy("outcome").count())) == {"added": 449, "skipped": 150, "quarantined": 301}
