@@ -147,3 +147,7 @@ def test_rows_without_a_pair_are_not_shuffled_to_look_one_up(spark, data, shuffl
     rows = classify_results(data.staged_results.union(strangers), data.assessments, data.learners, data.results)
     assert joins.SLICE not in plan_of(rows)
     assert dict(rows_of(rows.groupBy("outcome").count())) == {"added": 449, "skipped": 150, "quarantined": 301}
+
+
+def test_a_rerun_checks_keys_in_as_many_tasks_as_the_grown_table_needs(shuffles):
+    assert {("key_assessment_id", 12), ("key_assessment_id", 15)} <= shuffles("rerun_loads_for_late_rows")
