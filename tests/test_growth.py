@@ -151,3 +151,7 @@ def test_rows_without_a_pair_are_not_shuffled_to_look_one_up(spark, data, shuffl
 
 def test_a_rerun_checks_keys_in_as_many_tasks_as_the_grown_table_needs(shuffles):
     assert {("key_assessment_id", 12), ("key_assessment_id", 15)} <= shuffles("rerun_loads_for_late_rows")
+
+
+def test_cohorts_are_formed_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("cohort_retention")
