@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.functions.metrics import average_score, pass_rate, pooled_totals, result_totals
 from markledger.operators.joins import lookup
-from markledger.plans.facts import with_assessment
+from markledger.plans.facts import by_learner, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.database import Database
 from markledger.sources.editions import Editions
@@ -44,7 +44,8 @@ class LearnerPurge:
         with database.writing(_WRITER, model.LEARNERS, model.RESULTS):
             self._delete_learners()
             results, number = database.results, max(self._totals.next_number(), self._expiring.next_number())
-            last_dates = with_assessment(results, database.assessments, "assessment_date").groupBy("learner_id")
+            dated = with_assessment(results, database.assessments, "assessment_date")
+            last_dates = by_learner(dated, results).groupBy("learner_id")
             inactive = last_dates.agg(F.max("assessment_date").alias("last")).where(F.col("last") < active_since)
             self._expiring.write(number, inactive.select("learner_id"))
 
@@ -65,9 +66,14 @@ class LearnerPurge:
 
     def module_figures(self) -> DataFrame:
         """Each module's remaining and deleted results, and its mean score and pass rate over both."""
-        database = self._database
-        kept = with_assessment(database.results, database.assessments, "module_id").groupBy("module_id")
-        kept = kept.agg(*result_totals(), F.count_distinct("learner_id").alias("kept_learners"))
+        database, results = self._database, self._database.results
+        kept = (
+            by_learner(with_assessment(results, database.assessments, "module_id"), results)
+            .groupBy("module_id", "learner_id")
+            .agg(*result_totals())
+            .groupBy("module_id")
+            .agg(*pooled_totals(), F.count("learner_id").alias("kept_learners"))
+        )
         purged = self.purged_totals().join(database.assessments.select("assessment_id", "module_id"), "assessment_id")
         both = kept.withColumn("kept_results", F.col("result_count")).unionByName(
             purged.withColumn("purged_results", F.col("result_count")), allowMissingColumns=True
@@ -81,9 +87,10 @@ class LearnerPurge:
         """Finish the purge whose results are gone. Whoever has gained a result since it was stopped stays."""
         number = self._last_purge(model.RESULTS)
         if number != self._last_purge(model.LEARNERS):
-            with_results = self._database.results.select("learner_id").distinct()
+            results = self._database.results
+            with_results = by_learner(results.select("learner_id"), results).distinct()
             expired = self._expiring.read([number]).join(with_results, "learner_id", "left_anti")
-            self._rewrite(model.LEARNERS, self._database.learners.join(expired, "learner_id", "left_anti"), number)
+            self._rewrite(model.LEARNERS, lookup(self._database.learners, expired, "learner_id", "left_anti"), number)
 
     def _last_purge(self, spec: TableSpec) -> int | None:
         return self._database.state(spec).notes.get(_WRITER)

@@ -155,3 +155,7 @@ def test_a_rerun_checks_keys_in_as_many_tasks_as_the_grown_table_needs(shuffles)
 
 def test_cohorts_are_formed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("cohort_retention")
+
+
+def test_a_purge_groups_learners_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("purge_expired_learners")
