@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger import model
+from markledger.operators.groups import distinct_counts
 from markledger.session import concurrently
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -19,7 +20,8 @@ def describe_tables(tables: StoredTables) -> DataFrame:
 
 
 def _describe(table_name: str, rows: DataFrame) -> DataFrame:
-    counted = rows.agg(F.count("*").alias("row_count"), *(F.count_distinct(name).alias(name) for name in rows.columns))
+    distinct = distinct_counts(rows, [[name] for name in rows.columns])
+    counted = rows.agg(F.count("*"), *distinct).toDF("row_count", *rows.columns)
     columns = [
         F.struct(
             F.lit(table_name).alias("table_name"),

@@ -159,3 +159,7 @@ def test_cohorts_are_formed_in_bounded_tasks(shuffles):
 
 def test_a_purge_groups_learners_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("purge_expired_learners")
+
+
+def test_distinct_values_are_counted_in_bounded_tasks(shuffles):
+    assert {("result_id", 12), ("learner_id", 12)} <= shuffles("provision_tables")
