@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.operators.constraints import any_true
 from markledger.operators.numbering import number_rows
-from markledger.operators.sizing import fits_broadcast, with_known_size
+from markledger.operators.sizing import fits_broadcast, in_bounded_tasks, with_known_size
 from markledger.plans.loads.staging import stage_learners, stage_results, value_faults
 from markledger.sources.data_folder import DataFolder, StoredTables
 from markledger.sources.database import Database
@@ -37,9 +37,11 @@ def upsert(database: Database, spec: TableSpec, rows: DataFrame, compared: str)
 
     with database.writing("upsert", spec):
         stored = database.read(spec)
-        touched, passed_by = stored, stored.limit(0)
         if fits_broadcast(offered):
             touched, passed_by = (stored.join(F.broadcast(offered), key, how) for how in ("left_semi", "left_anti"))
+        else:
+            row_count = database.state(spec).row_count + offered.count()
+            touched, passed_by = in_bounded_tasks(stored, row_count, *key), stored.limit(0)
         outcome = [row_id, *key, *merged, F.col(compared).alias("previous"), action.alias("action")]
         joined = materialize(touched.join(offered, key, "full").select(*outcome), "merged")
 

@@ -163,3 +163,7 @@ def test_a_purge_groups_learners_in_bounded_tasks(shuffles):
 
 def test_distinct_values_are_counted_in_bounded_tasks(shuffles):
     assert {("result_id", 12), ("learner_id", 12)} <= shuffles("provision_tables")
+
+
+def test_many_corrections_are_merged_in_bounded_tasks(shuffles):
+    assert ("assessment_id", 24) in shuffles("merge_score_corrections")
