@@ -56,6 +56,7 @@ def with_group_totals(
     group = Window.partitionBy(*key)
     return _by_group_size(
         rows,
+        key,
         HotKeys.serving(rows, key, hot),
         extend=lambda ordinary: ordinary.withColumns({name: total.over(group) for name, total in totals.items()}),
         summarise=lambda huge: huge.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items())),
@@ -88,6 +89,7 @@ def with_running_sums(
 
     return _by_group_size(
         rows.withColumn("_position", position),
+        [key],
         HotKeys.serving(rows, [key], hot),
         extend=lambda ordinary: accumulate(ordinary, amounts),
         summarise=summarise,
@@ -114,25 +116,27 @@ def with_cumulative_sums(
     sums |= {f"{name}_total": total(amount) for name, amount in amounts.items()}
     hot = HotKeys.serving(rows, [key], hot)
     if not hot.any():
-        return rows.withColumns(sums)
+        return in_bounded_tasks(rows, hot.row_count, key).withColumns(sums)
 
     huge, ordinary = hot.split(rows)
     pieces = number_rows(huge, "_no", [key, *order_by]).withColumn("_piece", F.floor(F.col("_no") / PIECE_ROWS))
     pieces = with_running_sums(pieces, key, F.col("_piece"), amounts, hot).withColumns(
         {f"{name}_so_far": F.col(f"{name}_before") + so_far(amount, key, "_piece") for name, amount in amounts.items()}
     )
+    ordinary = in_bounded_tasks(ordinary, hot.row_count, key)
     return ordinary.withColumns(sums).unionByName(pieces.select(*rows.columns, *sums))
 
 
 def _by_group_size(
     rows: DataFrame,
+    key: Sequence[str],
     hot: HotKeys,
     extend: Callable[[DataFrame], DataFrame],
     summarise: Callable[[DataFrame], DataFrame],
     summary_key: Sequence[str],
 ) -> DataFrame:
     if not hot.any():
-        return extend(rows)
+        return extend(in_bounded_tasks(rows, hot.row_count, *key))
     huge, ordinary = hot.split(rows)
     # Inside a struct, null equals null, as it does in a window's partitioning.
     group = F.struct(*summary_key)
@@ -143,4 +147,4 @@ def _by_group_size(
         extended = keyed.join(F.broadcast(summary), "_group")
     else:
         extended = lookup(keyed, materialize(summary, "hot-groups"), "_group")
-    return extend(ordinary).unionByName(extended.drop("_group"))
+    return extend(in_bounded_tasks(ordinary, hot.row_count, *key)).unionByName(extended.drop("_group"))

@@ -167,3 +167,7 @@ def test_distinct_values_are_counted_in_bounded_tasks(shuffles):
 
 def test_many_corrections_are_merged_in_bounded_tasks(shuffles):
     assert ("assessment_id", 24) in shuffles("merge_score_corrections")
+
+
+def test_rest_means_are_taken_in_bounded_tasks(shuffles):
+    assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("assessment_discrimination")
