@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.arrays import small_batches
@@ -45,6 +45,16 @@ def might_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found.astype(bool)
 
 
+def might_be_among(key_hash: Column, keys: DataFrame) -> Column:
+    """True for every row whose ``key_hash`` is that of a row of ``keys``, and for few others."""
+    cells = broadcast_filter(keys.select(key_hash))
+
+    def probe(hashes: pa.Array) -> pa.Array:
+        return pa.array(might_hold(cells.value, hashes.to_numpy()))
+
+    return F.arrow_udf(probe, "boolean")(key_hash)
+
+
 def map_wanted_texts(
     texts: DataFrame, wanted: DataFrame, compute: Callable[[pa.Array], pa.Array], name: str, data_type: str
 ) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.arrays import text_slices
+from markledger.llm.bloom import might_be_among
 from markledger.operators.joins import HotKeys, lookup
+from markledger.operators.sizing import fits_broadcast
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -46,6 +48,14 @@ def map_texts(column: Column | str, start_kernel: Callable[[], Kernel], returns:
 def match_rows(
     docs: DataFrame, doc_id: Column, text_column: str, keys: DataFrame, how: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The unchanged rows whose ``ROW_KEY`` is (``left_semi``) or is not (``left_anti``) among ``keys``."""
+    """The unchanged rows whose ``ROW_KEY`` is (``left_semi``) or is not (``left_anti``) among ``keys``.
+
+    If the keys are too many to broadcast, a Bloom filter settles most rows in place and only the rest is shuffled.
+    """
     wrapped = docs.select(doc_id.cast("bigint").alias("doc_id"), text_hash(text_column), F.struct("*").alias("row"))
-    return lookup(wrapped, keys.select(*ROW_KEY), ROW_KEY, how, hot=hot).select("row.*")
+    keys = keys.select(*ROW_KEY)
+    if fits_broadcast(keys):
+        return lookup(wrapped, keys, ROW_KEY, how, hot=hot).select("row.*")
+    in_doubt = might_be_among(F.xxhash64(*ROW_KEY), keys)
+    matched = lookup(wrapped.where(in_doubt), keys, ROW_KEY, how, hot=hot)
+    return (matched if how == "left_semi" else matched.unionByName(wrapped.where(~in_doubt))).select("row.*")
