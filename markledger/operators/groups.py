@@ -31,6 +31,25 @@ def co_located(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFra
     return rows if hot.any() else in_bounded_tasks(rows.repartition(key), hot.row_count, key)
 
 
+def for_each_group(
+    rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
+    """Apply steps that keep the rows of different keys apart, after one shuffle into tasks of bounded size.
+
+    Hot keys go through ``work`` by themselves and stay where they are, so it should begin with a grouping that
+    shrinks them. They do not change how the other keys are dealt out.
+    """
+    hot = HotKeys.serving(rows, [key], hot)
+
+    def dealt(ordinary: DataFrame) -> DataFrame:
+        return in_bounded_tasks(ordinary.repartition(key), hot.row_count, key)
+
+    if not hot.any():
+        return work(dealt(rows))
+    huge, ordinary = hot.split(rows)
+    return work(dealt(ordinary)).unionByName(work(huge))
+
+
 def distinct_counts(stored: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column]:
     """For ``stored.agg``, the exact number of different values of each key. One with a null in it does not count.
 

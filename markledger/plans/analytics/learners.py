@@ -20,7 +20,7 @@ from markledger.functions.metrics import (
 )
 from markledger.operators.groups import with_cumulative_sums
 from markledger.operators.joins import HotKeys, lookup
-from markledger.plans.facts import by_learner, by_module_code, month_start, with_assessment
+from markledger.plans.facts import by_learner, by_module_code, for_each_learner, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
 
 
@@ -28,17 +28,18 @@ def learner_transcripts(
     results: DataFrame, assessments: DataFrame, modules: DataFrame, learners: DataFrame
 ) -> DataFrame:
     """One line per learner and module: totals, best score, and the latest result by date and assessment id."""
-    lines = (
-        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
-        .groupBy("learner_id", "module_id")
-        .agg(
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("learner_id", "module_id").agg(
             *result_totals(),
             F.max("score").alias("best_score"),
             F.min("assessment_date").alias("first_date"),
             F.max(F.struct("assessment_date", "assessment_id", "score", "passed")).alias("last"),
         )
-        .join(learners.select("learner_id", "learner_code"), "learner_id")
-    )
+
+    dated = with_assessment(results, assessments, "module_id", "assessment_date")
+    codes = learners.select("learner_id", "learner_code")
+    lines = for_each_learner(dated, results, summarise).join(codes, "learner_id")
     return lookup(lines, modules.select("module_id", "module_code"), "module_id").select(
         "learner_code",
         "module_code",
@@ -63,26 +64,25 @@ def learner_progress(results: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each learner's key figures as they stood after every day with a result."""
     by_day = Window.partitionBy("learner_id").orderBy("assessment_date")
     pause = F.datediff("assessment_date", F.lag("assessment_date").over(by_day))
-    return (
-        by_learner(with_assessment(results, assessments, "assessment_date"), results)
-        .groupBy("learner_id", "assessment_date")
-        .agg(*result_totals())
-        .select(
+
+    def replay(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("learner_id", "assessment_date").agg(*result_totals())
+        return days.select(
             "learner_id",
             "assessment_date",
             F.col("result_count").alias("day_results"),
             pause.alias("days_since_previous"),
             *(F.sum(name).over(by_day).alias(name) for name in TOTALS),
         )
-        .select(
-            "learner_id",
-            "assessment_date",
-            "day_results",
-            F.col("result_count").alias("assessments_taken"),
-            F.col("passed_count").alias("passed_assessments"),
-            average_score(),
-            "days_since_previous",
-        )
+
+    return for_each_learner(with_assessment(results, assessments, "assessment_date"), results, replay).select(
+        "learner_id",
+        "assessment_date",
+        "day_results",
+        F.col("result_count").alias("assessments_taken"),
+        F.col("passed_count").alias("passed_assessments"),
+        average_score(),
+        "days_since_previous",
     )
 
 
@@ -127,20 +127,23 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_after_failure(results: DataFrame, assessments: DataFrame, modules: DataFrame) -> DataFrame:
     """Per module: learners who failed, those who tried again on a later day, those who then passed, and how soon."""
     date, failed_on = F.col("assessment_date"), F.col("failed_on")
-    enrolment = ["module_id", "learner_id"]
-    per_learner = (
-        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
-        .select(*enrolment, date, "passed")
-        .distinct()
-        .withColumn("failed_on", F.min(F.when(~F.col("passed"), date)).over(Window.partitionBy(*enrolment)))
-        .where(failed_on.isNotNull())
-        .groupBy(*enrolment)
-        .agg(
-            F.bool_or(date > failed_on).alias("retried"),
-            F.min(F.when(F.col("passed") & (date > failed_on), F.datediff(date, failed_on))).alias("days"),
+    recovered_on = F.array_min(F.filter("pass_dates", lambda passed_on: passed_on > failed_on))
+
+    def recoveries(rows: DataFrame) -> DataFrame:
+        enrolments = rows.groupBy("learner_id", "module_id").agg(
+            F.min(F.when(~F.col("passed"), date)).alias("failed_on"),
+            F.max(date).alias("last_date"),
+            # The calendar bounds this set, however many results a learner has.
+            F.collect_set(F.when(F.col("passed"), date)).alias("pass_dates"),
         )
-    )
-    figures = per_learner.groupBy("module_id").agg(
+        return enrolments.where(failed_on.isNotNull()).select(
+            "module_id",
+            (F.col("last_date") > failed_on).alias("retried"),
+            F.datediff(recovered_on, failed_on).alias("days"),
+        )
+
+    dated = with_assessment(results, assessments, "module_id", "assessment_date")
+    figures = for_each_learner(dated, results, recoveries).groupBy("module_id").agg(
         F.count("*").alias("failed_learners"),
         F.count_if("retried").alias("retried_learners"),
         F.count("days").alias("recovered_learners"),

@@ -10,7 +10,7 @@ from markledger.operators.components import connected_components
 from markledger.operators.groups import with_group_totals
 from markledger.operators.joins import HotKeys, lookup
 from markledger.operators.pair_sums import pair_counts, pair_moments
-from markledger.plans.facts import by_learner, by_module_code, usable_results, with_assessment
+from markledger.plans.facts import by_module_code, for_each_learner, usable_results, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
@@ -54,12 +54,13 @@ def module_score_correlation(
     results: DataFrame, assessments: DataFrame, modules: DataFrame, min_learners: int = 30
 ) -> DataFrame:
     """For every two modules, the correlation of learners' mean percentages, over the learners who took both."""
+
+    def lines(rows: DataFrame) -> DataFrame:
+        levels = rows.groupBy("learner_id", "module_id").agg(F.avg("percent").alias("level"))
+        return levels.groupBy("learner_id").agg(F.collect_list(F.struct("module_id", "level")).alias("lines"))
+
     transcripts = (
-        by_learner(usable_results(results, assessments, "module_id"), results)
-        .groupBy("learner_id", "module_id")
-        .agg(F.avg("percent").alias("level"))
-        .groupBy("learner_id")
-        .agg(F.collect_list(F.struct("module_id", "level")).alias("lines"))
+        for_each_learner(usable_results(results, assessments, "module_id"), results, lines)
         .where(F.size("lines") > 1)
         .select("lines.module_id", "lines.level")
     )

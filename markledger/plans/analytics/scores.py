@@ -23,7 +23,7 @@ from markledger.functions.metrics import (
 )
 from markledger.operators.groups import with_running_sums
 from markledger.operators.joins import lookup
-from markledger.plans.facts import by_learner, by_module_code, usable_results, with_assessment
+from markledger.plans.facts import by_module_code, for_each_learner, usable_results, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
@@ -148,15 +148,15 @@ def module_top_learners(
     results: DataFrame, assessments: DataFrame, modules: DataFrame, learners: DataFrame, places: int = 10
 ) -> DataFrame:
     """The learners in each module's first places by their share of the marks available. Ties are all kept."""
-    shares = materialize(
-        by_learner(usable_results(results, assessments, "module_id"), results)
-        .groupBy("module_id", "learner_id")
-        .agg(
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("module_id", "learner_id").agg(
             F.count("*").alias("result_count"),
             percent_of(points_sum(F.col("score")), points_sum(F.col("max_score"))).alias("marks_percent"),
-        ),
-        "shares",
-    )
+        )
+
+    usable = usable_results(results, assessments, "module_id")
+    shares = materialize(for_each_learner(usable, results, summarise), "shares")
     level = ["module_id", "marks_percent"]
     at_least_as_good = F.sum("count").over(Window.partitionBy("module_id").orderBy(F.desc("marks_percent")))
     podium = (

@@ -6,11 +6,13 @@ before it joins; one that needs single results joins them through ``lookup``, wh
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import percent_of_marks, pooled_totals, result_totals, within_marks
-from markledger.operators.groups import co_located
+from markledger.operators.groups import co_located, for_each_group
 from markledger.operators.joins import HotKeys, lookup
 
 
@@ -31,6 +33,11 @@ def by_learner(rows: DataFrame, results: DataFrame) -> DataFrame:
     return co_located(rows, "learner_id", HotKeys(results, "learner_id"))
 
 
+def for_each_learner(rows: DataFrame, results: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply several steps of work per learner to rows that derive from ``results``; see ``for_each_group``."""
+    return for_each_group(rows, "learner_id", work, HotKeys(results, "learner_id"))
+
+
 def assessment_totals(results: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each assessment that has results, with their totals."""
     return results.groupBy("assessment_id").agg(*result_totals()).join(assessments, "assessment_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.operators.two_way_effects import LEAST_SQUARES, LOGISTIC, Family, fit_two_way_effects
-from markledger.plans.facts import by_learner, usable_results
+from markledger.plans.facts import for_each_learner, usable_results
 from markledger.session import concurrently
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -79,7 +79,7 @@ def _fit(
 
     learners, assessments = concurrently(
         results.sparkSession,
-        lambda: summarise(by_learner(results, results), "learner_id"),
+        lambda: for_each_learner(results, results, lambda rows: summarise(rows, "learner_id")),
         lambda: summarise(results, "assessment_id"),
     )
     learner_effects, assessment_effects = fit_two_way_effects(

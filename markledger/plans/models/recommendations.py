@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.operators.joins import lookup
-from markledger.plans.facts import by_learner, with_assessment
+from markledger.plans.facts import for_each_learner, with_assessment
 from markledger.plans.models.forecasts import CUTOFF, Forecast
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
@@ -53,13 +53,16 @@ def recommend_next_modules(
 
 def _paths(results: DataFrame, assessments: DataFrame) -> DataFrame:
     """Each learner's modules, in the order in which they started them."""
-    return (
-        by_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results)
-        .groupBy("learner_id", "module_id")
-        .agg(F.min("assessment_date").alias("started"))
-        .groupBy("learner_id")
-        .agg(F.sort_array(F.collect_list(F.struct("started", "module_id")))["module_id"].alias("path"))
-    )
+
+    def paths(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("learner_id", "module_id")
+            .agg(F.min("assessment_date").alias("started"))
+            .groupBy("learner_id")
+            .agg(F.sort_array(F.collect_list(F.struct("started", "module_id")))["module_id"].alias("path"))
+        )
+
+    return for_each_learner(with_assessment(results, assessments, "module_id", "assessment_date"), results, paths)
 
 
 def _rankings(courses: DataFrame, audiences: DataFrame) -> DataFrame:

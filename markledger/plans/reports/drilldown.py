@@ -17,7 +17,7 @@ from markledger.functions.metrics import (
 )
 from markledger.operators.joins import lookup
 from markledger.operators.sizing import with_known_size
-from markledger.plans.facts import assessment_totals, by_learner, module_totals, month_start, with_assessment
+from markledger.plans.facts import assessment_totals, for_each_learner, module_totals, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.scratch import materialize
 
@@ -58,15 +58,15 @@ def topic_rollup(results: DataFrame, assessments: DataFrame, modules: DataFrame)
     Each learner is credited to just one of their modules within a topic, and to one overall. Distinct
     counts then add up like the other totals, and all three levels share one shuffle of the results.
     """
-    per_learner = (
-        by_learner(with_assessment(results, assessments, "module_id"), results)
-        .groupBy("learner_id", "module_id")
-        .agg(*result_totals())
-    )
     topic_before = F.lag("topic_area").over(Window.partitionBy("learner_id").orderBy("topic_area"))
+
+    def enrolments(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("learner_id", "module_id").agg(*result_totals())
+        with_topic = lookup(totals, modules.select("module_id", "topic_area"), "module_id")
+        return with_topic.withColumn("topic_before", topic_before)
+
     per_module = (
-        lookup(per_learner, modules.select("module_id", "topic_area"), "module_id")
-        .withColumn("topic_before", topic_before)
+        for_each_learner(with_assessment(results, assessments, "module_id"), results, enrolments)
         .groupBy("module_id")
         .agg(
             *pooled_totals(),

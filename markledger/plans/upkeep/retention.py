@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markledger import model
 from markledger.functions.metrics import average_score, pass_rate, pooled_totals, result_totals
 from markledger.operators.joins import lookup
-from markledger.plans.facts import by_learner, with_assessment
+from markledger.plans.facts import for_each_learner, with_assessment
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.database import Database
 from markledger.sources.editions import Editions
@@ -45,8 +45,9 @@ class LearnerPurge:
             self._delete_learners()
             results, number = database.results, max(self._totals.next_number(), self._expiring.next_number())
             dated = with_assessment(results, database.assessments, "assessment_date")
-            last_dates = by_learner(dated, results).groupBy("learner_id")
-            inactive = last_dates.agg(F.max("assessment_date").alias("last")).where(F.col("last") < active_since)
+            last = F.max("assessment_date").alias("last")
+            last_dates = for_each_learner(dated, results, lambda rows: rows.groupBy("learner_id").agg(last))
+            inactive = last_dates.where(F.col("last") < active_since)
             self._expiring.write(number, inactive.select("learner_id"))
 
             expired = self._expiring.read([number])
@@ -67,10 +68,12 @@ class LearnerPurge:
     def module_figures(self) -> DataFrame:
         """Each module's remaining and deleted results, and its mean score and pass rate over both."""
         database, results = self._database, self._database.results
+
+        def enrolments(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("module_id", "learner_id").agg(*result_totals())
+
         kept = (
-            by_learner(with_assessment(results, database.assessments, "module_id"), results)
-            .groupBy("module_id", "learner_id")
-            .agg(*result_totals())
+            for_each_learner(with_assessment(results, database.assessments, "module_id"), results, enrolments)
             .groupBy("module_id")
             .agg(*pooled_totals(), F.count("learner_id").alias("kept_learners"))
         )
@@ -88,7 +91,7 @@ class LearnerPurge:
         number = self._last_purge(model.RESULTS)
         if number != self._last_purge(model.LEARNERS):
             results = self._database.results
-            with_results = by_learner(results.select("learner_id"), results).distinct()
+            with_results = for_each_learner(results.select("learner_id"), results, lambda ids: ids.distinct())
             expired = self._expiring.read([number]).join(with_results, "learner_id", "left_anti")
             self._rewrite(model.LEARNERS, lookup(self._database.learners, expired, "learner_id", "left_anti"), number)
 

@@ -47,16 +47,31 @@ def shuffles(spark, data, as_if_large, written_plans, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "SLICES_PER_PARTITION", 1)
 
-    def run(name: str, ordered: bool = False) -> set[tuple[str, int]]:
-        rows = JOBS[name](spark, data.folder)
+    def run(name: str, ordered: bool = False, folder: str = data.folder) -> set[tuple[str, int]]:
+        rows = JOBS[name](spark, folder)
         plans = plan_of(rows) + "".join(written_plans)
         found = re.findall(r"Exchange \w+partitioning\((\w+)#.*?, (\d+)\), [A-Z]", plans)
-        assert assert_matches_sql(rows, sql_for(name), data.folder, ordered) if has_sql(name) else rows.count()
+        assert assert_matches_sql(rows, sql_for(name), folder, ordered) if has_sql(name) else rows.count()
         return {(key, int(partitions)) for key, partitions in found}
 
     return run
 
 
+@pytest.fixture
+def busy_learner(tmp_path_factory):
+    """A folder with 600 results, of which one learner holds 120."""
+    rng = random.Random(5)
+    pairs = [((no + 21 * turn) % 120, no) for no in range(120) for turn in range(4)] + [(no, 120) for no in range(120)]
+    scores = [(*pair, rng.randrange(101)) for pair in pairs]
+    tables = {
+        "learning_modules": [(no, f"M{no}", f"Module {no}", f"Topic {no // 2}") for no in range(3)],
+        "learners": [(no, f"L{no}", f"Learner {no}") for no in range(121)],
+        "assessments": [(no, no % 3, f"A{no}", f"2024-{no % 11 + 1:02}-15", 100, 50) for no in range(120)],
+        "assessment_results": [(no, *row, row[2] >= 50) for no, row in enumerate(scores, start=1)],
+    }
+    return write_folder(tmp_path_factory.mktemp("busy"), tables)
+
+
 def test_the_sweeps_of_a_rasch_fit_move_no_results(data, written_plans):
     assert abilities.calibrate_pass_odds(data.results, tolerance=0.01).count() == 190
     assert sum("outcome#" in plan for plan in written_plans) == 1
@@ -116,6 +131,13 @@ def test_recoveries_are_found_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("recovery_after_failure")
 
 
+@pytest.mark.parametrize(
+    "job", ["recovery_after_failure", "learner_progress", "learner_transcripts", "module_top_learners", "topic_rollup"]
+)
+def test_a_busy_learner_leaves_the_others_in_bounded_tasks(shuffles, busy_learner, job):
+    assert ("learner_id", 12) in shuffles(job, folder=busy_learner)
+
+
 def test_the_figures_of_segments_are_summed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("learner_segments")
 
