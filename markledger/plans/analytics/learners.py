@@ -20,7 +20,7 @@ from markledger.functions.metrics import (
 )
 from markledger.operators.groups import with_cumulative_sums
 from markledger.operators.joins import HotKeys, lookup
-from markledger.plans.facts import by_learner, by_module_code, for_each_learner, month_start, with_assessment
+from markledger.plans.facts import by_module_code, for_each_learner, month_start, with_assessment
 from markledger.sources.data_folder import DataFolder
 
 
@@ -163,11 +163,13 @@ def cohort_retention(results: DataFrame, assessments: DataFrame) -> DataFrame:
     months_since = F.months_between("month_start", "cohort_month").cast("int")
     # Everyone is active in their first month, so no month of a cohort has more active learners.
     cohort_size = F.max("active_learners").over(Window.partitionBy("cohort_month"))
+
+    def active_months(rows: DataFrame) -> DataFrame:
+        months = rows.groupBy("learner_id", "month_start").agg(*result_totals())
+        return months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("learner_id")))
+
     return (
-        by_learner(with_assessment(results, assessments, month_start()), results)
-        .groupBy("learner_id", "month_start")
-        .agg(*result_totals())
-        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("learner_id")))
+        for_each_learner(with_assessment(results, assessments, month_start()), results, active_months)
         .groupBy("cohort_month", "month_start")
         .agg(F.count("*").alias("active_learners"), *pooled_totals())
         .withColumn("cohort_size", cohort_size)

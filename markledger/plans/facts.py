@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.metrics import percent_of_marks, pooled_totals, result_totals, within_marks
-from markledger.operators.groups import co_located, for_each_group
+from markledger.operators.groups import for_each_group
 from markledger.operators.joins import HotKeys, lookup
 
 
@@ -28,11 +28,6 @@ def usable_results(results: DataFrame, assessments: DataFrame, *columns: str | C
     return usable.withColumn("percent", percent_of_marks(score, max_score))
 
 
-def by_learner(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Rows that derive from ``results``, arranged for several steps of work per learner."""
-    return co_located(rows, "learner_id", HotKeys(results, "learner_id"))
-
-
 def for_each_learner(rows: DataFrame, results: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply several steps of work per learner to rows that derive from ``results``; see ``for_each_group``."""
     return for_each_group(rows, "learner_id", work, HotKeys(results, "learner_id"))

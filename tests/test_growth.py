@@ -179,6 +179,10 @@ def test_cohorts_are_formed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("cohort_retention")
 
 
+def test_cohorts_are_formed_in_bounded_tasks_beside_a_busy_learner(shuffles, busy_learner):
+    assert ("learner_id", 12) in shuffles("cohort_retention", folder=busy_learner)
+
+
 def test_a_purge_groups_learners_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("purge_expired_learners")
 
