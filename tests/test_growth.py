@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from markledger import model
@@ -14,6 +16,7 @@ from markledger.plans.loads import deliveries
 from markledger.plans.loads.quarantine import classify_results
 from markledger.plans.models import abilities, similar_codes
 from markledger.plans.models.duplicates import match_duplicate_learners
+from markledger.plans.reports.publishing import ReportFolders
 from markledger.sources.data_folder import DataFolder
 from markledger.sources.database import Database
 from tests.builders import table, write_folder
@@ -146,6 +149,42 @@ def test_the_overview_keeps_its_order_in_bounded_tasks(shuffles):
     assert ("assessment_date", 12) in shuffles("result_overview", ordered=True)
 
 
+def test_the_overview_shuffles_its_results_once_after_they_have_their_learners(spark, data, shuffles):
+    plan = plan_of(JOBS["result_overview"](spark, data.folder))
+    after_learners, _ = re.split(r"Join \[learner_id#", plan)
+    assert re.findall(r"Exchange (\w+)", after_learners) == ["rangepartitioning"]
+
+
+def test_the_overview_cuts_a_crowded_day_and_keeps_repeated_and_missing_values(spark, shuffles, tmp_path_factory):
+    days = ["2024-01-15", "2024-01-15", "2024-01-14", "2024-01-14", "2024-01-16", None]
+    assessments = [(no, no % 2, f"A{9 - no}", day, 100, 50) for no, day in enumerate(days)]
+    pairs = [(0, no) for no in range(400)] + [(assessment, no) for assessment in range(1, 8) for no in range(4)]
+    tables = {
+        "learning_modules": [(0, "M", "Module", "Topic"), (1, "M", "Namesake", None), (2, None, "No code", "Topic")],
+        "learners": [(no, f"L{no}" if no else None, f"Learner {no}") for no in range(399)],
+        "assessments": [*assessments, *assessments[1:3], (3, 1, None, days[3]), (6, 2, "B", days[0])],
+        "assessment_results": [(no, *pair, no % 100, no % 2 == 0) for no, pair in enumerate(pairs)],
+    }
+    folder = write_folder(tmp_path_factory.mktemp("crowded"), tables)
+    assert ("assessment_date", 9) in shuffles("result_overview", folder=folder)
+
+    order = ["assessment_date", "module_code", "learner_code", "assessment_name", "score", "passed"]
+    rows = rows_of(JOBS["result_overview"](spark, folder).selectExpr(*order, "spark_partition_id() AS task"))
+    assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    assert max(Counter(task for *_, task in rows).values()) < 100
+
+
+@pytest.mark.parametrize("named, codec", [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_and_reports_take_zstd_unless_the_session_names_a_codec(spark, data, tmp_path, named, codec):
+    session = spark.newSession()
+    if named:
+        session.conf.set("spark.sql.parquet.compression.codec", named)
+    database = Database(session, f"in_{codec}", tmp_path / "out/tables").copy_from(DataFolder(session, data.folder))
+    ReportFolders(session, tmp_path / "out/reports").publish(database)
+    footers = [pq.read_metadata(file) for file in (tmp_path / "out").rglob("*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
+
+
 def test_the_application_loads_and_reports_in_bounded_tasks(shuffles):
     assert {("key_assessment_id", 12), ("assessment_date", 15)} <= shuffles("load_and_report")
 
