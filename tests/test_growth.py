@@ -214,6 +214,29 @@ def test_a_rerun_checks_keys_in_as_many_tasks_as_the_grown_table_needs(shuffles)
     assert {("key_assessment_id", 12), ("key_assessment_id", 15)} <= shuffles("rerun_loads_for_late_rows")
 
 
+def test_a_load_does_not_carry_its_key_twice(shuffles, written_plans):
+    shuffles("load_results")
+    (keys,) = (plan for plan in written_plans if "bit_or" in plan)
+    assert set(re.findall(r"partial_min\((\w+)#", keys)) == {"score", "passed"}
+
+
+def test_a_few_violations_are_listed_without_shuffling_their_delivery(spark, tmp_path, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
+    staged = [(f"A{no}", f"L{no}", "50", 1) for no in range(5000)]
+    tables = {
+        "learners": [(no, f"L{no}", f"Learner {no}") for no in range(5000)],
+        "assessments": [(no, 1, f"A{no % 5000}", "2024-01-15", 100, 50) for no in range(5002)],
+        "staged_results": [*staged, ("A1", "L2", "bad", 1), ("A3", "L3", "60", 1), ("A1", "stranger", "bad", 1)],
+    }
+    data = DataFolder(spark, write_folder(tmp_path, tables))
+    loader = deliveries.DeliveryLoader(Database.scratch(spark).copy_from(data), data.feeds, [deliveries.RESULT_ROUTE])
+    loader.run()
+    found = loader.journal.violations().selectExpr("rule_name", "get_json_object(staged_row, '$.score')")
+    assert sorted(rows_of(found)) == [*[("score_fits", "bad")] * 2, ("unique_key", "50"), ("unique_key", "60")]
+    (listing,) = (plan for plan in written_plans if "staged_row#" in plan)
+    assert "Exchange hashpartitioning" not in listing
+
+
 def test_cohorts_are_formed_in_bounded_tasks(shuffles):
     assert {("assessment_id", 12), ("learner_id", 12)} <= shuffles("cohort_retention")
 
